@@ -127,6 +127,8 @@ def _drop_outranked(spans: DataFrame, by: Sequence[str], key: str, width: int, s
     covered = F.sum(F.col("last_tick") - F.col("first_tick") + slide)
     lowest = spans.groupBy(*by, key, "block").agg(F.min("n").alias("n"), covered.alias("covered"))
     leaders = top_k(lowest.where(F.col("covered") == width), [*by, "block"], [key], k)
-    bars = leaders.where(F.col("rank") == k).select(*by, "block", F.col("n").alias("bar"), F.col(key).alias("holder"))
-    below_bar = (F.col("n") < F.col("bar")) | ((F.col("n") == F.col("bar")) & (F.col(key) > F.col("holder")))
-    return spans.join(bars, [*by, "block"], "left").where(~below_bar.eqNullSafe(True)).drop("bar", "holder")
+    bars = leaders.where(F.col("rank") == k).select(F.struct(*by, "block", "n", key).alias("bar"))
+    bar, n = F.col("bar"), F.col("n")
+    below_bar = (n < bar["n"]) | ((n == bar["n"]) & (F.col(key) > bar[key]))
+    same_block = [F.col(name).eqNullSafe(bar[name]) for name in [*by, "block"]]
+    return spans.join(bars, [*same_block, below_bar], "left_anti")

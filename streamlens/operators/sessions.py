@@ -26,6 +26,7 @@ MAX_CLICKS = 10
 SESSION_VIEW = "sessionData"
 
 BY_ADDRESS = ("ip",)
+CLICK_COLUMNS = ("ip", "arrival_ts", "seq", "url", "status")
 STATUS_COUNTERS = ("success", "error", "other")
 COUNTERS = ("session_length", *STATUS_COUNTERS)
 

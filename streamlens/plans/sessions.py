@@ -52,7 +52,7 @@ def live_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.live_counts(well_formed_lines(log), arrival_ticks(log, 10))
 
 
-def session_sql_summary(spark: SparkSession, folder: str, sql: str = LENGTH_PROFILE_SQL) -> DataFrame:
+def session_sql_summary(spark: SparkSession, folder: str, *, sql: str = LENGTH_PROFILE_SQL) -> DataFrame:
     """Answer a SQL statement over all sessions; by default, a profile of sessions by length."""
     return sessions.query_sessions(sessions.sessionize(_lines(spark, folder)), sql)
 

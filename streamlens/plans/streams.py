@@ -5,8 +5,6 @@ Each run gets a new output and checkpoint in the shared scratch folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from streamlens.sources.archives import read_post_archive, read_request_records,
 from streamlens.sources.scratch import scratch_folder
 from streamlens.sources.sinks import Snapshots, read_result
 from streamlens.sources.tables import table_path
-from streamlens.streaming import alarms, ingest, matching, posts, rankings, sessions, traffic, watchdog
-from streamlens.streaming.job import FINISH, Job, Run
+from streamlens.streaming import alarms, ingest, matching, posts, rankings, session_store, sessions, traffic, watchdog
+from streamlens.streaming.job import Run
+from streamlens.streaming.replay import replay_table
 
 LIVE_ENTRY_PAGES_SQL = """
 SELECT clickstream[0] AS entry_url, count(*) AS sessions, sum(session_length) AS requests,
@@ -25,33 +24,27 @@ GROUP BY entry_url
 """
 
 
-def _replay(spark: SparkSession, folder: str, table: str, job: Callable[..., Job], **options) -> str:
-    work = scratch_folder(spark, job.__name__)
-    job(spark, table_path(folder, table), f"{work}/output", f"{work}/checkpoint", FINISH, **options)
-    return f"{work}/output"
-
-
 def top_referrers_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent referrers of the last five minutes, as published every second."""
-    return read_result(spark, _replay(spark, folder, "access_log", rankings.run_top_referrers), rankings.TOP_REFERRERS)
+    return read_result(spark, replay_table(spark, folder, "access_log", rankings.run_top_referrers), rankings.TOP_REFERRERS)
 
 
 def trending_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags and long words of the last five minutes, as published every ten seconds."""
-    return read_result(spark, _replay(spark, folder, "posts", rankings.run_trending_terms), rankings.TRENDING_TERMS)
+    return read_result(spark, replay_table(spark, folder, "posts", rankings.run_trending_terms), rankings.TRENDING_TERMS)
 
 
 def error_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     """The error monitor's totals, action and stall flag for every second."""
-    return read_result(spark, _replay(spark, folder, "access_log", alarms.run_error_alarm), alarms.ERROR_TIMELINE)
+    return read_result(spark, replay_table(spark, folder, "access_log", alarms.run_error_alarm), alarms.ERROR_TIMELINE)
 
 
 def site_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """The alarms of every site, each with its own cooldown."""
-    return read_result(spark, _replay(spark, folder, "access_log", alarms.run_site_alarms), alarms.SITE_ALARMS)
+    return read_result(spark, replay_table(spark, folder, "access_log", alarms.run_site_alarms), alarms.SITE_ALARMS)
 
 
-def live_stall_watchdog(spark: SparkSession, folder: str, patience: float = 1.0) -> DataFrame:
+def live_stall_watchdog(spark: SparkSession, folder: str, *, patience: float = 1.0) -> DataFrame:
     """Watch the log live until it has run dry, and return the warning raised for each site."""
     work, source = scratch_folder(spark, "watchdog"), table_path(folder, "access_log")
     job = watchdog.run_stall_watchdog(
@@ -63,34 +56,34 @@ def live_stall_watchdog(spark: SparkSession, folder: str, patience: float = 1.0)
 
 def log_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row a minute: totals, health, top referrer and live sessions."""
-    return read_result(spark, _replay(spark, folder, "access_log", traffic.run_dashboard), traffic.DASHBOARD)
+    return read_result(spark, replay_table(spark, folder, "access_log", traffic.run_dashboard), traffic.DASHBOARD)
 
 
 def approx_window_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and estimated distinct visitors of the last five minutes, for every ten seconds."""
-    output = _replay(spark, folder, "access_log", traffic.run_window_visitors)
+    output = replay_table(spark, folder, "access_log", traffic.run_window_visitors)
     return read_result(spark, output, traffic.WINDOW_VISITORS)
 
 
 def event_time_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Status classes in sliding windows by logged time, without the lines that came over a minute late."""
-    output = _replay(spark, folder, "access_log", traffic.run_event_time_status_counts)
+    output = replay_table(spark, folder, "access_log", traffic.run_event_time_status_counts)
     return read_result(spark, f"{output}/counts", traffic.STATUS_COUNTS)
 
 
 def late_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per site and logged minute, with every late line accounted for."""
-    return traffic.minute_traffic_table(spark, _replay(spark, folder, "access_log", traffic.run_minute_traffic)).read()
+    return traffic.minute_traffic_table(spark, replay_table(spark, folder, "access_log", traffic.run_minute_traffic)).read()
 
 
 def request_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """The URL, status and agent records that were exported as JSON."""
-    return read_request_records(spark, _replay(spark, folder, "access_log", ingest.run_request_export))
+    return read_request_records(spark, replay_table(spark, folder, "access_log", ingest.run_request_export))
 
 
 def log_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct line's outcome: stored in the typed request table, or quarantined and why."""
-    output = _replay(spark, folder, "access_log", ingest.run_log_ingest)
+    output = replay_table(spark, folder, "access_log", ingest.run_log_ingest)
     stored = read_result(spark, f"{output}/requests", ingest.REQUEST_TABLE).withColumn("outcome", F.lit("stored"))
     rejected = read_result(spark, f"{output}/quarantine", ingest.LINE_QUARANTINE)
     both = stored.unionByName(rejected, allowMissingColumns=True)
@@ -99,81 +92,81 @@ def log_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed post records decoded from the raw feed."""
-    output = _replay(spark, folder, "post_feed", ingest.run_feed_ingest)
+    output = replay_table(spark, folder, "post_feed", ingest.run_feed_ingest)
     return read_result(spark, f"{output}/posts", ingest.FEED_POSTS)
 
 
 def post_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The current posts after all of the feed's edits and deletes."""
-    return ingest.current_posts(spark, _replay(spark, folder, "post_feed", ingest.run_post_store))
+    return ingest.current_posts(spark, replay_table(spark, folder, "post_feed", ingest.run_post_store))
 
 
 def post_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed minute by minute: posts, deletes, rejects and withheld posts."""
-    return read_result(spark, _replay(spark, folder, "post_feed", ingest.run_feed_monitor), ingest.FEED_MINUTES)
+    return read_result(spark, replay_table(spark, folder, "post_feed", ingest.run_feed_monitor), ingest.FEED_MINUTES)
 
 
 def session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that are live at the end of the log."""
-    return Snapshots(spark, _replay(spark, folder, "access_log", sessions.run_session_tracking)).latest()
+    return Snapshots(spark, replay_table(spark, folder, "access_log", sessions.run_session_tracking)).latest()
 
 
-def session_adhoc_sql(spark: SparkSession, folder: str, sql: str = LIVE_ENTRY_PAGES_SQL) -> DataFrame:
+def session_adhoc_sql(spark: SparkSession, folder: str, *, sql: str = LIVE_ENTRY_PAGES_SQL) -> DataFrame:
     """The last answer to a statement run over the live sessions after every batch; by default, their entry pages."""
-    output = _replay(spark, folder, "access_log", sessions.run_session_tracking, sql=sql, drop_malformed=True)
+    output = replay_table(spark, folder, "access_log", sessions.run_session_tracking, sql=sql, drop_malformed=True)
     return Snapshots(spark, output).latest()
 
 
 def session_update_log(spark: SparkSession, folder: str) -> DataFrame:
     """The change log of session state, with one update per active address every ten seconds."""
-    output = _replay(spark, folder, "access_log", sessions.run_session_updates)
+    output = replay_table(spark, folder, "access_log", sessions.run_session_updates)
     return read_result(spark, output, sessions.SESSION_UPDATES)
 
 
 def session_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each address's latest session, after resuming from the saved sessions."""
     saved = table_path(folder, "saved_sessions")
-    output = _replay(spark, folder, "access_log", sessions.run_session_store, saved_sessions=saved)
-    return sessions.session_store(spark, output).read().drop("idle_since")
+    output = replay_table(spark, folder, "access_log", session_store.run_session_store, saved_sessions=saved)
+    return session_store.read_session_store(spark, output)
 
 
 def event_time_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per site and address by the time requests really happened."""
-    output = _replay(spark, folder, "access_log", sessions.run_event_time_sessions)
+    output = replay_table(spark, folder, "access_log", sessions.run_event_time_sessions)
     return read_result(spark, f"{output}/sessions", sessions.EVENT_TIME_SESSIONS)
 
 
 def failed_request_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Every server error, with the visitor's successful retry if one came within five minutes."""
-    return read_result(spark, _replay(spark, folder, "access_log", matching.run_retry_matching), matching.RETRIES)
+    return read_result(spark, replay_table(spark, folder, "access_log", matching.run_retry_matching), matching.RETRIES)
 
 
 def post_link_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The requests a linked page got in the five minutes before and after each post."""
-    output = _replay(spark, folder, "posts", matching.run_link_traffic, log_source=table_path(folder, "access_log"))
+    output = replay_table(spark, folder, "posts", matching.run_link_traffic, log_source=table_path(folder, "access_log"))
     return read_result(spark, output, matching.LINK_TRAFFIC)
 
 
 def post_length_job(spark: SparkSession, folder: str) -> DataFrame:
     """The running post count and greatest length after each non-empty second."""
-    return read_result(spark, _replay(spark, folder, "posts", posts.run_post_lengths), posts.POST_LENGTHS)
+    return read_result(spark, replay_table(spark, folder, "posts", posts.run_post_lengths), posts.POST_LENGTHS)
 
 
 def post_length_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's running post count, mean length and greatest length, by minute."""
-    return read_result(spark, _replay(spark, folder, "posts", posts.run_language_lengths), posts.LANGUAGE_LENGTHS)
+    return read_result(spark, replay_table(spark, folder, "posts", posts.run_language_lengths), posts.LANGUAGE_LENGTHS)
 
 
 def post_capture_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lines saved, second by second, until more than a thousand posts were captured."""
-    return posts.read_capture(spark, _replay(spark, folder, "posts", posts.run_post_capture))
+    return posts.read_capture(spark, replay_table(spark, folder, "posts", posts.run_post_capture))
 
 
 def post_text_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text archive, which has one folder per ten minutes."""
-    return read_text_batches(spark, _replay(spark, folder, "posts", posts.run_text_archive))
+    return read_text_batches(spark, replay_table(spark, folder, "posts", posts.run_text_archive))
 
 
 def post_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON archive, which holds each post's first delivery."""
-    return read_post_archive(spark, _replay(spark, folder, "posts", posts.run_json_archive))
+    return read_post_archive(spark, replay_table(spark, folder, "posts", posts.run_json_archive))

@@ -13,10 +13,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from streamlens.sources.files import Files
 
+# The id under which a table gets its contents from before the first batch.
+INITIAL_BATCH = -1
+
+
+def publish(
+    rows: DataFrame, sink_format: str, path: str | None = None, checkpoint: str | None = None, **options: str
+) -> StreamingQuery | None:
+    """Send a table or a stream to any Spark sink, such as ``parquet``, ``json`` or ``console``.
+
+    A table is written at once, to a path that must be new. For a stream the running query is returned.
+    """
+    if sink_format == "console":
+        options = {"truncate": "false", **options}
+    if rows.isStreaming:
+        return rows.writeStream.start(path, sink_format, checkpointLocation=checkpoint, **options)
+    return rows.write.save(path, sink_format, **options)
+
 
 def publish_partitions(spark: SparkSession, writer: DataFrameWriter, path: str, partition_by: Sequence[str]) -> None:
     """Write partition folders under ``path``, leaving those that exist as they are."""
@@ -113,8 +131,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 30) -> None:
         self.key, self.compact_every = list(key), compact_every
-        self._columns = StructType.fromDDL(schema).fieldNames()
-        self._schema = f"{schema}, version bigint"
+        self._schema = StructType.fromDDL(f"{schema}, version bigint")
+        self._columns = self._schema.fieldNames()[:-1]
         self._base, self._changes = Snapshots(spark, f"{path}/base"), Batches(spark, f"{path}/changes")
 
     def exists(self) -> bool:
@@ -123,7 +141,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; or those that were current ``before`` a batch; optionally only for ``keys``."""
-        base, changes = self._versions(before)
+        base, changes = self._folders(before)
         rows = self._base.read(base, self._schema).unionByName(self._changes.read(changes, self._schema))
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
@@ -132,14 +150,17 @@ class KeyedTable:
         return rows.select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key."""
-        self._changes.append(rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("version")), batch_id)
-        base, changes = self._versions(batch_id + 1)
+        """Insert or replace rows, at most one per key. Columns that ``rows`` lacks become null."""
+        self._changes.append(self._versioned(rows, batch_id), batch_id)
+        base, changes = self._folders(batch_id + 1)
         if len(changes) >= self.compact_every:
-            self._base.replace(self.read(batch_id + 1).withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+            self._base.replace(self._versioned(self.read(batch_id + 1), batch_id), batch_id)
             if base:
                 self._changes.retire(before=base[0] + 1)
 
-    def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _versioned(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("version", F.lit(batch_id)).to(self._schema)
+
+    def _folders(self, before: int | None) -> tuple[list[int], list[int]]:
         base = self._base.ids(before)[-1:]
         return base, [batch_id for batch_id in self._changes.ids(before) if not base or batch_id > base[0]]

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlens.sources.files import Files
 
@@ -27,7 +28,9 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def stream_files(spark: SparkSession, source: Source | str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, source: Source | str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the files that land in a folder, or one file, with a declared schema."""
     source = Source(source) if isinstance(source, str) else source
     path = source.location

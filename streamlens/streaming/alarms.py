@@ -74,7 +74,7 @@ def _monitor(rule: AlarmRule, key: tuple, batches: Iterable[pd.DataFrame], state
 
 def monitor_stream(job: Job, log: DataFrame, site: Column, rule: AlarmRule) -> DataFrame:
     """One row per ``site`` and tick, with its totals, its stall flag and ``alarm_no``, which is 0 without an alarm."""
-    statuses = job.with_watermark(parse_lines(log).select("arrival_ts", site.alias("site"), "status"))
+    statuses = job.with_watermark(parse_lines(log).select("arrival_ts", "site", "status")).withColumn("site", site)
     panes = job.relay(closed_panes(statuses, ["site"], 1, *outcome_counts(F.col("status"))))
     return panes.groupBy("site").applyInPandasWithState(
         partial(_monitor, rule), _MONITORED, _MONITOR_STATE, "append", GroupStateTimeout.EventTimeTimeout

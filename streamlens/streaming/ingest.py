@@ -156,7 +156,7 @@ def run_feed_monitor(
             messages,
             [],
             step,
-            F.count("*").alias("messages"),
+            F.count(kind).alias("messages"),
             F.count_if(kind == "post").alias("posts"),
             F.count_if(kind == "delete").alias("deletes"),
             F.count_if(kind.isin(*REJECTED_KINDS)).alias("rejected"),

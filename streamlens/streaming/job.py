@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.functions.ticks import DAY
 from streamlens.session import is_local, scoped_settings
 from streamlens.sources.files import Files
 from streamlens.sources.streams import Source, stream_files
@@ -55,12 +54,21 @@ class Run:
 
     ``interval`` replaces the job's own seconds between live batches. ``disorder`` is how many seconds a
     row may be delivered behind one that arrived after it; ticks are reported that much later.
+
+    A window normally closes when a later row arrives. With ``heartbeat`` the wall clock closes it too, so
+    ticks keep coming during a silence, but every row must then be delivered within ``disorder`` seconds
+    of its arrival. A checkpoint is used either always with a heartbeat or never.
     """
 
     mode: Mode = Mode.LIVE
     interval: float | None = None
     files_per_batch: int | None = None
     disorder: int = 2
+    heartbeat: bool = False
+
+    def __post_init__(self) -> None:
+        if self.heartbeat and (self.mode is not Mode.LIVE or self.files_per_batch):
+            raise ValueError("a heartbeat needs a live job that takes all waiting files in every batch")
 
 
 LIVE, CATCH_UP, FINISH = Run(Mode.LIVE), Run(Mode.CATCH_UP), Run(Mode.FINISH)
@@ -79,8 +87,6 @@ class Job:
         self._files = Files(spark, checkpoint)
         self._stop_wanted = threading.Event()
         self._end_folders: list[str] = []
-        self._ends_pending: list[str] = []
-        self._follows_watermark = False
 
     def __enter__(self) -> Job:
         if self._files.exists(f"{self.checkpoint}/finished"):
@@ -107,21 +113,29 @@ class Job:
         memory = max(COPY_MEMORY_SECONDS, self.run.disorder + 1)
         return rows.withWatermark("arrival_ts", f"{memory} seconds").dropDuplicates([key, "arrival_ts"])
 
-    def with_watermark(self, rows: DataFrame, ts: str = "arrival_ts", delay: int = 0, keep_end: bool = False) -> DataFrame:
-        """Set a watermark that also moves past everything when the job is finished.
+    def with_watermark(
+        self, rows: DataFrame, ts: str = "arrival_ts", delay: int = 0, keep_end: bool = False
+    ) -> DataFrame:
+        """Set a watermark that also follows the heartbeat, and moves past everything when the job is finished.
 
-        Finishing drops a file into a folder that is read along with the rows. With ``keep_end`` it stays
-        in the stream as one otherwise null row at ``END_OF_TIME``, whose window closes after all others.
+        Both add *clock rows*, which are null but for their time and must not be counted. Finishing drops
+        a file into a folder that is read along with the input. With ``keep_end`` one of its rows stays in
+        the stream, at ``END_OF_TIME``, and its window closes after all others.
         """
         folder = f"{self.checkpoint}/end-{len(self._end_folders)}"
         self._files.make_folder(folder)
         self._end_folders.append(folder)
-        self._ends_pending.append(folder)
-        self._follows_watermark = True
         moments = F.array(*[F.timestamp_seconds(F.lit(second)) for second in (END_OF_TIME, 2 * END_OF_TIME)])
-        end = self.spark.readStream.text(folder).select(F.explode(moments).alias(ts))
-        marked = rows.unionByName(end, allowMissingColumns=True).withWatermark(ts, f"{delay + self.run.disorder} seconds")
-        return marked.where(F.unix_seconds(ts) < END_OF_TIME + (DAY if keep_end else 0))
+        clock = self.spark.readStream.text(folder).select(F.explode(moments).alias(ts))
+        if self.run.heartbeat:
+            clock = clock.union(self.spark.readStream.format("rate").option("numPartitions", 1).load().select("timestamp"))
+        # Spark fixes a state key's nullability in the first batch, long before the end brings its nulls.
+        nullable = rows.select(*[F.when(F.col(ts).isNotNull(), F.col(name)).alias(name) for name in rows.columns])
+        return (
+            nullable.unionByName(clock, allowMissingColumns=True)
+            .withWatermark(ts, f"{delay + self.run.disorder} seconds")
+            .where(F.unix_seconds(ts) < END_OF_TIME + keep_end)
+        )
 
     def to_files(
         self,
@@ -149,7 +163,6 @@ class Job:
         """
         table = f"{self.checkpoint}/panes"
         self.to_files(panes, table, "panes")
-        self._follows_watermark = True
         relayed = self.spark.readStream.schema(panes.schema).parquet(table)
         return relayed.withColumn("closed_at", F.timestamp_seconds("pane")).withWatermark("closed_at", "0 seconds")
 
@@ -173,8 +186,7 @@ class Job:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-        settings, ends = self._settings(), self._ends_pending
-        self._ends_pending, self._follows_watermark = [], False
+        settings = self._settings()
 
         def launch(**trigger) -> None:
             with scoped_settings(self.spark, settings):
@@ -185,19 +197,16 @@ class Job:
         if self.run.mode is Mode.LIVE:
             launch(processingTime=f"{round(self._interval * 1000)} milliseconds")
             return
-        if self.finishing and ends:
+        unannounced = [folder for folder in self._end_folders if not self._files.exists(f"{folder}/end")]
+        if self.finishing and unannounced:
             if self.run.files_per_batch:
                 # The end must not overtake files that a limited batch leaves waiting.
                 launch(availableNow=True)
-            for folder in ends:
-                self._announce_end(folder)
+            for folder in unannounced:
+                self._files.write_text(f"{folder}/_end", "end\n")
+                self._files.move(f"{folder}/_end", f"{folder}/end")
         launch(availableNow=True)
 
-    def _announce_end(self, folder: str) -> None:
-        if not self._files.exists(f"{folder}/end"):
-            self._files.write_text(f"{folder}/_end", "end\n")
-            self._files.move(f"{folder}/_end", f"{folder}/end")
-
     def _settings(self) -> dict[str, str]:
         """Settings for the next query. Those the user has chosen stay as they are."""
         conf, local = self.spark.conf, is_local(self.spark)
@@ -206,7 +215,7 @@ class Job:
             # State partitions are never coalesced, and each costs file operations in every batch.
             wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         settings = {key: value for key, value in wanted.items() if conf.get(key, None) is None}
-        needs_idle_batches = self._follows_watermark or self.run.mode is Mode.LIVE
+        needs_idle_batches = bool(self._end_folders) or self.run.mode is Mode.LIVE
         return {
             **settings,
             "spark.sql.streaming.noDataMicroBatches.enabled": str(needs_idle_batches).lower(),

@@ -48,8 +48,8 @@ def _accumulate(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState)
 
 def _running_lengths(job: Job, source: Source | str, lang: Column, batch: int) -> DataFrame:
     lengths = with_units(with_text(job.read(source, "posts"))).select("arrival_ts", lang.alias("lang"), "units")
-    batches = job.relay(closed_panes(job.with_watermark(lengths), ["lang"], batch, *length_totals()))
-    return batches.groupBy("lang").applyInPandasWithState(
+    batches = closed_panes(job.with_watermark(lengths), ["lang"], batch, *length_totals())
+    return job.relay(batches.where(F.col("batch_posts") > 0)).groupBy("lang").applyInPandasWithState(
         _accumulate, _RUNNING, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import MICROS, micros_between, tick_after
+from streamlens.functions.ticks import tick_after
 from streamlens.operators.parsing import ALLOWED_DELAY, is_late, timed_lines, well_formed_lines
 from streamlens.operators.sessions import (
-    COUNTERS,
+    CLICK_COLUMNS,
     MAX_CLICKS,
     SESSION_GAP,
     SESSION_VIEW,
-    STATUS_COUNTERS,
     fragments,
     is_live,
     lines_with_placeholders,
@@ -27,7 +26,7 @@ from streamlens.operators.sessions import (
     tick_fragments,
     with_clickstream,
 )
-from streamlens.sources.sinks import KeyedTable, Snapshots, append_batch
+from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.carry import Carry
@@ -35,15 +34,14 @@ from streamlens.streaming.job import LIVE, Job, Run, cached
 
 LIVE_SESSIONS_SQL = f"SELECT ip, session_length, clickstream, statuses.* FROM {SESSION_VIEW}"
 
-_SESSION_COLUMNS = "session_length bigint, clickstream array<string>, success bigint, error bigint, other bigint"
-SESSION_UPDATES = f"ip string, tick bigint, first_ts timestamp, {_SESSION_COLUMNS}"
-SESSION_STORE = f"ip string, change string, last_seen timestamp, {_SESSION_COLUMNS}, idle_since timestamp"
+SESSION_UPDATES = (
+    "ip string, tick bigint, first_ts timestamp, session_length bigint, clickstream array<string>,"
+    " success bigint, error bigint, other bigint"
+)
 EVENT_TIME_SESSIONS = (
     "site string, ip string, first_ts timestamp, last_ts timestamp, session_length bigint,"
     " clickstream array<string>, error bigint"
 )
-# The id under which a table gets its contents from before the first batch.
-INITIAL_BATCH = -1
 
 
 def run_session_tracking(
@@ -81,7 +79,7 @@ def run_session_tracking(
 
         if not answers.ids():
             answers.replace(initial_answer, INITIAL_BATCH)
-        job.for_each_batch(_clicks(parse(job.read(source, "access_log"))), handle)
+        job.for_each_batch(parse(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
     return job
 
 
@@ -115,7 +113,7 @@ def run_session_updates(
             until = carry.advance_by(per_tick, F.unix_seconds(F.max("last_ts")) - run.disorder, batch_id)
             publish(per_tick, since, until, batch_id)
 
-        job.for_each_batch(_clicks(well_formed_lines(job.read(source, "access_log"))), handle)
+        job.for_each_batch(well_formed_lines(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
         if job.finishing:
             carry.flush(publish)
     return job
@@ -162,80 +160,3 @@ def run_event_time_sessions(
         if job.finishing:
             carry.flush(publish)
     return job
-
-
-def session_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`run_session_store` keeps. ``idle_since`` is the time the next gap is measured from."""
-    return KeyedTable(spark, path, SESSION_STORE, ["ip"])
-
-
-def run_session_store(
-    spark: SparkSession,
-    source: Source | str,
-    output: str,
-    checkpoint: str,
-    run: Run = LIVE,
-    *,
-    saved_sessions: str | None = None,
-    gap: int = SESSION_GAP,
-    max_clicks: int = MAX_CLICKS,
-) -> Job:
-    """Keep each address's latest session in a store, starting from an earlier run's ``saved_sessions`` table.
-
-    ``change`` tells how a row relates to the saved one: ``kept``, ``continued``, ``replaced`` or ``inserted``.
-    """
-    with Job(spark, checkpoint, run, interval=10) as job:
-        store = session_store(spark, output)
-        if saved_sessions is not None and not store.exists():
-            saved = spark.read.schema(SCHEMAS["saved_sessions"]).parquet(saved_sessions)
-            store.upsert(_as_stored(saved, max_clicks), INITIAL_BATCH)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            newest_first = Window.partitionBy("ip").orderBy(F.desc("first_ts"))
-            sessions = sessionize(batch, gap=gap, max_clicks=max_clicks).withColumns(
-                {"place": F.row_number().over(newest_first), "only": F.lead("first_ts").over(newest_first).isNull()}
-            )
-            with cached(sessions.where(F.col("place") == 1)) as latest:
-                stored = store.read(before=batch_id, keys=latest.select("ip"))
-                store.upsert(_resume(stored, latest, gap, max_clicks), batch_id)
-
-        job.for_each_batch(_clicks(well_formed_lines(job.read(source, "access_log"))), handle)
-    return job
-
-
-def _clicks(lines: DataFrame) -> DataFrame:
-    """Only what sessions need. Spark can't prune a stream's columns from inside ``foreachBatch``."""
-    return lines.select("ip", "arrival_ts", "seq", "url", "status")
-
-
-def _as_stored(saved: DataFrame, max_clicks: int) -> DataFrame:
-    return saved.withColumns(
-        {
-            "change": F.lit("kept"),
-            "clickstream": F.slice("clickstream", 1, max_clicks),
-            "idle_since": F.col("last_seen"),
-            **{name: F.coalesce(F.col("statuses")[name], F.lit(0)).cast("bigint") for name in STATUS_COUNTERS},
-        }
-    )
-
-
-def _resume(stored: DataFrame, latest: DataFrame, gap: int, max_clicks: int) -> DataFrame:
-    """Continue or replace the stored rows with each address's latest session of a batch."""
-    old = F.col("old")
-    paired = stored.select("ip", F.struct("*").alias("old")).join(latest, "ip", "right")
-    continues = F.col("only") & (micros_between(old["idle_since"], "first_ts") <= gap * MICROS)
-    kept = F.when(continues, old)
-    change = (
-        F.when(old.isNull() | (old["change"] == "inserted"), "inserted")
-        .when(continues & (old["change"] != "replaced"), "continued")
-        .otherwise("replaced")
-    )
-    clickstream = F.coalesce(F.concat(kept["clickstream"], "clickstream"), "clickstream")
-    return paired.select(
-        "ip",
-        change.alias("change"),
-        F.greatest("last_ts", kept["last_seen"]).alias("last_seen"),
-        F.slice(clickstream, 1, max_clicks).alias("clickstream"),
-        *[(F.col(name) + F.coalesce(kept[name], F.lit(0))).alias(name) for name in COUNTERS],
-        F.col("last_ts").alias("idle_since"),
-    )

@@ -104,12 +104,13 @@ def run_window_visitors(
     with Job(spark, checkpoint, run, interval=10) as job:
         lines = job.with_watermark(well_formed_lines(job.read(source, "access_log")).select("arrival_ts", "ip"))
         panes = lines.groupBy(F.window("arrival_ts", f"{slide} seconds")).agg(
-            F.count("*").alias("requests"), distinct_sketch("ip").alias("sketch")
+            F.count("ip").alias("requests"), distinct_sketch("ip").alias("sketch")
         )
         windows = panes.groupBy(F.window("window", f"{size} seconds", f"{slide} seconds")).agg(
             F.sum("requests").alias("requests"), distinct_estimate("sketch").alias("visitors")
         )
-        job.to_files(windows.select(F.unix_seconds("window.end").alias("tick"), "requests", "visitors"), output)
+        ticks = windows.select(F.unix_seconds("window.end").alias("tick"), "requests", "visitors")
+        job.to_files(ticks.where(F.col("requests") > 0), output)
     return job
 
 
@@ -143,7 +144,7 @@ def run_event_time_status_counts(
         rows = counted.unionByName(arrivals.where(F.unix_seconds("event_ts") > END_OF_TIME), allowMissingColumns=True)
 
         def report(held: DataFrame, ticks: range) -> DataFrame:
-            return window_sums(held, ["status_class"], ["n"], size, slide, ticks)
+            return window_sums(held.dropna(), ["status_class"], ["n"], size, slide, ticks)
 
         panes = closed_counts(rows, ["status_class"], slide, "event_ts")
         publish_ticks(job, panes, f"{output}/counts", report, size=size, slide=slide)

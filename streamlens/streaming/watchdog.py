@@ -72,8 +72,10 @@ def run_stall_watchdog(
 
 
 def quiet_for(job: Job, seconds: float) -> bool:
-    """Whether a completed batch of the job began more than ``seconds`` after the last one with input."""
+    """Whether a completed batch began more than ``seconds`` after the last batch with input had ended."""
     batches = [progress for progress in job.queries[0].recentProgress if "addBatch" in progress.durationMs]
-    began = [datetime.fromisoformat(progress.timestamp) for progress in batches]
-    heard = [start for start, progress in zip(began, batches) if progress.numInputRows] or began[:1]
-    return bool(began) and began[-1] - heard[-1] > timedelta(seconds=seconds)
+    if not batches:
+        return False
+    heard = next((progress for progress in reversed(batches) if progress.numInputRows), batches[0])
+    elapsed = datetime.fromisoformat(batches[-1].timestamp) - datetime.fromisoformat(heard.timestamp)
+    return elapsed > timedelta(seconds=seconds, milliseconds=heard.batchDuration)

@@ -50,3 +50,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(result: DataFrame, report: str, folder: str) -> None:
     """Assert that a result is what the report's SQL definition gives for the tables in ``folder``."""
     assert_same_table(result.toArrow(), run_sql(folder, definition(report)))
+
+
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """A statement's result as plain tuples."""
+    return list(zip(*[column.to_pylist() for column in run_sql(folder, statement).columns]))
+
+
+def exact_window_visitors(folder: str) -> list[tuple]:
+    """Requests and distinct addresses of every five-minute window, counted in full."""
+    return sql_rows(
+        folder,
+        """-- uses: log_lines
+        SELECT tick, count(*), count(DISTINCT ip)
+        FROM (SELECT ip, unnest(generate_series(second // 10 * 10 + 10, second + 300, 10)) AS tick
+              FROM log_lines WHERE matched)
+        GROUP BY tick""",
+    )
+
+
+def assert_distinct_estimates(result: DataFrame, exact: list[tuple]) -> None:
+    """Assert that all columns but the last are exact, and that the last is nearly always within 5% or 2."""
+    rows, exact = sorted(tuple(row) for row in result.collect()), sorted(exact)
+    assert [row[:-1] for row in rows] == [row[:-1] for row in exact]
+    errors = [(abs(row[-1] - truth[-1]), truth[-1]) for row, truth in zip(rows, exact)]
+    assert all(error <= max(0.15 * truth, 5) for error, truth in errors)
+    assert sum(error <= max(0.05 * truth, 2) for error, truth in errors) >= 0.95 * len(errors)
