@@ -13,6 +13,7 @@ from streamlens.catalog import JOBS, REPORTS
 from streamlens.operators.health import AlarmRule
 from streamlens.session import build_session
 from streamlens.sources.log_files import load_log_files, reconcile
+from streamlens.sources.scratch import scratch_scope
 from streamlens.sources.sinks import publish
 from streamlens.sources.streams import Source, stream_files
 from streamlens.streaming.job import Mode, Run
@@ -70,8 +71,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.function(spark, arguments.tables, **_keywords(arguments))
-    publish(result, arguments.format if arguments.output else "console", arguments.output)
+    with scratch_scope(spark):
+        result = arguments.function(spark, arguments.tables, **_keywords(arguments))
+        publish(result, arguments.format if arguments.output else "console", arguments.output)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

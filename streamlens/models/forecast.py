@@ -28,7 +28,8 @@ def forecast_traffic(
     """
     seen = arrival_ticks(log, step)
     first_reported = seen.stop - reported * step
-    ticks = range(min(seen.start, first_reported - step), seen.stop, step)
+    # The time before the log counts as silent, so every forecast has a full history wherever the log ends.
+    ticks = range(min(seen.start, first_reported) - memory * step, seen.stop, step)
     in_order = Window.partitionBy("site").orderBy("tick")
     history = dense_counts(log, ticks).select(
         "site",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -40,8 +38,8 @@ def session_features(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return sessions.select("ip", "first_ts", length, *[value.alias(name) for name, value in zip(FEATURES, values)])
 
 
-def segment_sessions(lines: DataFrame, k: int = 5, seeds: Sequence[int] = (1, 2), gap: int = SESSION_GAP) -> DataFrame:
-    """Give each session a ``segment`` from k-means on standardised features, keeping the best of several starts."""
+def segment_sessions(lines: DataFrame, k: int = 5, seed: int = 1, gap: int = SESSION_GAP) -> DataFrame:
+    """Give each session a ``segment`` from k-means on standardised features."""
     sessions = materialize(session_features(lines, gap), "session-features")
     spread = sessions.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     varying = [
@@ -49,8 +47,7 @@ def segment_sessions(lines: DataFrame, k: int = 5, seeds: Sequence[int] = (1, 2)
     ]
     if varying:
         points = sessions.withColumn("features", array_to_vector(F.array(*varying)))
-        fits = [KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points) for seed in seeds]
-        segmented = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
+        segmented = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points).transform(points)
     else:
         segmented = sessions.withColumn("segment", F.lit(0))
     return segmented.select("ip", "first_ts", "session_length", "segment")

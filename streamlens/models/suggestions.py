@@ -18,7 +18,7 @@ def learn_rules(training: DataFrame, prior_posts: int = 5, min_confidence: float
     Its weight is the square, so that one telling word outweighs many that occur with everything.
     """
     uses = training.select(F.explode("words").alias("word"), "tags")
-    posts_per_word = uses.groupBy("word").agg(F.count("*").alias("posts"))
+    posts_per_word = materialize(uses.groupBy("word").agg(F.count("*").alias("posts")), "word-posts")
     together = uses.select("word", F.explode("tags").alias("hashtag")).groupBy("word", "hashtag").count()
     confidence = F.col("count") / (F.col("posts") + prior_posts)
     rules = together.where(F.col("count") > 1).join(posts_per_word, "word").where(confidence >= min_confidence)
@@ -36,7 +36,8 @@ def suggest_hashtags(posts: DataFrame, is_new: Column, k: int = 3) -> DataFrame:
     tagged = F.size("tags") > 0
     training, new = delivered.where(~is_new & tagged), delivered.where(is_new)
 
-    votes = new.select("post_id", F.explode("words").alias("word")).join(learn_rules(training), "word")
+    rules = materialize(learn_rules(training), "rules")
+    votes = new.select("post_id", F.explode("words").alias("word")).join(rules, "word")
     scores = votes.groupBy("post_id", "hashtag").agg(F.round(F.sum("weight"), 12).alias("n"))
     tag_counts = training.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").count()
     popular = [row.hashtag for row in tag_counts.orderBy(F.desc("count"), "hashtag").take(k)]

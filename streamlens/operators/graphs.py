@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each pass ends in a written table, so lineage stays short and a lost executor costs only that pass.
-No step gathers a node's neighbours: hubs meet only partial aggregates and joins that Spark can split.
+No step gathers a node's neighbours: hubs meet partial aggregates, salted joins, or joins of plain
+tables, which Spark splits by itself.
 """
 
 from __future__ import annotations
@@ -9,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators.skew import with_group_total
 from streamlens.sources.scratch import materialize
 
-DAMPING = 0.85
-MOVES_PER_PASS = 5
-
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label each linked ``node`` with its ``component``'s smallest node and its ``size``.
@@ -23,31 +22,34 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = links.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
-    return members.select(F.col("high").alias("node"), F.col("low").alias("component"), "size")
+    while True:
+        nodes = materialize(_inner_nodes(links), "inner-nodes")
+        if nodes.isEmpty():
+            break
+        links = materialize(_small_star(_large_star(links, nodes)), "links")
+    centres = links.select(F.col("low").alias("high"), "low").distinct()
+    members = links.unionByName(centres).select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return with_group_total(members, "size", F.sum, F.lit(1), by="component", spread="node").select(*members.columns, "size")
+
 
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that are neither a star's centre nor a leaf, each with its ``smallest`` neighbour."""
+    ends = links.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "smaller"))
+    nodes = ends.groupBy("node").agg(F.min("smaller").alias("smallest"), F.count("*").alias("degree"))
+    return nodes.where(F.col("smallest").isNotNull() & (F.col("degree") > 1)).drop("degree")
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame, inner_nodes: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return links.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    handed = links.join(inner_nodes.withColumnRenamed("node", "low"), "low", "left")
+    return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = links.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_leaf"))
-    nodes = ends.groupBy("node").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return nodes.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
+    stars = with_group_total(links, "smallest", F.min, "low", by="high", spread="low")
+    return stars.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -56,91 +58,24 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     A node whose parent is null or missing is a root. Nodes that lead into a cycle get nulls. Every pass
     doubles the length of the jumps, so a chain of a million takes twenty.
     """
-    start = nodes.select(
+    nodes, done = materialize(nodes, "parents"), F.col("done")
+    roots = nodes.where(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    above = nodes.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("is_root"))
+    orphan = F.col("is_root").isNull()
+    jumps = nodes.dropna(subset="parent").join(above, "parent", "left").select(
         "node",
-        F.coalesce("parent", "node").alias("target"),
-        F.col("parent").isNotNull().cast("bigint").alias("depth"),
-        F.col("parent").isNull().alias("done"),
+        F.when(orphan, F.col("node")).otherwise(F.col("parent")).alias("target"),
+        (~orphan).cast("bigint").alias("depth"),
+        (orphan | F.col("is_root")).alias("done"),
     )
-    start = materialize(start, "ancestors")
-    present = start.select(F.col("node").alias("target"), F.lit(True).alias("present"))
-    orphan = F.col("present").isNull()
-    checked = start.where(~F.col("done")).join(present, "target", "left").select(
-        "node",
-        F.when(orphan, F.col("node")).otherwise(F.col("target")).alias("target"),
-        F.when(orphan, 0).otherwise(F.col("depth")).alias("depth"),
-        orphan.alias("done"),
-    )
-    # Plain roots stay out of the passes: a jump that finds no row has arrived at one.
-    jumps, waiting = materialize(checked, "ancestors"), None
-    while (remaining := jumps.where(~F.col("done")).count()) not in (0, waiting):
+    jumps, waiting = materialize(jumps, "jumps"), None
+    # While any node outside a cycle is waiting, every pass finishes at least one.
+    while (remaining := jumps.where(~done).count()) not in (0, waiting):
         waiting = remaining
         onward = jumps.select(F.col("node").alias("target"), F.struct("target", "depth", "done").alias("onward"))
-        longer = jumps.where(~F.col("done")).join(onward, "target", "left").select(
-            "node",
-            F.coalesce("onward.target", "target").alias("target"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            F.coalesce("onward.done", F.lit(True)).alias("done"),
+        longer = jumps.where(~done).join(onward, "target").select(
+            "node", "onward.target", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.done"
         )
-        jumps = materialize(jumps.where("done").unionByName(longer), "ancestors")
-    return start.where("done").unionByName(jumps).select(
-        "node", F.when(F.col("done"), F.col("target")).alias("root"), F.when(F.col("done"), F.col("depth")).alias("depth")
-    )
-
-
-def _spread(values: DataFrame, edges: DataFrame, base: DataFrame) -> DataFrame:
-    """One move: each node's ``base`` value plus the weighted values that reach it along the edges."""
-    sent = edges.join(values.withColumnRenamed("node", "source"), "source").select(
-        F.col("target").alias("node"), (F.col("value") * F.col("weight")).alias("value")
-    )
-    return sent.unionByName(base).groupBy("node").agg(F.sum("value").alias("value"))
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-4) -> DataFrame:
-    """Each ``node``'s long-run ``score`` under a walk along ``(source, target, weight)`` edges.
-
-    The weights leaving a node add up to 1; from a node without edges the walker jumps anywhere. Scores
-    are proportional to the solution of ``x = inflow + damping * flow(x)`` with the same inflow at every
-    node. Iteration stops once the inflows that would explain the current values differ by less than the
-    fraction ``tolerance``, which bounds the relative error of each score and not merely of their sum.
-    """
-    loop, weight = F.col("source") == F.col("target"), F.col("weight") * damping
-    # A loop only multiplies its node's value. Solving for that removes the slowest part of the iteration.
-    gains = edges.where(loop).select(F.col("target").alias("node"), (1 / (1 - weight)).alias("value"))
-    base = materialize(nodes.join(gains, "node", "left").fillna(1.0, ["value"]), "rank-base")
-    links = edges.where(~loop).join(base.withColumnRenamed("node", "target"), "target")
-    links = materialize(links.select("source", "target", (weight * F.col("value")).alias("weight")), "rank-links")
-
-    values = base
-    while True:
-        for _ in range(MOVES_PER_PASS):
-            values = _spread(values, links, base)
-        values = materialize(values, "ranks")
-        compared = (
-            _spread(values, links, base)
-            .join(values.withColumnRenamed("value", "before"), "node")
-            .join(base.withColumnRenamed("value", "gain"), "node")
-        )
-        inflow = 1 - (F.col("value") - F.col("before")) / F.col("gain")
-        least, mean, most, total = compared.agg(F.min(inflow), F.avg(inflow), F.max(inflow), F.sum("before")).first()
-        if total is None or most - least <= tolerance * least:
-            return values.select("node", (F.col("value") / F.lit(total)).alias("score"))
-        values = values.withColumn("value", F.col("value") / mean)
-
-
-def reach_probability(goals: DataFrame, edges: DataFrame, moves: int) -> DataFrame:
-    """The ``value`` of each ``node``: its chance of reaching a goal node within ``moves`` weighted moves.
-
-    Nodes that can't reach a goal so soon have no row.
-    """
-    base = materialize(goals.select("node", F.lit(1.0).alias("value")), "goals")
-    backwards = edges.join(goals.select(F.col("node").alias("source")), "source", "left_anti").select(
-        F.col("target").alias("source"), F.col("source").alias("target"), "weight"
-    )
-    backwards = materialize(backwards, "reach-links")
-    values = base
-    for move in range(moves):
-        if move and move % MOVES_PER_PASS == 0:
-            values = materialize(values, "reach")
-        values = _spread(values, backwards, base)
-    return values
+        jumps = materialize(jumps.where(done).unionByName(longer), "jumps")
+    placed = [F.when(done, F.col(column)).alias(name) for column, name in (("target", "root"), ("depth", "depth"))]
+    return roots.unionByName(jumps.select("node", *placed))

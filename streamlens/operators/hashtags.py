@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import distinct_hashtags, distinct_long_words
@@ -13,7 +13,7 @@ from streamlens.operators.windows import WINDOW_SECONDS, merge_adjacent, sliding
 from streamlens.sources.scratch import materialize
 
 
-def tagged_posts(posts: DataFrame, **columns) -> DataFrame:
+def tagged_posts(posts: DataFrame, **columns: Column) -> DataFrame:
     """The first deliveries that hold a hashtag, with their sorted distinct ``tags`` and the given columns."""
     return first_deliveries(posts, tags=distinct_hashtags(F.col("text")), **columns).where(F.size("tags") > 0)
 
@@ -40,21 +40,27 @@ def co_occurrence(posts: DataFrame, min_together: int = 1) -> DataFrame:
     """Per pair of hashtags that share a post, the posts holding both (``together``) and ``either``.
 
     Pairs are formed only within one post's own text, never across the posts of a hashtag, and posts
-    with the same set of tags are expanded once.
+    with the same set of tags are expanded once. Tags too rare to reach ``min_together`` form no pairs.
     """
-    tag_sets = materialize(tagged_posts(posts).groupBy("tags").agg(F.count("*").alias("posts")), "tag-sets")
-    uses = tag_sets.select(F.explode("tags").alias("hashtag"), "posts").groupBy("hashtag").agg(F.sum("posts").alias("uses"))
-    frequent = uses.where(F.col("uses") >= min_together)
+    posts_per_set = [F.count("*").alias("posts"), F.min("post_id").alias("set_id")]
+    tag_sets = materialize(tagged_posts(posts).groupBy("tags").agg(*posts_per_set), "tag-sets")
+    members = tag_sets.select("set_id", "posts", F.explode("tags").alias("hashtag"))
+    uses = members.groupBy("hashtag").agg(F.sum("posts").alias("uses"))
+    frequent = materialize(uses.where(F.col("uses") >= min_together), "tag-uses")
+    if min_together > 1:
+        remaining = members.join(frequent, "hashtag", "left_semi").groupBy("set_id", "posts")
+        tag_sets = remaining.agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
 
     firsts = tag_sets.select("tags", "posts", F.posexplode("tags").alias("place", "hashtag_a"))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = firsts.select("hashtag_a", F.explode(later_tags).alias("hashtag_b"), "posts")
     counted = pairs.groupBy("hashtag_a", "hashtag_b").agg(F.sum("posts").alias("together"))
+    either = F.col("uses_a") + F.col("uses_b") - F.col("together")
     return (
         counted.where(F.col("together") >= min_together)
         .join(frequent.toDF("hashtag_a", "uses_a"), "hashtag_a")
         .join(frequent.toDF("hashtag_b", "uses_b"), "hashtag_b")
-        .select("hashtag_a", "hashtag_b", "together", (F.col("uses_a") + F.col("uses_b") - F.col("together")).alias("either"))
+        .select("hashtag_a", "hashtag_b", "together", either.alias("either"))
     )
 
 

@@ -6,15 +6,17 @@ spreads over as many tasks as it has slices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import is_failure, is_success
 from streamlens.functions.ticks import MICROS, bucket_start, floor_to, micros_between
+from streamlens.operators.skew import SLICE_SECONDS
 from streamlens.operators.windows import WINDOW_SECONDS
 
-SLICE_SECONDS = 10
-SAME_REQUEST = ["site", "ip", "url"]
+SAME_REQUEST = ("site", "ip", "url")
 
 
 def attempts(lines: DataFrame) -> DataFrame:
@@ -24,55 +26,63 @@ def attempts(lines: DataFrame) -> DataFrame:
     return judged.select("seq", "arrival_ts", *SAME_REQUEST, is_failure(status).alias("failed"))
 
 
+def roughly_near(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
+    """Keep every row that arrived from ``before`` to ``after`` seconds around an anchor of its key, and few others."""
+    width, second = max(before, after, 1), F.unix_seconds("arrival_ts")
+    periods = F.explode(F.sequence(floor_to(second - before, width), second + after, F.lit(width)))
+    wanted = anchors.select(*keys, periods.alias("period")).distinct()
+    timed = rows.withColumn("period", bucket_start("arrival_ts", width))
+    return timed.join(wanted, [*keys, "period"], "left_semi").drop("period")
+
+
 def match_retries(failures: DataFrame, successes: DataFrame, within: int = WINDOW_SECONDS) -> DataFrame:
-    """Give each failure the next success of the same site, address and URL, if it came soon enough."""
-    candidates = successes.join(failures.select(SAME_REQUEST).distinct(), SAME_REQUEST, "left_semi")
-    rows = failures.unionByName(candidates).withColumn("slice", bucket_start("arrival_ts", SLICE_SECONDS))
+    """Give each distinct failure the next success of the same site, address and URL, if it came soon enough."""
+    request_slice = [*SAME_REQUEST, "slice"]
+    rows = failures.unionByName(roughly_near(successes, failures, SAME_REQUEST, 0, within)).distinct()
+    sliced = rows.withColumn("slice", bucket_start("arrival_ts", SLICE_SECONDS))
     success = F.when(~F.col("failed"), F.struct("arrival_ts", "seq"))
 
-    later_in_slice = Window.partitionBy(*SAME_REQUEST, "slice").orderBy(F.desc("arrival_ts"), F.desc("seq"))
-    near = rows.withColumn("near", F.last(success, ignorenulls=True).over(later_in_slice))
+    later_in_slice = Window.partitionBy(*request_slice).orderBy(F.desc("arrival_ts"), F.desc("seq"))
+    near = sliced.withColumn("near", F.last(success, ignorenulls=True).over(later_in_slice))
     later_slices = Window.partitionBy(*SAME_REQUEST).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     far = (
-        near.groupBy(*SAME_REQUEST, "slice")
+        near.groupBy(*request_slice)
         .agg(F.min("near").alias("earliest"))
-        .select(*SAME_REQUEST, "slice", F.last("earliest", ignorenulls=True).over(later_slices).alias("far"))
+        .select(*request_slice, F.last("earliest", ignorenulls=True).over(later_slices).alias("far"))
     )
-    matched = near.where("failed").join(far, [*SAME_REQUEST, "slice"]).withColumn("retry", F.coalesce("near", "far"))
+    matched = near.where("failed").join(far, request_slice).withColumn("retry", F.coalesce("near", "far"))
     wait = micros_between("arrival_ts", "retry.arrival_ts")
     in_time = wait <= within * MICROS
-    return matched.select(
-        "seq", *SAME_REQUEST, F.when(in_time, F.col("retry.seq")).alias("retry_seq"), F.when(in_time, wait).alias("wait_us")
-    )
+    outcome = [F.when(in_time, F.col("retry.seq")).alias("retry_seq"), F.when(in_time, wait).alias("wait_us")]
+    return matched.select("seq", *SAME_REQUEST, *outcome)
 
 
 def requests_around(mentions: DataFrame, requests: DataFrame, span: int = WINDOW_SECONDS) -> DataFrame:
-    """Count the requests for a ``link`` in the ``span`` seconds before and after each post that mentions it.
+    """Count the distinct requests for a ``link`` in the ``span`` seconds before and after each post that holds it.
 
     Each mention reads the link's running request count at three moments and takes the differences, so
     the work is the sum of mentions and requests, not their product.
     """
-    arrival = F.unix_micros("arrival_ts")
+    arrival, side = F.unix_micros("arrival_ts"), F.col("side")
     readings = mentions.withColumn("side", F.explode(F.lit([-1, 0, 1]))).select(
-        "link", "post_id", "side", (arrival + F.col("side").cast("bigint") * (span * MICROS)).alias("moment")
-    )
-    hits = requests.join(mentions.select("link").distinct(), "link", "left_semi")
-    events = hits.select("link", arrival.alias("moment"), F.lit(1).alias("n")).unionByName(
-        readings.select("link", "moment", F.lit(0).alias("n"))
+        "link", "post_id", side, (arrival + side.cast("bigint") * (span * MICROS)).alias("moment")
     )
-    moments = events.groupBy("link", "moment").agg(F.sum("n").alias("n"))
-    moments = moments.withColumn("slice", floor_to(F.col("moment"), SLICE_SECONDS * MICROS))
+    hits = roughly_near(requests, mentions, ["link"], span, span).select("link", "seq", arrival.alias("moment"))
+    events = readings.unionByName(hits.distinct(), allowMissingColumns=True)
+    sliced = events.withColumn("slice", floor_to(F.col("moment"), SLICE_SECONDS * MICROS))
 
-    earlier_in_slice = F.sum("n").over(Window.partitionBy("link", "slice").orderBy("moment")) - F.col("n")
-    earlier_slices = F.sum("n").over(Window.partitionBy("link").orderBy("slice")) - F.col("n")
-    offsets = moments.groupBy("link", "slice").agg(F.sum("n").alias("n")).select("link", "slice", earlier_slices.alias("offset"))
-    counted = moments.withColumn("earlier", earlier_in_slice).join(offsets, ["link", "slice"])
+    # A reading has no seq, so it is not counted and comes before the requests of its own moment.
+    in_slice = Window.partitionBy("link", "slice").orderBy("moment", F.asc_nulls_first("seq"))
+    counted = sliced.withColumn("earlier", F.count("seq").over(in_slice))
+    slices = counted.groupBy("link", "slice").agg(F.max("earlier").alias("n"))
+    offsets = slices.withColumn("offset", F.sum("n").over(Window.partitionBy("link").orderBy("slice")) - F.col("n"))
 
-    def reading(side: int):
-        return F.max(F.when(F.col("side") == side, F.col("earlier") + F.col("offset")))
+    def reading(at: int) -> Column:
+        return F.max(F.when(side == at, F.col("earlier") + F.col("offset")))
 
     return (
-        readings.join(counted, ["link", "moment"])
+        counted.where(side.isNotNull())
+        .join(offsets, ["link", "slice"])
         .groupBy("post_id", "link")
         .agg((reading(0) - reading(-1)).alias("requests_before"), (reading(1) - reading(0)).alias("requests_after"))
     )

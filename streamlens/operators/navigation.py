@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import url_path
 from streamlens.functions.ticks import MICROS, bucket_start, micros_between
-from streamlens.operators.graphs import page_rank, reach_probability
 from streamlens.operators.ranking import TOP_K, top_k
 from streamlens.operators.sessions import MAX_CLICKS, SESSION_GAP, number_sessions, session_totals
+from streamlens.operators.skew import SLICE_SECONDS, with_group_total
+from streamlens.operators.walks import page_rank, reach_probability
 from streamlens.operators.windows import sums
 from streamlens.sources.scratch import materialize
 
-SLICE_SECONDS = 10
-
 
 def _slice(gap: int) -> Column:
     return bucket_start("arrival_ts", min(SLICE_SECONDS, gap)).alias("slice")
@@ -64,8 +63,7 @@ def step_counts(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def transitions(counts: DataFrame) -> DataFrame:
     """From :func:`step_counts`, each pair's ``share`` of the steps leaving its first URL, and its mean wait."""
     moves = counts.where(F.col("from_url").isNotNull())
-    leaving = moves.groupBy("from_url").agg(F.sum("n").alias("leaving"))
-    return moves.join(leaving, "from_url").select(
+    return with_group_total(moves, "leaving", F.sum, "n", by="from_url", spread="to_url").select(
         "from_url",
         "to_url",
         "n",
@@ -77,13 +75,13 @@ def transitions(counts: DataFrame) -> DataFrame:
 def importance(counts: DataFrame) -> DataFrame:
     """From :func:`step_counts`, each ``url``'s PageRank ``score`` in the navigation graph."""
     urls = counts.select(F.col("to_url").alias("node")).distinct()
-    edges = transitions(counts).select("from_url", "to_url", "share").toDF("source", "target", "weight")
+    edges = counts.select("from_url", "to_url", "n").dropna().toDF("source", "target", "weight")
     return page_rank(urls, edges).withColumnRenamed("node", "url")
 
 
 def conversion_chances(counts: DataFrame, goal_path: str, moves: int = 10) -> DataFrame:
     """From :func:`step_counts`, each ``url``'s ``chance`` of leading to the goal page within ``moves`` clicks."""
-    urls = counts.groupBy(F.col("to_url").alias("node")).agg(F.sum("n").alias("requests"))
+    urls = materialize(counts.groupBy(F.col("to_url").alias("node")).agg(F.sum("n").alias("requests")), "urls")
     edges = counts.join(urls.withColumnRenamed("node", "from_url"), "from_url").select(
         F.col("from_url").alias("source"), F.col("to_url").alias("target"), (F.col("n") / F.col("requests")).alias("weight")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import is_hashtag, is_long_word, token_kind, tokens, utf16_length
 from streamlens.functions.ticks import next_tick
 from streamlens.operators.graphs import find_roots
+from streamlens.operators.skew import with_group_total
 from streamlens.sources.scratch import materialize
 
 # Capturing stops after the batch that takes the number of saved posts above this.
@@ -110,8 +111,7 @@ def take_quota(posts: DataFrame, quota: int = CAPTURE_QUOTA, batch: int = 1) ->
 def threads(posts: DataFrame) -> DataFrame:
     """Each post's thread: its ``root_id``, its ``depth`` and the thread's size; null for replies in a cycle."""
     replies = first_deliveries(posts, parent=F.col("reply_to_id")).select(F.col("post_id").alias("node"), "parent")
-    rooted = find_roots(replies)
-    sizes = rooted.groupBy("root").agg(F.count("*").alias("thread_posts"))
-    return rooted.join(sizes, "root", "left").select(
-        F.col("node").alias("post_id"), F.col("root").alias("root_id"), F.col("depth").cast("int"), "thread_posts"
-    )
+    rooted = find_roots(replies).select(F.col("node").alias("post_id"), F.col("root").alias("root_id"), "depth")
+    sized = with_group_total(rooted.dropna(), "thread_posts", F.sum, F.lit(1), by="root_id", spread="post_id")
+    everything = sized.unionByName(rooted.where(F.col("root_id").isNull()), allowMissingColumns=True)
+    return everything.select("post_id", "root_id", F.col("depth").cast("int"), "thread_posts")

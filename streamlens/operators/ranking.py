@@ -79,7 +79,9 @@ def rank_panes(
         if reach > REFINE_ABOVE_TICKS:
             # Next to a silence no key lasts through a whole block, but many last through a short one.
             width = slide * math.isqrt(size // slide)
-            spans = _drop_outranked(_cut_into_blocks(spans, width, slide), by, key, width, slide, k)
+            # Both sides of the second elimination reuse this shuffle instead of repeating the first.
+            pieces = _cut_into_blocks(spans, width, slide).repartition(*by, key, "block")
+            spans = _drop_outranked(pieces, by, key, width, slide, k)
         counts = span_ticks(spans, slide)
     return top_k(counts, ["tick", *by], [key], k).select("tick", *by, "rank", key, "n")
 

@@ -9,6 +9,7 @@ from streamlens.functions.access_log import ABSENT, is_failure, referrer_host
 from streamlens.functions.ticks import MICROS, bucket_start, micros_between
 from streamlens.operators.graphs import connected_components
 from streamlens.operators.sessions import SESSION_GAP, number_sessions, session_totals
+from streamlens.operators.skew import with_group_total
 from streamlens.sources.scratch import materialize
 
 NO_HOST = "(none)"
@@ -64,12 +65,12 @@ def stitch(lines: DataFrame, gateway_accounts: int = GATEWAY_ACCOUNTS) -> DataFr
     """Join addresses that share accounts, through chains of any length, into one ``visitor``."""
     account = F.when(F.col("auth_user") != ABSENT, F.col("auth_user"))
     logins = materialize(lines.select("ip", account.alias("account")).distinct(), "logins")
-    addresses = logins.groupBy("ip").agg(F.count("account").alias("accounts"))
+    addresses = materialize(logins.groupBy("ip").agg(F.count("account").alias("accounts")), "addresses")
     gateways = addresses.where(F.col("accounts") > gateway_accounts)
     personal = logins.where(F.col("account").isNotNull()).join(gateways, "ip", "left_anti")
     # Linking every address to its account's first one connects them all without listing pairs.
-    anchors = personal.groupBy("account").agg(F.min("ip").alias("anchor"))
-    linked = connected_components(personal.join(anchors, "account"), "ip", "anchor")
+    anchored = with_group_total(personal, "anchor", F.min, "ip", by="account", spread="ip")
+    linked = connected_components(anchored, "ip", "anchor")
     return addresses.join(linked.withColumnRenamed("node", "ip"), "ip", "left").select(
         "ip",
         "accounts",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str = "streamlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings, overridden by ``settings``."""
@@ -31,15 +34,13 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a ``with`` block. Threads that share a session take turns."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in settings.items():
+            previous = spark.conf.get(key, None)
+            if previous is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, previous)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.session import scoped_settings
 from streamlens.sources.files import Files
 from streamlens.sources.sinks import publish_partitions, read_result
 from streamlens.sources.tables import SCHEMAS
@@ -14,6 +15,8 @@ REQUEST_RECORD = "url string, status int, agent string"
 LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Text files are kept small because they are read back whole.
 TEXT_FILES = {"maxRecordsPerFile": "50000"}
+# By default Spark starts one task for every folder it lists.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def text_rows(posts: DataFrame) -> DataFrame:
@@ -23,15 +26,19 @@ def text_rows(posts: DataFrame) -> DataFrame:
 
 def write_text_batches(posts: DataFrame, path: str) -> None:
     """Save texts into one folder per ``tick``. A folder that exists already is left as it is."""
-    publish_partitions(posts.sparkSession, text_rows(posts).write.format("text").options(**TEXT_FILES), path, ["batch_ms"])
+    spark = posts.sparkSession
+    # Making many small folders is slow, so they are dealt over all cores without gathering a large one in one task.
+    dealt = text_rows(posts).repartition(spark.sparkContext.defaultParallelism, "batch_ms", F.spark_partition_id())
+    publish_partitions(spark, dealt.write.format("text").options(**TEXT_FILES), path, ["batch_ms"])
 
 
 def read_text_batches(spark: SparkSession, path: str) -> DataFrame:
     """One row per saved ``line``, with its folder's ``batch_ms``. A post with line breaks gives several."""
-    if not Files(spark, path).glob(f"{path}/batch_ms=*"):
+    if not Files(spark, path).has_match(f"{path}/batch_ms=*"):
         return spark.createDataFrame([], "batch_ms bigint, line string")
-    # Reading line by line would drop a U+FEFF at the start of a file, which here is part of a post.
-    texts = spark.read.text(path, wholetext=True)
+    with scoped_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        # Reading line by line would drop a U+FEFF at the start of a file, which here is part of a post.
+        texts = spark.read.text(path, wholetext=True)
     lines = F.split("value", r"\r\n|\r|\n")
     return texts.withColumn("lines", lines).select(
         F.col("batch_ms").cast("bigint"), F.explode(F.slice("lines", 1, F.size("lines") - 1)).alias("line")

@@ -26,6 +26,9 @@ class Files:
         """The paths that match a pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if not self._system.rename(self._path(source), self._path(target)):

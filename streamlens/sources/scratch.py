@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.session import is_local
+from streamlens.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="streamlens-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="streamlens-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,8 +34,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_root()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        root = _local_root().name
+    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block at its end, after its results were used."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            Files(spark, path).remove(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -13,6 +13,7 @@ from streamlens.sources.streams import UNNAMED_SITE, Source, stream_raw_lines
 from streamlens.streaming.carry import Carry
 from streamlens.streaming.job import LIVE, Job, Run, cached
 from streamlens.streaming.panes import closed_panes, publish_ticks
+from streamlens.streaming.repeats import without_copies
 
 REQUEST_TABLE = (
     "seq bigint, site string, arrival_ts timestamp, event_ts timestamp, ip string, auth_user string, url string,"
@@ -72,16 +73,15 @@ def run_log_ingest(spark: SparkSession, source: Source | str, output: str, check
     fields = ["event_ts", "ip", "auth_user", "url", "status", "bytes", "referrer", "agent"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            layout = {"event_date": utc_date("event_ts"), "batch": F.lit(batch_id)}
-            requests = batch.where(stored).select(*delivery, *fields).withColumns(layout)
-            publish_partitions(spark, requests.write.format("parquet"), f"{output}/requests", list(layout))
-            append_batch(batch.where(~stored).select(*delivery, "outcome", "line"), f"{output}/quarantine", batch_id)
+        layout = {"event_date": utc_date("event_ts"), "batch": F.lit(batch_id)}
+        requests = batch.where(stored).select(*delivery, *fields).withColumns(layout)
+        publish_partitions(spark, requests.write.format("parquet"), f"{output}/requests", list(layout))
+        append_batch(batch.where(~stored).select(*delivery, "outcome", "line"), f"{output}/quarantine", batch_id)
 
     with Job(spark, checkpoint, run, interval=10) as job:
         checked = validate_lines(job.read(source, "access_log"))
         lines = checked.select(*delivery, *fields, "outcome", F.when(~stored, F.col("line")).alias("line"))
-        job.for_each_batch(job.without_copies(lines, "seq"), handle)
+        job.for_each_batch(lines, without_copies(job, "seq", handle))
     return job
 
 
@@ -90,14 +90,13 @@ def run_feed_ingest(spark: SparkSession, source: Source | str, output: str, chec
     is_post, rejected = F.col("kind") == "post", F.col("kind").isin(*REJECTED_KINDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(batch.where(is_post).drop("kind", "payload"), f"{output}/posts", batch_id)
-            unusable = batch.where(rejected).select("feed_seq", "arrival_ts", "kind", "payload")
-            append_batch(unusable, f"{output}/quarantine", batch_id)
+        append_batch(batch.where(is_post).drop("kind", "payload"), f"{output}/posts", batch_id)
+        unusable = batch.where(rejected).select("feed_seq", "arrival_ts", "kind", "payload")
+        append_batch(unusable, f"{output}/quarantine", batch_id)
 
     with Job(spark, checkpoint, run, interval=10) as job:
         messages = decode_feed(job.read(source, "post_feed")).withColumn("payload", F.when(rejected, F.col("payload")))
-        job.for_each_batch(job.without_copies(messages.drop("missed"), "feed_seq"), handle)
+        job.for_each_batch(messages.drop("missed"), without_copies(job, "feed_seq", handle))
     return job
 
 
@@ -130,7 +129,7 @@ def run_post_store(spark: SparkSession, source: Source | str, output: str, check
 
     with Job(spark, checkpoint, run, interval=10) as job:
         messages = decode_feed(job.read(source, "post_feed")).select("feed_seq", "arrival_ts", "kind", "post_id", "text")
-        job.for_each_batch(job.without_copies(messages, "feed_seq"), handle)
+        job.for_each_batch(messages, without_copies(job, "feed_seq", handle))
     return job
 
 
@@ -151,7 +150,8 @@ def run_feed_monitor(
 
     with Job(spark, checkpoint, run, interval=10) as job:
         decoded = decode_feed(job.read(source, "post_feed")).select("feed_seq", "arrival_ts", "kind", "missed")
-        messages, kind = job.with_watermark(decoded, delay=1).dropDuplicates(["feed_seq", "arrival_ts"]), F.col("kind")
+        minute, kind = F.window("arrival_ts", f"{step} seconds"), F.col("kind")
+        messages = job.with_watermark(decoded).groupBy(minute, "feed_seq", "kind", "missed").count()
         minutes = closed_panes(
             messages,
             [],
@@ -161,6 +161,7 @@ def run_feed_monitor(
             F.count_if(kind == "delete").alias("deletes"),
             F.count_if(kind.isin(*REJECTED_KINDS)).alias("rejected"),
             *sums(["missed"]),
+            ts="window",
         )
         publish_ticks(job, minutes, output, report, size=step, slide=step)
     return job

@@ -17,10 +17,10 @@ from streamlens.sources.files import Files
 from streamlens.sources.streams import Source, stream_files
 from streamlens.sources.tables import SCHEMAS
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # An epoch second after any four-digit year. A row with this time tells the watermark that no more will come.
 END_OF_TIME = 400_000_000_000
-# Copies share their arrival time, so they need to be remembered only while such a row could still be delivered.
-COPY_MEMORY_SECONDS = 60
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -108,11 +108,6 @@ class Job:
         """Stream a source with the declared schema of one of the input tables."""
         return stream_files(self.spark, source, SCHEMAS[table], self.run.files_per_batch)
 
-    def without_copies(self, rows: DataFrame, key: str) -> DataFrame:
-        """Take rows with an equal ``key`` once, across batches and restarts."""
-        memory = max(COPY_MEMORY_SECONDS, self.run.disorder + 1)
-        return rows.withWatermark("arrival_ts", f"{memory} seconds").dropDuplicates([key, "arrival_ts"])
-
     def with_watermark(
         self, rows: DataFrame, ts: str = "arrival_ts", delay: int = 0, keep_end: bool = False
     ) -> DataFrame:
@@ -150,11 +145,9 @@ class Job:
         writer = rows.writeStream.format(file_format).options(path=path, **options)
         self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], name: str = "output", output_mode: str = "append"
-    ) -> None:
-        """Pass each batch to ``handle``, which must tolerate getting the last batch again."""
-        self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), name)
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
+        """Pass each batch and its id to ``handle``, which must tolerate getting the last batch again."""
+        self._start(rows.writeStream.foreachBatch(handle), "output")
 
     def relay(self, panes: DataFrame) -> DataFrame:
         """Pass closed panes to a second query through a table, watermarked by the latest ``pane``.

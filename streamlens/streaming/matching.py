@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import distinct_links
-from streamlens.operators.matching import SAME_REQUEST, attempts, match_retries, requests_around
+from streamlens.operators.matching import SAME_REQUEST, attempts, match_retries, requests_around, roughly_near
 from streamlens.operators.parsing import well_formed_lines
 from streamlens.operators.posts import first_deliveries
 from streamlens.operators.windows import WINDOW_SECONDS
@@ -18,14 +18,20 @@ from streamlens.sources.sinks import append_batch
 from streamlens.sources.streams import Source
 from streamlens.streaming.carry import BEFORE_TIME, Carry
 from streamlens.streaming.job import LIVE, Job, Run, cached
-from streamlens.streaming.posts import SeenPosts
+from streamlens.streaming.repeats import SeenPosts
 
 RETRIES = "seq bigint, site string, ip string, url string, retry_seq bigint, wait_us bigint"
 LINK_TRAFFIC = "post_id bigint, link string, requests_before bigint, requests_after bigint"
 
 
 def run_retry_matching(
-    spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE, *, within: int = WINDOW_SECONDS
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    run: Run = LIVE,
+    *,
+    within: int = WINDOW_SECONDS,
 ) -> Job:
     """Report each server error once, ``within`` seconds after it, with the visitor's successful retry if any."""
     second, failed = F.unix_seconds("arrival_ts"), F.col("failed")
@@ -38,15 +44,14 @@ def run_retry_matching(
             append_batch(match_retries(due, unsettled.where(~failed), within), output, batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            since, fresh = carry.horizon(batch_id), attempts(batch)
-            carried = carry.rows(fresh, batch_id).where(second >= since - within)
+            since = carry.horizon(batch_id)
+            carried = carry.rows(batch, batch_id).where(second >= since - within)
             # An older success matters only if a failure of the same request is waiting.
-            awaited = carried.where(second < since).join(carried.where(failed).select(SAME_REQUEST).distinct(), SAME_REQUEST)
-            held = carry.save(carried.where(second >= since).unionByName(awaited).unionByName(fresh).distinct(), batch_id)
+            awaited = roughly_near(carried.where(second < since), carried.where(failed), SAME_REQUEST, 0, within)
+            held = carry.save(carried.where(second >= since).unionByName(awaited).unionByName(batch.distinct()), batch_id)
             publish(held, since, carry.advance_by(held, F.max(second) - run.disorder, batch_id), batch_id)
 
-        lines = well_formed_lines(job.read(source, "access_log"))
-        job.for_each_batch(lines.select("seq", "arrival_ts", *SAME_REQUEST, "status"), handle)
+        job.for_each_batch(attempts(well_formed_lines(job.read(source, "access_log"))), handle)
         if job.finishing:
             carry.flush(publish)
     return job
@@ -67,26 +72,25 @@ def run_link_traffic(
     A post is reported once both streams have moved past its span, so either may run ahead of the other.
     """
     second, is_post = F.unix_seconds("arrival_ts"), F.col("post_id").isNotNull()
+    reached = [F.coalesce(F.max(F.when(side, second)), F.lit(BEFORE_TIME)) for side in (is_post, ~is_post)]
     with Job(spark, checkpoint, run, interval=10) as job:
         carry, seen = Carry(job), SeenPosts(job)
-        reached = [F.coalesce(F.max(F.when(side, second)), F.lit(BEFORE_TIME)) for side in (is_post, ~is_post)]
 
         def publish(held: DataFrame, since: int, until: int, batch_id: int) -> None:
-            due = held.where(is_post & F.col("link").isNotNull() & (second >= since - span) & (second < until - span))
+            due = held.where(is_post & (second >= since - span) & (second < until - span))
             requests = held.where(~is_post & (second >= since - 2 * span))
-            append_batch(requests_around(due, requests, span), output, batch_id)
+            with cached(first_deliveries(due, links=F.col("links"))) as posts:
+                mentions = seen.admit(posts, batch_id).withColumn("link", F.explode("links"))
+                append_batch(requests_around(mentions, requests, span), output, batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             since = carry.horizon(batch_id)
-            with cached(batch), cached(first_deliveries(batch.where(is_post), links=F.col("links"))) as posts:
-                mentions = seen.admit(posts, batch_id).select("post_id", "arrival_ts", F.explode_outer("links").alias("link"))
-                requests = batch.where(~is_post).select("seq", "arrival_ts", "link")
-                fresh = mentions.unionByName(requests, allowMissingColumns=True)
-                carried = carry.rows(fresh, batch_id).where(second >= since - 2 * span)
-                held = carry.save(carried.unionByName(fresh).distinct(), batch_id)
+            carried = carry.rows(batch, batch_id).where(second >= since - 2 * span)
+            held = carry.save(carried.unionByName(batch.distinct()), batch_id)
             publish(held, since, carry.advance_by(held, F.least(*reached) - run.disorder, batch_id), batch_id)
 
-        deliveries = job.read(source, "posts").select("post_id", "arrival_ts", distinct_links(F.col("text")).alias("links"))
+        links = distinct_links(F.col("text")).alias("links")
+        deliveries = job.read(source, "posts").select("post_id", "arrival_ts", links)
         lines = well_formed_lines(job.read(log_source, "access_log"))
         pages = lines.select("seq", "arrival_ts", F.concat(F.lit("https://"), "site", "url").alias("link"))
         job.for_each_batch(deliveries.unionByName(pages, allowMissingColumns=True), handle)

@@ -20,11 +20,12 @@ from streamlens.operators.posts import (
     with_units,
 )
 from streamlens.sources.archives import LOSSLESS_JSON, TEXT_FILES, read_text_batches, text_rows, write_text_batches
-from streamlens.sources.sinks import Batches, KeyedTable, append_batch, read_result
+from streamlens.sources.sinks import Batches, append_batch, read_result
 from streamlens.sources.streams import Source
 from streamlens.streaming.carry import Carry
 from streamlens.streaming.job import LIVE, Job, Run, cached
 from streamlens.streaming.panes import closed_panes
+from streamlens.streaming.repeats import SeenPosts
 
 POST_LENGTHS = "tick bigint, batch_posts bigint, batch_max bigint, total_posts bigint, max_length bigint"
 LANGUAGE_LENGTHS = "lang string, tick bigint, total_posts bigint, mean_length double, max_length bigint"
@@ -117,9 +118,11 @@ def run_post_capture(
             waiting = carry.rows(posts, batch_id).unionByName(posts).where(tick > since)
             with cached(waiting.groupBy(tick).agg(F.count("*").alias("n"))) as counts:
                 taken = batches_within_quota(counts, quota, saved_before(batch_id))
-                open_since = counts.agg(F.max(tick) - batch - run.disorder).first()[0]
-                admitted = carry.save(waiting.join(taken, "tick"), batch_id)
-            publish(admitted, since, carry.advance(open_since, batch_id), batch_id)
+                complete = counts.agg(F.max(tick) - batch - run.disorder).first()[0]
+                # Rows beyond the quota are dropped where they lie, before the join can shuffle them.
+                within = waiting.where(tick <= taken.agg(F.max(tick)).scalar())
+                admitted = carry.save(within.join(taken, "tick"), batch_id)
+            publish(admitted, since, carry.advance(complete, batch_id), batch_id)
 
         if saved_before(None) <= quota:
             texts = with_text(job.read(source, "posts")).select(next_tick("arrival_ts", batch).alias("tick"), "text")
@@ -134,20 +137,6 @@ def read_capture(spark: SparkSession, output: str) -> DataFrame:
     return read_text_batches(spark, f"{output}/texts").join(read_result(spark, f"{output}/totals", CAPTURE_TOTALS), "batch_ms")
 
 
-class SeenPosts:
-    """The ids of all posts delivered so far. A redelivery may come at any time, so none is forgotten."""
-
-    def __init__(self, job: Job) -> None:
-        self._ids = KeyedTable(job.spark, f"{job.checkpoint}/seen", "post_id bigint", ["post_id"])
-
-    def admit(self, posts: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch's posts, one row per id, and return those that no earlier batch held."""
-        known = self._ids.read(before=batch_id, keys=posts.select("post_id"))
-        fresh = posts.join(known, "post_id", "left_anti")
-        self._ids.upsert(fresh, batch_id)
-        return fresh
-
-
 def run_json_archive(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
     """Append each post's first delivery to a JSON folder, losslessly and exactly once."""
     with Job(spark, checkpoint, run, interval=10) as job:

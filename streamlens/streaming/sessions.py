@@ -30,7 +30,8 @@ from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.carry import Carry
-from streamlens.streaming.job import LIVE, Job, Run, cached
+from streamlens.streaming.job import LIVE, Job, Run
+from streamlens.streaming.repeats import without_copies
 
 LIVE_SESSIONS_SQL = f"SELECT ip, session_length, clickstream, statuses.* FROM {SESSION_VIEW}"
 
@@ -145,18 +146,17 @@ def run_event_time_sessions(
             append_batch(with_clickstream(finished), f"{output}/sessions", batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                append_batch(batch.where(late).drop("ip", "url", "status"), f"{output}/late", batch_id)
-                since, fresh = carry.horizon(batch_id), fragments(batch.where(~late), visitor, gap, max_clicks, "event_ts")
-                parts = carry.rows(fresh, batch_id).where(settled_at >= since).unionByName(fresh)
-                sessions = carry.save(merge_sessions(parts, visitor, gap, max_clicks), batch_id)
-                until = carry.advance_by(batch, F.unix_seconds(F.max("arrival_ts")) - run.disorder, batch_id)
+            append_batch(batch.where(late).drop("ip", "url", "status"), f"{output}/late", batch_id)
+            since, fresh = carry.horizon(batch_id), fragments(batch.where(~late), visitor, gap, max_clicks, "event_ts")
+            parts = carry.rows(fresh, batch_id).where(settled_at >= since).unionByName(fresh)
+            sessions = carry.save(merge_sessions(parts, visitor, gap, max_clicks), batch_id)
+            until = carry.advance_by(batch, F.unix_seconds(F.max("arrival_ts")) - run.disorder, batch_id)
             publish(sessions, since, until, batch_id)
 
         lines = timed_lines(job.read(source, "access_log")).select(
             "seq", "arrival_ts", "event_ts", *visitor, "url", "status", F.when(late, F.col("line")).alias("line")
         )
-        job.for_each_batch(job.without_copies(lines, "seq"), handle)
+        job.for_each_batch(lines, without_copies(job, "seq", handle))
         if job.finishing:
             carry.flush(publish)
     return job

@@ -21,11 +21,12 @@ from streamlens.operators.parsing import (
 from streamlens.operators.ranking import rank_panes
 from streamlens.operators.sessions import SESSION_GAP
 from streamlens.operators.sketches import distinct_estimate, distinct_sketch
-from streamlens.operators.windows import WINDOW_SECONDS, open_intervals, tick_table, window_sums
+from streamlens.operators.windows import WINDOW_SECONDS, open_intervals, sums, tick_table, window_sums
 from streamlens.sources.sinks import KeyedTable
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import END_OF_TIME, LIVE, Job, Run
 from streamlens.streaming.panes import closed_counts, publish_ticks
+from streamlens.streaming.repeats import without_copies
 
 DASHBOARD = (
     "tick bigint, n_lines bigint, success bigint, failure bigint, verdict string, top_referrer string,"
@@ -165,20 +166,32 @@ def run_minute_traffic(
     *,
     allowed_delay: int = ALLOWED_DELAY,
 ) -> Job:
-    """Keep traffic per site and logged minute, correcting a minute however late its lines come.
+    """Keep traffic per site and logged minute, correcting a minute however late its lines come."""
+    table = minute_traffic_table(spark, output)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        # A total beyond bigint becomes null; an error would stop the job at this batch for good.
+        total_bytes = F.when(F.count("total_bytes") == F.count("*"), F.try_sum("total_bytes"))
+        return rows.groupBy(*table.key).agg(
+            *sums(["requests", "failure", "late"]),
+            total_bytes.alias("total_bytes"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = add_up(batch.withColumns({"requests": F.lit(1), "last_arrival": F.col("arrival_ts")}))
+        stored = table.read(before=batch_id, keys=touched.select(*table.key))
+        table.upsert(add_up(stored.unionByName(touched)), batch_id)
 
-    No minute is ever closed, so the state grows by one small row per site and minute.
-    """
     with Job(spark, checkpoint, run, interval=10) as job:
-        lines = timed_lines(job.read(source, "access_log")).select("seq", "arrival_ts", "site", "event_ts", "status", "bytes")
-        minutes = job.without_copies(lines, "seq").groupBy("site", bucket_start("event_ts", MINUTE).alias("minute_start"))
-        totals = minutes.agg(
-            F.count("*").alias("requests"),
-            F.count_if(is_failure(F.col("status"))).alias("failure"),
-            F.count_if(is_late(allowed_delay)).alias("late"),
-            # A sum that overflows becomes null; an error would stop the job at this batch for good.
-            F.try_sum(F.coalesce("bytes", F.lit(0))).alias("total_bytes"),
-            F.max("arrival_ts").alias("last_arrival"),
+        lines = timed_lines(job.read(source, "access_log")).select(
+            "seq",
+            "arrival_ts",
+            "site",
+            bucket_start("event_ts", MINUTE).alias("minute_start"),
+            is_failure(F.col("status")).cast("int").alias("failure"),
+            is_late(allowed_delay).cast("int").alias("late"),
+            F.coalesce("bytes", F.lit(0)).alias("total_bytes"),
         )
-        job.for_each_batch(totals, minute_traffic_table(spark, output).upsert, output_mode="update")
+        job.for_each_batch(lines, without_copies(job, "seq", handle))
     return job

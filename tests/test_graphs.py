@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from streamlens.operators.graphs import connected_components, find_roots, page_rank
+from streamlens.operators import walks
+from streamlens.operators.graphs import connected_components, find_roots
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark):
@@ -29,4 +30,12 @@ def test_page_rank_of_a_loop_a_closed_pair_and_a_dead_end(spark):
     edges = spark.createDataFrame([("a", "a", 1.0), ("b", "c", 1.0), ("c", "b", 1.0)], ["source", "target", "weight"])
     kept = 1 / 0.15
     expected = {node: value / (3 * kept + 1) for node, value in zip("abcd", [kept, kept, kept, 1])}
-    assert dict(page_rank(nodes, edges).collect()) == pytest.approx(expected, rel=1e-3)
+    assert dict(walks.page_rank(nodes, edges).collect()) == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_sharded_hub_passes_its_value_along_every_edge_once(spark, monkeypatch):
+    monkeypatch.setattr(walks, "EDGES_PER_SHARD", 3)
+    edges = [*[(n, 0, 0.5) for n in range(1, 20)], (20, 1, 0.5), (21, 20, 0.5), (0, 1, 1.0)]
+    goals = spark.range(1).toDF("node")
+    chances = walks.reach_probability(goals, spark.createDataFrame(edges, ["source", "target", "weight"]), moves=2)
+    assert dict(chances.collect()) == {0: 1.0, **dict.fromkeys(range(1, 20), 0.5), 20: 0.25}
