@@ -7,7 +7,7 @@ from collections.abc import Callable
 from types import ModuleType
 
 from streamlens.plans import health, logs, models, posts, sessions, streams
-from streamlens.streaming import alarms, ingest, matching, rankings, session_store, traffic, watchdog
+from streamlens.streaming import alarms, capture, ingest, matching, rankings, session_store, traffic, watchdog
 from streamlens.streaming import posts as post_jobs
 from streamlens.streaming import sessions as session_jobs
 
@@ -21,7 +21,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-_JOB_MODULES = (ingest, rankings, alarms, watchdog, traffic, session_jobs, session_store, matching, post_jobs)
+_JOB_MODULES = (ingest, rankings, alarms, watchdog, traffic, session_jobs, session_store, matching, post_jobs, capture)
 
 REPORTS = _public_functions(logs, health, sessions, posts, models, streams)
 JOBS = {

@@ -1,4 +1,4 @@
-"""The command line: ``python -m streamlens {report,stream,backfill,tail} ...``."""
+"""The command line: ``python -m streamlens {report,stream,import,backfill,tail} ...``."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from streamlens.catalog import JOBS, REPORTS
 from streamlens.operators.health import AlarmRule
 from streamlens.session import build_session
-from streamlens.sources.log_files import load_log_files, reconcile
+from streamlens.sources.log_files import load_log_files, read_as_access_log, reconcile
 from streamlens.sources.scratch import scratch_scope
 from streamlens.sources.sinks import publish
-from streamlens.sources.streams import Source, stream_files
+from streamlens.sources.streams import UNNAMED_SITE, Source, stream_files
+from streamlens.sources.tables import table_path
 from streamlens.streaming.job import Mode, Run
 
 _OPTION_TYPES = {"int": int, "float": float}
@@ -78,10 +79,21 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     source = Source(arguments.source, arguments.format, dict(arguments.option))
-    run = Run(Mode(arguments.mode), arguments.interval, arguments.files_per_batch, arguments.disorder, arguments.heartbeat)
+    run = Run(
+        mode=Mode(arguments.mode),
+        interval=arguments.interval,
+        files_per_batch=arguments.files_per_batch,
+        disorder=arguments.disorder,
+        heartbeat=arguments.heartbeat,
+    )
     arguments.function(spark, source, arguments.output, arguments.checkpoint, run, **_keywords(arguments)).wait()
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log = read_as_access_log(spark, arguments.files, arguments.site)
+    publish(log, "parquet", table_path(arguments.tables, "access_log"))
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_log_files(spark, arguments.files, arguments.table, arguments.hour)
     publish(reconcile(spark, arguments.table).orderBy("hour_start", "status"), "console")
@@ -102,27 +114,33 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    reports = command("report", _report, "Run a report over stored tables.").add_subparsers(required=True, metavar="NAME")
+    by_name = {"required": True, "metavar": "NAME"}
+    reports = command("report", _report, "Run a report over stored tables.").add_subparsers(**by_name)
     for name, function in REPORTS.items():
         report = _add_function(reports, name, function)
         report.add_argument("--tables", required=True, help="the folder that holds the input tables")
         report.add_argument("--output", help="a new folder for the result; without it the first rows are printed")
         report.add_argument("--format", default="parquet", help="the result's file format")
 
-    jobs = command("stream", _stream, "Run a restartable streaming job.").add_subparsers(required=True, metavar="NAME")
+    jobs = command("stream", _stream, "Run a restartable streaming job.").add_subparsers(**by_name)
     for name, function in JOBS.items():
         job = _add_function(jobs, name, function)
         job.add_argument("--source", required=True, help="the folder in which input lands, or a feed's address")
         job.add_argument("--output", required=True)
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--format", default="parquet", help="the source's format")
-        job.add_argument("--option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for the source")
+        job.add_argument("--option", type=_setting, action="append", default=[], help="KEY=VALUE for the source")
         job.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.LIVE.value)
         job.add_argument("--interval", type=float, help="seconds between live batches")
         job.add_argument("--files-per-batch", type=int, help="take a backlog this many files at a time")
         job.add_argument("--disorder", type=int, default=Run.disorder, help="seconds to wait for rows out of order")
         job.add_argument("--heartbeat", action="store_true", help="close windows by the wall clock during silences")
 
+    importer = command("import", _import, "Turn a web server's log files into an access-log table.")
+    importer.add_argument("--files", required=True, help="a plain or compressed log file, or a folder of them")
+    importer.add_argument("--tables", required=True, help="the folder in which the table is made")
+    importer.add_argument("--site", default=UNNAMED_SITE)
+
     backfill = command("backfill", _backfill, "Load rotated log files into a typed table.")
     backfill.add_argument("--files", required=True, help="a folder of hour_start=<epoch seconds> folders")
     backfill.add_argument("--table", required=True)

@@ -44,7 +44,8 @@ def forecast_traffic(
 
     loss = F.log1p(F.pow(F.sqrt("actual") - F.sqrt("forecast"), 2))
     earlier = Window.partitionBy("rate").orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
-    record = candidates.groupBy("tick", "rate").agg(F.sum(loss).alias("loss")).withColumn("loss", F.sum("loss").over(earlier))
+    losses = candidates.groupBy("tick", "rate").agg(F.sum(loss).alias("loss"))
+    record = losses.withColumn("loss", F.sum("loss").over(earlier))
     chosen = record.groupBy("tick").agg(F.min_by("rate", F.struct(F.round("loss", 6), -rate)).alias("rate"))
     return (
         candidates.where(F.col("tick") >= first_reported)

@@ -64,9 +64,8 @@ def score_addresses(lines: DataFrame, labels: DataFrame, held_out_fold: int = HE
     """Give every address a robot ``score`` from 0 to 1, learned from the labels outside one fold."""
     decided = labels.where(F.col("is_robot").isNotNull())
     held_out = F.col("fold").eqNullSafe(held_out_fold)
-    addresses = address_features(lines).join(decided, "ip", "left").select(
-        "ip", "requests", "features", held_out.alias("held_out"), F.when(~held_out, F.col("is_robot").cast("double")).alias("label")
-    )
+    label = F.when(~held_out, F.col("is_robot").cast("double"))
+    addresses = address_features(lines).join(decided, "ip", "left").withColumns({"held_out": held_out, "label": label})
     addresses = materialize(addresses, "addresses").withColumn("features", array_to_vector("features"))
     training = addresses.where(F.col("label").isNotNull())
 

@@ -43,7 +43,9 @@ def segment_sessions(lines: DataFrame, k: int = 5, seed: int = 1, gap: int = SES
     sessions = materialize(session_features(lines, gap), "session-features")
     spread = sessions.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     varying = [
-        (F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, spread) if (deviation or 0) > NO_SPREAD
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(FEATURES, spread)
+        if (deviation or 0) > NO_SPREAD
     ]
     if varying:
         points = sessions.withColumn("features", array_to_vector(F.array(*varying)))

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         links = materialize(_small_star(_large_star(links, nodes)), "links")
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     members = links.unionByName(centres).select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return with_group_total(members, "size", F.sum, F.lit(1), by="component", spread="node").select(*members.columns, "size")
+    sized = with_group_total(members, "size", F.sum, F.lit(1), by="component", spread="node")
+    return sized.select("node", "component", "size")
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:

@@ -75,6 +75,6 @@ def context_words(posts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per hashtag, the ``k`` long words that share the most posts with it."""
     text = F.col("text")
     tagged = tagged_posts(posts, words=F.when(text.contains("#"), distinct_long_words(text)))
-    meetings = tagged.select(F.explode("tags").alias("hashtag"), "words").select("hashtag", F.explode("words").alias("word"))
+    meetings = tagged.withColumn("hashtag", F.explode("tags")).withColumn("word", F.explode("words"))
     counts = meetings.groupBy("hashtag", "word").agg(F.count("*").alias("n"))
     return top_k(counts, ["hashtag"], ["word"], k).select("hashtag", "rank", "word", "n")

@@ -21,7 +21,8 @@ def lines_around(lines: DataFrame, alarms: DataFrame, before: int, after: int) -
     """
     start, end = F.col("tick") - before, F.col("tick") + after
     minutes = alarms.withColumn("minute", F.explode(F.sequence(floor_to(start, MINUTE), end - 1, F.lit(MINUTE))))
-    paired = lines.withColumn("minute", bucket_start("arrival_ts", MINUTE)).join(materialize(minutes, "alarms"), "minute")
+    by_minute = lines.withColumn("minute", bucket_start("arrival_ts", MINUTE))
+    paired = by_minute.join(materialize(minutes, "alarms"), "minute")
     return paired.where(F.unix_seconds("arrival_ts").between(start, end - 1))
 
 

@@ -83,7 +83,9 @@ def conversion_chances(counts: DataFrame, goal_path: str, moves: int = 10) -> Da
     """From :func:`step_counts`, each ``url``'s ``chance`` of leading to the goal page within ``moves`` clicks."""
     urls = materialize(counts.groupBy(F.col("to_url").alias("node")).agg(F.sum("n").alias("requests")), "urls")
     edges = counts.join(urls.withColumnRenamed("node", "from_url"), "from_url").select(
-        F.col("from_url").alias("source"), F.col("to_url").alias("target"), (F.col("n") / F.col("requests")).alias("weight")
+        F.col("from_url").alias("source"),
+        F.col("to_url").alias("target"),
+        (F.col("n") / F.col("requests")).alias("weight"),
     )
     reached = reach_probability(urls.where(url_path(F.col("node")) == goal_path), edges, moves)
     return urls.join(reached, "node", "left").fillna(0.0, ["value"]).toDF("url", "requests", "chance")

@@ -24,7 +24,9 @@ def tokenize(posts: DataFrame) -> DataFrame:
     """One row per ``token``, with its ``token_no`` from 1, its length in ``units`` and its ``kind``."""
     token = F.col("token")
     split = posts.select("*", F.posexplode(tokens(F.col("text"))).alias("token_no", "token"))
-    return split.withColumns({"token_no": F.col("token_no") + 1, "units": utf16_length(token), "kind": token_kind(token)})
+    return split.withColumns(
+        {"token_no": F.col("token_no") + 1, "units": utf16_length(token), "kind": token_kind(token)}
+    )
 
 
 def terms(posts: DataFrame) -> DataFrame:

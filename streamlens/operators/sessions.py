@@ -148,7 +148,8 @@ def tick_fragments(
 ) -> DataFrame:
     """Merge fragments into one per address, ``session`` and ``tick``. Ticks up to ``earliest`` become one."""
     tick = F.greatest(next_tick("last_ts", step), F.lit(earliest))
-    return merge_fragments(number_sessions(parts, gap=gap).withColumn("tick", tick), ["ip", "session", "tick"], max_clicks)
+    numbered = number_sessions(parts, gap=gap).withColumn("tick", tick)
+    return merge_fragments(numbered, ["ip", "session", "tick"], max_clicks)
 
 
 def session_progress(per_tick: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
@@ -217,5 +218,6 @@ def query_sessions(sessions: DataFrame, sql: str, view: str = SESSION_VIEW) -> D
     record ``statuses`` with ``success``, ``error`` and ``other``.
     """
     statuses = F.struct(*STATUS_COUNTERS).alias("statuses")
-    sessions.select("ip", "first_ts", "last_ts", "session_length", "clickstream", statuses).createOrReplaceTempView(view)
+    offered = sessions.select("ip", "first_ts", "last_ts", "session_length", "clickstream", statuses)
+    offered.createOrReplaceTempView(view)
     return sessions.sparkSession.sql(sql)

@@ -66,4 +66,5 @@ def delay_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
     summary = delays.groupBy("site", "hour_start").agg(
         F.count("*").alias("n"), F.percentile_approx("delay", list(levels.values()), accuracy).alias("quantiles")
     )
-    return summary.select("site", "hour_start", "n", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(levels)])
+    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(levels)]
+    return summary.select("site", "hour_start", "n", *quantiles)

@@ -88,10 +88,12 @@ def silences(log: DataFrame, sites: DataFrame, longer_than: int = 30) -> DataFra
     arrival = F.unix_micros("arrival_ts")
     # No silence fits inside a bucket this short, so only each bucket's first and last arrival matter.
     buckets = log.groupBy("site", bucket_start("arrival_ts", longer_than).alias("bucket"))
-    heard = materialize(buckets.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).drop("bucket"), "heard")
+    ends = buckets.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    heard = materialize(ends.drop("bucket"), "heard")
     log_ends = [F.lit(end).cast("bigint") for end in heard.agg(F.min("first"), F.max("last")).first()]
     names = heard.select("site").union(sites.select("site")).distinct()
-    marks = heard.unionByName(names.withColumn("first", F.explode(F.array(*log_ends))).withColumn("last", F.col("first")))
+    edges = names.withColumn("first", F.explode(F.array(*log_ends))).withColumn("last", F.col("first"))
+    marks = heard.unionByName(edges)
     pauses = marks.withColumn("since", F.lag("last").over(Window.partitionBy("site").orderBy("first", "last")))
     length = F.col("first") - F.col("since")
     return pauses.where(length > longer_than * MICROS).select(

@@ -43,7 +43,8 @@ def profiles(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         "activity",
     )
     merged = [F.sum("n").alias("n"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    sessions = number_sessions(activity.groupBy("ip", "bucket").agg(*merged), gap=gap).groupBy("ip", "session").agg(*merged)
+    parts = activity.groupBy("ip", "bucket").agg(*merged)
+    sessions = number_sessions(parts, gap=gap).groupBy("ip", "session").agg(*merged)
     visits = sessions.groupBy("ip").agg(
         F.count("*").alias("sessions"),
         F.sum("n").alias("requests"),

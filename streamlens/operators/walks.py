@@ -55,7 +55,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     # part of the iteration; the node's own score is multiplied at the end.
     escaping = F.when(loop, weight * (1 - damping)).otherwise(weight)
     totals = with_group_total(edges, "escaping", F.sum, escaping, by="source", spread="target")
-    links = materialize(totals.select("source", "target", (damping * weight / F.col("escaping")).alias("weight")), "links")
+    share = damping * weight / F.col("escaping")
+    links = materialize(totals.select("source", "target", share.alias("weight")), "links")
     flow = _Flow(nodes.withColumn("value", F.lit(1.0)), links.where(~loop))
 
     values, inflow = flow.start.withColumn("value", value / (1 - damping)), 1 + value - F.col("next")

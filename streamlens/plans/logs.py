@@ -75,7 +75,8 @@ def top_urls(spark: SparkSession, folder: str) -> DataFrame:
 def top_methods_protocols(spark: SparkSession, folder: str) -> DataFrame:
     """Request methods and protocol versions ranked over the last five minutes, for every second."""
     parts = labelled_rows("kind", "name", {"method": F.col("method"), "protocol": F.col("protocol")})
-    return sliding_top_k(parsing.with_request_parts(_lines(spark, folder)).select("arrival_ts", parts), "name", by=["kind"])
+    requests = parsing.with_request_parts(_lines(spark, folder))
+    return sliding_top_k(requests.select("arrival_ts", parts), "name", by=["kind"])
 
 
 def site_top_referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,18 @@ from streamlens.sources.archives import read_post_archive, read_request_records,
 from streamlens.sources.scratch import scratch_folder
 from streamlens.sources.sinks import Snapshots, read_result
 from streamlens.sources.tables import table_path
-from streamlens.streaming import alarms, ingest, matching, posts, rankings, session_store, sessions, traffic, watchdog
+from streamlens.streaming import (
+    alarms,
+    capture,
+    ingest,
+    matching,
+    posts,
+    rankings,
+    session_store,
+    sessions,
+    traffic,
+    watchdog,
+)
 from streamlens.streaming.job import Run
 from streamlens.streaming.replay import replay_table
 
@@ -26,12 +37,14 @@ GROUP BY entry_url
 
 def top_referrers_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent referrers of the last five minutes, as published every second."""
-    return read_result(spark, replay_table(spark, folder, "access_log", rankings.run_top_referrers), rankings.TOP_REFERRERS)
+    output = replay_table(spark, folder, "access_log", rankings.run_top_referrers)
+    return read_result(spark, output, rankings.TOP_REFERRERS)
 
 
 def trending_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags and long words of the last five minutes, as published every ten seconds."""
-    return read_result(spark, replay_table(spark, folder, "posts", rankings.run_trending_terms), rankings.TRENDING_TERMS)
+    output = replay_table(spark, folder, "posts", rankings.run_trending_terms)
+    return read_result(spark, output, rankings.TRENDING_TERMS)
 
 
 def error_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +86,8 @@ def event_time_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per site and logged minute, with every late line accounted for."""
-    return traffic.minute_traffic_table(spark, replay_table(spark, folder, "access_log", traffic.run_minute_traffic)).read()
+    output = replay_table(spark, folder, "access_log", traffic.run_minute_traffic)
+    return traffic.minute_traffic_table(spark, output).read()
 
 
 def request_export_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +157,8 @@ def failed_request_retries(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_link_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The requests a linked page got in the five minutes before and after each post."""
-    output = replay_table(spark, folder, "posts", matching.run_link_traffic, log_source=table_path(folder, "access_log"))
+    log = table_path(folder, "access_log")
+    output = replay_table(spark, folder, "posts", matching.run_link_traffic, log_source=log)
     return read_result(spark, output, matching.LINK_TRAFFIC)
 
 
@@ -159,7 +174,7 @@ def post_length_by_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_capture_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lines saved, second by second, until more than a thousand posts were captured."""
-    return posts.read_capture(spark, replay_table(spark, folder, "posts", posts.run_post_capture))
+    return capture.read_capture(spark, replay_table(spark, folder, "posts", capture.run_post_capture))
 
 
 def post_text_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,22 +8,36 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs build and compile a plan in every micro-batch; recording Python call sites triples the building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording Python call sites triples the time each micro-batch spends building its plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Log lines compress tenfold and each is matched against a pattern, so a stored byte is much work.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(name: str = "streamlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's preferred settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session with ``settings``, and with the library's SQL defaults wherever nothing was chosen."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in not_chosen(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,7 +1,4 @@
-"""Backfill of rotated log files into a typed table.
-
-The files lie in one folder per hour, ``hour_start=<epoch seconds>``, and may be plain or compressed.
-"""
+"""Plain and compressed log files: as input for the reports, and backfilled into a typed table."""
 
 from __future__ import annotations
 
@@ -10,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.access_log import event_time
 from streamlens.operators.parsing import parse_lines, with_event_time
 from streamlens.sources.sinks import read_result
 
@@ -20,8 +18,23 @@ LOG_TABLE = (
 UNMATCHED_STATUS = -1
 
 
+def read_as_access_log(spark: SparkSession, path: str, site: str) -> DataFrame:
+    """Read a web server's own log files in the shape of the access-log table.
+
+    Such files don't say when a line arrived, so its logged time stands in. A line without one takes the
+    time its file was last written.
+    """
+    line = F.col("value")
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.coalesce(event_time(line), "_metadata.file_modification_time").alias("arrival_ts"),
+        F.lit(site).alias("site"),
+        line.alias("line"),
+    )
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``line`` of the files, with its folder's ``hour_start``."""
+    """One row per ``line`` of rotated files that lie in folders named ``hour_start=<epoch seconds>``."""
     lines = spark.read.text(folder)
     hour = F.col("hour_start") if "hour_start" in lines.columns else F.lit(None)
     return lines.select(F.col("value").alias("line"), hour.cast("bigint").alias("hour_start"))

@@ -129,7 +129,9 @@ class KeyedTable:
     Every ``compact_every`` batches the changes are folded into a full copy, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 30) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 30
+    ) -> None:
         self.key, self.compact_every = list(key), compact_every
         self._schema = StructType.fromDDL(f"{schema}, version bigint")
         self._columns = self._schema.fieldNames()[:-1]
@@ -146,7 +148,8 @@ class KeyedTable:
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         if len(base) + len(changes) > 1:
-            rows = rows.groupBy(*self.key).agg(F.max_by(F.struct(*self._columns), "version").alias("row")).select("row.*")
+            newest = F.max_by(F.struct(*self._columns), "version")
+            rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         return rows.select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

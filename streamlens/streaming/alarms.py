@@ -110,5 +110,6 @@ def run_site_alarms(
     """Raise alarms for every site separately, each with its own cooldown."""
     with Job(spark, checkpoint, run) as job:
         ticks = monitor_stream(job, job.read(source, "access_log"), F.col("site"), rule)
-        job.to_files(ticks.where(F.col("alarm_no") > 0).select("site", "tick", "alarm_no", "success", "failure"), output)
+        raised = ticks.where(F.col("alarm_no") > 0)
+        job.to_files(raised.select("site", "tick", "alarm_no", "success", "failure"), output)
     return job

@@ -22,7 +22,9 @@ REQUEST_TABLE = (
 LINE_QUARANTINE = "seq bigint, site string, arrival_ts timestamp, outcome string, line string"
 FEED_POSTS = "feed_seq bigint, post_id bigint, created_at timestamp, author_id bigint, lang string, text string"
 FEED_QUARANTINE = "feed_seq bigint, arrival_ts timestamp, kind string, payload string"
-FEED_MINUTES = "tick bigint, messages bigint, posts bigint, deletes bigint, rejected bigint, missed bigint, coverage double"
+FEED_MINUTES = (
+    "tick bigint, messages bigint, posts bigint, deletes bigint, rejected bigint, missed bigint, coverage double"
+)
 POST_STORE = (
     "post_id bigint, deleted boolean, latest struct<arrival_ts: timestamp, feed_seq: bigint, text: string>,"
     " first_arrival timestamp, messages bigint"
@@ -128,7 +130,8 @@ def run_post_store(spark: SparkSession, source: Source | str, output: str, check
             store.upsert(merge(stored.unionByName(changes)), batch_id)
 
     with Job(spark, checkpoint, run, interval=10) as job:
-        messages = decode_feed(job.read(source, "post_feed")).select("feed_seq", "arrival_ts", "kind", "post_id", "text")
+        decoded = decode_feed(job.read(source, "post_feed"))
+        messages = decoded.select("feed_seq", "arrival_ts", "kind", "post_id", "text")
         job.for_each_batch(messages, without_copies(job, "feed_seq", handle))
     return job
 

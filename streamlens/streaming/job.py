@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamlens.session import is_local, scoped_settings
+from streamlens.session import is_local, not_chosen, scoped_settings
 from streamlens.sources.files import Files
 from streamlens.sources.streams import Source, stream_files
 from streamlens.sources.tables import SCHEMAS
@@ -22,7 +22,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 # An epoch second after any four-digit year. A row with this time tells the watermark that no more will come.
 END_OF_TIME = 400_000_000_000
 
-STATE_SETTINGS = {
+PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,7 +31,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a local disk the default checkpoint writer starts several shell processes for every file.
-LOCAL_SETTINGS = {
+LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -89,8 +90,11 @@ class Job:
         self._end_folders: list[str] = []
 
     def __enter__(self) -> Job:
-        if self._files.exists(f"{self.checkpoint}/finished"):
-            raise RuntimeError(f"the job in {self.checkpoint} has reported its last windows and cannot take more input")
+        # A run that failed while finishing may be repeated, but only in order to finish.
+        if self._files.exists(f"{self.checkpoint}/{'finished' if self.finishing else 'finishing'}"):
+            raise RuntimeError(f"the job in {self.checkpoint} has closed its last windows and cannot take more input")
+        if self.finishing:
+            self._files.make_folder(f"{self.checkpoint}/finishing")
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -123,7 +127,8 @@ class Job:
         moments = F.array(*[F.timestamp_seconds(F.lit(second)) for second in (END_OF_TIME, 2 * END_OF_TIME)])
         clock = self.spark.readStream.text(folder).select(F.explode(moments).alias(ts))
         if self.run.heartbeat:
-            clock = clock.union(self.spark.readStream.format("rate").option("numPartitions", 1).load().select("timestamp"))
+            beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+            clock = clock.union(beats.select("timestamp"))
         # Spark fixes a state key's nullability in the first batch, long before the end brings its nulls.
         nullable = rows.select(*[F.when(F.col(ts).isNotNull(), F.col(name)).alias(name) for name in rows.columns])
         return (
@@ -179,41 +184,37 @@ class Job:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-        settings = self._settings()
-
-        def launch(**trigger) -> None:
-            with scoped_settings(self.spark, settings):
-                self.queries.append(writer.trigger(**trigger).start())
-            if self.run.mode is not Mode.LIVE:
-                self.wait()
-
         if self.run.mode is Mode.LIVE:
-            launch(processingTime=f"{round(self._interval * 1000)} milliseconds")
+            self._launch(writer, processingTime=f"{round(self._interval * 1000)} milliseconds")
             return
         unannounced = [folder for folder in self._end_folders if not self._files.exists(f"{folder}/end")]
         if self.finishing and unannounced:
             if self.run.files_per_batch:
                 # The end must not overtake files that a limited batch leaves waiting.
-                launch(availableNow=True)
+                self._launch(writer, availableNow=True)
             for folder in unannounced:
                 self._files.write_text(f"{folder}/_end", "end\n")
                 self._files.move(f"{folder}/_end", f"{folder}/end")
-        launch(availableNow=True)
+        self._launch(writer, availableNow=True)
+
+    def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> None:
+        with scoped_settings(self.spark, self._settings()):
+            self.queries.append(writer.trigger(**trigger).start())
+        if self.run.mode is not Mode.LIVE:
+            self.wait()
 
     def _settings(self) -> dict[str, str]:
-        """Settings for the next query. Those the user has chosen stay as they are."""
-        conf, local = self.spark.conf, is_local(self.spark)
-        wanted = {**STATE_SETTINGS, **(LOCAL_SETTINGS if local else {})}
-        if local:
+        """The settings with which the next query is started."""
+        settings = not_chosen(self.spark, STATE_DEFAULTS)
+        settings["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
+        # Windows are closed by a batch without input that follows the one that moved the watermark.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
+        if is_local(self.spark):
+            settings |= not_chosen(self.spark, LOCAL_DEFAULTS)
             # State partitions are never coalesced, and each costs file operations in every batch.
-            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        settings = {key: value for key, value in wanted.items() if conf.get(key, None) is None}
-        needs_idle_batches = bool(self._end_folders) or self.run.mode is Mode.LIVE
-        return {
-            **settings,
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(needs_idle_batches).lower(),
-            "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        }
+            partitions = min(int(self.spark.conf.get(PARTITIONS)), self.spark.sparkContext.defaultParallelism)
+            settings[PARTITIONS] = str(partitions)
+        return settings
 
 
 @contextmanager

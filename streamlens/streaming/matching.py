@@ -48,7 +48,8 @@ def run_retry_matching(
             carried = carry.rows(batch, batch_id).where(second >= since - within)
             # An older success matters only if a failure of the same request is waiting.
             awaited = roughly_near(carried.where(second < since), carried.where(failed), SAME_REQUEST, 0, within)
-            held = carry.save(carried.where(second >= since).unionByName(awaited).unionByName(batch.distinct()), batch_id)
+            needed = carried.where(second >= since).unionByName(awaited)
+            held = carry.save(needed.unionByName(batch.distinct()), batch_id)
             publish(held, since, carry.advance_by(held, F.max(second) - run.disorder, batch_id), batch_id)
 
         job.for_each_batch(attempts(well_formed_lines(job.read(source, "access_log"))), handle)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from streamlens.sources.sinks import append_batch
 from streamlens.streaming.carry import BEFORE_TIME, Carry
-from streamlens.streaming.job import END_OF_TIME, Job
+from streamlens.streaming.job import END_OF_TIME, Job, cached
 
 
-def closed_panes(rows: DataFrame, keys: Sequence[str], slide: int, *aggregates: Column, ts: str = "arrival_ts") -> DataFrame:
+def closed_panes(
+    rows: DataFrame, keys: Sequence[str], slide: int, *aggregates: Column, ts: str = "arrival_ts"
+) -> DataFrame:
     """Aggregate a watermarked stream per key and ``pane``; each pane comes out once, when it is complete."""
     panes = rows.groupBy(F.window(ts, f"{slide} seconds"), *keys).agg(*aggregates)
     return panes.withColumn("pane", F.unix_seconds("window.end")).drop("window")
@@ -42,16 +44,20 @@ def publish_ticks(
     pane; if the stream kept its end row, they go on until that pane has left the window.
     """
     carry, pane = Carry(job), F.col("pane")
+    real = pane < END_OF_TIME
+    extent = [F.min(pane), F.coalesce(F.max(F.when(real, pane)), F.lit(BEFORE_TIME)), F.bool_or(~real)]
 
     def handle(closed: DataFrame, batch_id: int) -> None:
         since = carry.horizon(batch_id)
-        reachable = carry.rows(closed, batch_id).where(pane > since + slide - size)
-        held = carry.save(reachable.unionByName(closed), batch_id)
-        real = pane < END_OF_TIME
-        first, last, ended = held.agg(F.min(pane), F.max(F.when(real, pane)), F.bool_or(~real)).first()
-        until = carry.advance(last + size - slide if ended and last is not None else last, batch_id)
-        if until > since:
-            ticks = range(first if since == BEFORE_TIME else since + slide, until + slide, slide)
-            append_batch(report(held.where(real), ticks), output, batch_id)
+        with cached(closed):
+            first, last, ended = closed.agg(*extent).first()
+            last = max(last, since)
+            if first is None or last == BEFORE_TIME:
+                return
+            reachable = carry.rows(closed, batch_id).where(pane > since + slide - size)
+            held = carry.save(reachable.unionByName(closed.where(real)), batch_id)
+        until = carry.advance(last + size - slide if ended else last, batch_id)
+        ticks = range(first if since == BEFORE_TIME else since + slide, until + slide, slide)
+        append_batch(report(held, ticks), output, batch_id)
 
     job.for_each_batch(panes, handle)

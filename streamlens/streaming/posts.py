@@ -11,25 +11,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.functions.text import language
 from streamlens.functions.ticks import next_tick
-from streamlens.operators.posts import (
-    CAPTURE_QUOTA,
-    batches_within_quota,
-    first_deliveries,
-    length_totals,
-    with_text,
-    with_units,
-)
-from streamlens.sources.archives import LOSSLESS_JSON, TEXT_FILES, read_text_batches, text_rows, write_text_batches
-from streamlens.sources.sinks import Batches, append_batch, read_result
+from streamlens.operators.posts import first_deliveries, length_totals, with_text, with_units
+from streamlens.sources.archives import LOSSLESS_JSON, TEXT_FILES, text_rows
+from streamlens.sources.sinks import append_batch
 from streamlens.sources.streams import Source
-from streamlens.streaming.carry import Carry
 from streamlens.streaming.job import LIVE, Job, Run, cached
 from streamlens.streaming.panes import closed_panes
 from streamlens.streaming.repeats import SeenPosts
 
 POST_LENGTHS = "tick bigint, batch_posts bigint, batch_max bigint, total_posts bigint, max_length bigint"
 LANGUAGE_LENGTHS = "lang string, tick bigint, total_posts bigint, mean_length double, max_length bigint"
-CAPTURE_TOTALS = "batch_ms bigint, total_posts bigint"
 
 _RUNNING = f"lang string, {POST_LENGTHS}, mean_length double"
 _RUNNING_STATE = "posts bigint, units bigint, longest bigint"
@@ -84,59 +75,6 @@ def run_text_archive(
     return job
 
 
-def run_post_capture(
-    spark: SparkSession,
-    source: Source | str,
-    output: str,
-    checkpoint: str,
-    run: Run = LIVE,
-    *,
-    quota: int = CAPTURE_QUOTA,
-    batch: int = 1,
-) -> Job:
-    """Save texts into one folder per batch under ``output/texts``, and stop once more than ``quota`` are saved.
-
-    A batch is saved only when it is complete. ``output/totals`` lists the running total after each one.
-    """
-    with Job(spark, checkpoint, run) as job:
-        carry, totals, tick = Carry(job), Batches(spark, f"{output}/totals"), F.col("tick")
-
-        def saved_before(batch_id: int | None) -> int:
-            latest = totals.ids(batch_id)[-1:]
-            return totals.read(latest, CAPTURE_TOTALS).agg(F.max("total_posts")).first()[0] if latest else 0
-
-        def publish(admitted: DataFrame, since: int, until: int, batch_id: int) -> None:
-            complete = admitted.where((tick > since) & (tick <= until))
-            if not complete.isEmpty():
-                write_text_batches(complete, f"{output}/texts")
-                totals.append(complete.select((tick * 1000).alias("batch_ms"), "total_posts").distinct(), batch_id)
-                if saved_before(batch_id + 1) > quota:
-                    job.request_stop()
-
-        def handle(posts: DataFrame, batch_id: int) -> None:
-            since = carry.horizon(batch_id)
-            waiting = carry.rows(posts, batch_id).unionByName(posts).where(tick > since)
-            with cached(waiting.groupBy(tick).agg(F.count("*").alias("n"))) as counts:
-                taken = batches_within_quota(counts, quota, saved_before(batch_id))
-                complete = counts.agg(F.max(tick) - batch - run.disorder).first()[0]
-                # Rows beyond the quota are dropped where they lie, before the join can shuffle them.
-                within = waiting.where(tick <= taken.agg(F.max(tick)).scalar())
-                admitted = carry.save(within.join(taken, "tick"), batch_id)
-            publish(admitted, since, carry.advance(complete, batch_id), batch_id)
-
-        if saved_before(None) <= quota:
-            texts = with_text(job.read(source, "posts")).select(next_tick("arrival_ts", batch).alias("tick"), "text")
-            job.for_each_batch(texts, handle)
-            if job.finishing:
-                carry.flush(publish)
-    return job
-
-
-def read_capture(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that :func:`run_post_capture` saved, each with its batch and the total after that batch."""
-    return read_text_batches(spark, f"{output}/texts").join(read_result(spark, f"{output}/totals", CAPTURE_TOTALS), "batch_ms")
-
-
 def run_json_archive(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
     """Append each post's first delivery to a JSON folder, losslessly and exactly once."""
     with Job(spark, checkpoint, run, interval=10) as job:

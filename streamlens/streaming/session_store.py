@@ -63,12 +63,15 @@ def run_session_store(
 
     with Job(spark, checkpoint, run, interval=10) as job:
         if saved_sessions is not None and not store.exists():
-            store.upsert(_as_stored(spark.read.schema(SCHEMAS["saved_sessions"]).parquet(saved_sessions)), INITIAL_BATCH)
+            saved = spark.read.schema(SCHEMAS["saved_sessions"]).parquet(saved_sessions)
+            store.upsert(_as_stored(saved), INITIAL_BATCH)
         job.for_each_batch(well_formed_lines(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
     return job
 
 
-def read_session_store(spark: SparkSession, path: str, gap: int = SESSION_GAP, max_clicks: int = MAX_CLICKS) -> DataFrame:
+def read_session_store(
+    spark: SparkSession, path: str, gap: int = SESSION_GAP, max_clicks: int = MAX_CLICKS
+) -> DataFrame:
     """Each address's latest session, and its ``change``: ``inserted``, ``kept``, ``continued`` or ``replaced``.
 
     An address's first session in the log continues its saved one unless it begins over a gap after it.

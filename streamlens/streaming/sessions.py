@@ -73,7 +73,8 @@ def run_session_tracking(
         def handle(batch: DataFrame, batch_id: int) -> None:
             fresh = fragments(batch, width=gap, max_clicks=max_clicks)
             still_open = carry.rows(fresh, batch_id).where(is_live(carry.horizon(batch_id) - run.disorder, gap))
-            sessions = carry.save(merge_sessions(still_open.unionByName(fresh), gap=gap, max_clicks=max_clicks), batch_id)
+            merged = merge_sessions(still_open.unionByName(fresh), gap=gap, max_clicks=max_clicks)
+            sessions = carry.save(merged, batch_id)
             latest = carry.advance_by(sessions, F.unix_seconds(F.max("last_ts")), batch_id)
             live = with_clickstream(sessions.where(is_live(tick_after(latest, step), gap)))
             answers.replace(query_sessions(live, sql), batch_id)
@@ -107,7 +108,8 @@ def run_session_updates(
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             since, fresh = carry.horizon(batch_id), fragments(batch, width=step, max_clicks=max_clicks)
-            merged = tick_fragments(carry.rows(fresh, batch_id).unionByName(fresh), step, gap, max_clicks, earliest=since)
+            parts = carry.rows(fresh, batch_id).unionByName(fresh)
+            merged = tick_fragments(parts, step, gap, max_clicks, earliest=since)
             ends = F.unix_seconds(F.max("last_ts").over(Window.partitionBy("ip", "session")))
             unexpired = merged.withColumn("ends", ends).where((F.col("ends") >= since - gap) | (tick > since))
             per_tick = carry.save(unexpired.drop("ends"), batch_id)

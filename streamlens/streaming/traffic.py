@@ -50,12 +50,14 @@ def _dashboard_rows(panes: DataFrame, ticks: range, rule: AlarmRule, gap: int) -
     def lines_of(value: str):
         return F.when(F.col("value") == value, F.col("n"))
 
-    classes = facet("class").withColumns({"n_lines": F.col("n"), "success": lines_of("Success"), "failure": lines_of("Failure")})
+    classes = facet("class").withColumns(
+        {"n_lines": F.col("n"), "success": lines_of("Success"), "failure": lines_of("Failure")}
+    )
     totals = window_sums(classes, [], ["n_lines", "success", "failure"], rule.window, slide, ticks)
     leaders = rank_panes(facet("referrer"), "value", size=rule.window, slide=slide, k=1, ticks=ticks)
     # An address is live from each of its panes until the gap has passed or its next pane takes over.
     following = F.lead(pane).over(Window.partitionBy("value").orderBy(pane))
-    stays = facet("ip").select(pane.alias("start"), F.least(following, pane + gap).alias("end"), F.lit(1).alias("live_sessions"))
+    stays = facet("ip").withColumns({"start": pane, "end": F.least(following, pane + gap), "live_sessions": F.lit(1)})
     rows = (
         tick_table(panes.sparkSession, ticks)
         .join(totals, "tick", "left")
@@ -135,7 +137,8 @@ def run_event_time_status_counts(
         log = job.read(source, "access_log")
         lines = with_event_time(parse_lines(log)).withColumn("event_ts", F.coalesce("event_ts", "arrival_ts"))
         late = is_late(allowed_delay)
-        job.to_files(lines.where(late).select("seq", "site", "arrival_ts", "event_ts", "line"), f"{output}/late", "late")
+        set_aside = lines.where(late).select("seq", "site", "arrival_ts", "event_ts", "line")
+        job.to_files(set_aside, f"{output}/late", "late")
 
         on_time = lines.where(~late).select("event_ts", status_class(F.col("status")).alias("status_class"))
         counted = job.with_watermark(on_time, "event_ts", allowed_delay, keep_end=True)

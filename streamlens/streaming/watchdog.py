@@ -18,7 +18,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Mode, Run
 
-FEED_EVENTS = "site string, event string, lines bigint, last_arrival timestamp, noticed_at timestamp, silent_seconds double"
+FEED_EVENTS = (
+    "site string, event string, lines bigint, last_arrival timestamp, noticed_at timestamp, silent_seconds double"
+)
 
 _EVENTS = "site string, event string, lines bigint, last_arrival bigint, noticed_at bigint, silent_ms bigint"
 _STATE = "lines bigint, last_arrival bigint, heard_at bigint, stalled boolean"
@@ -49,7 +51,7 @@ def _watch(patience_ms: int, key: tuple, pulses: Iterable[pd.DataFrame], state:
 def run_stall_watchdog(
     spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE, *, patience: float = 30.0
 ) -> Job:
-    """Log ``stalled`` once when a site has delivered nothing for ``patience`` seconds, and ``resumed`` when it is back."""
+    """Log ``stalled`` once when a site delivers nothing for ``patience`` seconds, and ``resumed`` on its return."""
     if run.mode is not Mode.LIVE:
         raise ValueError("the watchdog measures real time and can only run live")
     with Job(spark, checkpoint, run) as job:

@@ -28,7 +28,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     exact = [place for place, column in enumerate(columns) if not pa.types.is_floating(column.type)]
-    return sorted(zip(*[column.to_pylist() for column in columns]), key=lambda row: repr([row[place] for place in exact]))
+    rows = zip(*[column.to_pylist() for column in columns])
+    return sorted(rows, key=lambda row: repr([row[place] for place in exact]))
 
 
 def _close(left, right) -> bool:

@@ -93,7 +93,17 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 SITES = ["a.example", "a.example", "B.example", "c.example", "unregistered.example"]
 URLS = ["/", "/", "/cart", "/cart?x=1", "/checkout", "/checkout/done", "/checkout/done?id=2", "/Cart", "/é", "/😀", "/～"]
-ODD_REQUESTS = ["-", "", "GET ", "GET /cart", "GET  /two HTTP/1.1", "GET / HTTP/1.1  ", "get / HTTP/1.0", "A B C D", " /"]
+ODD_REQUESTS = [
+    "-",
+    "",
+    "GET ",
+    "GET /cart",
+    "GET  /two HTTP/1.1",
+    "GET / HTTP/1.1  ",
+    "get / HTTP/1.0",
+    "A B C D",
+    " /",
+]
 REFERRERS = [
     "-",
     "",
@@ -108,9 +118,21 @@ REFERRERS = [
     *[f"https://blog{number}.test/" for number in range(14)],
 ]
 BAD_TIMES = ["-", "30/Feb/2025:10:00:00 +0000", "28/Feb/2025:25:00:00 +0000", "28/Feb/2025:23:00:00", 'a "quoted" time']
-WORDS = ["four", "five!", "abc😀", "ab😀", "Longer", "longer", "common", "COMMON", "слово", "tab\tbed", "no break"]
+WORDS = ["four", "five!", "abc😀", "ab😀", "Longer", "longer", "common", "COMMON", "слово", "tab\tbed", "no\xa0break"]
 TAGS = ["#", "#Tag", "#tag", "#tag.", "#😀", "#～", *[f"#topic{number}" for number in range(12)]]
-ODD_TEXTS = [None, "", "   ", "two\nlines", "cr\rand\r\ncrlf", "ends in\r", "\n", "﻿marked", 'a "quote" and \\', "x\n#tag"]
+ODD_TEXTS = [
+    None,
+    "",
+    "   ",
+    "two\nlines",
+    "cr\rand\r\ncrlf",
+    "ends in\r",
+    "\n",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked",
+    'a "quote" and \\',
+    "x\n#tag",
+]
+EVENT_TYPES = [None, "", "view", "View"]
 ODD_PAYLOADS = [
     None,
     "",
@@ -153,9 +175,9 @@ def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 def _awkward_log(rng: random.Random) -> list[tuple]:
     def entry(second: float, site: str | None = None, **fixed) -> tuple:
-        visitor = rng.randrange(70)
+        visitor, delays = rng.randrange(70), [0, 0, 1, 60, 61, 4000, -90]
         fields = {
-            "logged": rng.choice(BAD_TIMES) if rng.random() < 0.04 else second - rng.choice([0, 0, 1, 60, 61, 4000, -90]),
+            "logged": rng.choice(BAD_TIMES) if rng.random() < 0.04 else second - rng.choice(delays),
             "ip": "198.51.100.7" if rng.random() < 0.33 else f"10.0.0.{visitor}",
             "user": rng.choice(["-"] * 12 + [f"user{visitor // 2}", f"user{(visitor + 1) // 2}"]),
             "request": rng.choice(ODD_REQUESTS) if rng.random() < 0.08 else f"GET {rng.choice(URLS)} HTTP/1.1",
@@ -174,9 +196,12 @@ def _awkward_log(rng: random.Random) -> list[tuple]:
     entries += [entry(8000, "d.example", status=200) for _ in range(220)]
     entries += [entry(8100, "d.example", status=500) for _ in range(105)]
     entries += [entry(second, ip="2001:db8::1", logged=second) for second in (0, 1800, 3600.000001, 9000, 9000, 10_800)]
-    entries += [entry(50, ip='qu"ote', user="[x]"), entry(70, ip="error"), entry(90, logged=400_000), entry(95, logged=-8e8)]
+    entries += [entry(50, ip='qu"ote', user="[x]"), entry(70, ip="error")]
+    wrong_clocks = [400_000, -8e8, "02/Jan/0001:00:00:00 +0000", "30/Dec/9999:23:59:59 -0800"]
+    entries += [entry(90, logged=logged) for logged in wrong_clocks]
     good = log_line()
-    damaged = [None, "", "  ", "\t", "garbage", good + " ", " " + good, good + "\n", good[:-5], good * 2, log_line(agent='\\"')]
+    damaged = [None, "", "  ", "\t", "garbage", good + " ", " " + good, good + "\n", good[:-5], good * 2]
+    damaged.append(log_line(agent='\\"'))
     entries += [(_moment(rng), rng.choice(SITES), line) for line in damaged * 3]
     entries += [(-45, "only-noise.example", "garbage"), (10_851, "a.example", None)]
     numbers = rng.sample(range(10 * len(entries)), len(entries))
@@ -211,7 +236,8 @@ def _awkward_feed(rng: random.Random) -> list[tuple]:
         return {"id": rng.randrange(60), "created_at": "2025-02-28T23:00:05Z", **body}
 
     messages = [post() for _ in range(200)]
-    messages += [{"delete": {"id": rng.randrange(70)}} for _ in range(20)] + [{"limit": {"missed": n}} for n in range(9)]
+    messages += [{"delete": {"id": rng.randrange(70)}} for _ in range(20)]
+    messages += [{"limit": {"missed": n}} for n in range(9)]
     payloads = [json.dumps(message) for message in messages] + ODD_PAYLOADS
     return _with_copies(rng, [(feed_seq, at(_moment(rng)), payload) for feed_seq, payload in enumerate(payloads)])
 
@@ -238,7 +264,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "sites": [("a.example", "north"), ("b.example", "south"), ("c.example", None), ("d.example", "north")],
         "stop_words": [("Common", "qaa"), ("common", "qab"), ("СЛОВО", "qac")],
         "events": [
-            (n // 2, rng.choice([None, at(_moment(rng) * 50), at(_moment(rng))]), rng.choice([None, "", "view", "View"]))
+            (n // 2, rng.choice([None, at(_moment(rng) * 50), at(_moment(rng))]), rng.choice(EVENT_TYPES))
             for n in range(300)
         ],
     }

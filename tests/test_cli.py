@@ -10,7 +10,7 @@ from streamlens.catalog import JOBS
 from streamlens.cli import build_parser, main
 from streamlens.streaming import alarms, posts
 from tests.compare import assert_matches_definition
-from tests.tables import log_line, log_rows
+from tests.tables import START, log_line, log_rows
 
 
 def locations(rig) -> list[str]:
@@ -22,6 +22,13 @@ def test_a_report_is_written_to_a_folder(spark, awkward, tmp_path):
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/parts"), "request_parts", awkward)
 
 
+def test_imported_log_files_can_be_reported_on(spark, tmp_path):
+    (tmp_path / "access.log").write_text(f"{log_line(0)}\n{log_line(10)}\ngarbage\n{log_line(400)}\n")
+    main(["import", f"--files={tmp_path}/access.log", f"--tables={tmp_path}"])
+    main(["report", "client_bursts", f"--tables={tmp_path}", f"--output={tmp_path}/bursts"])
+    assert spark.read.parquet(f"{tmp_path}/bursts").collect() == [("10.0.0.1", 3, 2, START + 11)]
+
+
 def test_flags_set_the_alarm_rule(rig):
     rig.deliver("access_log", log_rows([(0, log_line(status=500)), (5, log_line(status=500))]))
     main(["stream", "site_alarms", *locations(rig), "--min-events=0", "--cooldown=1"])
@@ -29,7 +36,8 @@ def test_flags_set_the_alarm_rule(rig):
 
 
 def test_posts_can_be_streamed_from_json(rig):
-    (rig.inbox / "posts.json").write_text(json.dumps({"post_id": 1, "arrival_ts": "2025-03-01T00:00:00Z", "text": "a😀"}))
+    post = {"post_id": 1, "arrival_ts": "2025-03-01T00:00:00Z", "text": "a😀"}
+    (rig.inbox / "posts.json").write_text(json.dumps(post))
     main(["stream", "post_lengths", *locations(rig), "--format=json"])
     assert [row.max_length for row in rig.rows(posts.POST_LENGTHS)] == [3]
 

@@ -38,7 +38,8 @@ def test_hashtag_reach(spark, folder):
 
 def test_heavy_terms(spark, folder):
     counts = """-- uses: token_rows
-        SELECT second // 3600 * 3600 AS hour, kind, token, count(*), sum(count(*)) OVER (PARTITION BY hour, kind)::BIGINT
+        SELECT second // 3600 * 3600 AS hour, kind, token, count(*),
+               sum(count(*)) OVER (PARTITION BY hour, kind)::BIGINT
         FROM token_rows WHERE kind <> 'short' GROUP BY hour, kind, token"""
     exact = {row[:3]: row[3:] for row in sql_rows(folder, counts)}
     found = {tuple(row[:3]): row for row in posts.approx_heavy_terms(spark, folder).collect()}

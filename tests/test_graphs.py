@@ -12,7 +12,8 @@ from streamlens.operators.graphs import connected_components, find_roots
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *[(999, n) for n in range(900, 999)], (500, 501), (501, 502), (502, 500), (700, 700)]
+    hub, ring = [(999, n) for n in range(900, 999)], [(500, 501), (501, 502), (502, 500)]
+    edges = [*zip(chain, chain[1:]), *hub, *ring, (700, 700)]
     found = connected_components(spark.createDataFrame(edges * 2, "a int, b int"), "a", "b")
     groups = [range(300), range(500, 503), range(900, 1000)]
     assert sorted(found.collect()) == [(node, group[0], len(group)) for group in groups for node in group]

@@ -11,7 +11,7 @@ from streamlens.sources.archives import read_request_records
 from streamlens.sources.sinks import Snapshots, read_result
 from streamlens.sources.streams import Source, connection_options
 from streamlens.sources.tables import SCHEMAS
-from streamlens.streaming import ingest, posts, rankings, sessions, traffic
+from streamlens.streaming import capture, ingest, posts, rankings, sessions, traffic
 from streamlens.streaming.job import CATCH_UP, FINISH, Mode, Run
 from tests.compare import assert_distinct_estimates, exact_window_visitors
 from tests.replay import deliver, in_arrival_order, lose_last_commits
@@ -57,9 +57,10 @@ def test_capture_saves_the_batch_that_passes_the_quota_whole(rig):
     rows = post_rows([(second, "text") for second in arrivals])
     for delivery in (rows[:1002], rows[1002:], post_rows([(20, "too late")])):
         rig.deliver("posts", delivery)
-        job = rig.run(posts.run_post_capture, CATCH_UP)
-    saved = posts.read_capture(rig.spark, str(rig.output)).groupBy("batch_ms", "total_posts").count()
-    assert [(ms // 1000 - START, *rest) for ms, *rest in sorted(saved.collect())] == [(1, 600, 600), (2, 1000, 400), (4, 1005, 5)]
+        job = rig.run(capture.run_post_capture, CATCH_UP)
+    saved = capture.read_capture(rig.spark, str(rig.output)).groupBy("batch_ms", "total_posts").count()
+    batches = [(batch_ms // 1000 - START, *counts) for batch_ms, *counts in sorted(saved.collect())]
+    assert batches == [(1, 600, 600), (2, 1000, 400), (4, 1005, 5)]
     assert job.queries == []
 
 
@@ -81,7 +82,8 @@ def test_a_backlog_taken_file_by_file_is_not_overtaken_by_the_end(rig, awkward):
     for delivery in in_arrival_order(awkward, "access_log", [0.3, 0.6]):
         deliver(delivery, rig.inbox)
     rig.run(traffic.run_window_visitors, Run(Mode.FINISH, files_per_batch=1))
-    assert_distinct_estimates(read_result(rig.spark, str(rig.output), traffic.WINDOW_VISITORS), exact_window_visitors(awkward))
+    estimates = read_result(rig.spark, str(rig.output), traffic.WINDOW_VISITORS)
+    assert_distinct_estimates(estimates, exact_window_visitors(awkward))
 
 
 def test_rows_delivered_out_of_order_count_within_the_allowed_disorder(rig):

@@ -7,7 +7,7 @@ import time
 import pytest
 
 from streamlens.operators.health import AlarmRule
-from streamlens.streaming import alarms, posts, rankings, watchdog
+from streamlens.streaming import alarms, capture, rankings, watchdog
 from streamlens.streaming.job import Mode, Run
 from tests.replay import eventually
 from tests.tables import START, log_line, log_rows, post_rows
@@ -18,7 +18,8 @@ WITH_HEARTBEAT = Run(interval=0.2, heartbeat=True)
 
 def test_the_watchdog_warns_once_per_silence_and_notes_the_return(rig):
     def events():
-        return [(row.event, row.lines) for row in sorted(rig.rows(watchdog.FEED_EVENTS), key=lambda row: row.noticed_at)]
+        in_order = sorted(rig.rows(watchdog.FEED_EVENTS), key=lambda row: row.noticed_at)
+        return [(row.event, row.lines) for row in in_order]
 
     rig.run(watchdog.run_stall_watchdog, BRISK, patience=1)
     rig.deliver("access_log", log_rows([(0, log_line()), (1, None)]))
@@ -43,11 +44,11 @@ def test_a_heartbeat_drains_a_ranking_and_is_not_ranked_itself(rig):
 
 
 def test_a_live_capture_stops_by_itself(rig):
-    job, deadline = rig.run(posts.run_post_capture, BRISK, quota=1), time.monotonic() + 120
+    job, deadline = rig.run(capture.run_post_capture, BRISK, quota=1), time.monotonic() + 120
     rig.deliver("posts", post_rows([(0, "one"), (1, "two"), (2, "three"), (30, "four")]))
     job.wait(until=lambda: time.monotonic() > deadline)
     assert time.monotonic() < deadline
-    assert [row.line for row in sorted(posts.read_capture(rig.spark, str(rig.output)).collect())] == ["one", "two"]
+    assert [row.line for row in sorted(capture.read_capture(rig.spark, str(rig.output)).collect())] == ["one", "two"]
 
 
 def test_a_heartbeat_is_refused_where_it_would_overtake_a_backlog():

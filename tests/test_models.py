@@ -6,17 +6,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.models.topics import discover_topics
 from streamlens.plans import models
 from streamlens.sources.tables import read_table
 from tests.compare import sql_rows
-from tests.tables import at, awkward_rows, log_line, log_rows, post_rows, write_tables
+from tests.tables import START, at, awkward_rows, log_line, log_rows, post_rows, write_tables
 
 
 def test_robots_are_ranked_above_people(spark, large_sample):
-    labels = dict(sql_rows(large_sample, "SELECT ip, is_robot FROM robot_labels WHERE fold = 0 AND is_robot IS NOT NULL"))
-    requests = dict(sql_rows(large_sample, "-- uses: log_lines\nSELECT ip, count(*) FROM log_lines WHERE matched GROUP BY ip"))
+    held_out = "SELECT ip, is_robot FROM robot_labels WHERE fold = 0 AND is_robot IS NOT NULL"
+    counts = "-- uses: log_lines\nSELECT ip, count(*) FROM log_lines WHERE matched GROUP BY ip"
+    labels, requests = dict(sql_rows(large_sample, held_out)), dict(sql_rows(large_sample, counts))
     rows = models.robot_classifier(spark, large_sample).collect()
     assert {row.ip: row.requests for row in rows} == requests
     assert all(row.held_out == (row.ip in labels) and 0 <= row.score <= 1 for row in rows)
@@ -44,7 +46,7 @@ def test_segments_are_compact_and_stable(spark, request, tables):
         SELECT ip, began, lines, ln(lines), ln(1 + (ended - began) / 1e6), errors / lines, list_unique(urls) / lines
         FROM whole_sessions""",
     )
-    result = models.session_segments(spark, folder).selectExpr("ip", "unix_micros(first_ts)", "session_length", "segment")
+    result = models.session_segments(spark, folder).withColumn("first_ts", F.unix_micros("first_ts"))
     assigned = {tuple(row[:3]): row.segment for row in result.collect()}
     assert len(assigned) == len(sessions)
     segments, points = np.array([assigned[row[:3]] for row in sessions]), np.array([row[3:] for row in sessions])
@@ -83,7 +85,8 @@ def test_forecast_is_no_worse_than_repeating_the_last_count(spark, request, tabl
     exact = Counter({row[:2]: row[2] for row in sql_rows(folder, counts)})
     rows = models.traffic_forecast(spark, folder).collect()
     assert len(rows) == 12 * len({site for site, _ in exact})
-    assert all((row.actual, row.previous) == (exact[row.site, row.tick], exact[row.site, row.tick - 300]) for row in rows)
+    assert all(row.actual == exact[row.site, row.tick] for row in rows)
+    assert all(row.previous == exact[row.site, row.tick - 300] for row in rows)
     actual, previous, forecast = np.array([row[2:] for row in rows]).T
     assert (forecast >= 0).all() and (forecast != previous).any()
     assert ((forecast - actual) ** 2).mean() <= 1.1 * ((previous - actual) ** 2).mean()
@@ -93,7 +96,7 @@ def test_a_forecast_ignores_its_own_period_and_later_ones(spark, awkward, tmp_pa
     rows = awkward_rows()
     rows["access_log"] += [(-n, at(9000), "a.example", None) for n in range(1, 500)]
     before, after = (
-        {row[:2]: row.forecast for row in models.traffic_forecast(spark, folder).collect() if row.tick * 10**6 <= at(9300)}
+        {row[:2]: row.forecast for row in models.traffic_forecast(spark, folder).collect() if row.tick <= START + 9300}
         for folder in (awkward, write_tables(tmp_path, **rows))
     )
     assert before and after == before
@@ -120,7 +123,8 @@ def test_suggestions_beat_the_most_popular_hashtags(spark, large_sample):
 
 def test_a_new_posts_own_hashtags_are_not_used(spark, tmp_path):
     training = [(0, "rain clouds #weather")] * 9 + [(0, "goal match #sport")] * 12
-    folder = write_tables(tmp_path, posts=post_rows([*training, (9000, "Rain! #sport #new"), (9000, "rain"), (9000, "")]))
+    new = [(9000, "Rain! #sport #new"), (9000, "rain"), (9000, "")]
+    folder = write_tables(tmp_path, posts=post_rows(training + new))
     assert [tuple(row[1:]) for row in sorted(models.hashtag_suggestion(spark, folder).collect())] == [
         (True, ["#weather", "#sport"]),
         (False, ["#weather", "#sport"]),
@@ -154,6 +158,7 @@ def test_topics_recover_planted_themes(spark, tmp_path):
 )
 def test_too_little_to_learn_from(spark, tmp_path, report, rows):
     log = log_rows([(0, log_line()), (1, log_line(ip="10.0.0.2", status=500)), (2, None)])
-    folder = write_tables(tmp_path, access_log=log, posts=post_rows([(0, "solitary")]), robot_labels=[("10.0.0.1", True, 1)])
+    labels = [("10.0.0.1", True, 1)]
+    folder = write_tables(tmp_path, access_log=log, posts=post_rows([(0, "solitary")]), robot_labels=labels)
     result = report(spark, folder).collect()
     assert len(result) == rows and all(row[-1] is not None for row in result)

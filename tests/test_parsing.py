@@ -35,9 +35,12 @@ def confusing_lines(draw):
 def test_fields_equal_those_of_a_capturing_pattern(spark, lines):
     for row in parsing.parse_lines(log_of(spark, lines)).collect():
         match = ONE_CAPTURE_PER_FIELD.fullmatch(row.line)
-        expected = [int(text) if place in (4, 5) else text for place, text in enumerate(match.groups())] if match else [None] * 8
+        fields = (row.ip, row.ident, row.auth_user, row.request, row.status, row.bytes, row.referrer, row.agent)
         assert row.matched == bool(match)
-        assert [row.ip, row.ident, row.auth_user, row.request, row.status, row.bytes, row.referrer, row.agent] == expected
+        if match:
+            assert tuple(map(str, fields)) == match.groups()
+        else:
+            assert set(fields) == {None}
 
 
 def test_lenient_and_strict_urls(spark):
@@ -65,11 +68,13 @@ def test_event_times(spark):
         "28/Feb/2025:23:00:00 +00:00": None,
     }
     lines = parsing.with_event_time(parsing.parse_lines(log_of(spark, [log_line(time) for time in cases])))
-    assert lines.select("matched", F.unix_seconds("event_ts")).collect() == [(True, second) for second in cases.values()]
+    expected = [(True, second) for second in cases.values()]
+    assert lines.select("matched", F.unix_seconds("event_ts")).collect() == expected
 
 
 def test_status_classes(spark):
-    cases = {199: "Other", 200: "Success", 299: "Success", 404: "Other", 500: "Failure", 599: "Failure", 600: "Other", None: "Other"}
+    cases = {200: "Success", 299: "Success", 500: "Failure", 599: "Failure"}
+    cases |= dict.fromkeys([199, 404, 600, None], "Other")
     statuses = spark.createDataFrame([(status,) for status in cases], "status int")
     assert dict(statuses.select("status", status_class(F.col("status"))).collect()) == cases
 

@@ -25,13 +25,17 @@ def test_the_first_ten_urls_survive_being_spread_over_many_partitions(spark):
 
 def test_status_counters_and_the_placeholder_session(spark):
     lines = lines_of(spark, [*[(0, log_line(status=status)) for status in (200, 500, 404)], (0, "garbage"), (0, None)])
-    answer = sessions.query_sessions(sessions.sessionize(lines), "SELECT ip, session_length, statuses.* FROM sessionData")
+    sql = "SELECT ip, session_length, statuses.* FROM sessionData"
+    answer = sessions.query_sessions(sessions.sessionize(lines), sql)
     assert sorted(answer.collect()) == [("10.0.0.1", 3, 1, 1, 1), ("error", 2, 0, 0, 0)]
 
 
 def test_a_snapshot_holds_idle_sessions_until_they_expire(spark):
     lines = lines_of(spark, [(0, log_line(ip="A")), (1000, log_line(ip="B"))])
-    live = {as_of: sorted(row.ip for row in sessions.snapshot(lines, START + as_of).collect()) for as_of in (1000, 1800, 1801)}
+    live = {
+        as_of: sorted(row.ip for row in sessions.snapshot(lines, START + as_of).collect())
+        for as_of in (1000, 1800, 1801)
+    }
     assert live == {1000: ["A"], 1800: ["A", "B"], 1801: ["B"]}
 
 
@@ -40,6 +44,7 @@ def test_funnel_depth_for_every_order_of_visits_and_every_spacing(spark):
     for visits, pause in itertools.product(itertools.product([*pages, "/x"], repeat=5), (0, 4, 60)):
         name, remaining = f"{''.join(visits)}+{pause}", iter(visits)
         expected[name] = sum(page in remaining for page in pages)
-        rows += log_rows([(n * pause, log_line(ip=name, request=f"GET {url}")) for n, url in enumerate(visits)], site=name)
+        requests = [(n * pause, log_line(ip=name, request=f"GET {url}")) for n, url in enumerate(visits)]
+        rows += log_rows(requests, site=name)
     lines = sessions.lines_with_placeholders(frame(spark, "access_log", rows))
     assert dict(navigation.funnel_depths(lines, pages).select("site", "depth").collect()) == expected
