@@ -1,18 +1,21 @@
-"""All reports and streaming jobs by name."""
+"""All reports and streaming jobs by name.
+
+A report is a public function in a module of ``plans``; a job is a ``run_*`` function in one of ``streaming``.
+"""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterable
+from importlib import import_module
 from types import ModuleType
 
+from streamlens import streaming
 from streamlens.plans import health, logs, models, posts, sessions, streams
-from streamlens.streaming import alarms, capture, ingest, matching, rankings, session_store, traffic, watchdog
-from streamlens.streaming import posts as post_jobs
-from streamlens.streaming import sessions as session_jobs
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def _public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -21,9 +24,11 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-_JOB_MODULES = (ingest, rankings, alarms, watchdog, traffic, session_jobs, session_store, matching, post_jobs, capture)
+def _jobs() -> dict[str, Callable]:
+    found = pkgutil.iter_modules(streaming.__path__, prefix=f"{streaming.__name__}.")
+    functions = _public_functions(import_module(module.name) for module in found)
+    return {name.removeprefix("run_"): job for name, job in functions.items() if name.startswith("run_")}
+
 
-REPORTS = _public_functions(logs, health, sessions, posts, models, streams)
-JOBS = {
-    name.removeprefix("run_"): job for name, job in _public_functions(*_JOB_MODULES).items() if name.startswith("run_")
-}
+REPORTS = _public_functions([logs, health, sessions, posts, models, streams])
+JOBS = _jobs()

@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The combined log format: ip, ident, auth_user, [time], "request", status, bytes, "referrer", "agent".
-COMBINED_FORMAT = r'\A\S++ \S++ \S++ \[[^\]]++\] "[^"]*+" \d{3} (?:\d++|-) "[^"]*+" "[^"]*+"\z'
-TIME_FIELD = r"\A\S++ \S++ \S++ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
+COMBINED_FORMAT = r'\A\S+ \S+ \S+ \[[^\]]+\] "[^"]*" \d{3} (?:\d+|-) "[^"]*" "[^"]*"\z'
+TIME_FIELD = r"\A\S+ \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # Placeholders: a field without a value, a missing part of a request, and any field of a malformed line.
@@ -43,8 +43,8 @@ def log_fields(line: Column) -> dict[str, Column]:
         "ident": word(line, 2),
         "auth_user": word(line, 3),
         "request": after_quote(6),
-        "status": word(status_and_bytes, 2).try_cast("int"),
-        "bytes": word(status_and_bytes, 3).try_cast("bigint"),
+        "status": F.substring(status_and_bytes, 2, 3).try_cast("int"),
+        "bytes": F.nullif(word(status_and_bytes, 3), F.lit(ABSENT)).try_cast("bigint"),
         "referrer": after_quote(4),
         "agent": after_quote(2),
     }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from streamlens.functions.text import is_long_word, plain_words
 from streamlens.operators.posts import first_deliveries
 from streamlens.sources.scratch import materialize
 
-# Online training looks at about this many posts per update, however many there are.
-POSTS_PER_UPDATE = 4000
+# Online training goes through the posts about once; small tables are gone through more often.
+MIN_POSTS_PER_UPDATE = 4000
+LABEL_WORDS = 5
 
 
 def post_vocabulary(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -25,36 +27,36 @@ def post_vocabulary(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return uses.join(common, "word", "left").groupBy("post_id").agg(F.sort_array(F.collect_list(kept)).alias("words"))
 
 
+def _telling_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
+    """For each topic, the words that are both frequent in it and rare in the others."""
+    counts = model.topicsMatrix().toArray()
+    relevance = counts * counts / counts.sum(axis=1, keepdims=True)
+    return [[vocabulary[word] for word in np.argsort(-topic)[:LABEL_WORDS]] for topic in relevance.T]
+
+
 def discover_topics(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    k: int = 12,
-    vocabulary: int = 1 << 16,
-    updates: int = 20,
-    label_words: int = 5,
-    seed: int = 1,
+    posts: DataFrame, stop_words: DataFrame, k: int = 24, vocabulary: int = 1 << 16, updates: int = 20, seed: int = 1
 ) -> DataFrame:
     """Give each post its ``mix`` of ``k`` themes, its main ``topic``, that topic's ``weight`` and ``topic_words``.
 
-    The model knows the ``vocabulary`` most frequent words. A post with none of them has no main topic
-    and an even mix.
+    The model knows the ``vocabulary`` most frequent words that occur in more than one post. A post with
+    none of them has no main topic and an even mix.
     """
     documents = materialize(post_vocabulary(posts, stop_words), "post-vocabulary")
-    worded = documents.where(F.size("words") > 0)
-    count, even_mix = worded.count(), F.array_repeat(F.lit(1 / k), k)
-    if count:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(worded)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=2).fit(documents)
+    vectors, words = counter.transform(documents), counter.vocabulary
+    if words:
+        share_per_update = min(1.0, max(1 / updates, MIN_POSTS_PER_UPDATE / documents.count()))
         model = LDA(
             k=k,
             maxIter=updates,
-            subsamplingRate=min(1.0, POSTS_PER_UPDATE / count),
+            subsamplingRate=share_per_update,
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=seed,
-        ).fit(counter.transform(worded))
-        words = counter.vocabulary
-        labels = [[words[i] for i in topic.termIndices] for topic in sorted(model.describeTopics(label_words).take(k))]
-        mixed = model.transform(counter.transform(documents)).withColumn("mix", vector_to_array("topicDistribution"))
+        ).fit(vectors)
+        labels = _telling_words(model, words)
+        mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
     else:
         labels, mixed = [], documents.withColumn("mix", F.array_repeat(F.lit(0.0), k))
 
@@ -65,5 +67,5 @@ def discover_topics(
         topic.alias("topic"),
         F.when(weight > 0, weight).alias("weight"),
         F.get(F.lit(labels).cast("array<array<string>>"), topic).alias("topic_words"),
-        F.when(weight > 0, F.col("mix")).otherwise(even_mix).alias("mix"),
+        F.when(weight > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / k), k)).alias("mix"),
     )

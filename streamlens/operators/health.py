@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import outcome_counts
-from streamlens.functions.ticks import next_tick
+from streamlens.functions.ticks import HOUR, MINUTE, next_tick
 from streamlens.operators.parsing import parse_lines
 from streamlens.operators.windows import (
     WINDOW_SECONDS,
@@ -27,6 +27,7 @@ from streamlens.operators.windows import (
     window_spans,
     window_sums,
 )
+from streamlens.sources.scratch import materialize
 
 TOTALS = ("lines", "success", "failure")
 
@@ -174,6 +175,26 @@ def tenant_verdicts(log: DataFrame, sites: DataFrame, slide: int = 60, rule: Ala
     return with_verdict(grid.join(totals, ["tenant", "tick"], "left").drop("lines").fillna(0), rule)
 
 
+def budget_burns(
+    log: DataFrame, budget: float = 0.001, burn_rate: float = 14.4, long: int = HOUR, short: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Periods in which a site spent its error ``budget`` more than ``burn_rate`` times too fast, by minute.
+
+    The failed share of successes and failures must be too high over both the ``long`` and the ``short``
+    window: the first shows that the damage is real, the second that it is still going on. The defaults are
+    a 99.9% target and the pace that spends 2% of a month's budget in an hour.
+    """
+    panes, ticks = materialize(status_panes(log, ["site"], MINUTE), "site-minutes"), arrival_ticks(log, MINUTE)
+    burn = F.try_divide("failure", F.col("success") + F.col("failure")) / budget
+
+    def burning(window: int) -> DataFrame:
+        return window_sums(panes, ["site"], TOTALS, window, MINUTE, ticks).where(burn > burn_rate)
+
+    both = burning(long).join(burning(short), ["site", "tick"], "left_semi")
+    minutes = both.withColumns({"first_tick": F.col("tick"), "last_tick": F.col("tick")})
+    return merge_adjacent(minutes, ["site"], MINUTE, F.max(burn).alias("peak_burn"))
+
+
 def sweep_thresholds(
     log: DataFrame, ratio_percents: Sequence[int], cooldowns: Sequence[int], rule: AlarmRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import MALFORMED, is_failure, is_success
-from streamlens.functions.ticks import MICROS, bucket_start, micros_between, next_tick
+from streamlens.functions.ticks import MICROS, bucket_start, floor_to, micros_between, next_tick
 from streamlens.operators.parsing import parse_lines
 from streamlens.operators.windows import among, clip_spans, open_intervals, span_ticks, sums, tick_table
 
@@ -143,21 +143,18 @@ def duration_seconds() -> Column:
     return micros_between("first_ts", "last_ts") / MICROS
 
 
-def tick_fragments(
-    parts: DataFrame, step: int, gap: int = SESSION_GAP, max_clicks: int = MAX_CLICKS, earliest: int | None = None
-) -> DataFrame:
-    """Merge fragments into one per address, ``session`` and ``tick``. Ticks up to ``earliest`` become one."""
-    tick = F.greatest(next_tick("last_ts", step), F.lit(earliest))
-    numbered = number_sessions(parts, gap=gap).withColumn("tick", tick)
-    return merge_fragments(numbered, ["ip", "session", "tick"], max_clicks)
+def tick_fragments(parts: DataFrame, step: int, max_clicks: int = MAX_CLICKS) -> DataFrame:
+    """Merge fragments into one per address and the first ``tick`` that sees them."""
+    return merge_fragments(parts.withColumn("tick", next_tick("last_ts", step)), ["ip", "tick"], max_clicks)
 
 
-def session_progress(per_tick: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
+def session_progress(per_tick: DataFrame, gap: int = SESSION_GAP, max_clicks: int = MAX_CLICKS) -> DataFrame:
     """From :func:`tick_fragments`, each session as it stood at every tick that added to it."""
     so_far = Window.partitionBy("ip", "session").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    # A tick adds only the URLs for which there is still room, so the running list stays short.
     room = max_clicks - (F.sum("session_length").over(so_far) - F.col("session_length"))
     added = F.when(F.col("room") > 0, F.slice("clicks.url", 1, F.col("room").cast("int")))
-    return per_tick.withColumn("room", room).select(
+    return number_sessions(per_tick, gap=gap).withColumn("room", room).select(
         "ip",
         "tick",
         F.min("first_ts").over(so_far).alias("first_ts"),
@@ -172,15 +169,19 @@ def snapshots(lines: DataFrame, ticks: range, gap: int = SESSION_GAP, max_clicks
     step = ticks.step
     if step > gap:
         raise ValueError("snapshots must not be further apart than the session gap")
-    per_tick = tick_fragments(fragments(lines, width=step, max_clicks=max_clicks), step, gap, max_clicks)
+    per_tick = tick_fragments(fragments(lines, width=step, max_clicks=max_clicks), step, max_clicks)
     superseded = F.lead("tick").over(Window.partitionBy("ip").orderBy("tick"))
-    expires = next_tick(F.timestamp_seconds(F.unix_seconds("last_ts") + gap), step)
-    versions = session_progress(per_tick, max_clicks).withColumns(
-        {"first_tick": F.col("tick"), "last_tick": F.least(superseded, expires) - step}
+    versions = session_progress(per_tick, gap, max_clicks).withColumns(
+        {"first_tick": F.col("tick"), "last_tick": F.least(superseded, _expiry_tick(gap, step)) - step}
     )
     return span_ticks(clip_spans(versions, ticks), step).withColumnRenamed("tick", "as_of")
 
 
+def _expiry_tick(gap: int, step: int) -> Column:
+    """The first tick at which a session is no longer live."""
+    return floor_to(F.unix_seconds("last_ts") + gap, step) + step
+
+
 def is_live(as_of: int, gap: int = SESSION_GAP) -> Column:
     """Whether a session's last line is at most one gap before epoch second ``as_of``."""
     return F.unix_seconds("last_ts") >= as_of - gap
@@ -195,10 +196,8 @@ def snapshot(lines: DataFrame, as_of: int, gap: int = SESSION_GAP, max_clicks: i
 def live_counts(lines: DataFrame, ticks: range, gap: int = SESSION_GAP) -> DataFrame:
     """How many sessions are ``live`` at each tick, and how many ``started`` and ``expired`` since the one before."""
     step = ticks.step
-    lifetimes = session_totals(lines, gap).groupBy(
-        next_tick("first_ts", step).alias("start"),
-        next_tick(F.timestamp_seconds(F.unix_seconds("last_ts") + gap), step).alias("end"),
-    ).agg(F.count("*").alias("live"))
+    start, end = next_tick("first_ts", step).alias("start"), _expiry_tick(gap, step).alias("end")
+    lifetimes = session_totals(lines, gap).groupBy(start, end).agg(F.count("*").alias("live"))
     count, none = F.col("live"), F.lit(0).cast("bigint")
     events = lifetimes.select(
         F.stack(F.lit(2), "start", count, none, "end", none, count).alias("tick", "started", "expired")

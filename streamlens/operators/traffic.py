@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.access_log import is_failure, outcome_counts, request_pieces, url_path
+from streamlens.functions.access_log import (
+    ascii_lower,
+    is_failure,
+    outcome_counts,
+    referrer_host,
+    request_pieces,
+    url_path,
+)
 from streamlens.functions.rows import labelled_rows
 from streamlens.functions.ticks import HOUR, MICROS, MINUTE, bucket_start
-from streamlens.operators.parsing import is_late, parse_lines, with_event_time
+from streamlens.operators.parsing import is_late, named_referrer, parse_lines, with_event_time
 from streamlens.operators.windows import WINDOW_SECONDS, arrival_ticks, at_every_tick, pane_counts, sums
 from streamlens.sources.scratch import materialize
 
@@ -56,6 +63,15 @@ def path_report(lines: DataFrame) -> DataFrame:
     return paths.withColumn("ratio", F.try_divide("failure", "success"))
 
 
+def broken_links(lines: DataFrame) -> DataFrame:
+    """The referring pages that lead to missing ones. An ``internal`` link can be mended by the site itself."""
+    missing = lines.where(F.col("status") == 404).withColumn("referrer", named_referrer()).dropna(subset="referrer")
+    links = missing.groupBy("site", url_path(F.col("url")).alias("path"), "referrer").agg(
+        F.count("*").alias("requests"), F.count_distinct("ip").alias("visitors"), F.max("arrival_ts").alias("last_ts")
+    )
+    return links.withColumn("internal", referrer_host(F.col("referrer")) == ascii_lower(F.col("site")))
+
+
 def hourly_rollup(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Hourly totals and exact distinct visitors per site, per tenant and overall. Copies count once."""
     measures = ["requests", "failure", "total_bytes"]

@@ -51,6 +51,11 @@ def alarm_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return health.sweep_thresholds(read_table(spark, folder, "access_log"), SWEPT_RATIO_PERCENTS, SWEPT_COOLDOWNS)
 
 
+def error_budget_burns(spark: SparkSession, folder: str) -> DataFrame:
+    """When each site failed often enough to endanger a 99.9% target, which the ratio alarm is too coarse to see."""
+    return health.budget_burns(read_table(spark, folder, "access_log"))
+
+
 def site_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Real outages: over thirty seconds without any line from a site, registered but silent sites included."""
     return traffic.silences(read_table(spark, folder, "access_log"), read_table(spark, folder, "sites"))

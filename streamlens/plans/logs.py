@@ -109,6 +109,11 @@ def url_status_report(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.path_report(_lines(spark, folder))
 
 
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages link to missing pages, how many visitors followed them, and whether the link is the site's own."""
+    return traffic.broken_links(_lines(spark, folder))
+
+
 def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly requests, failures, bytes and distinct visitors per site, per tenant and overall."""
     return traffic.hourly_rollup(_lines(spark, folder), read_table(spark, folder, "sites"))

@@ -15,6 +15,8 @@ from streamlens.sources.tables import table_path
 from streamlens.streaming import (
     alarms,
     capture,
+    dashboard,
+    feed,
     ingest,
     matching,
     posts,
@@ -41,6 +43,12 @@ def top_referrers_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result(spark, output, rankings.TOP_REFERRERS)
 
 
+def top_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested URLs of the last five minutes, as published every second."""
+    output = replay_table(spark, folder, "access_log", rankings.run_top_request_parts)
+    return read_result(spark, output, rankings.TOP_REQUEST_PARTS).withColumnRenamed("name", "url")
+
+
 def trending_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags and long words of the last five minutes, as published every ten seconds."""
     output = replay_table(spark, folder, "posts", rankings.run_trending_terms)
@@ -69,7 +77,7 @@ def live_stall_watchdog(spark: SparkSession, folder: str, *, patience: float = 1
 
 def log_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row a minute: totals, health, top referrer and live sessions."""
-    return read_result(spark, replay_table(spark, folder, "access_log", traffic.run_dashboard), traffic.DASHBOARD)
+    return read_result(spark, replay_table(spark, folder, "access_log", dashboard.run_dashboard), dashboard.DASHBOARD)
 
 
 def approx_window_visitors(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +95,7 @@ def event_time_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 def late_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per site and logged minute, with every late line accounted for."""
     output = replay_table(spark, folder, "access_log", traffic.run_minute_traffic)
-    return traffic.minute_traffic_table(spark, output).read()
+    return traffic.read_minute_traffic(spark, output)
 
 
 def request_export_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,18 +114,18 @@ def log_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed post records decoded from the raw feed."""
-    output = replay_table(spark, folder, "post_feed", ingest.run_feed_ingest)
-    return read_result(spark, f"{output}/posts", ingest.FEED_POSTS)
+    output = replay_table(spark, folder, "post_feed", feed.run_feed_ingest)
+    return read_result(spark, f"{output}/posts", feed.FEED_POSTS)
 
 
 def post_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The current posts after all of the feed's edits and deletes."""
-    return ingest.current_posts(spark, replay_table(spark, folder, "post_feed", ingest.run_post_store))
+    return feed.read_post_store(spark, replay_table(spark, folder, "post_feed", feed.run_post_store))
 
 
 def post_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed minute by minute: posts, deletes, rejects and withheld posts."""
-    return read_result(spark, replay_table(spark, folder, "post_feed", ingest.run_feed_monitor), ingest.FEED_MINUTES)
+    return read_result(spark, replay_table(spark, folder, "post_feed", feed.run_feed_monitor), feed.FEED_MINUTES)
 
 
 def session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ atomically, as HDFS and hierarchical cloud stores do.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +161,12 @@ class KeyedTable:
             if base:
                 self._changes.retire(before=base[0] + 1)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Upsert new rows together with their keys' stored ones; ``combine`` reduces rows to one per key."""
+        changes = combine(rows)
+        stored = self.read(before=batch_id, keys=changes.select(*self.key))
+        self.upsert(combine(stored.unionByName(changes)), batch_id)
+
     def _versioned(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("version", F.lit(batch_id)).to(self._schema)
 

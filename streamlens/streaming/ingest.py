@@ -1,18 +1,15 @@
-"""Jobs that land, validate, export and store what arrives."""
+"""Jobs that export and validate a log stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import MINUTE, utc_date
-from streamlens.operators.parsing import decode_feed, request_records, validate_lines
-from streamlens.operators.windows import sums, tick_table
-from streamlens.sources.sinks import KeyedTable, append_batch, publish_partitions
-from streamlens.sources.streams import UNNAMED_SITE, Source, stream_raw_lines
-from streamlens.streaming.carry import Carry
-from streamlens.streaming.job import LIVE, Job, Run, cached
-from streamlens.streaming.panes import closed_panes, publish_ticks
+from streamlens.functions.ticks import utc_date
+from streamlens.operators.parsing import request_records, validate_lines
+from streamlens.sources.sinks import append_batch, publish_partitions
+from streamlens.sources.streams import Source
+from streamlens.streaming.job import LIVE, Job, Run
 from streamlens.streaming.repeats import without_copies
 
 REQUEST_TABLE = (
@@ -20,44 +17,6 @@ REQUEST_TABLE = (
     " status int, bytes bigint, referrer string, agent string"
 )
 LINE_QUARANTINE = "seq bigint, site string, arrival_ts timestamp, outcome string, line string"
-FEED_POSTS = "feed_seq bigint, post_id bigint, created_at timestamp, author_id bigint, lang string, text string"
-FEED_QUARANTINE = "feed_seq bigint, arrival_ts timestamp, kind string, payload string"
-FEED_MINUTES = (
-    "tick bigint, messages bigint, posts bigint, deletes bigint, rejected bigint, missed bigint, coverage double"
-)
-POST_STORE = (
-    "post_id bigint, deleted boolean, latest struct<arrival_ts: timestamp, feed_seq: bigint, text: string>,"
-    " first_arrival timestamp, messages bigint"
-)
-REJECTED_KINDS = ("broken", "unknown")
-
-
-def run_line_landing(
-    spark: SparkSession, source: Source, output: str, checkpoint: str, run: Run = LIVE, *, site: str = UNNAMED_SITE
-) -> Job:
-    """Land a socket, a Kafka topic or a spool folder as an access-log table that the other jobs can stream.
-
-    Each line gets the time of its batch as ``arrival_ts`` and the next free ``seq``. A socket can't be
-    read twice, so landing is what lets the jobs behind it resume without losing lines.
-    """
-    with Job(spark, checkpoint, run) as job:
-        carry = Carry(job)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            placed = batch.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-            with cached(placed):
-                parts = placed.groupBy("part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-                parts = parts.withColumn("next_seq", F.sum("n").over(Window.orderBy("part")))
-                landed = carry.rows(parts, batch_id).agg(F.max("next_seq")).first()[0] or 0
-                if not placed.isEmpty():
-                    parts = carry.save(parts.withColumn("next_seq", F.col("next_seq") + landed), batch_id)
-                    seq = F.col("next_seq") - F.col("n") + F.col("place") - F.col("first")
-                    numbered = placed.join(parts, "part").select(seq.alias("seq"), "arrival_ts", "site", "line")
-                    append_batch(numbered, output, batch_id)
-
-        lines = stream_raw_lines(spark, source, site, run.files_per_batch)
-        job.for_each_batch(lines.withColumn("arrival_ts", F.current_timestamp()), handle)
-    return job
 
 
 def run_request_export(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
@@ -71,7 +30,8 @@ def run_request_export(spark: SparkSession, source: Source | str, output: str, c
 
 def run_log_ingest(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
     """Store each valid line once in ``output/requests`` by UTC event date, and the rest in ``output/quarantine``."""
-    stored, delivery = F.col("outcome") == "stored", ["seq", "site", "arrival_ts"]
+    stored = F.col("outcome") == "stored"
+    delivery = ["seq", "site", "arrival_ts"]
     fields = ["event_ts", "ip", "auth_user", "url", "status", "bytes", "referrer", "agent"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,86 +45,3 @@ def run_log_ingest(spark: SparkSession, source: Source | str, output: str, check
         lines = checked.select(*delivery, *fields, "outcome", F.when(~stored, F.col("line")).alias("line"))
         job.for_each_batch(lines, without_copies(job, "seq", handle))
     return job
-
-
-def run_feed_ingest(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
-    """Decode the raw feed into ``output/posts``, keep unusable messages in ``output/quarantine``, and skip notices."""
-    is_post, rejected = F.col("kind") == "post", F.col("kind").isin(*REJECTED_KINDS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(is_post).drop("kind", "payload"), f"{output}/posts", batch_id)
-        unusable = batch.where(rejected).select("feed_seq", "arrival_ts", "kind", "payload")
-        append_batch(unusable, f"{output}/quarantine", batch_id)
-
-    with Job(spark, checkpoint, run, interval=10) as job:
-        messages = decode_feed(job.read(source, "post_feed")).withColumn("payload", F.when(rejected, F.col("payload")))
-        job.for_each_batch(messages.drop("missed"), without_copies(job, "feed_seq", handle))
-    return job
-
-
-def run_post_store(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
-    """Merge the feed's posts, edits and delete notices into a table; read it with :func:`current_posts`.
-
-    A deleted id keeps a row without its text, so that neither a late post nor a redelivery revives it.
-    """
-    store, is_post = KeyedTable(spark, output, POST_STORE, ["post_id"]), F.col("kind") == "post"
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("post_id").agg(
-            F.bool_or("deleted").alias("deleted"),
-            F.when(~F.bool_or("deleted"), F.max("latest")).alias("latest"),
-            F.min("first_arrival").alias("first_arrival"),
-            F.sum("messages").alias("messages"),
-        )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        notices = batch.where(F.col("post_id").isNotNull()).select(
-            "post_id",
-            (~is_post).alias("deleted"),
-            F.when(is_post, F.struct("arrival_ts", "feed_seq", "text")).alias("latest"),
-            F.when(is_post, F.col("arrival_ts")).alias("first_arrival"),
-            is_post.cast("bigint").alias("messages"),
-        )
-        with cached(merge(notices)) as changes:
-            stored = store.read(before=batch_id, keys=changes.select("post_id"))
-            store.upsert(merge(stored.unionByName(changes)), batch_id)
-
-    with Job(spark, checkpoint, run, interval=10) as job:
-        decoded = decode_feed(job.read(source, "post_feed"))
-        messages = decoded.select("feed_seq", "arrival_ts", "kind", "post_id", "text")
-        job.for_each_batch(messages, without_copies(job, "feed_seq", handle))
-    return job
-
-
-def current_posts(spark: SparkSession, store: str) -> DataFrame:
-    """The latest version of every post in a store that has not been deleted."""
-    posts = KeyedTable(spark, store, POST_STORE, ["post_id"]).read().where(~F.col("deleted"))
-    return posts.select("post_id", "latest.feed_seq", "latest.text", "first_arrival", "messages")
-
-
-def run_feed_monitor(
-    spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE, *, step: int = MINUTE
-) -> Job:
-    """Report the raw feed's posts, deletes, rejects and withheld posts for every minute, silent ones too."""
-
-    def report(minutes: DataFrame, ticks: range) -> DataFrame:
-        rows = tick_table(spark, ticks).join(minutes.withColumnRenamed("pane", "tick"), "tick", "left").fillna(0)
-        return rows.withColumn("coverage", F.try_divide("posts", F.col("posts") + F.col("missed").cast("double")))
-
-    with Job(spark, checkpoint, run, interval=10) as job:
-        decoded = decode_feed(job.read(source, "post_feed")).select("feed_seq", "arrival_ts", "kind", "missed")
-        minute, kind = F.window("arrival_ts", f"{step} seconds"), F.col("kind")
-        messages = job.with_watermark(decoded).groupBy(minute, "feed_seq", "kind", "missed").count()
-        minutes = closed_panes(
-            messages,
-            [],
-            step,
-            F.count(kind).alias("messages"),
-            F.count_if(kind == "post").alias("posts"),
-            F.count_if(kind == "delete").alias("deletes"),
-            F.count_if(kind.isin(*REJECTED_KINDS)).alias("rejected"),
-            *sums(["missed"]),
-            ts="window",
-        )
-        publish_ticks(job, minutes, output, report, size=step, slide=step)
-    return job

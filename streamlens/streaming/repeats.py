@@ -23,7 +23,7 @@ def without_copies(job: Job, key: str, handle: BatchHandler) -> BatchHandler:
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         known = recent.read(recent.ids(batch_id)[-1:], f"{key} bigint, second bigint")
-        with cached(batch.join(known, key, "left_anti").distinct()) as fresh:
+        with cached(batch.distinct().join(known, key, "left_anti")) as fresh:
             handle(fresh, batch_id)
             keys = known.union(fresh.select(key, F.unix_seconds("arrival_ts")))
             recent.replace(keys.where(second >= keys.agg(F.max(second)).scalar() - memory), batch_id)

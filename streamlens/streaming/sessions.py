@@ -6,10 +6,10 @@ stored logs. Unlike per-key streaming state, this never sends all of a hot addre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import tick_after
+from streamlens.functions.ticks import next_tick, tick_after
 from streamlens.operators.parsing import ALLOWED_DELAY, is_late, timed_lines, well_formed_lines
 from streamlens.operators.sessions import (
     CLICK_COLUMNS,
@@ -103,16 +103,15 @@ def run_session_updates(
         carry, tick = Carry(job), F.col("tick")
 
         def publish(per_tick: DataFrame, since: int, until: int, batch_id: int) -> None:
-            updates = session_progress(per_tick.where(tick <= until), max_clicks)
+            updates = session_progress(per_tick.where(tick <= until), gap, max_clicks)
             append_batch(updates.where(tick > since).drop("last_ts"), output, batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             since, fresh = carry.horizon(batch_id), fragments(batch, width=step, max_clicks=max_clicks)
-            parts = carry.rows(fresh, batch_id).unionByName(fresh)
-            merged = tick_fragments(parts, step, gap, max_clicks, earliest=since)
-            ends = F.unix_seconds(F.max("last_ts").over(Window.partitionBy("ip", "session")))
-            unexpired = merged.withColumn("ends", ends).where((F.col("ends") >= since - gap) | (tick > since))
-            per_tick = carry.save(unexpired.drop("ends"), batch_id)
+            carried, reported = carry.rows(fresh, batch_id), next_tick("last_ts", step) <= since
+            history = merge_sessions(carried.where(reported), gap=gap, max_clicks=max_clicks).where(is_live(since, gap))
+            parts = history.unionByName(carried.where(~reported)).unionByName(fresh)
+            per_tick = carry.save(tick_fragments(parts, step, max_clicks), batch_id)
             until = carry.advance_by(per_tick, F.unix_seconds(F.max("last_ts")) - run.disorder, batch_id)
             publish(per_tick, since, until, batch_id)
 

@@ -1,37 +1,28 @@
-"""Live traffic figures: a dashboard, distinct visitors, and counts by the time lines were logged."""
+"""Live traffic figures: distinct visitors, and counts by the time lines were logged."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import is_failure, status_class
-from streamlens.functions.rows import labelled_rows
 from streamlens.functions.ticks import MINUTE, bucket_start
-from streamlens.operators.health import DEFAULT_RULE, AlarmRule, with_verdict
 from streamlens.operators.parsing import (
     ALLOWED_DELAY,
     is_late,
-    named_referrer,
     parse_lines,
     timed_lines,
     well_formed_lines,
     with_event_time,
 )
-from streamlens.operators.ranking import rank_panes
-from streamlens.operators.sessions import SESSION_GAP
 from streamlens.operators.sketches import distinct_estimate, distinct_sketch
-from streamlens.operators.windows import WINDOW_SECONDS, open_intervals, sums, tick_table, window_sums
+from streamlens.operators.windows import WINDOW_SECONDS, sums, window_sums
 from streamlens.sources.sinks import KeyedTable
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import END_OF_TIME, LIVE, Job, Run
 from streamlens.streaming.panes import closed_counts, publish_ticks
 from streamlens.streaming.repeats import without_copies
 
-DASHBOARD = (
-    "tick bigint, n_lines bigint, success bigint, failure bigint, verdict string, top_referrer string,"
-    " live_sessions bigint"
-)
 WINDOW_VISITORS = "tick bigint, requests bigint, visitors bigint"
 STATUS_COUNTS = "tick bigint, status_class string, n bigint"
 LATE_LINES = "seq bigint, site string, arrival_ts timestamp, event_ts timestamp, line string"
@@ -39,58 +30,7 @@ MINUTE_TRAFFIC = (
     "site string, minute_start bigint, requests bigint, failure bigint, late bigint, total_bytes bigint,"
     " last_arrival timestamp"
 )
-
-
-def _dashboard_rows(panes: DataFrame, ticks: range, rule: AlarmRule, gap: int) -> DataFrame:
-    slide, pane = ticks.step, F.col("pane")
-
-    def facet(name: str) -> DataFrame:
-        return panes.where(F.col("facet") == name)
-
-    def lines_of(value: str):
-        return F.when(F.col("value") == value, F.col("n"))
-
-    classes = facet("class").withColumns(
-        {"n_lines": F.col("n"), "success": lines_of("Success"), "failure": lines_of("Failure")}
-    )
-    totals = window_sums(classes, [], ["n_lines", "success", "failure"], rule.window, slide, ticks)
-    leaders = rank_panes(facet("referrer"), "value", size=rule.window, slide=slide, k=1, ticks=ticks)
-    # An address is live from each of its panes until the gap has passed or its next pane takes over.
-    following = F.lead(pane).over(Window.partitionBy("value").orderBy(pane))
-    stays = facet("ip").withColumns({"start": pane, "end": F.least(following, pane + gap), "live_sessions": F.lit(1)})
-    rows = (
-        tick_table(panes.sparkSession, ticks)
-        .join(totals, "tick", "left")
-        .join(leaders.select("tick", F.col("value").alias("top_referrer")), "tick", "left")
-        .join(open_intervals(stays, "live_sessions", ticks), "tick", "left")
-    )
-    return with_verdict(rows.fillna(0), rule).drop("ratio")
-
-
-def run_dashboard(
-    spark: SparkSession,
-    source: Source | str,
-    output: str,
-    checkpoint: str,
-    run: Run = LIVE,
-    *,
-    slide: int = MINUTE,
-    gap: int = SESSION_GAP,
-    rule: AlarmRule = DEFAULT_RULE,
-) -> Job:
-    """Publish one row a minute with totals, health, the top referrer and live sessions, parsing each line once."""
-    if gap % slide:
-        raise ValueError("the session gap must be a multiple of the slide")
-    with Job(spark, checkpoint, run, interval=10) as job:
-        facets = {"class": status_class(F.col("status")), "referrer": named_referrer(), "ip": F.col("ip")}
-        rows = parse_lines(job.read(source, "access_log")).select("arrival_ts", labelled_rows("facet", "value", facets))
-        panes = closed_counts(job.with_watermark(rows.where(F.col("value").isNotNull())), ["facet", "value"], slide)
-
-        def report(held: DataFrame, ticks: range) -> DataFrame:
-            return _dashboard_rows(held, ticks, rule, gap)
-
-        publish_ticks(job, panes, output, report, size=max(gap, rule.window), slide=slide)
-    return job
+_SITE_MINUTE = ("site", "minute_start")
 
 
 def run_window_visitors(
@@ -155,9 +95,14 @@ def run_event_time_status_counts(
     return job
 
 
-def minute_traffic_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`run_minute_traffic` keeps."""
-    return KeyedTable(spark, path, MINUTE_TRAFFIC, ["site", "minute_start"])
+def _add_up_minutes(rows: DataFrame) -> DataFrame:
+    # A total beyond bigint becomes null; an error would stop the job at this batch for good.
+    total_bytes = F.when(F.count("total_bytes") == F.count("*"), F.try_sum("total_bytes"))
+    return rows.groupBy(*_SITE_MINUTE).agg(
+        *sums(["requests", "failure", "late"]),
+        total_bytes.alias("total_bytes"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
 
 
 def run_minute_traffic(
@@ -170,21 +115,11 @@ def run_minute_traffic(
     allowed_delay: int = ALLOWED_DELAY,
 ) -> Job:
     """Keep traffic per site and logged minute, correcting a minute however late its lines come."""
-    table = minute_traffic_table(spark, output)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        # A total beyond bigint becomes null; an error would stop the job at this batch for good.
-        total_bytes = F.when(F.count("total_bytes") == F.count("*"), F.try_sum("total_bytes"))
-        return rows.groupBy(*table.key).agg(
-            *sums(["requests", "failure", "late"]),
-            total_bytes.alias("total_bytes"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
+    table = KeyedTable(spark, output, MINUTE_TRAFFIC, _SITE_MINUTE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = add_up(batch.withColumns({"requests": F.lit(1), "last_arrival": F.col("arrival_ts")}))
-        stored = table.read(before=batch_id, keys=touched.select(*table.key))
-        table.upsert(add_up(stored.unionByName(touched)), batch_id)
+        single_lines = batch.withColumns({"requests": F.lit(1), "last_arrival": F.col("arrival_ts")})
+        table.merge(single_lines, _add_up_minutes, batch_id)
 
     with Job(spark, checkpoint, run, interval=10) as job:
         lines = timed_lines(job.read(source, "access_log")).select(
@@ -198,3 +133,8 @@ def run_minute_traffic(
         )
         job.for_each_batch(lines, without_copies(job, "seq", handle))
     return job
+
+
+def read_minute_traffic(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`run_minute_traffic` keeps."""
+    return KeyedTable(spark, path, MINUTE_TRAFFIC, _SITE_MINUTE).read()

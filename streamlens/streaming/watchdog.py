@@ -75,9 +75,11 @@ def run_stall_watchdog(
 
 def quiet_for(job: Job, seconds: float) -> bool:
     """Whether a completed batch began more than ``seconds`` after the last batch with input had ended."""
-    batches = [progress for progress in job.queries[0].recentProgress if "addBatch" in progress.durationMs]
+    triggers = job.queries[0].recentProgress
+    batches = [progress for progress in triggers if "addBatch" in progress.durationMs]
     if not batches:
-        return False
+        # A trigger that ran no batch found a source without any file.
+        return bool(triggers)
     heard = next((progress for progress in reversed(batches) if progress.numInputRows), batches[0])
     elapsed = datetime.fromisoformat(batches[-1].timestamp) - datetime.fromisoformat(heard.timestamp)
     return elapsed > timedelta(seconds=seconds, milliseconds=heard.batchDuration)

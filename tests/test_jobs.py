@@ -11,7 +11,7 @@ from streamlens.sources.archives import read_request_records
 from streamlens.sources.sinks import Snapshots, read_result
 from streamlens.sources.streams import Source, connection_options
 from streamlens.sources.tables import SCHEMAS
-from streamlens.streaming import capture, ingest, posts, rankings, sessions, traffic
+from streamlens.streaming import capture, feed, ingest, landing, posts, rankings, sessions, traffic
 from streamlens.streaming.job import CATCH_UP, FINISH, Mode, Run
 from tests.compare import assert_distinct_estimates, exact_window_visitors
 from tests.replay import deliver, in_arrival_order, lose_last_commits
@@ -41,8 +41,8 @@ def test_lines_are_laid_out_by_utc_date_or_quarantined_with_their_reason(rig):
 def test_only_broken_and_unknown_messages_are_quarantined(rig):
     payloads = ["{", "{}", "", '{"id":1}', '{"delete":{"id":1}}', '{"limit":{"missed":1}}']
     rig.deliver("post_feed", [(seq, at(0), payload) for seq, payload in enumerate(payloads)] * 2)
-    rig.run(ingest.run_feed_ingest, CATCH_UP)
-    assert [row[-2:] for row in rig.rows(ingest.FEED_QUARANTINE, "quarantine")] == [("broken", "{"), ("unknown", "{}")]
+    rig.run(feed.run_feed_ingest, CATCH_UP)
+    assert [row[-2:] for row in rig.rows(feed.FEED_QUARANTINE, "quarantine")] == [("broken", "{"), ("unknown", "{}")]
 
 
 @pytest.mark.parametrize("job", [traffic.run_event_time_status_counts, sessions.run_event_time_sessions])
@@ -108,10 +108,11 @@ def test_a_job_leaves_the_session_settings_as_they_were(rig):
 def test_landed_lines_are_stamped_numbered_and_feed_the_other_jobs(spark, tmp_path):
     spool, landed, checkpoint = tmp_path / "spool", str(tmp_path / "landed"), tmp_path / "landing"
     spool.mkdir()
+    source = Source(str(spool), "text")
     lines = [log_line(request=f"GET /{n} HTTP/1.1") for n in range(5)]
     for turn, part in enumerate([lines[:2], [], lines[2:]]):
         (spool / f"{turn}.log").write_text("".join(f"{line}\n" for line in part))
-        ingest.run_line_landing(spark, Source(str(spool), "text"), landed, str(checkpoint), CATCH_UP, site="a.example")
+        landing.run_line_landing(spark, source, landed, str(checkpoint), CATCH_UP, site="a.example")
         lose_last_commits(checkpoint)
         ingest.run_request_export(spark, landed, str(tmp_path / "export"), str(tmp_path / "exporting"), CATCH_UP)
 

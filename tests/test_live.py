@@ -7,6 +7,7 @@ import time
 import pytest
 
 from streamlens.operators.health import AlarmRule
+from streamlens.plans import streams
 from streamlens.streaming import alarms, capture, rankings, watchdog
 from streamlens.streaming.job import Mode, Run
 from tests.replay import eventually
@@ -29,6 +30,11 @@ def test_the_watchdog_warns_once_per_silence_and_notes_the_return(rig):
     assert events() == [("stalled", 2), ("resumed", 3), ("stalled", 3)]
 
 
+def test_watching_a_folder_without_files_ends(spark, tmp_path):
+    (tmp_path / "access_log.parquet").mkdir()
+    assert streams.live_stall_watchdog(spark, str(tmp_path)).collect() == []
+
+
 def test_a_heartbeat_raises_the_stall_flag_although_no_row_follows(rig):
     rig.deliver("access_log", log_rows([(time.time() - START, log_line())]))
     rig.run(alarms.run_error_alarm, WITH_HEARTBEAT, rule=AlarmRule(stall_after=2))

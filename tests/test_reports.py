@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from streamlens.catalog import REPORTS
@@ -18,10 +20,22 @@ def test_sample_tables(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", STORED_REPORTS)
-def test_awkward_tables(spark, awkward, name):
-    assert_matches_definition(REPORTS[name](spark, awkward), name, awkward)
+def test_awkward_tables(spark, awkward, capsys, name):
+    result = REPORTS[name](spark, awkward)
+    assert_matches_definition(result, name, awkward)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_traffic_gives_no_rows(spark, empty, name):
     assert REPORTS[name](spark, empty).collect() == []
+
+
+def test_a_ranking_scans_two_columns_and_matches_each_line_once(spark, awkward, capsys):
+    result = REPORTS["top_referrers"](spark, awkward)
+    result.toArrow()
+    result.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<arrival_ts:timestamp,line:string>"]
+    assert len([step for step in plan.splitlines() if "RLIKE" in step and "FileScan" not in step]) == 1

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from streamlens.sources.files import Files
 from streamlens.sources.log_files import load_log_files, reconcile
-from streamlens.sources.scratch import scratch_folder
+from streamlens.sources.scratch import materialize, scratch_folder, scratch_scope
 from streamlens.sources.sinks import KeyedTable, Snapshots, append_batch, read_result
 from tests.tables import log_line
 
@@ -66,6 +67,13 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    (outside,) = materialize(spark.range(1, numPartitions=1), "outside").inputFiles()
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(1, numPartitions=1), "inside").inputFiles()
+    assert [Files(spark, path).exists(path) for path in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
