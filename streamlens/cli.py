@@ -23,7 +23,7 @@ _OPTION_TYPES = {"int": int, "float": float}
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return inspect.getdoc(function).splitlines()[0].replace("``", "").replace("%", "%%")
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
@@ -74,7 +74,10 @@ def _setting(text: str) -> tuple[str, str]:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     with scratch_scope(spark):
         result = arguments.function(spark, arguments.tables, **_keywords(arguments))
-        publish(result, arguments.format if arguments.output else "console", arguments.output)
+        if arguments.output:
+            publish(result, arguments.format, arguments.output)
+        else:
+            publish(result.orderBy(result.columns[:3]), "console")
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

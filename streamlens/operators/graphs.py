@@ -1,8 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each pass ends in a written table, so lineage stays short and a lost executor costs only that pass.
-No step gathers a node's neighbours: hubs meet partial aggregates, salted joins, or joins of plain
-tables, which Spark splits by itself.
+No step gathers a node's neighbours: hubs meet only partial aggregates and salted joins.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.skew import with_group_total
+from streamlens.operators.skew import look_up, with_group_total
 from streamlens.sources.scratch import materialize
 
 
@@ -42,7 +41,7 @@ def _inner_nodes(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, inner_nodes: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    handed = links.join(inner_nodes.withColumnRenamed("node", "low"), "low", "left")
+    handed = look_up(links, inner_nodes.withColumnRenamed("node", "low"), by="low", spread="high")
     return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -63,7 +62,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     roots = nodes.where(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
     above = nodes.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("is_root"))
     orphan = F.col("is_root").isNull()
-    jumps = nodes.dropna(subset="parent").join(above, "parent", "left").select(
+    jumps = look_up(nodes.dropna(subset="parent"), above, by="parent", spread="node").select(
         "node",
         F.when(orphan, F.col("node")).otherwise(F.col("parent")).alias("target"),
         (~orphan).cast("bigint").alias("depth"),
@@ -74,7 +73,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     while (remaining := jumps.where(~done).count()) not in (0, waiting):
         waiting = remaining
         onward = jumps.select(F.col("node").alias("target"), F.struct("target", "depth", "done").alias("onward"))
-        longer = jumps.where(~done).join(onward, "target").select(
+        longer = look_up(jumps.where(~done), onward, by="target", spread="node").select(
             "node", "onward.target", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.done"
         )
         jumps = materialize(jumps.where(done).unionByName(longer), "jumps")

@@ -135,16 +135,14 @@ def stalls(panes: DataFrame, by: Sequence[str], ticks: range, rule: AlarmRule =
     The total starts at 0 one second before a key's first tick. Perfectly steady traffic looks stalled too.
     """
     pane, judged = F.col("pane"), F.col("success") + F.col("failure")
-    moves = panes.select(
-        *by, F.stack(F.lit(2), pane, judged, pane + rule.window, -judged).alias("tick", "change")
-    )
-    changes = moves.groupBy(*by, "tick").agg(*sums(["change"])).where(F.col("change") != 0)
-    starts = panes.groupBy(*by).agg((F.min(pane) - 1).alias("tick"), (F.sum(judged) * 0).alias("change"))
-    in_order = Window.partitionBy(*by).orderBy("tick")
-    plateaus = changes.unionByName(starts).select(
+    moves = panes.select(*by, F.stack(F.lit(2), pane, judged, pane + rule.window, -judged).alias("tick", "change"))
+    in_order, tick = Window.partitionBy(*by).orderBy("tick"), F.col("tick")
+    steady_since = F.when(F.col("change") != 0, tick).when(F.lag(tick).over(in_order).isNull(), tick - 1)
+    changes = moves.groupBy(*by, "tick").agg(*sums(["change"])).withColumn("since", steady_since)
+    plateaus = changes.dropna(subset="since").select(
         *by,
-        (F.col("tick") + rule.stall_after + 1).alias("first_tick"),
-        (F.least(F.lead("tick").over(in_order), F.lit(ticks.stop)) - 1).alias("last_tick"),
+        (F.col("since") + rule.stall_after + 1).alias("first_tick"),
+        (F.least(F.lead(tick).over(in_order), F.lit(ticks.stop)) - 1).alias("last_tick"),
         F.sum("change").over(in_order).alias("total"),
     )
     return plateaus.where(F.col("first_tick") <= F.col("last_tick"))
@@ -152,7 +150,7 @@ def stalls(panes: DataFrame, by: Sequence[str], ticks: range, rule: AlarmRule =
 
 def timeline(log: DataFrame, rule: AlarmRule = DEFAULT_RULE) -> DataFrame:
     """The error monitor's row for every second of a stored log: totals, ratio, ``action`` and ``stalled``."""
-    panes, ticks = status_panes(log), arrival_ticks(log, 1)
+    panes, ticks = materialize(status_panes(log), "seconds"), arrival_ticks(log, 1)
     totals = window_sums(panes, [], TOTALS, rule.window, 1, ticks)
     raised = alarms_of(breach_runs(panes, ticks, rule), rule.cooldown).select("tick", F.lit(1).alias("raised"))
     stalled = span_ticks(stalls(panes, [], ticks, rule), 1).select("tick", F.lit(1).alias("stalled"))

@@ -35,6 +35,16 @@ def roughly_near(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], befor
     return timed.join(wanted, [*keys, "period"], "left_semi").drop("period")
 
 
+def _join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with summaries made from the same shuffle.
+
+    A join on the plain columns would push different null filters into its two sides, and Spark would then
+    run everything below them twice. A struct is never null.
+    """
+    key = F.struct(*keys)
+    return rows.withColumn("key", key).join(summaries.withColumn("key", key).drop(*keys), "key").drop("key")
+
+
 def match_retries(failures: DataFrame, successes: DataFrame, within: int = WINDOW_SECONDS) -> DataFrame:
     """Give each distinct failure the next success of the same site, address and URL, if it came soon enough."""
     request_slice = [*SAME_REQUEST, "slice"]
@@ -50,7 +60,7 @@ def match_retries(failures: DataFrame, successes: DataFrame, within: int = WINDO
         .agg(F.min("near").alias("earliest"))
         .select(*request_slice, F.last("earliest", ignorenulls=True).over(later_slices).alias("far"))
     )
-    matched = near.where("failed").join(far, request_slice).withColumn("retry", F.coalesce("near", "far"))
+    matched = _join_summaries(near.where("failed"), far, request_slice).withColumn("retry", F.coalesce("near", "far"))
     wait = micros_between("arrival_ts", "retry.arrival_ts")
     in_time = wait <= within * MICROS
     outcome = [F.when(in_time, F.col("retry.seq")).alias("retry_seq"), F.when(in_time, wait).alias("wait_us")]
@@ -81,8 +91,7 @@ def requests_around(mentions: DataFrame, requests: DataFrame, span: int = WINDOW
         return F.max(F.when(side == at, F.col("earlier") + F.col("offset")))
 
     return (
-        counted.where(side.isNotNull())
-        .join(offsets, ["link", "slice"])
+        _join_summaries(counted.where(side.isNotNull()), offsets, ["link", "slice"])
         .groupBy("post_id", "link")
         .agg((reading(0) - reading(-1)).alias("requests_before"), (reading(1) - reading(0)).alias("requests_after"))
     )

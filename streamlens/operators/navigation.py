@@ -21,6 +21,9 @@ from streamlens.operators.walks import page_rank, reach_probability
 from streamlens.operators.windows import sums
 from streamlens.sources.scratch import materialize
 
+# A sequence followed by more clicks than this is extended by the whole cluster, not by one task.
+CLICKS_MINED_PER_TASK = 2_000_000
+
 
 def _slice(gap: int) -> Column:
     return bucket_start("arrival_ts", min(SLICE_SECONDS, gap)).alias("slice")
@@ -157,7 +160,8 @@ def frequent_sequences(sessions: DataFrame, min_percent: int = 1, min_sessions:
         F.transform("clickstream", lambda url: F.array(url)).alias("sequence")
     )
     # Half a session of slack keeps the fraction from being rounded up to one session too many.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / usable, maxPatternLength=MAX_CLICKS)
+    support = (needed - 0.5) / usable
+    miner = PrefixSpan(minSupport=support, maxPatternLength=MAX_CLICKS, maxLocalProjDBSize=CLICKS_MINED_PER_TASK)
     patterns = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") > 1)
     return patterns.select(
         F.array_join(F.flatten("sequence"), " ").alias("path"),

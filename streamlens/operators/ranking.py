@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import floor_to
+from streamlens.operators.skew import salt_of
 from streamlens.operators.windows import (
     DIRECT_TICKS,
     WINDOW_SECONDS,
@@ -23,6 +24,7 @@ from streamlens.operators.windows import (
 TOP_K = 10
 # Blocks of more ticks than this are worth a second, finer elimination.
 REFINE_ABOVE_TICKS = 60
+BAR_SALTS = 16
 
 
 def top_k(counts: DataFrame, by: Sequence[str], keys: Sequence[str], k: int = TOP_K, score: str = "n") -> DataFrame:
@@ -129,8 +131,10 @@ def _drop_outranked(spans: DataFrame, by: Sequence[str], key: str, width: int, s
     covered = F.sum(F.col("last_tick") - F.col("first_tick") + slide)
     lowest = spans.groupBy(*by, key, "block").agg(F.min("n").alias("n"), covered.alias("covered"))
     leaders = top_k(lowest.where(F.col("covered") == width), [*by, "block"], [key], k)
-    bars = leaders.where(F.col("rank") == k).select(F.struct(*by, "block", "n", key).alias("bar"))
+    # Bars are few and normally broadcast. Where they aren't, the salt keeps a busy block from being one task.
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(BAR_SALTS - 1))).alias("salt")
+    bars = leaders.where(F.col("rank") == k).select(F.struct(*by, "block", "n", key).alias("bar"), each_salt)
     bar, n = F.col("bar"), F.col("n")
     below_bar = (n < bar["n"]) | ((n == bar["n"]) & (F.col(key) > bar[key]))
     same_block = [F.col(name).eqNullSafe(bar[name]) for name in [*by, "block"]]
-    return spans.join(bars, [*same_block, below_bar], "left_anti")
+    return spans.join(bars, [*same_block, salt_of(key, BAR_SALTS) == F.col("salt"), below_bar], "left_anti")

@@ -10,6 +10,7 @@ A fragment has the same columns as a whole session: ``first_ts``, ``last_ts``, t
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ CLICK_COLUMNS = ("ip", "arrival_ts", "seq", "url", "status")
 STATUS_COUNTERS = ("success", "error", "other")
 COUNTERS = ("session_length", *STATUS_COUNTERS)
 
+_VIEW_LOCK = threading.Lock()
+
 
 def lines_with_placeholders(log: DataFrame) -> DataFrame:
     """Parse every row, putting the malformed ones under one placeholder address and URL."""
@@ -218,5 +221,7 @@ def query_sessions(sessions: DataFrame, sql: str, view: str = SESSION_VIEW) -> D
     """
     statuses = F.struct(*STATUS_COUNTERS).alias("statuses")
     offered = sessions.select("ip", "first_ts", "last_ts", "session_length", "clickstream", statuses)
-    offered.createOrReplaceTempView(view)
-    return sessions.sparkSession.sql(sql)
+    # Two jobs in one Spark session must not resolve their statements against each other's view.
+    with _VIEW_LOCK:
+        offered.createOrReplaceTempView(view)
+        return sessions.sparkSession.sql(sql)

@@ -12,6 +12,21 @@ SALTS = 1024
 SLICE_SECONDS = 10
 
 
+def salt_of(spread: str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that depends only on column ``spread``, and so survives any task retry."""
+    return F.pmod(F.xxhash64(spread), F.lit(salts))
+
+
+def look_up(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataFrame:
+    """Left-join rows with a table that has one row per key, however many of them share a key.
+
+    Only the salts that a key really uses are looked up, so the table is not replicated.
+    """
+    salted = rows.withColumn("salt", salt_of(spread))
+    found = salted.select(by, "salt").distinct().join(table, by)
+    return salted.join(found, [by, "salt"], "left").drop("salt")
+
+
 def with_group_total(
     rows: DataFrame, name: str, combine: Callable[[Column | str], Column], value: Column | str, *, by: str, spread: str
 ) -> DataFrame:
@@ -21,7 +36,7 @@ def with_group_total(
     Spark's skew handling does not split. Here the group is salted by the column ``spread``, only one
     partial result per salt meets in one place, and the join back is on key and salt.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+    salted = rows.withColumn("salt", salt_of(spread))
     partial = salted.groupBy(by, "salt").agg(combine(value).alias(name))
     totals = partial.withColumn(name, combine(name).over(Window.partitionBy(by)))
     return salted.join(totals, [by, "salt"]).drop("salt")

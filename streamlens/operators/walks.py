@@ -42,7 +42,7 @@ class _Flow:
         return values
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:
     """Each ``node``'s long-run ``score`` under a walk that now and then jumps to any node.
 
     The walker picks edges in proportion to their weight, and always jumps from a dead end. Scores

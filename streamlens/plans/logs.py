@@ -12,7 +12,7 @@ from streamlens.operators.ranking import sliding_top_k
 from streamlens.operators.windows import sliding_count
 from streamlens.sources.archives import read_request_records, write_request_records
 from streamlens.sources.scratch import materialize, scratch_folder
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import read_requests, read_table
 
 AGENT_REPORT_SQL = """
 WITH pages AS (
@@ -29,10 +29,6 @@ GROUP BY agent
 """
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parsing.well_formed_lines(read_table(spark, folder, "access_log"))
-
-
 def log_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as typed columns. Malformed lines stay, flagged; ``ts`` falls back on the arrival time."""
     lines = parsing.with_event_time(parsing.parse_lines(read_table(spark, folder, "access_log")))
@@ -42,7 +38,7 @@ def log_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's method, URL and protocol, read strictly and leniently, and its status class."""
-    return parsing.with_request_parts(_lines(spark, folder)).select(
+    return parsing.with_request_parts(read_requests(spark, folder)).select(
         "seq", "method", "strict_url", "protocol", "url", status_class(F.col("status")).alias("status_class")
     )
 
@@ -62,27 +58,27 @@ def request_archive_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent referrers of the last five minutes, for every second."""
-    referred = _lines(spark, folder).withColumn("referrer", computed_once(parsing.named_referrer()))
+    referred = read_requests(spark, folder).withColumn("referrer", computed_once(parsing.named_referrer()))
     return sliding_top_k(referred.where(F.col("referrer").isNotNull()), "referrer")
 
 
 def top_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most requested URLs of the last five minutes, for every second."""
-    requests = parsing.with_request_parts(_lines(spark, folder))
+    requests = parsing.with_request_parts(read_requests(spark, folder))
     return sliding_top_k(requests.withColumn("url", F.col("strict_url")), "url")
 
 
 def top_methods_protocols(spark: SparkSession, folder: str) -> DataFrame:
     """Request methods and protocol versions ranked over the last five minutes, for every second."""
     parts = labelled_rows("kind", "name", {"method": F.col("method"), "protocol": F.col("protocol")})
-    requests = parsing.with_request_parts(_lines(spark, folder))
+    requests = parsing.with_request_parts(read_requests(spark, folder))
     return sliding_top_k(requests.select("arrival_ts", parts), "name", by=["kind"])
 
 
 def site_top_referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """For each site and minute, the ten outside hosts that sent it most requests in the last five minutes."""
     host = F.col("host")
-    referred = _lines(spark, folder).withColumn("host", computed_once(referrer_host(F.col("referrer"))))
+    referred = read_requests(spark, folder).withColumn("host", computed_once(referrer_host(F.col("referrer"))))
     outside = referred.where((host != "") & (host != ascii_lower(F.col("site"))))
     return sliding_top_k(outside, "host", by=["site"], slide=60).select("site", "tick", "rank", "host", "n")
 
@@ -101,27 +97,27 @@ def sliding_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each address's busiest five minutes, to spot floods and choose rate limits."""
-    return traffic.busiest_windows(_lines(spark, folder))
+    return traffic.busiest_windows(read_requests(spark, folder))
 
 
 def url_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic, server errors and missing pages for every path of every site."""
-    return traffic.path_report(_lines(spark, folder))
+    return traffic.path_report(read_requests(spark, folder))
 
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages link to missing pages, how many visitors followed them, and whether the link is the site's own."""
-    return traffic.broken_links(_lines(spark, folder))
+    return traffic.broken_links(read_requests(spark, folder))
 
 
 def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly requests, failures, bytes and distinct visitors per site, per tenant and overall."""
-    return traffic.hourly_rollup(_lines(spark, folder), read_table(spark, folder, "sites"))
+    return traffic.hourly_rollup(read_requests(spark, folder), read_table(spark, folder, "sites"))
 
 
 def visitor_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store one visitor sketch per site and hour, then estimate distinct visitors from the sketches alone."""
-    summaries = materialize(sketches.hourly_visitor_summaries(_lines(spark, folder)), "visitor-summaries")
+    summaries = materialize(sketches.hourly_visitor_summaries(read_requests(spark, folder)), "visitor-summaries")
     return sketches.combine_visitor_summaries(summaries, read_table(spark, folder, "sites"))
 
 

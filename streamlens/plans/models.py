@@ -14,18 +14,17 @@ from streamlens.models.topics import discover_topics
 from streamlens.operators.navigation import steps
 from streamlens.operators.parsing import well_formed_lines
 from streamlens.operators.windows import arrived_in_last
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import read_requests, read_table
 
 
 def robot_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every address's likelihood of being a robot. The labels of fold 0 are held out for evaluation."""
-    lines = well_formed_lines(read_table(spark, folder, "access_log"))
-    return score_addresses(lines, read_table(spark, folder, "robot_labels"))
+    return score_addresses(read_requests(spark, folder), read_table(spark, folder, "robot_labels"))
 
 
 def session_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions clustered into five kinds by length, duration, errors and variety."""
-    return segment_sessions(well_formed_lines(read_table(spark, folder, "access_log")))
+    return segment_sessions(read_requests(spark, folder))
 
 
 def next_url_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from streamlens.operators import navigation, sessions, visitors
 from streamlens.operators.parsing import well_formed_lines
 from streamlens.operators.windows import arrival_ticks
 from streamlens.sources.scratch import materialize
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import read_requests, read_table
 
 CHECKOUT_FUNNEL = {"cart": "/cart", "checkout": "/checkout", "done": "/checkout/done"}
 
@@ -25,12 +25,8 @@ GROUP BY length_band
 """
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return well_formed_lines(read_table(spark, folder, "access_log"))
-
-
 def _navigation_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(navigation.step_counts(_lines(spark, folder)), "step-counts")
+    return materialize(navigation.step_counts(read_requests(spark, folder)), "step-counts")
 
 
 def session_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +50,12 @@ def live_session_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_sql_summary(spark: SparkSession, folder: str, *, sql: str = LENGTH_PROFILE_SQL) -> DataFrame:
     """Answer a SQL statement over all sessions; by default, a profile of sessions by length."""
-    return sessions.query_sessions(sessions.sessionize(_lines(spark, folder)), sql)
+    return sessions.query_sessions(sessions.sessionize(read_requests(spark, folder)), sql)
 
 
 def entry_exit_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The URLs on which sessions begin, end and bounce."""
-    return navigation.entries_and_exits(_lines(spark, folder))
+    return navigation.entries_and_exits(read_requests(spark, folder))
 
 
 def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,31 +75,31 @@ def conversion_chance(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_clickstreams(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most common ways sessions begin, for every depth from one to ten clicks."""
-    return navigation.top_openings(sessions.sessionize(_lines(spark, folder)))
+    return navigation.top_openings(sessions.sessionize(read_requests(spark, folder)))
 
 
 def frequent_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """URL sequences that at least one session in a hundred follows, even with other pages in between."""
-    return navigation.frequent_sequences(sessions.sessionize(_lines(spark, folder)))
+    return navigation.frequent_sequences(sessions.sessionize(read_requests(spark, folder)))
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per site of entry, how many sessions reach the cart, then the checkout, then its completion."""
-    depths = navigation.funnel_depths(_lines(spark, folder), list(CHECKOUT_FUNNEL.values()))
+    depths = navigation.funnel_depths(read_requests(spark, folder), list(CHECKOUT_FUNNEL.values()))
     reached = [F.count_if(F.col("depth") > place).alias(name) for place, name in enumerate(CHECKOUT_FUNNEL)]
     return depths.groupBy("site").agg(F.count("*").alias("sessions"), *reached)
 
 
 def referrer_session_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The hosts that refer sessions, compared by depth, bounces and errors."""
-    return visitors.referrer_quality(_lines(spark, folder))
+    return visitors.referrer_quality(read_requests(spark, folder))
 
 
 def visitor_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each address across its sessions: how often it returns, how long it stays and which agent it uses."""
-    return visitors.profiles(_lines(spark, folder))
+    return visitors.profiles(read_requests(spark, folder))
 
 
 def visitor_stitching(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses joined into visitors by the accounts they share, leaving out shared gateways."""
-    return visitors.stitch(_lines(spark, folder))
+    return visitors.stitch(read_requests(spark, folder))

@@ -22,7 +22,7 @@ def read_as_access_log(spark: SparkSession, path: str, site: str) -> DataFrame:
     """Read a web server's own log files in the shape of the access-log table.
 
     Such files don't say when a line arrived, so its logged time stands in. A line without one takes the
-    time its file was last written.
+    time its file was last written. Filter out wrong clocks before running a report that lists every tick.
     """
     line = F.col("value")
     return spark.read.text(path, recursiveFileLookup=True).select(

@@ -33,6 +33,8 @@ def stream_files(
 ) -> DataFrame:
     """Stream the files that land in a folder, or one file, with a declared schema."""
     source = Source(source) if isinstance(source, str) else source
+    if any(option.lower().endswith("pertrigger") for option in source.options):
+        raise ValueError("limit batches with files_per_batch, so that a finishing job knows to wait for all files")
     path = source.location
     if Files(spark, path).is_file(path):
         # Spark streams only folders and patterns, so name the file by a pattern that matches it alone.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.operators.parsing import well_formed_lines
+
 SCHEMAS = {
     "access_log": "seq bigint, arrival_ts timestamp, site string, line string",
     "posts": (
@@ -31,3 +33,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log's well-formed lines, with their fields."""
+    return well_formed_lines(read_table(spark, folder, "access_log"))

@@ -6,6 +6,8 @@ need this run the ordinary table operators in ``foreachBatch``, over the new row
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from streamlens.sources.sinks import Snapshots, batch_folder
@@ -47,7 +49,7 @@ class Carry:
         """:meth:`advance` to the value of the aggregate ``clock`` over ``rows``."""
         return self.advance(rows.agg(clock).first()[0], batch_id)
 
-    def flush(self, publish) -> None:
+    def flush(self, publish: Callable[[DataFrame, int, int, int], None]) -> None:
         """Call ``publish(rows, since, until, batch_id)`` once more, for everything not yet reported."""
         rows = self._table.latest()
         if rows is not None:

@@ -58,7 +58,8 @@ class Run:
 
     A window normally closes when a later row arrives. With ``heartbeat`` the wall clock closes it too, so
     ticks keep coming during a silence, but every row must then be delivered within ``disorder`` seconds
-    of its arrival. A checkpoint is used either always with a heartbeat or never.
+    of its arrival. A checkpoint is used either always with a heartbeat or never. Sessions, joins and the
+    capture follow arrivals only.
     """
 
     mode: Mode = Mode.LIVE
@@ -91,7 +92,8 @@ class Job:
 
     def __enter__(self) -> Job:
         # A run that failed while finishing may be repeated, but only in order to finish.
-        if self._files.exists(f"{self.checkpoint}/{'finished' if self.finishing else 'finishing'}"):
+        barrier = "finished" if self.finishing else "finishing"
+        if self._files.exists(f"{self.checkpoint}/{barrier}"):
             raise RuntimeError(f"the job in {self.checkpoint} has closed its last windows and cannot take more input")
         if self.finishing:
             self._files.make_folder(f"{self.checkpoint}/finishing")
@@ -134,7 +136,7 @@ class Job:
         return (
             nullable.unionByName(clock, allowMissingColumns=True)
             .withWatermark(ts, f"{delay + self.run.disorder} seconds")
-            .where(F.unix_seconds(ts) < END_OF_TIME + keep_end)
+            .where(F.unix_seconds(ts) <= (END_OF_TIME if keep_end else END_OF_TIME - 1))
         )
 
     def to_files(
@@ -220,7 +222,10 @@ class Job:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch in memory or on disk while several outputs are made from it."""
+    # Otherwise a small batch would keep every shuffle partition, and write a file for each.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -8,6 +8,14 @@ from streamlens.session import build_session
 from tests import tables
 from tests.replay import Rig
 
+# The skew tests read task sizes from the event log. These events hold whole plans and would bloat it.
+UNLOGGED_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +25,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of short plans, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(work / "checkpoints"),
             "spark.sql.warehouse.dir": str(work / "warehouse"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
             # No result may depend on the session's zone, so the tests run in one with an odd offset.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from streamlens.catalog import JOBS
+from streamlens.catalog import JOBS, REPORTS
 from streamlens.cli import build_parser, main
 from streamlens.streaming import alarms, posts
 from tests.compare import assert_matches_definition
@@ -42,6 +42,12 @@ def test_posts_can_be_streamed_from_json(rig):
     assert [row.max_length for row in rig.rows(posts.POST_LENGTHS)] == [3]
 
 
+def test_every_report_is_listed(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["report", "--help"])
+    assert set(REPORTS) <= set(capsys.readouterr().out.split())
+
+
 def test_every_job_explains_itself(capsys):
     parser = build_parser()
     for name in JOBS:
