@@ -14,7 +14,7 @@ from streamlens.functions.access_log import (
     url_path,
 )
 from streamlens.functions.rows import labelled_rows
-from streamlens.functions.ticks import HOUR, MICROS, MINUTE, bucket_start
+from streamlens.functions.ticks import HOUR, MICROS, MINUTE, bucket_start, floor_to
 from streamlens.operators.parsing import is_late, named_referrer, parse_lines, with_event_time
 from streamlens.operators.windows import WINDOW_SECONDS, arrival_ticks, at_every_tick, pane_counts, sums
 from streamlens.sources.scratch import materialize
@@ -88,10 +88,14 @@ def hourly_rollup(lines: DataFrame, sites: DataFrame) -> DataFrame:
 def busiest_windows(lines: DataFrame, key: str = "ip", size: int = WINDOW_SECONDS) -> DataFrame:
     """Each key's ``requests``, its ``peak`` count in any window, and the earliest tick with that count.
 
-    A count can rise only when a pane enters, so only those ticks are examined: at most one a second per key.
+    A count can rise only when a pane enters, so only those ticks are examined. A key's panes are taken an
+    hour at a time, together with the earlier ones that reach into that hour.
     """
-    trailing = Window.partitionBy(key).orderBy("pane").rangeBetween(1 - size, 0)
-    totals = pane_counts(lines, [key], 1).withColumn("total", F.sum("n").over(trailing))
+    pane = F.col("pane")
+    hours_reached = F.explode(F.sequence(floor_to(pane, HOUR), pane + (size - 1), F.lit(HOUR)))
+    trailing = Window.partitionBy(key, "hour").orderBy(pane).rangeBetween(1 - size, 0)
+    panes = pane_counts(lines, [key], 1).withColumn("hour", hours_reached)
+    totals = panes.withColumn("total", F.sum("n").over(trailing)).where(pane >= F.col("hour"))
     return totals.groupBy(key).agg(
         F.sum("n").alias("requests"),
         F.max("total").alias("peak"),

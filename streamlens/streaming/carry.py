@@ -49,11 +49,15 @@ class Carry:
         """:meth:`advance` to the value of the aggregate ``clock`` over ``rows``."""
         return self.advance(rows.agg(clock).first()[0], batch_id)
 
+    def next_id(self) -> int:
+        """The id after that of the last batch that saved anything."""
+        return max(self._table.ids(), default=-1) + 1
+
     def flush(self, publish: Callable[[DataFrame, int, int, int], None]) -> None:
         """Call ``publish(rows, since, until, batch_id)`` once more, for everything not yet reported."""
         rows = self._table.latest()
         if rows is not None:
-            publish(rows, self.horizon(), END_OF_TIME, self._table.ids()[-1] + 1)
+            publish(rows, self.horizon(), END_OF_TIME, self.next_id())
 
     def _horizon_file(self, batch_id: int) -> str:
         return f"{batch_folder(self._table.path, batch_id)}/_horizon"

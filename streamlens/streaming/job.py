@@ -152,9 +152,9 @@ class Job:
         writer = rows.writeStream.format(file_format).options(path=path, **options)
         self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
 
-    def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, name: str = "output") -> None:
         """Pass each batch and its id to ``handle``, which must tolerate getting the last batch again."""
-        self._start(rows.writeStream.foreachBatch(handle), "output")
+        self._start(rows.writeStream.foreachBatch(handle), name)
 
     def relay(self, panes: DataFrame) -> DataFrame:
         """Pass closed panes to a second query through a table, watermarked by the latest ``pane``.

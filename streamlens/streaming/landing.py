@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +33,15 @@ def run_line_landing(
     """
     with Job(spark, checkpoint, run) as job:
         carry = Carry(job)
+        # A socket's offsets mean nothing to the next connection, so each gets a new query that continues the ids.
+        query, first_id = (uuid.uuid4().hex, carry.next_id()) if source.format == "socket" else ("output", 0)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             placed = batch.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
             with cached(placed):
                 if not placed.isEmpty():
-                    append_batch(_number_lines(placed, carry, batch_id), output, batch_id)
+                    append_batch(_number_lines(placed, carry, first_id + batch_id), output, first_id + batch_id)
 
         lines = stream_raw_lines(spark, source, site, run.files_per_batch)
-        job.for_each_batch(lines.withColumn("arrival_ts", F.current_timestamp()), handle)
+        job.for_each_batch(lines.withColumn("arrival_ts", F.current_timestamp()), handle, query)
     return job

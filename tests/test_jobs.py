@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from streamlens.sources.archives import read_request_records
 from streamlens.sources.sinks import Snapshots, read_result
-from streamlens.sources.streams import Source, connection_options
+from streamlens.sources.streams import Source, connection_options, stream_raw_lines
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming import capture, feed, ingest, landing, posts, rankings, sessions, traffic
 from streamlens.streaming.job import CATCH_UP, FINISH, Mode, Run
@@ -122,6 +122,18 @@ def test_landed_lines_are_stamped_numbered_and_feed_the_other_jobs(spark, tmp_pa
     assert read_request_records(spark, str(tmp_path / "export")).count() == 5
 
 
+def test_each_socket_connection_continues_the_landed_table(rig, monkeypatch):
+    # Folders stand in for two connections, each of which counts its offsets from the start.
+    for line in ("first", "second"):
+        (rig.inbox / line).mkdir()
+        (rig.inbox / line / "lines.log").write_text(line)
+        connection = stream_raw_lines(rig.spark, Source(str(rig.inbox / line), "text"))
+        monkeypatch.setattr(landing, "stream_raw_lines", lambda *_, lines=connection: lines)
+        source = Source("logs.example:9999", "socket")
+        landing.run_line_landing(rig.spark, source, str(rig.output), str(rig.checkpoint), CATCH_UP)
+    assert [(row.seq, row.line) for row in rig.rows(SCHEMAS["access_log"])] == [(0, "first"), (1, "second")]
+
+
 def test_addresses_of_live_feeds_become_reader_options():
     assert connection_options(Source("logs.example:9999", "socket")) == {"host": "logs.example", "port": "9999"}
     assert connection_options(Source("broker.example:9092", "kafka", {"subscribe": "access"})) == {
