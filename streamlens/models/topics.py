@@ -15,6 +15,8 @@ from streamlens.sources.scratch import materialize
 
 # Online training goes through the posts about once; small tables are gone through more often.
 MIN_POSTS_PER_UPDATE = 4000
+# Posts are short. With a weaker prior, a rare word stays for good in the topic that happened to get it first.
+WORD_PRIOR = 0.5
 LABEL_WORDS = 5
 
 
@@ -52,6 +54,7 @@ def discover_topics(
             maxIter=updates,
             subsamplingRate=share_per_update,
             learningOffset=1.0,
+            topicConcentration=WORD_PRIOR,
             optimizeDocConcentration=False,
             seed=seed,
         ).fit(vectors)

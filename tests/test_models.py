@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -145,6 +145,16 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert (wordless.topic, wordless.mix) == (None, [0.5, 0.5])
 
 
+def test_topics_predict_the_hashtags_they_never_saw(spark, large_sample):
+    topics = dict(models.post_topics(spark, large_sample).select("post_id", "topic").collect())
+    uses = sql_rows(large_sample, "-- uses: first_tokens\nSELECT post_id, token FROM first_tokens WHERE token[1] = '#'")
+    per_topic = defaultdict(Counter)
+    for post_id, hashtag in uses:
+        per_topic[topics[post_id]][hashtag] += 1
+    best_guess_overall = max(Counter(hashtag for _, hashtag in uses).values())
+    assert sum(max(hashtags.values()) for hashtags in per_topic.values()) >= 2 * best_guess_overall
+
+
 @pytest.mark.parametrize(
     ("report", "rows"),
     [
