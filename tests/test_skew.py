@@ -41,7 +41,7 @@ def hot_rows(spark) -> DataFrame:
 
 
 def most_rows_shuffled_to_one_task(spark, build) -> int:
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).iterdir()
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     sign = uuid.uuid4().hex
 
     def mark(name: str) -> None:
