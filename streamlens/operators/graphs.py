@@ -14,22 +14,24 @@ from streamlens.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Label each linked ``node`` with its ``component``'s smallest node and its ``size``.
+    """Label each linked ``node`` with its ``component``'s smallest node and its ``size``."""
+    links = component_links(edges, left, right)
+    centres = links.select(F.col("component").alias("node"), "component").distinct()
+    sized = with_group_total(links.unionByName(centres), "size", F.sum, F.lit(1), by="component", spread="node")
+    return sized.select("node", "component", "size")
+
+
+def component_links(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """A stored table that links every other ``node`` of a component to the smallest, its ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), until every component is a star. Chains shrink geometrically; edges never multiply.
     """
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while True:
-        nodes = materialize(_inner_nodes(links), "inner-nodes")
-        if nodes.isEmpty():
-            break
+    while not (nodes := materialize(_inner_nodes(links), "inner-nodes")).isEmpty():
         links = materialize(_small_star(_large_star(links, nodes)), "links")
-    centres = links.select(F.col("low").alias("high"), "low").distinct()
-    members = links.unionByName(centres).select(F.col("high").alias("node"), F.col("low").alias("component"))
-    sized = with_group_total(members, "size", F.sum, F.lit(1), by="component", spread="node")
-    return sized.select("node", "component", "size")
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:
