@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import distinct_hashtags, plain_words
 from streamlens.operators.posts import first_deliveries
 from streamlens.operators.ranking import ranked_lists
+from streamlens.operators.skew import attach
 from streamlens.sources.scratch import materialize
 
 
@@ -21,8 +22,9 @@ def learn_rules(training: DataFrame, prior_posts: int = 5, min_confidence: float
     posts_per_word = materialize(uses.groupBy("word").agg(F.count("*").alias("posts")), "word-posts")
     together = uses.select("word", F.explode("tags").alias("hashtag")).groupBy("word", "hashtag").count()
     confidence = F.col("count") / (F.col("posts") + prior_posts)
-    rules = together.where(F.col("count") > 1).join(posts_per_word, "word").where(confidence >= min_confidence)
-    return rules.select("word", "hashtag", (confidence * confidence).alias("weight"))
+    rules = attach(together.where(F.col("count") > 1), posts_per_word, by="word", spread="hashtag")
+    weight = (confidence * confidence).alias("weight")
+    return rules.where(confidence >= min_confidence).select("word", "hashtag", weight)
 
 
 def suggest_hashtags(posts: DataFrame, is_new: Column, k: int = 3) -> DataFrame:
@@ -36,8 +38,10 @@ def suggest_hashtags(posts: DataFrame, is_new: Column, k: int = 3) -> DataFrame:
     tagged = F.size("tags") > 0
     training, new = delivered.where(~is_new & tagged), delivered.where(is_new)
 
-    rules = materialize(learn_rules(training), "rules")
-    votes = new.select("post_id", F.explode("words").alias("word")).join(rules, "word")
+    # The least confidence bounds a word's rules to a few dozen for each hashtag of its average post.
+    rules = learn_rules(training).groupBy("word").agg(F.collect_list(F.struct("hashtag", "weight")).alias("rules"))
+    uses = new.select("post_id", F.explode("words").alias("word"))
+    votes = attach(uses, materialize(rules, "rules"), by="word", spread="post_id").select("post_id", F.inline("rules"))
     scores = votes.groupBy("post_id", "hashtag").agg(F.round(F.sum("weight"), 12).alias("n"))
     tag_counts = training.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").count()
     popular = [row.hashtag for row in tag_counts.orderBy(F.desc("count"), "hashtag").take(k)]

@@ -9,6 +9,7 @@ from streamlens.functions.text import distinct_hashtags, distinct_long_words
 from streamlens.operators.graphs import connected_components
 from streamlens.operators.posts import first_deliveries
 from streamlens.operators.ranking import TOP_K, top_k
+from streamlens.operators.skew import attach
 from streamlens.operators.windows import WINDOW_SECONDS, merge_adjacent, sliding_count, sums
 from streamlens.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def co_occurrence(posts: DataFrame, min_together: int = 1) -> DataFrame:
     uses = members.groupBy("hashtag").agg(F.sum("posts").alias("uses"))
     frequent = materialize(uses.where(F.col("uses") >= min_together), "tag-uses")
     if min_together > 1:
-        remaining = members.join(frequent, "hashtag", "left_semi").groupBy("set_id", "posts")
+        remaining = attach(members, frequent, by="hashtag", spread="set_id").dropna().groupBy("set_id", "posts")
         tag_sets = remaining.agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
 
     firsts = tag_sets.select("tags", "posts", F.posexplode("tags").alias("place", "hashtag_a"))
@@ -56,12 +57,11 @@ def co_occurrence(posts: DataFrame, min_together: int = 1) -> DataFrame:
     pairs = firsts.select("hashtag_a", F.explode(later_tags).alias("hashtag_b"), "posts")
     counted = pairs.groupBy("hashtag_a", "hashtag_b").agg(F.sum("posts").alias("together"))
     either = F.col("uses_a") + F.col("uses_b") - F.col("together")
-    return (
-        counted.where(F.col("together") >= min_together)
-        .join(frequent.toDF("hashtag_a", "uses_a"), "hashtag_a")
-        .join(frequent.toDF("hashtag_b", "uses_b"), "hashtag_b")
-        .select("hashtag_a", "hashtag_b", "together", either.alias("either"))
-    )
+    counted = counted.where(F.col("together") >= min_together)
+    for own, other in ("ab", "ba"):
+        uses = frequent.toDF(f"hashtag_{own}", f"uses_{own}")
+        counted = attach(counted, uses, by=f"hashtag_{own}", spread=f"hashtag_{other}")
+    return counted.select("hashtag_a", "hashtag_b", "together", either.alias("either"))
 
 
 def groups(posts: DataFrame, min_together: int = 2, min_overlap_percent: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins by time that never pair all rows of a key: next successes, and counts around a moment.
 
-Both order a key's rows within short time slices and then one summary per slice, so a hot key
+Both order a key's rows within slices of bounded size and then one summary per slice, so a hot key
 spreads over as many tasks as it has slices.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import is_failure, is_success
 from streamlens.functions.ticks import MICROS, bucket_start, floor_to, micros_between
-from streamlens.operators.skew import SLICE_SECONDS
+from streamlens.operators.skew import attach, in_slices
 from streamlens.operators.windows import WINDOW_SECONDS
+from streamlens.sources.scratch import materialize
 
 SAME_REQUEST = ("site", "ip", "url")
 
@@ -30,37 +31,29 @@ def roughly_near(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], befor
     """Keep every row that arrived from ``before`` to ``after`` seconds around an anchor of its key, and few others."""
     width, second = max(before, after, 1), F.unix_seconds("arrival_ts")
     periods = F.explode(F.sequence(floor_to(second - before, width), second + after, F.lit(width)))
-    wanted = anchors.select(*keys, periods.alias("period")).distinct()
-    timed = rows.withColumn("period", bucket_start("arrival_ts", width))
-    return timed.join(wanted, [*keys, "period"], "left_semi").drop("period")
-
-
-def _join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows with summaries made from the same shuffle.
-
-    A join on the plain columns would push different null filters into its two sides, and Spark would then
-    run everything below them twice. A struct is never null.
-    """
-    key = F.struct(*keys)
-    return rows.withColumn("key", key).join(summaries.withColumn("key", key).drop(*keys), "key").drop("key")
+    # Only hashes are matched; a collision merely keeps a row too many.
+    spot = F.xxhash64(*keys, "period").alias("spot")
+    wanted = anchors.withColumn("period", periods).select(spot, F.lit(True).alias("wanted")).distinct()
+    timed = rows.withColumn("period", bucket_start("arrival_ts", width)).select(*rows.columns, spot)
+    return attach(timed, materialize(wanted, "anchors"), by="spot", spread="seq").where("wanted").select(rows.columns)
 
 
 def match_retries(failures: DataFrame, successes: DataFrame, within: int = WINDOW_SECONDS) -> DataFrame:
     """Give each distinct failure the next success of the same site, address and URL, if it came soon enough."""
     request_slice = [*SAME_REQUEST, "slice"]
     rows = failures.unionByName(roughly_near(successes, failures, SAME_REQUEST, 0, within)).distinct()
-    sliced = rows.withColumn("slice", bucket_start("arrival_ts", SLICE_SECONDS))
+    sliced = in_slices(rows, *SAME_REQUEST, "arrival_ts", "seq")
     success = F.when(~F.col("failed"), F.struct("arrival_ts", "seq"))
 
     later_in_slice = Window.partitionBy(*request_slice).orderBy(F.desc("arrival_ts"), F.desc("seq"))
     near = sliced.withColumn("near", F.last(success, ignorenulls=True).over(later_in_slice))
     later_slices = Window.partitionBy(*SAME_REQUEST).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     far = (
-        near.groupBy(*request_slice)
-        .agg(F.min("near").alias("earliest"))
+        sliced.groupBy(*request_slice)
+        .agg(F.min(success).alias("earliest"))
         .select(*request_slice, F.last("earliest", ignorenulls=True).over(later_slices).alias("far"))
     )
-    matched = _join_summaries(near.where("failed"), far, request_slice).withColumn("retry", F.coalesce("near", "far"))
+    matched = near.where("failed").join(far, request_slice).withColumn("retry", F.coalesce("near", "far"))
     wait = micros_between("arrival_ts", "retry.arrival_ts")
     in_time = wait <= within * MICROS
     outcome = [F.when(in_time, F.col("retry.seq")).alias("retry_seq"), F.when(in_time, wait).alias("wait_us")]
@@ -79,19 +72,20 @@ def requests_around(mentions: DataFrame, requests: DataFrame, span: int = WINDOW
     )
     hits = roughly_near(requests, mentions, ["link"], span, span).select("link", "seq", arrival.alias("moment"))
     events = readings.unionByName(hits.distinct(), allowMissingColumns=True)
-    sliced = events.withColumn("slice", floor_to(F.col("moment"), SLICE_SECONDS * MICROS))
+    sliced = in_slices(events, "link", "moment", "seq", "post_id")
 
     # A reading has no seq, so it is not counted and comes before the requests of its own moment.
     in_slice = Window.partitionBy("link", "slice").orderBy("moment", F.asc_nulls_first("seq"))
     counted = sliced.withColumn("earlier", F.count("seq").over(in_slice))
-    slices = counted.groupBy("link", "slice").agg(F.max("earlier").alias("n"))
+    slices = sliced.groupBy("link", "slice").agg(F.count("seq").alias("n"))
     offsets = slices.withColumn("offset", F.sum("n").over(Window.partitionBy("link").orderBy("slice")) - F.col("n"))
 
     def reading(at: int) -> Column:
         return F.max(F.when(side == at, F.col("earlier") + F.col("offset")))
 
     return (
-        _join_summaries(counted.where(side.isNotNull()), offsets, ["link", "slice"])
+        counted.where(side.isNotNull())
+        .join(offsets, ["link", "slice"])
         .groupBy("post_id", "link")
         .agg((reading(0) - reading(-1)).alias("requests_before"), (reading(1) - reading(0)).alias("requests_after"))
     )

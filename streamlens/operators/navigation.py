@@ -1,6 +1,6 @@
 """How visitors move from page to page within their sessions.
 
-Where the order of single lines matters, they are ordered within short time *slices* of an address,
+Where the order of single lines matters, they are ordered within *slices* of bounded size,
 and only one summary row per slice is ordered per address. A busy address so spreads over many tasks.
 """
 
@@ -16,7 +16,7 @@ from streamlens.functions.access_log import url_path
 from streamlens.functions.ticks import MICROS, bucket_start, micros_between
 from streamlens.operators.ranking import TOP_K, top_k
 from streamlens.operators.sessions import MAX_CLICKS, SESSION_GAP, number_sessions, session_totals
-from streamlens.operators.skew import SLICE_SECONDS, with_group_total
+from streamlens.operators.skew import attach, in_slices, with_group_total
 from streamlens.operators.walks import page_rank, reach_probability
 from streamlens.operators.windows import sums
 from streamlens.sources.scratch import materialize
@@ -25,10 +25,6 @@ from streamlens.sources.scratch import materialize
 CLICKS_MINED_PER_TASK = 2_000_000
 
 
-def _slice(gap: int) -> Column:
-    return bucket_start("arrival_ts", min(SLICE_SECONDS, gap)).alias("slice")
-
-
 def steps(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each line as a step ``from_url`` ``to_url``, taken ``n`` times after ``wait_us``, at its ``arrival_ts``.
 
@@ -37,7 +33,7 @@ def steps(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     distinct = lines.groupBy("ip", "arrival_ts", "seq", "url").agg(F.count("*").alias("copies"))
     line = F.struct("arrival_ts", "url")
     in_slice = Window.partitionBy("ip", "slice").orderBy("arrival_ts", "seq")
-    sliced = distinct.select("*", _slice(gap)).withColumns(
+    sliced = in_slices(distinct, "ip", "arrival_ts", "seq").withColumns(
         {
             "before": F.lag(line).over(in_slice),
             "closing": F.last(line).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
@@ -85,7 +81,8 @@ def importance(counts: DataFrame) -> DataFrame:
 def conversion_chances(counts: DataFrame, goal_path: str, moves: int = 10) -> DataFrame:
     """From :func:`step_counts`, each ``url``'s ``chance`` of leading to the goal page within ``moves`` clicks."""
     urls = materialize(counts.groupBy(F.col("to_url").alias("node")).agg(F.sum("n").alias("requests")), "urls")
-    edges = counts.join(urls.withColumnRenamed("node", "from_url"), "from_url").select(
+    sources = urls.withColumnRenamed("node", "from_url")
+    edges = attach(counts.dropna(subset="from_url"), sources, by="from_url", spread="to_url").select(
         F.col("from_url").alias("source"),
         F.col("to_url").alias("target"),
         (F.col("n") / F.col("requests")).alias("weight"),
@@ -126,11 +123,12 @@ def funnel_depths(lines: DataFrame, pages: Sequence[str], gap: int = SESSION_GAP
         raise ValueError("a funnel must not list a page twice")
     stages = range(1, len(pages) + 1)
     stage = F.array_position(F.lit(list(pages)), url_path(F.col("url")))
-    staged = lines.select("ip", "arrival_ts", "seq", "site", _slice(gap), stage.alias("stage"))
-    # Lines outside the funnel only keep the session alive, so a slice's other lines become one row.
-    visits = staged.groupBy("ip", "slice", "stage", F.when(F.col("stage") > 0, F.col("seq"))).agg(
+    staged = lines.withColumns({"period": bucket_start("arrival_ts", gap), "stage": stage})
+    # Lines outside the funnel only keep the session alive, so those of a period as long as the gap become one row.
+    visits = staged.groupBy("ip", "period", "stage", F.when(F.col("stage") > 0, F.col("seq"))).agg(
         F.min(F.struct("arrival_ts", "seq", "site")).alias("opening"), F.max("arrival_ts").alias("last_ts")
     )
+    visits = in_slices(visits, "ip", "opening").withColumn("slice", F.struct("period", "slice"))
     earlier_visits = Window.partitionBy("ip", "slice").orderBy("opening").rowsBetween(Window.unboundedPreceding, -1)
     for n in stages:
         chain = F.min(f"from_{n - 1}").over(earlier_visits) if n > 1 else F.lit(None)

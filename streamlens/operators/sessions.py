@@ -25,6 +25,8 @@ from streamlens.operators.windows import among, clip_spans, open_intervals, span
 SESSION_GAP = 1800
 MAX_CLICKS = 10
 SESSION_VIEW = "sessionData"
+# A fragment stands for at most two to the power of this many lines.
+RUN_BITS = 16
 
 BY_ADDRESS = ("ip",)
 CLICK_COLUMNS = ("ip", "arrival_ts", "seq", "url", "status")
@@ -46,25 +48,17 @@ def fragments(
     max_clicks: int = MAX_CLICKS,
     ts: str = "arrival_ts",
 ) -> DataFrame:
-    """Summarise lines per visitor, ``width``-second bucket and input partition.
+    """Summarise lines per visitor, ``width``-second bucket and run of an input partition.
 
-    ``width`` must not exceed the session gap. Salting by input partition bounds every group by the
-    size of a split, whichever address, second or repeated row is hot, and leaves small groups whole.
+    ``width`` must not exceed the session gap. The runs bound every group, whichever address, second or repeated
+    row is hot, and leave small groups whole. Each group is complete before the shuffle, so one row stands for it.
     """
-    group, status = [*by, "bucket", "salt"], F.col("status")
-    salted = lines.select(
-        *by,
-        bucket_start(ts, width).alias("bucket"),
-        F.spark_partition_id().alias("salt"),
-        F.col(ts).alias("ts"),
-        "seq",
-        "url",
-        "status",
-    )
-    placed = salted.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("ts", "seq")))
-    click = F.when(F.col("place") <= max_clicks, F.struct("ts", "seq", "url"))
+    status = F.col("status")
+    clicks = lines.select(*by, F.col(ts).alias("ts"), "seq", "url", "status").sortWithinPartitions(*by, "ts", "seq")
+    # After sorting, a task that runs again cuts the same runs.
+    runs = clicks.withColumn("run", F.shiftright(F.monotonically_increasing_id(), RUN_BITS))
     return (
-        placed.groupBy(*group)
+        runs.groupBy(*by, bucket_start("ts", width).alias("bucket"), "run")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -72,9 +66,9 @@ def fragments(
             F.count_if(is_success(status)).alias("success"),
             F.count_if(is_failure(status)).alias("error"),
             F.count_if(~is_success(status) & ~is_failure(status)).alias("other"),
-            F.sort_array(F.collect_list(click)).alias("clicks"),
+            F.slice(F.sort_array(F.collect_list(F.struct("ts", "seq", "url"))), 1, max_clicks).alias("clicks"),
         )
-        .drop("bucket", "salt")
+        .drop("bucket", "run")
     )
 
 
@@ -175,12 +169,12 @@ def snapshots(lines: DataFrame, ticks: range, gap: int = SESSION_GAP, max_clicks
     per_tick = tick_fragments(fragments(lines, width=step, max_clicks=max_clicks), step, max_clicks)
     superseded = F.lead("tick").over(Window.partitionBy("ip").orderBy("tick"))
     versions = session_progress(per_tick, gap, max_clicks).withColumns(
-        {"first_tick": F.col("tick"), "last_tick": F.least(superseded, _expiry_tick(gap, step)) - step}
+        {"first_tick": F.col("tick"), "last_tick": F.least(superseded, expiry_tick(gap, step)) - step}
     )
     return span_ticks(clip_spans(versions, ticks), step).withColumnRenamed("tick", "as_of")
 
 
-def _expiry_tick(gap: int, step: int) -> Column:
+def expiry_tick(gap: int, step: int) -> Column:
     """The first tick at which a session is no longer live."""
     return floor_to(F.unix_seconds("last_ts") + gap, step) + step
 
@@ -199,7 +193,7 @@ def snapshot(lines: DataFrame, as_of: int, gap: int = SESSION_GAP, max_clicks: i
 def live_counts(lines: DataFrame, ticks: range, gap: int = SESSION_GAP) -> DataFrame:
     """How many sessions are ``live`` at each tick, and how many ``started`` and ``expired`` since the one before."""
     step = ticks.step
-    start, end = next_tick("first_ts", step).alias("start"), _expiry_tick(gap, step).alias("end")
+    start, end = next_tick("first_ts", step).alias("start"), expiry_tick(gap, step).alias("end")
     lifetimes = session_totals(lines, gap).groupBy(start, end).agg(F.count("*").alias("live"))
     count, none = F.col("live"), F.lit(0).cast("bigint")
     events = lifetimes.select(

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.sources.scratch import materialize
+
 SALTS = 1024
-# Where single rows of a key must be put in order, that happens within time slices of this many seconds.
-SLICE_SECONDS = 10
+BROADCAST_BYTES = 4 << 20
 
 
 def salt_of(spread: str, salts: int = SALTS) -> Column:
@@ -17,6 +18,15 @@ def salt_of(spread: str, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(spread), F.lit(salts))
 
 
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``slice``, which rises with the given order and cuts the rows into ranges of about equal size.
+
+    A key's rows can then be ordered slice by slice, and only one summary per slice ordered per key. With a unique
+    order, even a burst at one instant is spread. The cuts come from a sample, so the result is stored to fix them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
+
+
 def look_up(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataFrame:
     """Left-join rows with a table that has one row per key, however many of them share a key.
 
@@ -27,6 +37,18 @@ def look_up(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataF
     return salted.join(found, [by, "salt"], "left").drop("salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, measured as JSON, may be broadcast."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def attach(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataFrame:
+    """:func:`look_up` in a stored table. If that proves small it is broadcast, and the rows stay where they are."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), by, "left")
+    return look_up(rows, table, by=by, spread=spread)
+
+
 def with_group_total(
     rows: DataFrame, name: str, combine: Callable[[Column | str], Column], value: Column | str, *, by: str, spread: str
 ) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.operators import matching, navigation, posts, ranking, sessions
+from streamlens.operators import matching, navigation, posts, ranking, sessions, skew
 from streamlens.session import scoped_settings
+from streamlens.sources.tables import read_requests
 from tests.replay import eventually
 from tests.tables import START
 
@@ -24,8 +25,8 @@ AS_IF_LARGE = {
 }
 
 
-def hot_rows(spark) -> DataFrame:
-    """An hour of rows, a third of which share one address, page and parent post."""
+def hot_rows(spark, seconds: int) -> DataFrame:
+    """So many seconds of rows, a third of which share one address, page and parent post."""
     number = F.col("id")
     hot = number % 3 == 0
     key = F.when(hot, "hot").otherwise((number % 5000).cast("string"))
@@ -33,14 +34,14 @@ def hot_rows(spark) -> DataFrame:
         {
             **dict.fromkeys(["seq", "post_id"], number),
             **dict.fromkeys(["site", "ip", "url", "link"], key),
-            "arrival_ts": F.timestamp_millis(number * 60 + START * 1000),
+            "arrival_ts": F.timestamp_micros(number * (seconds * 10**6 // ROWS) + START * 10**6),
             "status": F.when(number % 7 == 0, 500).otherwise(200),
             "reply_to_id": F.when(hot, 1),
         }
     )
 
 
-def most_rows_shuffled_to_one_task(spark, build) -> int:
+def rows_shuffled_to_tasks(spark, build, seconds: int = 3600) -> list[int]:
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     sign = uuid.uuid4().hex
 
@@ -52,14 +53,14 @@ def most_rows_shuffled_to_one_task(spark, build) -> int:
     with log.open("rb") as events, scoped_settings(spark, AS_IF_LARGE):
         events.seek(0, 2)
         mark("begin")
-        build(hot_rows(spark)).write.format("noop").mode("append").save()
+        build(hot_rows(spark, seconds)).write.format("noop").mode("append").save()
         mark("end")
         written = bytearray()
         eventually(lambda: written.extend(events.read()) or f"end_{sign}".encode() in written)
     between = written.partition(f"begin_{sign}".encode())[2].partition(f"end_{sign}".encode())[0]
     tasks = [json.loads(line) for line in between.splitlines() if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
     reads = [task["Task Metrics"]["Shuffle Read Metrics"] for task in tasks if "Task Metrics" in task]
-    return max(read["Total Records Read"] for read in reads)
+    return [read["Total Records Read"] for read in reads]
 
 
 def retries(rows: DataFrame) -> DataFrame:
@@ -78,13 +79,20 @@ OPERATORS = {
 }
 
 
+@pytest.mark.parametrize("seconds", [3600, 5, 0])
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_task_gets_half_of_the_hot_key(spark, name):
-    assert most_rows_shuffled_to_one_task(spark, OPERATORS[name]) < ROWS / 6
+def test_no_task_gets_half_of_the_hot_key(spark, monkeypatch, name, seconds):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    assert max(rows_shuffled_to_tasks(spark, OPERATORS[name], seconds)) < ROWS / 6
+
+
+def test_sessions_shuffle_far_fewer_rows_than_there_are_lines(spark, large_sample):
+    lines = read_requests(spark, large_sample)
+    assert sum(rows_shuffled_to_tasks(spark, lambda _: sessions.sessionize(lines))) < lines.count() / 2
 
 
 def test_the_measurement_notices_a_plain_window(spark):
     def previous_url(rows: DataFrame) -> DataFrame:
         return rows.select(F.lag("url").over(Window.partitionBy("ip").orderBy("seq")))
 
-    assert most_rows_shuffled_to_one_task(spark, previous_url) >= ROWS / 3
+    assert max(rows_shuffled_to_tasks(spark, previous_url)) >= ROWS / 3
