@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import is_long_word, plain_words
 from streamlens.operators.posts import first_deliveries
+from streamlens.operators.ranking import ranked_lists
+from streamlens.operators.skew import attach
 from streamlens.sources.scratch import materialize
 
-# Online training goes through the posts about once; small tables are gone through more often.
-MIN_POSTS_PER_UPDATE = 4000
 # Posts are short. With a weaker prior, a rare word stays for good in the topic that happened to get it first.
 WORD_PRIOR = 0.5
+# A pass over all posts has no sampling noise to average out, so it may all but replace the one before.
+LEARNING_DECAY = 0.01
 LABEL_WORDS = 5
 
 
@@ -26,49 +27,55 @@ def post_vocabulary(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     uses = delivered.where(F.col("words").isNotNull()).select("post_id", F.explode_outer("words").alias("word"))
     common = stop_words.select(F.lower("word").alias("word"), F.lit(True).alias("common")).distinct()
     kept = F.when(F.col("common").isNull(), F.col("word"))
-    return uses.join(common, "word", "left").groupBy("post_id").agg(F.sort_array(F.collect_list(kept)).alias("words"))
+    marked = attach(uses, common, by="word", spread="post_id")
+    return marked.groupBy("post_id").agg(F.sort_array(F.collect_list(kept)).alias("words"))
 
 
-def _telling_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
-    """For each topic, the words that are both frequent in it and rare in the others."""
-    counts = model.topicsMatrix().toArray()
-    relevance = counts * counts / counts.sum(axis=1, keepdims=True)
-    return [[vocabulary[word] for word in np.argsort(-topic)[:LABEL_WORDS]] for topic in relevance.T]
+def _telling_words(themed: DataFrame) -> DataFrame:
+    """For each topic, the words that are both frequent in its posts and rare in the others."""
+    counts = themed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    relevance = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    return ranked_lists(counts.withColumn("n", relevance), "topic", "word", LABEL_WORDS, "topic_words")
 
 
 def discover_topics(
-    posts: DataFrame, stop_words: DataFrame, k: int = 24, vocabulary: int = 1 << 16, updates: int = 20, seed: int = 1
+    posts: DataFrame, stop_words: DataFrame, k: int = 24, features: int = 1 << 16, passes: int = 12, seed: int = 1
 ) -> DataFrame:
     """Give each post its ``mix`` of ``k`` themes, its main ``topic``, that topic's ``weight`` and ``topic_words``.
 
-    The model knows the ``vocabulary`` most frequent words that occur in more than one post. A post with
-    none of them has no main topic and an even mix.
+    Every word counts, however rare: words are hashed into ``features`` slots, which fixes the model's size. Each of
+    the ``passes`` goes over every post, at any size. A post without words has no main topic and an even mix.
     """
-    documents = materialize(post_vocabulary(posts, stop_words), "post-vocabulary")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=2).fit(documents)
-    vectors, words = counter.transform(documents), counter.vocabulary
-    if words:
-        share_per_update = min(1.0, max(1 / updates, MIN_POSTS_PER_UPDATE / documents.count()))
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = materialize(post_vocabulary(posts, stop_words).repartition(tasks, "post_id"), "post-vocabulary")
+    if documents.where(F.size("words") > 0).isEmpty():
+        mixed = documents.withColumn("mix", F.array_repeat(F.lit(0.0), k))
+    else:
+        # Only the slots in use get a column, or the prior of the empty ones would drown a small table's counts.
+        slots = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(features)).cast("string"))
+        hashed = documents.withColumn("slots", slots)
+        counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=features)
+        vectors = counter.fit(hashed).transform(hashed)
         model = LDA(
             k=k,
-            maxIter=updates,
-            subsamplingRate=share_per_update,
+            maxIter=passes,
+            subsamplingRate=1.0,
             learningOffset=1.0,
+            learningDecay=LEARNING_DECAY,
             topicConcentration=WORD_PRIOR,
             optimizeDocConcentration=False,
             seed=seed,
         ).fit(vectors)
-        labels = _telling_words(model, words)
         mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    else:
-        labels, mixed = [], documents.withColumn("mix", F.array_repeat(F.lit(0.0), k))
 
     weight = F.array_max("mix")
-    topic = F.when(weight > 0, F.array_position("mix", weight) - 1).cast("int")
-    return mixed.select(
-        "post_id",
-        topic.alias("topic"),
-        F.when(weight > 0, weight).alias("weight"),
-        F.get(F.lit(labels).cast("array<array<string>>"), topic).alias("topic_words"),
-        F.when(weight > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / k), k)).alias("mix"),
+    themed = materialize(mixed.select("post_id", "words", "mix"), "post-mixes").withColumns(
+        {
+            "topic": F.when(weight > 0, F.array_position("mix", weight) - 1).cast("int"),
+            "weight": F.when(weight > 0, weight),
+            "mix": F.when(weight > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / k), k)),
+        }
     )
+    # There is one row of labels per topic.
+    labelled = themed.join(F.broadcast(_telling_words(themed)), "topic", "left")
+    return labelled.select("post_id", "topic", "weight", "topic_words", "mix")

@@ -78,6 +78,16 @@ def test_next_urls_beat_the_most_popular_ones(spark, request, tables):
     assert hits >= 1.2 * sum(target in popular for _, target in trials)
 
 
+def test_held_out_steps_do_not_move_predictions(spark, tmp_path):
+    def model(last_pages: str) -> list:
+        visits = [*enumerate("abcabdabc"), *enumerate(last_pages, 9000)]
+        log = log_rows([(second, log_line(request=f"GET /{page} HTTP/1.1")) for second, page in visits])
+        (tmp_path / last_pages).mkdir()
+        return sorted(models.next_url_model(spark, write_tables(tmp_path / last_pages, access_log=log)).collect())
+
+    assert model("ab") == model("azazazbdbdbd") != []
+
+
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_forecast_is_no_worse_than_repeating_the_last_count(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -145,6 +155,17 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert (wordless.topic, wordless.mix) == (None, [0.5, 0.5])
 
 
+def test_rare_words_count_however_many_others_there_are(spark, tmp_path):
+    frequent = [(0, " ".join(f"garden{(n + step) % 8}" for step in range(5))) for n in range(200)]
+    rare = [(0, " ".join(f"engine{(n + step) % 6}" for step in range(5))) for n in range(12)]
+    unique = [(0, f"garden1 solitary{n}") for n in range(150)] + [(0, "unheard")]
+    folder = write_tables(tmp_path, posts=post_rows(rare + frequent + unique))
+    posts, stop_words = (read_table(spark, folder, name) for name in ("posts", "stop_words"))
+    rows = sorted(discover_topics(posts, stop_words, k=6, features=128).collect())
+    assert len(rows) == 363 and all(row.topic is not None for row in rows)
+    assert all(word.startswith("engine") for row in rows[:12] for word in row.topic_words)
+
+
 def test_topics_predict_the_hashtags_they_never_saw(spark, large_sample):
     topics = dict(models.post_topics(spark, large_sample).select("post_id", "topic").collect())
     uses = sql_rows(large_sample, "-- uses: first_tokens\nSELECT post_id, token FROM first_tokens WHERE token[1] = '#'")
