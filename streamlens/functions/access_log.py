@@ -108,3 +108,13 @@ def status_class(status: Column) -> Column:
 def outcome_counts(status: Column) -> list[Column]:
     """The aggregates ``success`` and ``failure``."""
     return [F.count_if(is_success(status)).alias("success"), F.count_if(is_failure(status)).alias("failure")]
+
+
+def summable_bytes() -> Column:
+    """Column ``bytes`` in a type that no sum overflows, and 0 where it has no value."""
+    return F.coalesce("bytes", F.lit(0)).cast("decimal(19, 0)")
+
+
+def as_byte_total(total: Column) -> Column:
+    """A sum of :func:`summable_bytes` as ``total_bytes``, which is null beyond bigint instead of failing a report."""
+    return total.try_cast("bigint").alias("total_bytes")

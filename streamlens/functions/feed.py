@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Variants keep each value's JSON type, so that "7" and 7.0 are not taken for the integer 7.
 MESSAGE_SCHEMA = (
     "struct<id: variant, created_at: variant, text: variant, lang: variant,"
-    " user: variant, delete: variant, limit: variant, _seal: variant>"
+    " user: struct<id: variant>, delete: struct<id: variant>, limit: struct<missed: variant>, _seal: variant>"
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_WHITE_SPACE = " \t\r\n"
@@ -37,11 +37,6 @@ def is_keep_alive(payload: Column) -> Column:
     return payload.isNull() | (F.btrim(payload, F.lit(JSON_WHITE_SPACE)) == "")
 
 
-def json_member(value: Column, name: str) -> Column:
-    """A member of a JSON object; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def json_integer(value: Column) -> Column:
     """The value if it is an unquoted whole number that fits bigint, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

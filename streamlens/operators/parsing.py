@@ -99,10 +99,10 @@ def decode_feed(messages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "post_id": feed.json_integer(message["id"]),
-                "withdrawn_id": feed.json_integer(feed.json_member(message["delete"], "id")),
-                "missed": feed.json_integer(feed.json_member(message["limit"], "missed")),
+                "withdrawn_id": feed.json_integer(message["delete"]["id"]),
+                "missed": feed.json_integer(message["limit"]["missed"]),
                 "created_at": feed.json_instant(message["created_at"]),
-                "author_id": feed.json_integer(feed.json_member(message["user"], "id")),
+                "author_id": feed.json_integer(message["user"]["id"]),
                 "lang": feed.json_string(message["lang"]),
                 "text": feed.json_string(message["text"]),
             }

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.access_log import (
+    as_byte_total,
     ascii_lower,
     is_failure,
     outcome_counts,
     referrer_host,
     request_pieces,
+    summable_bytes,
     url_path,
 )
 from streamlens.functions.rows import labelled_rows
@@ -79,10 +81,11 @@ def hourly_rollup(lines: DataFrame, sites: DataFrame) -> DataFrame:
     per_visitor = distinct.groupBy("site", "hour_start", "ip").agg(
         F.count("*").alias("requests"),
         F.count_if(is_failure(F.col("status"))).alias("failure"),
-        F.sum("bytes").alias("total_bytes"),
+        F.sum(summable_bytes()).alias("total_bytes"),
     )
     scoped = in_every_scope(per_visitor, sites).groupBy("scope", "name", "hour_start", "ip").agg(*sums(measures))
-    return scoped.groupBy("scope", "name", "hour_start").agg(*sums(measures), F.count("*").alias("visitors"))
+    totals = scoped.groupBy("scope", "name", "hour_start").agg(*sums(measures), F.count("*").alias("visitors"))
+    return totals.withColumn("total_bytes", as_byte_total(F.col("total_bytes")))
 
 
 def busiest_windows(lines: DataFrame, key: str = "ip", size: int = WINDOW_SECONDS) -> DataFrame:

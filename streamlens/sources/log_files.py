@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.access_log import event_time
+from streamlens.functions.access_log import as_byte_total, event_time, summable_bytes
 from streamlens.operators.parsing import parse_lines, with_event_time
 from streamlens.sources.sinks import read_result
 
@@ -52,5 +52,5 @@ def load_log_files(spark: SparkSession, folder: str, table: str, hours: Sequence
 
 def reconcile(spark: SparkSession, table: str) -> DataFrame:
     """Lines and bytes per hour and status in a loaded table; unmatched lines count under status -1."""
-    rows = read_result(spark, table, LOG_TABLE).fillna({"status": UNMATCHED_STATUS, "bytes": 0})
-    return rows.groupBy("hour_start", "status").agg(F.count("*").alias("n"), F.sum("bytes").alias("total_bytes"))
+    rows = read_result(spark, table, LOG_TABLE).fillna({"status": UNMATCHED_STATUS})
+    return rows.groupBy("hour_start", "status").agg(F.count("*").alias("n"), as_byte_total(F.sum(summable_bytes())))
