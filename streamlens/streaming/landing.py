@@ -7,19 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.sources.sinks import append_batch
+from streamlens.sources.sinks import Batches
 from streamlens.sources.streams import UNNAMED_SITE, Source, stream_raw_lines
-from streamlens.streaming.carry import Carry
 from streamlens.streaming.job import LIVE, Job, Run, cached
 
 
-def _number_lines(placed: DataFrame, carry: Carry, batch_id: int) -> DataFrame:
-    """Continue the numbering of earlier batches. Each input partition gets a range, so no line is shuffled."""
+def _number_lines(placed: DataFrame, first_seq: int) -> DataFrame:
+    """Give each input partition a range of numbers. Only one row per partition is broadcast, and no line shuffled."""
     parts = placed.groupBy("part").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
-    landed = carry.rows(parts.withColumnRenamed("n", "next_seq"), batch_id).agg(F.max("next_seq")).first()[0] or 0
-    ranges = carry.save(parts.withColumn("next_seq", F.sum("n").over(Window.orderBy("part")) + landed), batch_id)
-    seq = F.col("next_seq") - F.col("n") + F.col("place") - F.col("first_place")
-    return placed.join(ranges, "part").select(seq.alias("seq"), "arrival_ts", "site", "line")
+    shift = F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.col("first_place") + first_seq
+    numbered = placed.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    return numbered.select((F.col("place") + F.col("shift")).alias("seq"), "arrival_ts", "site", "line")
 
 
 def run_line_landing(
@@ -30,17 +28,24 @@ def run_line_landing(
     Each line gets the time of its batch as ``arrival_ts`` and the next free ``seq``. Topics and folders are
     resumed where reading stopped. A socket can't be read twice, so what it sends while this job is down is
     lost; but everything that has landed stays available to the jobs behind it.
+
+    Publishing the lines is a batch's only write, and the numbering goes on from the last published batch,
+    so a failure at any point leaves nothing to repair.
     """
     with Job(spark, checkpoint, run) as job:
-        carry = Carry(job)
+        landed = Batches(spark, output)
+        last_id = max(landed.ids(), default=-1)
         # A socket's offsets mean nothing to the next connection, so each gets a new query that continues the ids.
-        query, first_id = (uuid.uuid4().hex, carry.next_id()) if source.format == "socket" else ("output", 0)
+        query, first_id = (uuid.uuid4().hex, last_id + 1) if source.format == "socket" else ("output", 0)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal last_id
             placed = batch.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
             with cached(placed):
-                if not placed.isEmpty():
-                    append_batch(_number_lines(placed, carry, first_id + batch_id), output, first_id + batch_id)
+                if first_id + batch_id > last_id and not placed.isEmpty():
+                    last_seq = landed.read([last_id], "seq bigint").agg(F.max("seq")).first()[0] if last_id >= 0 else -1
+                    landed.append(_number_lines(placed, last_seq + 1), first_id + batch_id)
+                    last_id = first_id + batch_id
 
         lines = stream_raw_lines(spark, source, site, run.files_per_batch)
         job.for_each_batch(lines.withColumn("arrival_ts", F.current_timestamp()), handle, query)
