@@ -13,8 +13,9 @@ from streamlens.catalog import JOBS, REPORTS
 from streamlens.operators.health import AlarmRule
 from streamlens.session import build_session
 from streamlens.sources.log_files import load_log_files, read_as_access_log, reconcile
+from streamlens.sources.request_archive import RequestArchive
 from streamlens.sources.scratch import scratch_scope
-from streamlens.sources.sinks import publish
+from streamlens.sources.sinks import publish, superseded_folders
 from streamlens.sources.streams import UNNAMED_SITE, Source, stream_files
 from streamlens.sources.tables import table_path
 from streamlens.streaming.job import Mode, Run
@@ -87,7 +88,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         interval=arguments.interval,
         files_per_batch=arguments.files_per_batch,
         disorder=arguments.disorder,
-        heartbeat=arguments.heartbeat,
+        heartbeat=not arguments.no_heartbeat,
     )
     arguments.function(spark, source, arguments.output, arguments.checkpoint, run, **_keywords(arguments)).wait()
 
@@ -102,6 +103,15 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish(reconcile(spark, arguments.table).orderBy("hour_start", "status"), "console")
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(*RequestArchive(spark, arguments.archive).compact(), sep="\n")
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    replaced = RequestArchive(spark, arguments.folder).replaced_files()
+    print(*superseded_folders(spark, arguments.folder), *replaced, sep="\n")
+
+
 def _tail(spark: SparkSession, arguments: argparse.Namespace) -> None:
     schema = spark.read.option("recursiveFileLookup", "true").parquet(arguments.table).schema
     publish(stream_files(spark, arguments.table, schema), "console", checkpoint=arguments.checkpoint).awaitTermination()
@@ -137,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--interval", type=float, help="seconds between live batches")
         job.add_argument("--files-per-batch", type=int, help="take a backlog this many files at a time")
         job.add_argument("--disorder", type=int, default=Run.disorder, help="seconds to wait for rows out of order")
-        job.add_argument("--heartbeat", action="store_true", help="close windows by the wall clock during silences")
+        job.add_argument("--no-heartbeat", action="store_true", help="let only arrivals move the clock")
 
     importer = command("import", _import, "Turn a web server's log files into an access-log table.")
     importer.add_argument("--files", required=True, help="a plain or compressed log file, or a folder of them")
@@ -149,6 +159,12 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--table", required=True)
     backfill.add_argument("--hour", type=int, action="append", help="load only this hour; may be repeated")
 
+    compact = command("compact", _compact, "Compact the finished hours of an exported request archive.")
+    compact.add_argument("--archive", required=True)
+
+    superseded = command("superseded", _superseded, "List what earlier runs left that can now be deleted.")
+    superseded.add_argument("--folder", required=True, help="a job's checkpoint or output")
+
     tail = command("tail", _tail, "Print the rows that a running job appends to a Parquet table.")
     tail.add_argument("--table", required=True)
     tail.add_argument("--checkpoint", required=True)

@@ -100,7 +100,7 @@ def batches_within_quota(counts: DataFrame, quota: int = CAPTURE_QUOTA, saved: i
     The batch that passes the quota is still taken whole; reaching it exactly does not stop anything.
     """
     totals = counts.withColumn("total_posts", F.sum("n").over(Window.orderBy("tick")) + saved)
-    return totals.where(F.col("total_posts") - F.col("n") <= quota).select("tick", "total_posts")
+    return totals.where(F.col("total_posts") - F.col("n") <= quota).drop("n")
 
 
 def take_quota(posts: DataFrame, quota: int = CAPTURE_QUOTA, batch: int = 1) -> DataFrame:

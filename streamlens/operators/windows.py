@@ -143,9 +143,13 @@ def window_sums(
     if ticks_per_pane(size, slide, ticks) > DIRECT_TICKS:
         spans = clip_spans(window_spans(panes, keys, measures, size, slide), ticks)
         return span_ticks(spans, slide).select("tick", *keys, *measures)
+    return in_every_window(panes, size, slide, ticks).groupBy("tick", *keys).agg(*sums(measures))
+
+
+def in_every_window(panes: DataFrame, size: int, slide: int, ticks: range | None = None) -> DataFrame:
+    """A copy of each pane for every ``tick`` that sees it, or for those among ``ticks``."""
     reach = panes.withColumns({"first_tick": F.col("pane"), "last_tick": F.col("pane") + (size - slide)})
-    copies = span_ticks(clip_spans(reach, ticks), slide)
-    return copies.groupBy("tick", *keys).agg(*sums(measures))
+    return span_ticks(clip_spans(reach, ticks), slide)
 
 
 def sliding_count(

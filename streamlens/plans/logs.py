@@ -10,7 +10,7 @@ from streamlens.functions.rows import computed_once, labelled_rows
 from streamlens.operators import parsing, sketches, traffic
 from streamlens.operators.ranking import sliding_top_k
 from streamlens.operators.windows import sliding_count
-from streamlens.sources.archives import read_request_records, write_request_records
+from streamlens.sources.request_archive import read_request_records, write_request_records
 from streamlens.sources.scratch import materialize, scratch_folder
 from streamlens.sources.tables import read_requests, read_table
 

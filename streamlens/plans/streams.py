@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.sources.archives import read_post_archive, read_request_records, read_text_batches
+from streamlens.functions.ticks import MICROS
+from streamlens.sources.archives import read_post_archive, read_text_batches
+from streamlens.sources.request_archive import read_request_records
 from streamlens.sources.scratch import scratch_folder
 from streamlens.sources.sinks import Snapshots, read_result
 from streamlens.sources.tables import table_path
@@ -19,6 +21,7 @@ from streamlens.streaming import (
     feed,
     ingest,
     matching,
+    outages,
     posts,
     rankings,
     session_store,
@@ -60,6 +63,13 @@ def error_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result(spark, replay_table(spark, folder, "access_log", alarms.run_error_alarm), alarms.ERROR_TIMELINE)
 
 
+def outage_monitor_job(spark: SparkSession, folder: str, *, silence: int = 30) -> DataFrame:
+    """What the monitor showed at every second of an outage, up to ten minutes after the log's end."""
+    output = replay_table(spark, folder, "access_log", outages.run_outage_monitor)
+    timeline = read_result(spark, output, outages.OUTAGE_TIMELINE).drop("changed_at")
+    return timeline.where((F.col("tick") - silence) * MICROS > F.unix_micros("last_arrival"))
+
+
 def site_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """The alarms of every site, each with its own cooldown."""
     return read_result(spark, replay_table(spark, folder, "access_log", alarms.run_site_alarms), alarms.SITE_ALARMS)
@@ -133,6 +143,12 @@ def session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshots(spark, replay_table(spark, folder, "access_log", sessions.run_session_tracking)).latest()
 
 
+def session_expiry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ended and the live sessions, a quarter of an hour after the log's end."""
+    output = replay_table(spark, folder, "access_log", sessions.run_session_expiry)
+    return sessions.read_session_lifetimes(spark, output)
+
+
 def session_adhoc_sql(spark: SparkSession, folder: str, *, sql: str = LIVE_ENTRY_PAGES_SQL) -> DataFrame:
     """The last answer to a statement run over the live sessions after every batch; by default, their entry pages."""
     output = replay_table(spark, folder, "access_log", sessions.run_session_tracking, sql=sql, drop_malformed=True)

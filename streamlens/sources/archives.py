@@ -1,22 +1,18 @@
-"""Text and JSON archives of posts and request records."""
+"""Text and JSON archives of posts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import scoped_settings
 from streamlens.sources.files import Files
-from streamlens.sources.sinks import publish_partitions, read_result
+from streamlens.sources.sinks import publish_partitions, read_folders, read_result
 from streamlens.sources.tables import SCHEMAS
 
-REQUEST_RECORD = "url string, status int, agent string"
 # Spark's default would cut timestamps to milliseconds.
 LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Text files are kept small because they are read back whole.
 TEXT_FILES = {"maxRecordsPerFile": "50000"}
-# By default Spark starts one task for every folder it lists.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def text_rows(posts: DataFrame) -> DataFrame:
@@ -24,37 +20,27 @@ def text_rows(posts: DataFrame) -> DataFrame:
     return posts.select("text", (F.col("tick") * 1000).alias("batch_ms"))
 
 
-def write_text_batches(posts: DataFrame, path: str) -> None:
-    """Save texts into one folder per ``tick``. A folder that exists already is left as it is."""
-    spark = posts.sparkSession
-    # Making many small folders is slow, so they are dealt over all cores without gathering a large one in one task.
-    dealt = text_rows(posts).repartition(spark.sparkContext.defaultParallelism, "batch_ms", F.spark_partition_id())
-    publish_partitions(spark, dealt.write.format("text").options(**TEXT_FILES), path, ["batch_ms"])
+def write_text_batches(posts: DataFrame, path: str, ticks: int) -> None:
+    """Save texts into a folder for each ``tick``, of which there are ``ticks``. One that exists is left as it is."""
+    spark, rows = posts.sparkSession, text_rows(posts)
+    if ticks > (cores := spark.sparkContext.defaultParallelism):
+        # Making many small folders is slow, so they are dealt over all cores without gathering a large one in one task.
+        rows = rows.repartition(cores, "batch_ms", F.spark_partition_id())
+    publish_partitions(spark, rows.write.format("text").options(**TEXT_FILES), path, ["batch_ms"])
 
 
 def read_text_batches(spark: SparkSession, path: str) -> DataFrame:
     """One row per saved ``line``, with its folder's ``batch_ms``. A post with line breaks gives several."""
     if not Files(spark, path).has_match(f"{path}/batch_ms=*"):
         return spark.createDataFrame([], "batch_ms bigint, line string")
-    with scoped_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        # Reading line by line would drop a U+FEFF at the start of a file, which here is part of a post.
-        texts = spark.read.text(path, wholetext=True)
+    # Reading line by line would drop a U+FEFF at the start of a file, which here is part of a post.
+    texts = read_folders(spark, [path], "value string", "text", wholetext="true")
     lines = F.split("value", r"\r\n|\r|\n")
     return texts.withColumn("lines", lines).select(
         F.col("batch_ms").cast("bigint"), F.explode(F.slice("lines", 1, F.size("lines") - 1)).alias("line")
     )
 
 
-def write_request_records(records: DataFrame, path: str) -> None:
-    """Append request records to a JSON folder."""
-    records.write.mode("append").json(path)
-
-
-def read_request_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON folder of request records."""
-    return read_result(spark, path, REQUEST_RECORD, "json")
-
-
 def read_post_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON folder of posts."""
     return read_result(spark, path, SCHEMAS["posts"], "json", **LOSSLESS_JSON)

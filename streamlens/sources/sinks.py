@@ -9,17 +9,25 @@ atomically, as HDFS and hierarchical cloud stores do.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from streamlens.session import scoped_settings
 from streamlens.sources.files import Files
 
-# The id under which a table gets its contents from before the first batch.
+# The ids under which a table gets its contents from before the first batch, and what a finishing job still owes.
 INITIAL_BATCH = -1
+FINAL_BATCH = 999_999_999_999
+SUPERSEDED = "_superseded"
+RENAMING_THREADS = 8
+# The rename is what marks a staged write as complete.
+STAGED_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# By default Spark starts one task for every folder it lists.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def publish(
@@ -36,27 +44,32 @@ def publish(
     return rows.write.save(path, sink_format, **options)
 
 
-def publish_partitions(spark: SparkSession, writer: DataFrameWriter, path: str, partition_by: Sequence[str]) -> None:
-    """Write partition folders under ``path``, leaving those that exist as they are."""
-    files, staging = Files(spark, path), _staging_folder(path)
-    writer.partitionBy(*partition_by).save(staging)
-    for staged in files.glob(staging + "".join(f"/{column}=*" for column in partition_by)):
+def publish_partitions(
+    spark: SparkSession, writer: DataFrameWriter, path: str, partition_by: Sequence[str]
+) -> dict[str, bool]:
+    """Write partition folders under ``path``, leaving those that exist as they are. Says of each whether it is new."""
+    files, staging = Files(spark, path), staging_folder(path)
+    writer.options(**STAGED_WRITE).partitionBy(*partition_by).save(staging)
+
+    def publish_one(staged: str) -> tuple[str, bool]:
         target = "/".join([path, *staged.split("/")[-len(partition_by) :]])
-        if not files.exists(target):
-            if len(partition_by) > 1:
-                files.make_folder(target.rpartition("/")[0])
+        if is_new := not files.exists(target):
+            files.make_folder(target.rpartition("/")[0])
             files.move(staged, target)
+        return target, is_new
+
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        published = dict(pool.map(publish_one, files.glob("/".join([staging, *[f"{by}=*" for by in partition_by]]))))
     files.remove(staging)
+    return published
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", **options: str) -> bool:
     """Add one batch's rows to a table. Returns false if the batch was there already."""
-    files, staging, target = Files(rows.sparkSession, path), _staging_folder(path), batch_folder(path, batch_id)
-    # A repeated batch is computed too, because stateful operators upstream commit only once they are read.
-    rows.write.format(file_format).options(**options).save(staging)
+    files, staging, target = Files(rows.sparkSession, path), staging_folder(path), batch_folder(path, batch_id)
     if files.exists(target):
-        files.remove(staging)
         return False
+    rows.write.format(file_format).options(**STAGED_WRITE, **options).save(staging)
     files.move(staging, target)
     return True
 
@@ -64,9 +77,19 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "
 def read_result(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Read the declared columns of a table that a job wrote; empty if it has written nothing yet."""
     if not Files(spark, path).exists(path):
-        return spark.createDataFrame([], schema)
-    table = spark.read.format(file_format).schema(schema).options(**options).load(path)
-    return table.select(StructType.fromDDL(schema).fieldNames())
+        return read_folders(spark, [], schema)
+    return read_folders(spark, [path], schema, file_format, **options).select(StructType.fromDDL(schema).fieldNames())
+
+
+def read_folders(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Read any number of folders or files, even none."""
+    if not paths:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.range(0).select().to(fields.toNullable()).limit(0)
+    with scoped_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.format(file_format).schema(schema).options(**options).load(list(paths))
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -74,17 +97,47 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
 
-def _staging_folder(path: str) -> str:
+def staging_folder(path: str) -> str:
+    """A new folder inside a table that its readers don't see."""
     return f"{path}/_staging-{uuid.uuid4().hex}"
 
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders under a checkpoint or an output that earlier runs made and no job or reader needs any more."""
+    files = Files(spark, root)
+    marks = [mark for depth in range(1, 4) for mark in files.glob(f"{root}{'/*' * depth}/{SUPERSEDED}")]
+    return [mark.rpartition("/")[0] for mark in marks]
+
+
+class Versions:
+    """Disposes of superseded folders. Those of this run are removed; all others are only marked, for their owner."""
+
+    def __init__(self, files: Files) -> None:
+        self._files = files
+        self._own: set[str] = set()
+        self._marked: set[str] = set()
+
+    def claim(self, *folders: str) -> None:
+        """Note folders as made by this run."""
+        self._own.update(folders)
+
+    def retire(self, folder: str) -> None:
+        """Give up a folder that nothing will read again."""
+        if folder in self._own:
+            self._files.remove(folder)
+            self._own.remove(folder)
+        elif folder not in self._marked:
+            self._files.make_folder(f"{folder}/{SUPERSEDED}")
+            self._marked.add(folder)
+
+
 class Batches:
     """The batch folders of one Parquet table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self.files = Files(spark, path)
-        self._written: set[int] = set()
+        self.versions = Versions(self.files)
 
     def ids(self, before: int | None = None) -> list[int]:
         """The published batches in order, optionally only those ``before`` one."""
@@ -93,20 +146,17 @@ class Batches:
 
     def read(self, ids: Sequence[int], schema: StructType | str) -> DataFrame:
         """The rows of the given batches."""
-        if not ids:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[batch_folder(self.path, batch_id) for batch_id in ids])
+        return read_folders(self.spark, [batch_folder(self.path, batch_id) for batch_id in ids], schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a batch unless it is there already."""
         if append_batch(rows, self.path, batch_id):
-            self._written.add(batch_id)
+            self.versions.claim(batch_folder(self.path, batch_id))
 
-    def retire(self, before: int) -> None:
-        """Remove superseded batches, but only those that this object wrote."""
-        for batch_id in [written for written in self._written if written < before]:
-            self.files.remove(batch_folder(self.path, batch_id))
-            self._written.remove(batch_id)
+    def retire(self, ids: Iterable[int]) -> None:
+        """Give up superseded batches."""
+        for batch_id in ids:
+            self.versions.retire(batch_folder(self.path, batch_id))
 
 
 class Snapshots(Batches):
@@ -115,61 +165,9 @@ class Snapshots(Batches):
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a new version."""
         self.append(rows, batch_id)
-        self.retire(before=max(self.ids(before=batch_id), default=batch_id))
+        self.retire(self.ids(before=batch_id)[:-1])
 
     def latest(self) -> DataFrame | None:
         """The newest version, if there is one."""
         ids = self.ids()
         return self.spark.read.parquet(batch_folder(self.path, ids[-1])) if ids else None
-
-
-class KeyedTable:
-    """A table with upserts: each batch appends its changed rows, and a key's newest row counts.
-
-    Every ``compact_every`` batches the changes are folded into a full copy, which keeps reads short.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 30
-    ) -> None:
-        self.key, self.compact_every = list(key), compact_every
-        self._schema = StructType.fromDDL(f"{schema}, version bigint")
-        self._columns = self._schema.fieldNames()[:-1]
-        self._base, self._changes = Snapshots(spark, f"{path}/base"), Batches(spark, f"{path}/changes")
-
-    def exists(self) -> bool:
-        """Whether anything was written to the table."""
-        return bool(self._changes.ids())
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; or those that were current ``before`` a batch; optionally only for ``keys``."""
-        base, changes = self._folders(before)
-        rows = self._base.read(base, self._schema).unionByName(self._changes.read(changes, self._schema))
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if len(base) + len(changes) > 1:
-            newest = F.max_by(F.struct(*self._columns), "version")
-            rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        return rows.select(*self._columns)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key. Columns that ``rows`` lacks become null."""
-        self._changes.append(self._versioned(rows, batch_id), batch_id)
-        base, changes = self._folders(batch_id + 1)
-        if len(changes) >= self.compact_every:
-            self._base.replace(self._versioned(self.read(batch_id + 1), batch_id), batch_id)
-            if base:
-                self._changes.retire(before=base[0] + 1)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Upsert new rows together with their keys' stored ones; ``combine`` reduces rows to one per key."""
-        changes = combine(rows)
-        stored = self.read(before=batch_id, keys=changes.select(*self.key))
-        self.upsert(combine(stored.unionByName(changes)), batch_id)
-
-    def _versioned(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("version", F.lit(batch_id)).to(self._schema)
-
-    def _folders(self, before: int | None) -> tuple[list[int], list[int]]:
-        base = self._base.ids(before)[-1:]
-        return base, [batch_id for batch_id in self._changes.ids(before) if not base or batch_id > base[0]]

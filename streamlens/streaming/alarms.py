@@ -19,10 +19,10 @@ from streamlens.functions.access_log import outcome_counts
 from streamlens.functions.ticks import DAY
 from streamlens.operators.health import DEFAULT_RULE, AlarmRule, with_action
 from streamlens.operators.parsing import parse_lines
+from streamlens.operators.windows import sums
 from streamlens.sources.streams import Source
-from streamlens.streaming.carry import BEFORE_TIME
-from streamlens.streaming.job import LIVE, Job, Run
-from streamlens.streaming.panes import closed_panes
+from streamlens.streaming.job import BEFORE_TIME, LIVE, Job, Run
+from streamlens.streaming.panes import Windows
 
 ERROR_TIMELINE = "tick bigint, success bigint, failure bigint, ratio double, action string, stalled boolean"
 SITE_ALARMS = "site string, tick bigint, alarm_no int, success bigint, failure bigint"
@@ -50,7 +50,7 @@ def _monitor(rule: AlarmRule, key: tuple, batches: Iterable[pd.DataFrame], state
         recent, total, last_alarm, alarms = [], 0, BEFORE_TIME, 0
     panes = np.vstack([np.array(recent, dtype=np.int64).reshape(-1, 3), *fresh])
     panes = panes[panes[:, 0].argsort()]
-    horizon = int(max(state.getCurrentWatermarkMs() // 1000, panes[:, 0].max(initial=reported)))
+    horizon = int(max(state.getCurrentWatermarkMs() + BEFORE_TIME, panes[:, 0].max(initial=reported)))
 
     for start in range(reported + 1, horizon + 1, DAY):
         ticks = np.arange(start, min(start + DAY, horizon + 1))
@@ -69,13 +69,14 @@ def _monitor(rule: AlarmRule, key: tuple, batches: Iterable[pd.DataFrame], state
 
     recent = panes[panes[:, 0] > horizon - rule.window].ravel().tolist()
     state.update((horizon, recent, total, changed_at, last_alarm, alarms))
-    state.setTimeoutTimestamp(horizon * 1000 + 1)
+    state.setTimeoutTimestamp(horizon - BEFORE_TIME)
 
 
-def monitor_stream(job: Job, log: DataFrame, site: Column, rule: AlarmRule) -> DataFrame:
+def monitor_stream(job: Job, log: DataFrame, site: Column, rule: AlarmRule, output: str) -> DataFrame:
     """One row per ``site`` and tick, with its totals, its stall flag and ``alarm_no``, which is 0 without an alarm."""
-    statuses = job.with_watermark(parse_lines(log).select("arrival_ts", "site", "status")).withColumn("site", site)
-    panes = job.relay(closed_panes(statuses, ["site"], 1, *outcome_counts(F.col("status"))))
+    statuses = parse_lines(log).select("arrival_ts", site.alias("site"), "status")
+    seconds = Windows(job, statuses, size=1, slide=1, keys=["site"], measures=outcome_counts(F.col("status")))
+    panes = seconds.relay(sums(["success", "failure"]), output).withColumn("site", site)
     return panes.groupBy("site").applyInPandasWithState(
         partial(_monitor, rule), _MONITORED, _MONITOR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -92,7 +93,7 @@ def run_error_alarm(
 ) -> Job:
     """Judge all sites together every second, alarm at most once per cooldown, and flag stalled data."""
     with Job(spark, checkpoint, run) as job:
-        ticks = monitor_stream(job, job.read(source, "access_log"), F.lit("all"), rule)
+        ticks = monitor_stream(job, job.read(source, "access_log"), F.lit("all"), rule, output)
         judged = with_action(ticks, F.col("alarm_no") > 0, rule)
         job.to_files(judged.select("tick", "success", "failure", "ratio", "action", "stalled"), output)
     return job
@@ -109,7 +110,7 @@ def run_site_alarms(
 ) -> Job:
     """Raise alarms for every site separately, each with its own cooldown."""
     with Job(spark, checkpoint, run) as job:
-        ticks = monitor_stream(job, job.read(source, "access_log"), F.col("site"), rule)
+        ticks = monitor_stream(job, job.read(source, "access_log"), F.col("site"), rule, output)
         raised = ticks.where(F.col("alarm_no") > 0)
         job.to_files(raised.select("site", "tick", "alarm_no", "success", "failure"), output)
     return job

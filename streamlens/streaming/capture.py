@@ -2,61 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import next_tick
+from streamlens.functions.ticks import next_tick, tick_after
 from streamlens.operators.posts import CAPTURE_QUOTA, batches_within_quota, with_text
 from streamlens.sources.archives import read_text_batches, write_text_batches
-from streamlens.sources.sinks import Batches, read_result
+from streamlens.sources.sinks import Batches, append_batch, read_result
 from streamlens.sources.streams import Source
 from streamlens.streaming.carry import Carry
-from streamlens.streaming.job import LIVE, Job, Run, cached
+from streamlens.streaming.job import LIVE, Job, Run
 
 CAPTURE_TOTALS = "batch_ms bigint, total_posts bigint"
 
 
 class _Capture:
-    """Holds back the posts of seconds that are still filling, and saves the others while the quota lasts."""
+    """Holds back the posts of seconds that are still filling, and saves the others while the quota lasts.
+
+    Each batch's note holds the number of posts saved so far. A post whose second is past joins the next one.
+    """
 
     def __init__(self, job: Job, output: str, quota: int, batch: int) -> None:
         self._job, self._output, self._quota, self._batch = job, output, quota, batch
-        self._carry, self._totals = Carry(job), Batches(job.spark, f"{output}/totals")
+        self._carry = Carry(job)
 
     def is_full(self) -> bool:
-        return self._saved() > self._quota
+        """Whether the batch that passed the quota has been saved to its end."""
+        notes, totals = self._carry.notes, Batches(self._job.spark, f"{self._output}/totals")
+        return notes.last().get("saved", 0) > self._quota and totals.ids()[-1:] == notes.ids()[-1:]
 
     def take(self, posts: DataFrame, batch_id: int) -> None:
-        tick, saved = F.col("tick"), self._saved(before=batch_id)
+        before, tick = self._carry.notes.last(batch_id), F.col("tick")
+        saved, since = before.get("saved", 0), before["horizon"]
         if saved > self._quota:
             return
-        since = self._carry.horizon(batch_id)
-        waiting = self._carry.rows(posts, batch_id).unionByName(posts).where(tick > since)
-        with cached(waiting.groupBy(tick).agg(F.count("*").alias("n"))) as counts:
-            complete = counts.agg(F.max(tick) - self._batch - self._job.run.disorder).first()[0]
-            taken = batches_within_quota(counts, self._quota, saved)
-            # Rows beyond the quota are dropped where they lie, before the join can shuffle them.
-            within = waiting.where(tick <= taken.agg(F.max(tick)).scalar())
-            admitted = self._carry.save(within.join(taken, "tick"), batch_id)
-        self._save(admitted, since, self._carry.advance(complete, batch_id), batch_id)
+        fresh = posts.withColumn("tick", F.greatest(tick, F.lit(tick_after(since, self._batch))))
+        waiting = fresh.unionByName(self._carry.rows(fresh, batch_id))
+        totals, latest = self._totals(waiting, saved)
+        clock = self._job.clock(before["clock"], latest)
+        until = max(since, math.floor(clock) - self._job.run.disorder)
+        saved = max((total for at, total in totals.items() if at <= until), default=saved)
+        note = self._carry.notes.settle(batch_id, clock=clock, horizon=until, saved=saved)
+
+        still_open = waiting.where(tick.between(note["horizon"] + 1, max(totals, default=since)))
+        self._carry.save(still_open.hint("rebalance"), batch_id)
+        self._save(waiting, {at: total for at, total in totals.items() if at <= note["horizon"]}, batch_id)
+        if note["saved"] > self._quota:
+            self._job.request_stop()
 
     def finish(self) -> None:
-        if not self.is_full():
-            self._carry.flush(self._save)
+        if (saved := self._carry.notes.last().get("saved", 0)) <= self._quota:
+            self._carry.flush(lambda rows, _, __, batch_id: self._save(rows, self._totals(rows, saved)[0], batch_id))
+
+    def _totals(self, waiting: DataFrame, saved: int) -> tuple[dict[int, int], int | None]:
+        """The running total at each tick within the quota, and the start of the latest batch, from one aggregate.
 
-    def _save(self, admitted: DataFrame, since: int, until: int, batch_id: int) -> None:
-        complete = admitted.where(F.col("tick").between(since + 1, until))
-        total = complete.agg(F.max("total_posts")).first()[0]
-        if total is not None:
-            write_text_batches(complete, f"{self._output}/texts")
-            totals = complete.select((F.col("tick") * 1000).alias("batch_ms"), "total_posts").distinct()
-            self._totals.append(totals, batch_id)
-            if total > self._quota:
-                self._job.request_stop()
+        The result has at most one row per second of a delivery, and per post of the quota.
+        """
+        counts = waiting.groupBy("tick").agg(F.count("*").alias("n"))
+        counts = counts.withColumn("latest", F.max("tick").over(Window.partitionBy()) - self._batch)
+        taken = batches_within_quota(counts, self._quota, saved).collect()
+        return {row.tick: row.total_posts for row in taken}, taken[0].latest if taken else None
 
-    def _saved(self, before: int | None = None) -> int:
-        latest = self._totals.ids(before)[-1:]
-        return self._totals.read(latest, CAPTURE_TOTALS).agg(F.max("total_posts")).first()[0] if latest else 0
+    def _save(self, waiting: DataFrame, totals: dict[int, int], batch_id: int) -> None:
+        if totals:
+            write_text_batches(waiting.where(F.col("tick") <= max(totals)), f"{self._output}/texts", len(totals))
+            table = pa.table({"batch_ms": [1000 * tick for tick in totals], "total_posts": list(totals.values())})
+            append_batch(self._job.spark.createDataFrame(table).coalesce(1), f"{self._output}/totals", batch_id)
 
 
 def run_post_capture(
@@ -77,7 +92,7 @@ def run_post_capture(
         capture = _Capture(job, output, quota, batch)
         if not capture.is_full():
             texts = with_text(job.read(source, "posts")).select(next_tick("arrival_ts", batch).alias("tick"), "text")
-            job.for_each_batch(texts, capture.take)
+            job.for_each_batch(texts, capture.take, ticking=True)
         if job.finishing:
             capture.finish()
     return job

@@ -1,19 +1,47 @@
-"""A table of unfinished rows that one batch hands to the next.
+"""What one batch hands to the next: unfinished rows, and a note of how far it got.
 
-Spark's streaming operators can't rank, keep a session's first ten URLs, or split a hot key. Jobs that
-need this run the ordinary table operators in ``foreachBatch``, over the new rows plus the carried ones.
+Spark's streaming operators can't rank, keep a session's first ten URLs, split a hot key, or take a row that comes
+behind the watermark. Jobs that need this run the ordinary table operators in ``foreachBatch``, over the new rows
+plus the carried ones.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from streamlens.sources.sinks import Snapshots, batch_folder
-from streamlens.streaming.job import END_OF_TIME, Job
+from streamlens.sources.sinks import FINAL_BATCH, Batches, Snapshots, batch_folder, staging_folder
+from streamlens.streaming.job import BEFORE_TIME, END_OF_TIME, Job
 
-BEFORE_TIME = -END_OF_TIME
+
+class Notes(Batches):
+    """A few numbers per batch. They may depend on the wall clock, so a repeated batch keeps those of its first try."""
+
+    def __init__(self, job: Job, **initial) -> None:
+        super().__init__(job.spark, f"{job.checkpoint}/notes")
+        self._initial = initial
+
+    def last(self, before: int | None = None) -> dict:
+        """The note of the last batch, or of the last one ``before`` a batch."""
+        ids = self.ids(before)
+        return self._read(ids[-1]) if ids else self._initial
+
+    def settle(self, batch_id: int, **note) -> dict:
+        """Leave a note unless the batch has one, and return the one that counts."""
+        folder, staging = batch_folder(self.path, batch_id), staging_folder(self.path)
+        if self.files.exists(folder):
+            return self._read(batch_id)
+        self.files.write_text(f"{staging}/note.json", json.dumps(note))
+        self.files.move(staging, folder)
+        self.versions.claim(folder)
+        self.retire(self.ids(batch_id)[:-1])
+        return note
+
+    def _read(self, batch_id: int) -> dict:
+        return json.loads(self.files.read_text(f"{batch_folder(self.path, batch_id)}/note.json"))
 
 
 class Carry:
@@ -23,12 +51,12 @@ class Carry:
     """
 
     def __init__(self, job: Job) -> None:
-        self._table = Snapshots(job.spark, f"{job.checkpoint}/carry")
+        self._job, self._table = job, Snapshots(job.spark, f"{job.checkpoint}/carry")
+        self.notes = Notes(job, clock=BEFORE_TIME, horizon=BEFORE_TIME)
 
     def horizon(self, before: int | None = None) -> int:
         """The horizon that the last batch left, or the last one ``before`` a batch."""
-        ids = self._table.ids(before)
-        return int(self._table.files.read_text(self._horizon_file(ids[-1]))) if ids else BEFORE_TIME
+        return self.notes.last(before)["horizon"]
 
     def rows(self, like: DataFrame, before: int) -> DataFrame:
         """The rows carried into a batch; they have the columns of ``like``."""
@@ -39,25 +67,15 @@ class Carry:
         self._table.replace(rows, batch_id)
         return self._table.read([batch_id], rows.schema)
 
-    def advance(self, reached: int | None, batch_id: int) -> int:
-        """After :meth:`save`, record and return the batch's horizon, which never moves back."""
-        horizon = max(self.horizon(batch_id), BEFORE_TIME if reached is None else reached)
-        self._table.files.write_text(self._horizon_file(batch_id), str(horizon))
-        return horizon
-
-    def advance_by(self, rows: DataFrame, clock: Column, batch_id: int) -> int:
-        """:meth:`advance` to the value of the aggregate ``clock`` over ``rows``."""
-        return self.advance(rows.agg(clock).first()[0], batch_id)
+    def advance(self, rows: DataFrame, latest: Column, batch_id: int) -> int:
+        """Move the job's clock by the aggregate ``latest``, and return the horizon, which trails by the disorder."""
+        before = self.notes.last(batch_id)
+        clock = self._job.clock(before["clock"], rows.agg(latest).first()[0])
+        horizon = max(before["horizon"], math.floor(clock) - self._job.run.disorder)
+        return self.notes.settle(batch_id, clock=clock, horizon=horizon)["horizon"]
 
-    def next_id(self) -> int:
-        """The id after that of the last batch that saved anything."""
-        return max(self._table.ids(), default=-1) + 1
-
-    def flush(self, publish: Callable[[DataFrame, int, int, int], None]) -> None:
-        """Call ``publish(rows, since, until, batch_id)`` once more, for everything not yet reported."""
+    def flush(self, publish: Callable[[DataFrame, int, int, int], None], until: int = END_OF_TIME) -> None:
+        """Call ``publish(rows, since, until, batch_id)`` once more, for what is not yet reported."""
         rows = self._table.latest()
         if rows is not None:
-            publish(rows, self.horizon(), END_OF_TIME, self.next_id())
-
-    def _horizon_file(self, batch_id: int) -> str:
-        return f"{batch_folder(self._table.path, batch_id)}/_horizon"
+            publish(rows, self.horizon(), until, FINAL_BATCH)

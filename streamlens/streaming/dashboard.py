@@ -17,7 +17,7 @@ from streamlens.operators.sessions import SESSION_GAP
 from streamlens.operators.windows import open_intervals, tick_table, window_sums
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Run
-from streamlens.streaming.panes import closed_counts, publish_ticks
+from streamlens.streaming.panes import Windows
 
 DASHBOARD = (
     "tick bigint, n_lines bigint, success bigint, failure bigint, verdict string, top_referrer string,"
@@ -41,7 +41,8 @@ def _live_sessions(addresses: DataFrame, ticks: range, gap: int) -> DataFrame:
 
 def _dashboard_rows(panes: DataFrame, ticks: range, rule: AlarmRule, gap: int) -> DataFrame:
     classes, referrers, addresses = (panes.where(F.col("facet") == name) for name in ("class", "referrer", "ip"))
-    leaders = rank_panes(referrers, "value", size=rule.window, slide=ticks.step, k=1, ticks=ticks)
+    recent = referrers.where(F.col("pane") > ticks.start - rule.window)
+    leaders = rank_panes(recent, "value", size=rule.window, slide=ticks.step, k=1, ticks=ticks)
     rows = (
         tick_table(panes.sparkSession, ticks)
         .join(_totals(classes, ticks, rule.window), "tick", "left")
@@ -71,7 +72,6 @@ def run_dashboard(
     facets = {"class": status_class(F.col("status")), "referrer": named_referrer(), "ip": F.col("ip")}
     with Job(spark, checkpoint, run, interval=10) as job:
         rows = parse_lines(job.read(source, "access_log")).select("arrival_ts", labelled_rows("facet", "value", facets))
-        panes = closed_counts(job.with_watermark(rows.where(F.col("value").isNotNull())), ["facet", "value"], slide)
-        report = partial(_dashboard_rows, rule=rule, gap=gap)
-        publish_ticks(job, panes, output, report, size=max(gap, rule.window), slide=slide)
+        windows = Windows(job, rows.dropna(), size=max(gap, rule.window), slide=slide, keys=["facet", "value"])
+        windows.publish(partial(_dashboard_rows, rule=rule, gap=gap), output)
     return job

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from streamlens.functions.ticks import MINUTE
 from streamlens.operators.parsing import decode_feed
 from streamlens.operators.windows import sums, tick_table
-from streamlens.sources.sinks import KeyedTable, append_batch
+from streamlens.sources.keyed import KeyedTable
+from streamlens.sources.sinks import append_batch
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Run
-from streamlens.streaming.panes import closed_panes, publish_ticks
-from streamlens.streaming.repeats import without_copies
+from streamlens.streaming.panes import Windows
+from streamlens.streaming.repeats import post_shard, without_copies
 
 FEED_POSTS = "feed_seq bigint, post_id bigint, created_at timestamp, author_id bigint, lang string, text string"
 FEED_QUARANTINE = "feed_seq bigint, arrival_ts timestamp, kind string, payload string"
@@ -68,7 +69,7 @@ def run_post_store(spark: SparkSession, source: Source | str, output: str, check
 
     A deleted id keeps a row without its text, so that neither a late post nor a redelivery revives it.
     """
-    store = KeyedTable(spark, output, POST_STORE, ["post_id"])
+    store = KeyedTable(spark, output, POST_STORE, ["post_id"], post_shard())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(_as_changes(batch), _merge_posts, batch_id)
@@ -82,13 +83,15 @@ def run_post_store(spark: SparkSession, source: Source | str, output: str, check
 
 def read_post_store(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of every post in a store that has not been deleted."""
-    posts = KeyedTable(spark, path, POST_STORE, ["post_id"]).read().where(~F.col("deleted"))
+    posts = KeyedTable(spark, path, POST_STORE, ["post_id"], post_shard()).read().where(~F.col("deleted"))
     return posts.select("post_id", "latest.feed_seq", "latest.text", "first_arrival", "messages")
 
 
 def _with_silent_minutes(minutes: DataFrame, ticks: range) -> DataFrame:
-    rows = tick_table(minutes.sparkSession, ticks).join(minutes.withColumnRenamed("pane", "tick"), "tick", "left")
-    return rows.fillna(0).withColumn("coverage", F.try_divide("posts", F.col("posts") + F.col("missed").cast("double")))
+    parts = minutes.withColumnsRenamed({"pane": "tick", "n": "messages"})
+    grid = tick_table(minutes.sparkSession, ticks).unionByName(parts, allowMissingColumns=True)
+    rows = grid.groupBy("tick").agg(*sums(["messages", "posts", "deletes", "rejected", "missed"]))
+    return rows.withColumn("coverage", F.try_divide("posts", F.col("posts") + F.col("missed").cast("double")))
 
 
 def run_feed_monitor(
@@ -97,7 +100,6 @@ def run_feed_monitor(
     """Report the raw feed's posts, deletes, rejects and withheld posts for every minute, silent ones too."""
     kind = F.col("kind")
     counts = [
-        F.count(kind).alias("messages"),
         F.count_if(kind == "post").alias("posts"),
         F.count_if(kind == "delete").alias("deletes"),
         F.count_if(kind.isin(*REJECTED_KINDS)).alias("rejected"),
@@ -105,8 +107,6 @@ def run_feed_monitor(
     ]
     with Job(spark, checkpoint, run, interval=10) as job:
         decoded = decode_feed(job.read(source, "post_feed")).select("feed_seq", "arrival_ts", "kind", "missed")
-        minute = F.window("arrival_ts", f"{step} seconds")
-        distinct_messages = job.with_watermark(decoded).groupBy(minute, "feed_seq", "kind", "missed").count()
-        minutes = closed_panes(distinct_messages, [], step, *counts, ts="window")
-        publish_ticks(job, minutes, output, _with_silent_minutes, size=step, slide=step)
+        minutes = Windows(job, decoded, size=step, slide=step, measures=counts, once_per="feed_seq")
+        minutes.publish(_with_silent_minutes, output)
     return job

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import utc_date
+from streamlens.functions.ticks import HOUR, bucket_start, utc_date
 from streamlens.operators.parsing import request_records, validate_lines
 from streamlens.sources.sinks import append_batch, publish_partitions
 from streamlens.sources.streams import Source
@@ -20,11 +20,11 @@ LINE_QUARANTINE = "seq bigint, site string, arrival_ts timestamp, outcome string
 
 
 def run_request_export(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
-    """Append one JSON record of URL, status and agent per line to a folder, filed by day of arrival."""
+    """Append one JSON record of URL, status and agent per line to a folder, filed by hour of arrival."""
     with Job(spark, checkpoint, run, interval=10) as job:
-        records = request_records(job.read(source, "access_log"), utc_date("arrival_ts").alias("day"))
+        records = request_records(job.read(source, "access_log"), bucket_start("arrival_ts", HOUR).alias("hour_start"))
         # A partitioned sink opens a file only for rows, so an empty batch leaves none behind.
-        job.to_files(records, output, file_format="json", partition_by=["day"])
+        job.to_files(records, output, file_format="json", partition_by=["hour_start"])
     return job
 
 

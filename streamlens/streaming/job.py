@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,21 +15,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamlens.session import is_local, not_chosen, scoped_settings
 from streamlens.sources.files import Files
+from streamlens.sources.sinks import LISTING_TASKS
 from streamlens.sources.streams import Source, stream_files
 from streamlens.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# An epoch second after any four-digit year. A row with this time tells the watermark that no more will come.
+# Epoch seconds before and after any four-digit year.
 END_OF_TIME = 400_000_000_000
+BEFORE_TIME = -END_OF_TIME
+# The table, inside an output, that lists the rows which came after their time had been reported.
+DELAYED_TABLE = "_delayed"
 
 PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+QUERY_SETTINGS = {
+    # Timers fire in a batch without input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Lets a job that has a heartbeat source take a backlog in limited batches.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 # On a local disk the default checkpoint writer starts several shell processes for every file.
 LOCAL_DEFAULTS = {
@@ -54,23 +58,22 @@ class Run:
     """How to run a job.
 
     ``interval`` replaces the job's own seconds between live batches. ``disorder`` is how many seconds a
-    row may be delivered behind one that arrived after it; ticks are reported that much later.
+    row may be delivered behind the job's clock and still count at its own time; ticks are reported that much later.
 
-    A window normally closes when a later row arrives. With ``heartbeat`` the wall clock closes it too, so
-    ticks keep coming during a silence, but every row must then be delivered within ``disorder`` seconds
-    of its arrival. A checkpoint is used either always with a heartbeat or never. Sessions, joins and the
-    capture follow arrivals only.
+    The clock follows the latest arrival. With ``heartbeat``, a live job's clock also never runs slower than the
+    wall clock, so ticks keep coming and sessions expire during a silence. It has no heartbeat while
+    ``files_per_batch`` is set, because it could then overtake files that are waiting.
     """
 
     mode: Mode = Mode.LIVE
     interval: float | None = None
     files_per_batch: int | None = None
     disorder: int = 2
-    heartbeat: bool = False
+    heartbeat: bool = True
 
-    def __post_init__(self) -> None:
-        if self.heartbeat and (self.mode is not Mode.LIVE or self.files_per_batch):
-            raise ValueError("a heartbeat needs a live job that takes all waiting files in every batch")
+    @property
+    def follows_wall_clock(self) -> bool:
+        return self.heartbeat and self.mode is Mode.LIVE and not self.files_per_batch
 
 
 LIVE, CATCH_UP, FINISH = Run(Mode.LIVE), Run(Mode.CATCH_UP), Run(Mode.FINISH)
@@ -88,7 +91,7 @@ class Job:
         self._interval = interval if run.interval is None else run.interval
         self._files = Files(spark, checkpoint)
         self._stop_wanted = threading.Event()
-        self._end_folders: list[str] = []
+        self._elapsed = 0.0
 
     def __enter__(self) -> Job:
         # A run that failed while finishing may be repeated, but only in order to finish.
@@ -114,30 +117,10 @@ class Job:
         """Stream a source with the declared schema of one of the input tables."""
         return stream_files(self.spark, source, SCHEMAS[table], self.run.files_per_batch)
 
-    def with_watermark(
-        self, rows: DataFrame, ts: str = "arrival_ts", delay: int = 0, keep_end: bool = False
-    ) -> DataFrame:
-        """Set a watermark that also follows the heartbeat, and moves past everything when the job is finished.
-
-        Both add *clock rows*, which are null but for their time and must not be counted. Finishing drops
-        a file into a folder that is read along with the input. With ``keep_end`` one of its rows stays in
-        the stream, at ``END_OF_TIME``, and its window closes after all others.
-        """
-        folder = f"{self.checkpoint}/end-{len(self._end_folders)}"
-        self._files.make_folder(folder)
-        self._end_folders.append(folder)
-        moments = F.array(*[F.timestamp_seconds(F.lit(second)) for second in (END_OF_TIME, 2 * END_OF_TIME)])
-        clock = self.spark.readStream.text(folder).select(F.explode(moments).alias(ts))
-        if self.run.heartbeat:
-            beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-            clock = clock.union(beats.select("timestamp"))
-        # Spark fixes a state key's nullability in the first batch, long before the end brings its nulls.
-        nullable = rows.select(*[F.when(F.col(ts).isNotNull(), F.col(name)).alias(name) for name in rows.columns])
-        return (
-            nullable.unionByName(clock, allowMissingColumns=True)
-            .withWatermark(ts, f"{delay + self.run.disorder} seconds")
-            .where(F.unix_seconds(ts) <= (END_OF_TIME if keep_end else END_OF_TIME - 1))
-        )
+    def clock(self, before: float, latest: int | None) -> float:
+        """The job's time in epoch seconds, from that of the batch ``before`` and this one's ``latest`` arrival."""
+        running = before + self._elapsed if self.run.follows_wall_clock and before > BEFORE_TIME else before
+        return running if latest is None else max(running, latest)
 
     def to_files(
         self,
@@ -152,23 +135,23 @@ class Job:
         writer = rows.writeStream.format(file_format).options(path=path, **options)
         self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
 
-    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, name: str = "output") -> None:
-        """Pass each batch and its id to ``handle``, which must tolerate getting the last batch again."""
-        self._start(rows.writeStream.foreachBatch(handle), name)
-
-    def relay(self, panes: DataFrame) -> DataFrame:
-        """Pass closed panes to a second query through a table, watermarked by the latest ``pane``.
+    def for_each_batch(
+        self, rows: DataFrame, handle: BatchHandler, name: str = "output", *, ticking: bool = False
+    ) -> None:
+        """Pass each batch and its id to ``handle``, which must tolerate getting the last batch again.
 
-        Spark does not allow custom state after an aggregation within one query.
+        A ``ticking`` query has a batch at every trigger, even an empty one, and keeps the job's :meth:`clock`.
         """
-        table = f"{self.checkpoint}/panes"
-        self.to_files(panes, table, "panes")
-        relayed = self.spark.readStream.schema(panes.schema).parquet(table)
-        return relayed.withColumn("closed_at", F.timestamp_seconds("pane")).withWatermark("closed_at", "0 seconds")
+        if ticking:
+            beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+            rows = rows.unionByName(beats.where(F.col("value") < 0).select(), allowMissingColumns=True)
+        self._start(rows.writeStream.foreachBatch(self._timed(handle) if ticking else handle), name)
 
     def request_stop(self) -> None:
-        """Ask :meth:`wait` to stop the job. Unlike :meth:`stop`, this is safe inside a batch."""
+        """Have the job stopped from another thread. Unlike :meth:`stop`, this is safe inside a batch."""
         self._stop_wanted.set()
+        if self.run.mode is Mode.LIVE:
+            threading.Thread(target=self.stop, daemon=True).start()
 
     def stop(self) -> None:
         """Stop all queries; a later run resumes from the checkpoint."""
@@ -184,33 +167,30 @@ class Job:
         finally:
             self.stop()
 
+    def _timed(self, handle: BatchHandler) -> BatchHandler:
+        """Measure the time from batch to batch. Time for which the job was down doesn't count as silence."""
+        began = None
+
+        def handle_timed(batch: DataFrame, batch_id: int) -> None:
+            nonlocal began
+            now = time.monotonic()
+            self._elapsed, began = now - (began or now), now
+            handle(batch, batch_id)
+
+        return handle_timed
+
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-        if self.run.mode is Mode.LIVE:
-            self._launch(writer, processingTime=f"{round(self._interval * 1000)} milliseconds")
-            return
-        unannounced = [folder for folder in self._end_folders if not self._files.exists(f"{folder}/end")]
-        if self.finishing and unannounced:
-            if self.run.files_per_batch:
-                # The end must not overtake files that a limited batch leaves waiting.
-                self._launch(writer, availableNow=True)
-            for folder in unannounced:
-                self._files.write_text(f"{folder}/_end", "end\n")
-                self._files.move(f"{folder}/_end", f"{folder}/end")
-        self._launch(writer, availableNow=True)
-
-    def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> None:
+        live = self.run.mode is Mode.LIVE
+        trigger = {"processingTime": f"{round(self._interval * 1000)} milliseconds"} if live else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}").trigger(**trigger)
         with scoped_settings(self.spark, self._settings()):
-            self.queries.append(writer.trigger(**trigger).start())
-        if self.run.mode is not Mode.LIVE:
+            self.queries.append(writer.start())
+        if not live:
             self.wait()
 
     def _settings(self) -> dict[str, str]:
         """The settings with which the next query is started."""
-        settings = not_chosen(self.spark, STATE_DEFAULTS)
-        settings["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
-        # Windows are closed by a batch without input that follows the one that moved the watermark.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
+        settings = QUERY_SETTINGS | {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         if is_local(self.spark):
             settings |= not_chosen(self.spark, LOCAL_DEFAULTS)
             # State partitions are never coalesced, and each costs file operations in every batch.

@@ -6,24 +6,58 @@ that are still waiting and apply the table operators, which never form pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import distinct_links
+from streamlens.functions.ticks import DAY
 from streamlens.operators.matching import SAME_REQUEST, attempts, match_retries, requests_around, roughly_near
 from streamlens.operators.parsing import well_formed_lines
 from streamlens.operators.posts import first_deliveries
 from streamlens.operators.windows import WINDOW_SECONDS
+from streamlens.sources.scratch import materialize, scratch_scope
 from streamlens.sources.sinks import append_batch
 from streamlens.sources.streams import Source
-from streamlens.streaming.carry import BEFORE_TIME, Carry
-from streamlens.streaming.job import LIVE, Job, Run, cached
-from streamlens.streaming.repeats import SeenPosts
+from streamlens.streaming.carry import Carry
+from streamlens.streaming.job import BEFORE_TIME, DELAYED_TABLE, LIVE, Job, Run, cached
+from streamlens.streaming.repeats import Seen
 
 RETRIES = "seq bigint, site string, ip string, url string, retry_seq bigint, wait_us bigint"
 LINK_TRAFFIC = "post_id bigint, link string, requests_before bigint, requests_after bigint"
 
 
+def _join_by_time(
+    job: Job,
+    rows: DataFrame,
+    latest: Column,
+    publish: Callable[[DataFrame, int, int], None],
+    still_needed: Callable[[DataFrame, int], DataFrame],
+    output: str,
+) -> None:
+    """In each batch, ``publish`` what the horizon has settled, and carry only the rows ``still_needed`` beyond it."""
+    carry = Carry(job)
+
+    def publish_and_tidy(held: DataFrame, since: int, until: int, batch_id: int) -> None:
+        with scratch_scope(job.spark):
+            publish(held, until, batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            since, held = carry.horizon(batch_id), carry.rows(batch, batch_id).unionByName(batch)
+            until = carry.advance(held, latest, batch_id)
+            publish_and_tidy(held, since, until, batch_id)
+            carry.save(still_needed(held, until).distinct(), batch_id)
+            if not (delayed := batch.where(F.unix_seconds("arrival_ts") < since)).isEmpty():
+                append_batch(delayed, f"{output}/{DELAYED_TABLE}", batch_id)
+
+    job.for_each_batch(rows, handle, ticking=True)
+    if job.finishing:
+        carry.flush(publish_and_tidy)
+
+
 def run_retry_matching(
     spark: SparkSession,
     source: Source | str,
@@ -33,28 +67,26 @@ def run_retry_matching(
     *,
     within: int = WINDOW_SECONDS,
 ) -> Job:
-    """Report each server error once, ``within`` seconds after it, with the visitor's successful retry if any."""
+    """Report each server error once, ``within`` seconds after it, with the visitor's successful retry if any.
+
+    An error that is delivered later than that is reported at once, with the retries that are still held.
+    """
     second, failed = F.unix_seconds("arrival_ts"), F.col("failed")
     with Job(spark, checkpoint, run, interval=10) as job:
-        carry = Carry(job)
+        seen = Seen.copies(job, "seq")
 
-        def publish(held: DataFrame, since: int, until: int, batch_id: int) -> None:
-            unsettled = held.where(second >= since - within)
-            due = unsettled.where(failed & (second < until - within))
-            append_batch(match_retries(due, unsettled.where(~failed), within), output, batch_id)
+        def publish(held: DataFrame, until: int, batch_id: int) -> None:
+            with cached(held.where(failed & (second < until - within)).distinct()) as due:
+                append_batch(match_retries(seen.admit(due, batch_id), held.where(~failed), within), output, batch_id)
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            since = carry.horizon(batch_id)
-            carried = carry.rows(batch, batch_id).where(second >= since - within)
+        def still_needed(held: DataFrame, until: int) -> DataFrame:
+            tail = held.where(second >= until - within)
             # An older success matters only if a failure of the same request is waiting.
-            awaited = roughly_near(carried.where(second < since), carried.where(failed), SAME_REQUEST, 0, within)
-            needed = carried.where(second >= since).unionByName(awaited)
-            held = carry.save(needed.unionByName(batch.distinct()), batch_id)
-            publish(held, since, carry.advance_by(held, F.max(second) - run.disorder, batch_id), batch_id)
-
-        job.for_each_batch(attempts(well_formed_lines(job.read(source, "access_log"))), handle)
-        if job.finishing:
-            carry.flush(publish)
+            awaited = roughly_near(tail.where(second < until), tail.where(failed), SAME_REQUEST, 0, within)
+            return tail.where(second >= until).unionByName(awaited)
+
+        rows = attempts(well_formed_lines(job.read(source, "access_log")))
+        _join_by_time(job, rows, F.max(second), publish, still_needed, output)
     return job
 
 
@@ -67,34 +99,29 @@ def run_link_traffic(
     *,
     log_source: Source | str,
     span: int = WINDOW_SECONDS,
+    max_lag: int = DAY,
 ) -> Job:
     """Count the requests in ``log_source`` for each page a post links to, in the ``span`` before and after the post.
 
-    A post is reported once both streams have moved past its span, so either may run ahead of the other.
+    A post is reported once both streams have moved past its span, so either may run ahead of the other. A stream
+    that is over ``max_lag`` seconds behind is no longer waited for, which bounds what is held while it is silent.
     """
     second, is_post = F.unix_seconds("arrival_ts"), F.col("post_id").isNotNull()
     reached = [F.coalesce(F.max(F.when(side, second)), F.lit(BEFORE_TIME)) for side in (is_post, ~is_post)]
-    with Job(spark, checkpoint, run, interval=10) as job:
-        carry, seen = Carry(job), SeenPosts(job)
+    latest = F.greatest(F.least(*reached), F.max(second) - max_lag)
+    with Job(spark, checkpoint, replace(run, heartbeat=False), interval=10) as job:
+        seen = Seen.posts(job)
 
-        def publish(held: DataFrame, since: int, until: int, batch_id: int) -> None:
-            due = held.where(is_post & (second >= since - span) & (second < until - span))
-            requests = held.where(~is_post & (second >= since - 2 * span))
+        def publish(held: DataFrame, until: int, batch_id: int) -> None:
+            due = held.where(is_post & (second < until - span))
             with cached(first_deliveries(due, links=F.col("links"))) as posts:
-                mentions = seen.admit(posts, batch_id).withColumn("link", F.explode("links"))
-                append_batch(requests_around(mentions, requests, span), output, batch_id)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            since = carry.horizon(batch_id)
-            carried = carry.rows(batch, batch_id).where(second >= since - 2 * span)
-            held = carry.save(carried.unionByName(batch.distinct()), batch_id)
-            publish(held, since, carry.advance_by(held, F.least(*reached) - run.disorder, batch_id), batch_id)
+                mentions = materialize(seen.admit(posts, batch_id).withColumn("link", F.explode("links")), "mentions")
+            append_batch(requests_around(mentions, held.where(~is_post), span), output, batch_id)
 
         links = distinct_links(F.col("text")).alias("links")
         deliveries = job.read(source, "posts").select("post_id", "arrival_ts", links)
         lines = well_formed_lines(job.read(log_source, "access_log"))
         pages = lines.select("seq", "arrival_ts", F.concat(F.lit("https://"), "site", "url").alias("link"))
-        job.for_each_batch(deliveries.unionByName(pages, allowMissingColumns=True), handle)
-        if job.finishing:
-            carry.flush(publish)
+        rows = deliveries.unionByName(pages, allowMissingColumns=True)
+        _join_by_time(job, rows, latest, publish, lambda held, until: held.where(second >= until - 2 * span), output)
     return job

@@ -1,63 +1,157 @@
 """Sliding windows on streams.
 
-Spark's state holds only the panes that are still open, so a row updates one counter instead of one per
-window. Closed panes are carried for as long as a window can reach them, and each tick is reported once.
+Each batch adds its rows up into panes and writes them once. As soon as the job's clock has passed a tick, the tick
+is reported from the panes that reach it. A watermark would silently drop a row whose tick is past; here such a row
+counts from the next tick on, and is listed in the output's ``_delayed`` table.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.sources.sinks import append_batch
-from streamlens.streaming.carry import BEFORE_TIME, Carry
-from streamlens.streaming.job import END_OF_TIME, Job, cached
+from streamlens.functions.ticks import next_tick
+from streamlens.sources.sinks import FINAL_BATCH, Batches, append_batch
+from streamlens.streaming.carry import Notes
+from streamlens.streaming.job import BEFORE_TIME, DELAYED_TABLE, END_OF_TIME, Job
+from streamlens.streaming.relay import Relay
+from streamlens.streaming.repeats import without_copies
 
+# So many pieces merge into one, at most so many times. A window thus has few files, and a pane is seldom rewritten.
+MERGE_PIECES = 8
+MERGE_LEVELS = 2
+DELAYED_ROWS = "due_tick bigint, counted_from bigint, n bigint"
 
-def closed_panes(
-    rows: DataFrame, keys: Sequence[str], slide: int, *aggregates: Column, ts: str = "arrival_ts"
-) -> DataFrame:
-    """Aggregate a watermarked stream per key and ``pane``; each pane comes out once, when it is complete."""
-    panes = rows.groupBy(F.window(ts, f"{slide} seconds"), *keys).agg(*aggregates)
-    return panes.withColumn("pane", F.unix_seconds("window.end")).drop("window")
+Report = Callable[[DataFrame, range], DataFrame]
 
 
-def closed_counts(rows: DataFrame, keys: Sequence[str], slide: int, ts: str = "arrival_ts") -> DataFrame:
-    """:func:`closed_panes` with the number of rows as ``n``."""
-    return closed_panes(rows, keys, slide, F.count("*").alias("n"), ts=ts)
+class _Piece(NamedTuple):
+    """The panes that one batch wrote."""
 
+    batch_id: int
+    level: int
+    last_pane: int
 
-def publish_ticks(
-    job: Job,
-    panes: DataFrame,
-    output: str,
-    report: Callable[[DataFrame, range], DataFrame],
-    *,
-    size: int,
-    slide: int,
-) -> None:
-    """Append ``report(panes, ticks)`` to ``output`` for each run of ticks that has become complete.
 
-    ``report`` gets the panes of the last ``size`` seconds before those ticks. Ticks end with the last
-    pane; if the stream kept its end row, they go on until that pane has left the window.
+class Windows:
+    """Counts rows into ``n``, and aggregates further ``measures``, per ``keys`` and ``pane`` of the time ``ts``.
+
+    The clock follows ``arrival_ts``, and a tick waits ``delay`` seconds for rows whose ``ts`` trails that. Rows
+    that are equal in the column ``once_per`` count once. Reports may get a key's pane in several parts.
     """
-    carry, pane = Carry(job), F.col("pane")
-    real = pane < END_OF_TIME
-    extent = [F.min(pane), F.coalesce(F.max(F.when(real, pane)), F.lit(BEFORE_TIME)), F.bool_or(~real)]
-
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        since = carry.horizon(batch_id)
-        with cached(closed):
-            first, last, ended = closed.agg(*extent).first()
-            last = max(last, since)
-            if first is None or last == BEFORE_TIME:
-                return
-            reachable = carry.rows(closed, batch_id).where(pane > since + slide - size)
-            held = carry.save(reachable.unionByName(closed.where(real)), batch_id)
-        until = carry.advance(last + size - slide if ended else last, batch_id)
-        ticks = range(first if since == BEFORE_TIME else since + slide, until + slide, slide)
-        append_batch(report(held, ticks), output, batch_id)
-
-    job.for_each_batch(panes, handle)
+
+    def __init__(
+        self,
+        job: Job,
+        rows: DataFrame,
+        *,
+        size: int,
+        slide: int,
+        keys: Sequence[str] = (),
+        measures: Sequence[Column] = (),
+        ts: str = "arrival_ts",
+        delay: int = 0,
+        once_per: str | None = None,
+    ) -> None:
+        self._job, self._rows, self._keys, self._measures, self._ts = job, rows, keys, measures, ts
+        self._size, self._slide, self._lag, self._once_per = size, slide, delay + job.run.disorder, once_per
+        self._table = Batches(job.spark, f"{job.checkpoint}/panes")
+        self._schema = self._panes(self._table.read([], rows.schema), BEFORE_TIME).schema
+        self._notes = Notes(job, clock=BEFORE_TIME, first=END_OF_TIME, horizon=BEFORE_TIME, pieces=[], reported=[])
+        self._reported: list[int] = []
+
+    def publish(self, report: Report, output: str, tail: int = 0) -> None:
+        """Append ``report(panes, ticks)`` to ``output`` for each run of ticks that has become complete.
+
+        A job that finishes goes on for ``tail`` seconds after the last pane.
+        """
+        self._run(report, Batches(self._job.spark, output), f"{output}/{DELAYED_TABLE}", tail)
+
+    def relay(self, merged: Sequence[Column], output: str) -> DataFrame:
+        """The complete panes as a stream for a second query, their parts combined by the aggregates ``merged``.
+
+        Spark allows no custom state after an aggregation within one query. The stream has a row with nulls but for
+        the ``pane`` wherever the clock has moved. A watermark can't be negative, so this one's milliseconds count the
+        seconds from ``BEFORE_TIME`` to the latest pane.
+        """
+
+        def complete(panes: DataFrame, ticks: range) -> DataFrame:
+            reached = panes.sparkSession.range(ticks[-1], ticks[-1] + 1, numPartitions=1).toDF("pane")
+            return panes.unionByName(reached, allowMissingColumns=True).groupBy("pane", *self._keys).agg(*merged)
+
+        relay = Relay(self._job)
+        self._run(complete, relay, f"{output}/{DELAYED_TABLE}")
+        relayed = relay.stream(complete(self._read([]), range(1)).schema)
+        timed = relayed.withColumn("closed_at", F.timestamp_millis(F.col("pane") - BEFORE_TIME))
+        return timed.withWatermark("closed_at", "0 seconds")
+
+    def last_report(self, output: str, schema: str) -> DataFrame:
+        """For a report that goes on from its own result: the rows that it published for the ticks before."""
+        return Batches(self._job.spark, output).read(self._reported, schema)
+
+    def _run(self, report: Report, output: Batches, delayed: str, tail: int = 0) -> None:
+        def report_between(before: dict, after: dict, batch_id: int) -> None:
+            self._reported = before["reported"]
+            if ticks := self._ticks(before["horizon"], after["first"], after["horizon"]):
+                panes = self._read(after["pieces"]).where(F.col("pane").between(ticks[0] - self._size + 1, ticks[-1]))
+                output.append(report(panes.drop("due_tick", "heard"), ticks), batch_id)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            before = self._notes.last(batch_id)
+            report_between(before, self._absorb(batch, batch_id, before, delayed), batch_id)
+
+        handler = without_copies(self._job, self._once_per, handle) if self._once_per else handle
+        self._job.for_each_batch(self._rows, handler, "panes", ticking=True)
+        if self._job.finishing and (note := self._notes.last())["pieces"]:
+            end = max(_Piece(*piece).last_pane for piece in note["pieces"]) + tail
+            report_between(note, note | {"horizon": end}, FINAL_BATCH)
+
+    def _absorb(self, batch: DataFrame, batch_id: int, before: dict, delayed: str) -> dict:
+        """Store a batch's panes, and return the note that says which ticks are complete with them."""
+        since, pane = before["horizon"], F.col("pane")
+        pieces = [piece for piece in map(_Piece._make, before["pieces"]) if piece.last_pane > since - self._size]
+        level, older = _due_for_merging(pieces)
+        panes = self._panes(batch, since)
+        if older:
+            panes = panes.unionByName(self._read(older).drop("due_tick"), allowMissingColumns=True).hint("rebalance")
+        self._table.append(panes, batch_id)
+
+        stored = self._table.read([batch_id], self._schema)
+        first, last, heard, moved = stored.agg(F.min(pane), F.max(pane), F.max("heard"), F.count("due_tick")).first()
+        if moved:
+            moves = stored.dropna(subset="due_tick").groupBy("due_tick", pane.alias("counted_from"))
+            append_batch(moves.agg(F.sum("n").alias("n")), delayed, batch_id)
+        if last is not None:
+            pieces = [*[piece for piece in pieces if piece not in older], _Piece(batch_id, level, last)]
+        self._table.retire(set(self._table.ids(batch_id)) - {piece[0] for piece in before["pieces"]})
+
+        clock = self._job.clock(before["clock"], heard)
+        horizon = max(since, math.floor(clock - self._lag) // self._slide * self._slide)
+        first = before["first"] if first is None else min(before["first"], first)
+        reported = [batch_id] if self._ticks(since, first, horizon) else before["reported"]
+        return self._notes.settle(batch_id, clock=clock, first=first, horizon=horizon, pieces=pieces, reported=reported)
+
+    def _ticks(self, since: int, first_pane: int, until: int) -> range:
+        return range(max(since + self._slide, first_pane), until + 1, self._slide)
+
+    def _panes(self, rows: DataFrame, since: int) -> DataFrame:
+        due = next_tick(self._ts, self._slide)
+        pane, missed = F.greatest(due, F.lit(since + self._slide)), F.when(due <= since, due)
+        placed = [pane.alias("pane"), missed.alias("due_tick")]
+        totals = [F.count("*").alias("n"), F.unix_seconds(F.max("arrival_ts")).alias("heard"), *self._measures]
+        return rows.dropna(subset=self._ts).groupBy(*placed, *self._keys).agg(*totals)
+
+    def _read(self, pieces: Sequence[Sequence[int]]) -> DataFrame:
+        return self._table.read([batch_id for batch_id, *_ in pieces], self._schema)
+
+
+def _due_for_merging(pieces: Sequence[_Piece]) -> tuple[int, list[_Piece]]:
+    """The level of the next piece, and the pieces that it takes in."""
+    levels = Counter(piece.level for piece in pieces)
+    level = next((level for level in range(MERGE_LEVELS) if levels[level] + 1 < MERGE_PIECES), MERGE_LEVELS)
+    return level, [piece for piece in pieces if piece.level < level]

@@ -12,12 +12,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamlens.functions.text import language
 from streamlens.functions.ticks import next_tick
 from streamlens.operators.posts import first_deliveries, length_totals, with_text, with_units
+from streamlens.operators.windows import sums
 from streamlens.sources.archives import LOSSLESS_JSON, TEXT_FILES, text_rows
 from streamlens.sources.sinks import append_batch
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Run, cached
-from streamlens.streaming.panes import closed_panes
-from streamlens.streaming.repeats import SeenPosts
+from streamlens.streaming.panes import Windows
+from streamlens.streaming.repeats import Seen
 
 POST_LENGTHS = "tick bigint, batch_posts bigint, batch_max bigint, total_posts bigint, max_length bigint"
 LANGUAGE_LENGTHS = "lang string, tick bigint, total_posts bigint, mean_length double, max_length bigint"
@@ -38,10 +39,11 @@ def _accumulate(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState)
     )
 
 
-def _running_lengths(job: Job, source: Source | str, lang: Column, batch: int) -> DataFrame:
+def _running_lengths(job: Job, source: Source | str, lang: Column, batch: int, output: str) -> DataFrame:
     lengths = with_units(with_text(job.read(source, "posts"))).select("arrival_ts", lang.alias("lang"), "units")
-    batches = closed_panes(job.with_watermark(lengths), ["lang"], batch, *length_totals())
-    return job.relay(batches.where(F.col("batch_posts") > 0)).groupBy("lang").applyInPandasWithState(
+    batches = Windows(job, lengths, size=batch, slide=batch, keys=["lang"], measures=length_totals())
+    closed = batches.relay([*sums(["batch_posts", "batch_units"]), F.max("batch_max").alias("batch_max")], output)
+    return closed.where(F.col("batch_posts") > 0).groupBy("lang").applyInPandasWithState(
         _accumulate, _RUNNING, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -51,7 +53,8 @@ def run_post_lengths(
 ) -> Job:
     """After each non-empty batch of ``batch`` seconds, report the running post count and greatest length."""
     with Job(spark, checkpoint, run) as job:
-        job.to_files(_running_lengths(job, source, F.lit("all"), batch).drop("lang", "mean_length"), output)
+        running = _running_lengths(job, source, F.lit("all"), batch, output)
+        job.to_files(running.drop("lang", "mean_length"), output)
     return job
 
 
@@ -60,7 +63,7 @@ def run_language_lengths(
 ) -> Job:
     """Report each language's running post count, mean length and greatest length, by minute."""
     with Job(spark, checkpoint, run, interval=10) as job:
-        running = _running_lengths(job, source, language(F.col("lang")), batch)
+        running = _running_lengths(job, source, language(F.col("lang")), batch, output)
         job.to_files(running.drop("batch_posts", "batch_max"), output)
     return job
 
@@ -78,7 +81,7 @@ def run_text_archive(
 def run_json_archive(spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE) -> Job:
     """Append each post's first delivery to a JSON folder, losslessly and exactly once."""
     with Job(spark, checkpoint, run, interval=10) as job:
-        seen = SeenPosts(job)
+        seen = Seen.posts(job)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             content = {name: F.col(name) for name in batch.columns if name not in ("post_id", "arrival_ts")}

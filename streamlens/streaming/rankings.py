@@ -13,7 +13,7 @@ from streamlens.operators.ranking import TOP_K, rank_panes
 from streamlens.operators.windows import WINDOW_SECONDS
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Run
-from streamlens.streaming.panes import closed_counts, publish_ticks
+from streamlens.streaming.panes import Windows
 
 TOP_REFERRERS = "tick bigint, rank int, referrer string, n bigint"
 TOP_REQUEST_PARTS = "tick bigint, rank int, name string, n bigint"
@@ -28,8 +28,8 @@ def rank_stream(
     def report(panes: DataFrame, ticks: range) -> DataFrame:
         return rank_panes(panes.where(F.col(key).isNotNull()), key, by=by, size=size, slide=slide, k=k, ticks=ticks)
 
-    timed = job.with_watermark(rows.select("arrival_ts", *by, key), keep_end=True)
-    publish_ticks(job, closed_counts(timed, [*by, key], slide), output, report, size=size, slide=slide)
+    keyed = rows.select("arrival_ts", *by, key)
+    Windows(job, keyed, size=size, slide=slide, keys=[*by, key]).publish(report, output, tail=size - slide)
 
 
 def run_top_referrers(

@@ -1,45 +1,60 @@
-"""Dropping copies and redeliveries across batches and restarts.
+"""Dropping copies and redeliveries across batches and restarts, however late they come.
 
-Spark's streaming ``dropDuplicates`` shuffles every copy to its key's one task, and keeps an arbitrary
-row of a batch. Here a batch is first reduced on the map side and then compared with a table of keys.
+Spark's streaming ``dropDuplicates`` shuffles every copy to its key's one task, keeps an arbitrary row of a batch,
+and forgets keys behind the watermark. Here a batch is first reduced on the map side and then compared with the
+partitions of a key table that could hold its keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.sources.sinks import KeyedTable, Snapshots
+from streamlens.functions.ticks import HOUR, floor_to
+from streamlens.sources.keyed import KeyedTable
 from streamlens.streaming.job import BatchHandler, Job, cached
 
-# Copies share their arrival time, so a key is needed only while a row of that age could still be delivered.
-COPY_MEMORY_SECONDS = 60
+POST_SHARDS = 64
+_ID_RANGE_BITS = 24
 
 
-def without_copies(job: Job, key: str, handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler so that it gets rows with an equal ``key`` only once. Its batch is cached."""
-    recent, second = Snapshots(job.spark, f"{job.checkpoint}/recent-keys"), F.col("second")
-    memory = max(COPY_MEMORY_SECONDS, job.run.disorder)
+def post_shard() -> Column:
+    """Ranges of ``post_id`` dealt round the shards: rising ids touch few, and scattered ones make no more."""
+    return F.pmod(F.shiftright("post_id", _ID_RANGE_BITS), F.lit(POST_SHARDS))
 
-    def handle_once(batch: DataFrame, batch_id: int) -> None:
-        known = recent.read(recent.ids(batch_id)[-1:], f"{key} bigint, second bigint")
-        with cached(batch.distinct().join(known, key, "left_anti")) as fresh:
-            handle(fresh, batch_id)
-            keys = known.union(fresh.select(key, F.unix_seconds("arrival_ts")))
-            recent.replace(keys.where(second >= keys.agg(F.max(second)).scalar() - memory), batch_id)
 
-    return handle_once
+class Seen:
+    """The keys of all rows delivered so far. None is ever forgotten."""
+
+    def __init__(self, job: Job, keys: dict[str, Column], shard: Column) -> None:
+        schema = ", ".join(f"{name} bigint" for name in keys)
+        self._keys, self._table = keys, KeyedTable(job.spark, f"{job.checkpoint}/seen", schema, list(keys), shard)
+
+    @classmethod
+    def posts(cls, job: Job) -> Seen:
+        """Posts by their id; a redelivery has another arrival time."""
+        return cls(job, {"post_id": F.col("post_id")}, post_shard())
 
+    @classmethod
+    def copies(cls, job: Job, key: str) -> Seen:
+        """Rows by ``key``. Copies share their arrival time, so only that hour's keys are looked at."""
+        keys = {"arrival_second": F.unix_seconds("arrival_ts"), key: F.col(key)}
+        return cls(job, keys, floor_to(F.col("arrival_second"), HOUR))
 
-class SeenPosts:
-    """The ids of all posts delivered so far. A redelivery may come at any time, so none is forgotten."""
+    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Remember a batch's rows, of which there is one per key, and return those that no earlier batch held."""
+        keyed, names = rows.withColumns(self._keys), list(self._keys)
+        fresh = keyed.join(self._table.read(before=batch_id, keys=keyed.select(names)), names, "left_anti")
+        self._table.upsert(fresh.dropna(subset=names), batch_id)
+        return fresh.select(rows.columns)
 
-    def __init__(self, job: Job) -> None:
-        self._ids = KeyedTable(job.spark, f"{job.checkpoint}/seen", "post_id bigint", ["post_id"])
 
-    def admit(self, posts: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch's posts, one row per id, and return those that no earlier batch held."""
-        known = self._ids.read(before=batch_id, keys=posts.select("post_id"))
-        fresh = posts.join(known, "post_id", "left_anti")
-        self._ids.upsert(fresh, batch_id)
-        return fresh
+def without_copies(job: Job, key: str, handle: BatchHandler) -> BatchHandler:
+    """Wrap a handler so that it gets rows with an equal ``key`` only once. It may read its batch several times."""
+    seen = Seen.copies(job, key)
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as distinct:
+            handle(seen.admit(distinct, batch_id), batch_id)
+
+    return handle_once

@@ -6,17 +6,31 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from streamlens.functions.ticks import bucket_start
+from streamlens.sources.files import Files
 from streamlens.sources.scratch import scratch_folder
-from streamlens.sources.tables import table_path
-from streamlens.streaming.job import FINISH, Job
+from streamlens.sources.tables import read_table, table_path
+from streamlens.streaming.job import CATCH_UP, FINISH, Job
+
+PERIOD_SETTING = "spark.streamlens.replay.periodSeconds"
 
 
 def replay_table(spark: SparkSession, folder: str, table: str, job: Callable[..., Job], **options) -> str:
     """Stream a table through a job to its end, and return the job's output location in the scratch folder.
 
-    A stored table's files are in no particular order, so they are taken as one delivery. The jobs order
-    each delivery's rows by arrival themselves, which saves sorting and copying the table first.
+    A stored table's files are in no particular order, so by default they are taken as one delivery, whose rows the
+    job orders itself. For a long history, set ``PERIOD_SETTING``: the table is then copied once into periods of
+    arrival time, and each is processed and committed before the next. The result is the same.
     """
-    work = scratch_folder(spark, job.__name__)
-    job(spark, table_path(folder, table), f"{work}/output", f"{work}/checkpoint", FINISH, **options)
-    return f"{work}/output"
+    work, source = scratch_folder(spark, job.__name__), table_path(folder, table)
+    locations = f"{work}/output", f"{work}/checkpoint"
+    if period := int(spark.conf.get(PERIOD_SETTING, "0")):
+        files, source = Files(spark, work), f"{work}/inbox"
+        rows = read_table(spark, folder, table).withColumn("period", bucket_start("arrival_ts", period))
+        rows.hint("rebalance", "period").write.partitionBy("period").parquet(f"{work}/periods")
+        files.make_folder(source)
+        for start in sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{work}/periods/period=*")):
+            files.move(f"{work}/periods/period={start}", f"{source}/{start}")
+            job(spark, source, *locations, CATCH_UP, **options)
+    job(spark, source, *locations, FINISH, **options)
+    return locations[0]

@@ -20,11 +20,15 @@ from streamlens.operators.sessions import (
     fragments,
     merge_sessions,
 )
-from streamlens.sources.sinks import INITIAL_BATCH, KeyedTable
+from streamlens.operators.skew import salt_of
+from streamlens.sources.files import Files
+from streamlens.sources.keyed import KeyedTable
+from streamlens.sources.sinks import INITIAL_BATCH
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.job import LIVE, Job, Run, cached
 
+STORE_SHARDS = 16
 _COUNTERS = ", ".join(f"{name}: bigint" for name in COUNTERS)
 _STORE = (
     f"ip string, first_heard timestamp, saved struct<last_seen: timestamp, {_COUNTERS}, clickstream: array<string>>,"
@@ -41,11 +45,15 @@ def run_session_store(
     run: Run = LIVE,
     *,
     saved_sessions: str | None = None,
+    shards: int = STORE_SHARDS,
     gap: int = SESSION_GAP,
     max_clicks: int = MAX_CLICKS,
 ) -> Job:
-    """Keep each address's latest session in a store, starting from an earlier run's ``saved_sessions`` table."""
-    store = KeyedTable(spark, output, _STORE, ["ip"])
+    """Keep each address's latest session in a store, starting from an earlier run's ``saved_sessions`` table.
+
+    Addresses are dealt to ``shards`` partitions, a number that must stay the same for the life of the store.
+    """
+    store, files, resumed = _store(spark, output, shards), Files(spark, output), f"{output}/_resumed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with (
@@ -62,9 +70,10 @@ def run_session_store(
             store.upsert(changed.withColumn("first_heard", F.least("first_heard", "first_ts")), batch_id)
 
     with Job(spark, checkpoint, run, interval=10) as job:
-        if saved_sessions is not None and not store.exists():
+        if saved_sessions is not None and not files.exists(resumed):
             saved = spark.read.schema(SCHEMAS["saved_sessions"]).parquet(saved_sessions)
             store.upsert(_as_stored(saved), INITIAL_BATCH)
+            files.make_folder(resumed)
         job.for_each_batch(well_formed_lines(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
     return job
 
@@ -88,7 +97,7 @@ def read_session_store(
     urls = [F.coalesce(part, F.array()) for part in (kept["clickstream"], latest["clicks"]["url"])]
     totals = {name: F.coalesce(kept[name], F.lit(0)) + F.coalesce(latest[name], F.lit(0)) for name in COUNTERS}
     return (
-        KeyedTable(spark, path, _STORE, ["ip"])
+        _store(spark, path)
         .read()
         .withColumn("change", change)
         .withColumn("last_seen", F.greatest(kept["last_seen"], latest["last_ts"]))
@@ -97,6 +106,10 @@ def read_session_store(
     )
 
 
+def _store(spark: SparkSession, path: str, shards: int = STORE_SHARDS) -> KeyedTable:
+    return KeyedTable(spark, path, _STORE, ["ip"], salt_of("ip", shards))
+
+
 def _as_stored(saved: DataFrame) -> DataFrame:
     counters = [F.coalesce(F.col("statuses")[name], F.lit(0)).cast("bigint").alias(name) for name in STATUS_COUNTERS]
     return saved.select("ip", F.struct("last_seen", "session_length", *counters, "clickstream").alias("saved"))

@@ -6,31 +6,33 @@ stored logs. Unlike per-key streaming state, this never sends all of a hot addre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.ticks import next_tick, tick_after
+from streamlens.functions.ticks import bucket_start, next_tick, tick_after
 from streamlens.operators.parsing import ALLOWED_DELAY, is_late, timed_lines, well_formed_lines
 from streamlens.operators.sessions import (
     CLICK_COLUMNS,
     MAX_CLICKS,
     SESSION_GAP,
     SESSION_VIEW,
+    expiry_tick,
     fragments,
     is_live,
     lines_with_placeholders,
+    merge_fragments,
     merge_sessions,
+    number_sessions,
     query_sessions,
     session_progress,
     sessionize,
-    tick_fragments,
     with_clickstream,
 )
-from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch
+from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch, read_result
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.carry import Carry
-from streamlens.streaming.job import LIVE, Job, Run
+from streamlens.streaming.job import BEFORE_TIME, LIVE, Job, Run
 from streamlens.streaming.repeats import without_copies
 
 LIVE_SESSIONS_SQL = f"SELECT ip, session_length, clickstream, statuses.* FROM {SESSION_VIEW}"
@@ -39,12 +41,17 @@ SESSION_UPDATES = (
     "ip string, tick bigint, first_ts timestamp, session_length bigint, clickstream array<string>,"
     " success bigint, error bigint, other bigint"
 )
+SESSION_LIFETIMES = "ip string, first_ts timestamp, last_ts timestamp, session_length bigint, expired_tick bigint"
 EVENT_TIME_SESSIONS = (
     "site string, ip string, first_ts timestamp, last_ts timestamp, session_length bigint,"
     " clickstream array<string>, error bigint"
 )
 
 
+def _latest_line() -> Column:
+    return F.unix_seconds(F.max("last_ts"))
+
+
 def run_session_tracking(
     spark: SparkSession,
     source: Source | str,
@@ -72,19 +79,73 @@ def run_session_tracking(
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             fresh = fragments(batch, width=gap, max_clicks=max_clicks)
-            still_open = carry.rows(fresh, batch_id).where(is_live(carry.horizon(batch_id) - run.disorder, gap))
+            still_open = carry.rows(fresh, batch_id).where(is_live(carry.horizon(batch_id), gap))
             merged = merge_sessions(still_open.unionByName(fresh), gap=gap, max_clicks=max_clicks)
             sessions = carry.save(merged, batch_id)
-            latest = carry.advance_by(sessions, F.unix_seconds(F.max("last_ts")), batch_id)
+            latest = carry.advance(sessions, _latest_line(), batch_id) + run.disorder
             live = with_clickstream(sessions.where(is_live(tick_after(latest, step), gap)))
             answers.replace(query_sessions(live, sql), batch_id)
 
         if not answers.ids():
             answers.replace(initial_answer, INITIAL_BATCH)
-        job.for_each_batch(parse(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
+        job.for_each_batch(parse(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle, ticking=True)
+    return job
+
+
+def _extents(parts: GroupedData) -> DataFrame:
+    length = F.sum("session_length").alias("session_length")
+    merged = parts.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), length)
+    return merged.select("ip", "first_ts", "last_ts", "session_length")
+
+
+def run_session_expiry(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    run: Run = LIVE,
+    *,
+    gap: int = SESSION_GAP,
+    step: int = 10,
+    run_on: int = 900,
+) -> Job:
+    """Move sessions from the snapshots in ``output/live`` to ``output/ended`` by the clock, even without new lines.
+
+    A session ends at the first multiple of ``step`` seconds that is over ``gap`` after its last line. Malformed
+    lines share one placeholder address. When the job is finished, its clock runs on for ``run_on`` seconds.
+    """
+    expiry = expiry_tick(gap, step)
+    with Job(spark, checkpoint, run, interval=10) as job:
+        carry, live = Carry(job), Snapshots(spark, f"{output}/live")
+
+        def publish(sessions: DataFrame, since: int, until: int, batch_id: int) -> None:
+            ended = sessions.where(expiry.between(since + 1, until)).withColumn("expired_tick", expiry)
+            append_batch(ended, f"{output}/ended", batch_id)
+            live.replace(sessions.where(expiry > until), batch_id)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            fresh = _extents(batch.groupBy("ip", bucket_start("first_ts", gap)))
+            parts = carry.rows(fresh, batch_id).where(expiry > carry.horizon(batch_id)).unionByName(fresh)
+            sessions = carry.save(_extents(number_sessions(parts, gap=gap).groupBy("ip", "session")), batch_id)
+            publish(sessions, BEFORE_TIME, carry.advance(sessions, _latest_line(), batch_id), batch_id)
+
+        ends = [F.col("arrival_ts").alias(name) for name in ("first_ts", "last_ts")]
+        lines = lines_with_placeholders(job.read(source, "access_log"))
+        job.for_each_batch(lines.select("ip", *ends, F.lit(1).alias("session_length")), handle, ticking=True)
+        if job.finishing:
+            carry.flush(publish, until=carry.horizon() + run.disorder + run_on)
     return job
 
 
+def read_session_lifetimes(spark: SparkSession, output: str) -> DataFrame:
+    """Every session of :func:`run_session_expiry` once, as of its last whole batch. Live ones have no expiry yet."""
+    live = Snapshots(spark, f"{output}/live")
+    latest = live.ids()[-1:]
+    ended = read_result(spark, f"{output}/ended", f"{SESSION_LIFETIMES}, batch bigint")
+    settled = ended.where(F.col("batch") <= max(latest, default=INITIAL_BATCH)).drop("batch")
+    return settled.unionByName(live.read(latest, SESSION_LIFETIMES))
+
+
 def run_session_updates(
     spark: SparkSession,
     source: Source | str,
@@ -100,7 +161,7 @@ def run_session_updates(
     if step > gap:
         raise ValueError("updates must not be further apart than the session gap")
     with Job(spark, checkpoint, run, interval=10) as job:
-        carry, tick = Carry(job), F.col("tick")
+        carry, tick, own_tick = Carry(job), F.col("tick"), next_tick("last_ts", step)
 
         def publish(per_tick: DataFrame, since: int, until: int, batch_id: int) -> None:
             updates = session_progress(per_tick.where(tick <= until), gap, max_clicks)
@@ -108,14 +169,17 @@ def run_session_updates(
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             since, fresh = carry.horizon(batch_id), fragments(batch, width=step, max_clicks=max_clicks)
-            carried, reported = carry.rows(fresh, batch_id), next_tick("last_ts", step) <= since
+            # Lines whose update is past go into the next one.
+            fresh = fresh.withColumn("tick", F.greatest(own_tick, F.lit(tick_after(since, step))))
+            carried, reported = carry.rows(fresh, batch_id), tick <= since
             history = merge_sessions(carried.where(reported), gap=gap, max_clicks=max_clicks).where(is_live(since, gap))
-            parts = history.unionByName(carried.where(~reported)).unionByName(fresh)
-            per_tick = carry.save(tick_fragments(parts, step, max_clicks), batch_id)
-            until = carry.advance_by(per_tick, F.unix_seconds(F.max("last_ts")) - run.disorder, batch_id)
+            parts = history.withColumn("tick", own_tick).unionByName(carried.where(~reported)).unionByName(fresh)
+            per_tick = carry.save(merge_fragments(parts, ["ip", "tick"], max_clicks), batch_id)
+            until = carry.advance(per_tick, _latest_line(), batch_id)
             publish(per_tick, since, until, batch_id)
 
-        job.for_each_batch(well_formed_lines(job.read(source, "access_log")).select(*CLICK_COLUMNS), handle)
+        lines = well_formed_lines(job.read(source, "access_log")).select(*CLICK_COLUMNS)
+        job.for_each_batch(lines, handle, ticking=True)
         if job.finishing:
             carry.flush(publish)
     return job
@@ -151,13 +215,14 @@ def run_event_time_sessions(
             since, fresh = carry.horizon(batch_id), fragments(batch.where(~late), visitor, gap, max_clicks, "event_ts")
             parts = carry.rows(fresh, batch_id).where(settled_at >= since).unionByName(fresh)
             sessions = carry.save(merge_sessions(parts, visitor, gap, max_clicks), batch_id)
-            until = carry.advance_by(batch, F.unix_seconds(F.max("arrival_ts")) - run.disorder, batch_id)
-            publish(sessions, since, until, batch_id)
+            until = carry.advance(batch, F.unix_seconds(F.max("arrival_ts")), batch_id)
+            # A line delivered after its session was written makes a session of its own, which is due at once.
+            publish(sessions, BEFORE_TIME, until, batch_id)
 
         lines = timed_lines(job.read(source, "access_log")).select(
             "seq", "arrival_ts", "event_ts", *visitor, "url", "status", F.when(late, F.col("line")).alias("line")
         )
-        job.for_each_batch(lines, without_copies(job, "seq", handle))
+        job.for_each_batch(lines, without_copies(job, "seq", handle), ticking=True)
         if job.finishing:
             carry.flush(publish)
     return job

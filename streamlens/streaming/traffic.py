@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.access_log import is_failure, status_class
-from streamlens.functions.ticks import MINUTE, bucket_start
+from streamlens.functions.access_log import as_byte_total, is_failure, status_class, summable_bytes
+from streamlens.functions.ticks import HOUR, MINUTE, bucket_start
 from streamlens.operators.parsing import (
     ALLOWED_DELAY,
     is_late,
@@ -16,21 +16,22 @@ from streamlens.operators.parsing import (
     with_event_time,
 )
 from streamlens.operators.sketches import distinct_estimate, distinct_sketch
-from streamlens.operators.windows import WINDOW_SECONDS, sums, window_sums
-from streamlens.sources.sinks import KeyedTable
+from streamlens.operators.windows import WINDOW_SECONDS, in_every_window, sums, window_sums
+from streamlens.sources.keyed import KeyedTable
 from streamlens.sources.streams import Source
-from streamlens.streaming.job import END_OF_TIME, LIVE, Job, Run
-from streamlens.streaming.panes import closed_counts, publish_ticks
+from streamlens.streaming.job import LIVE, Job, Run
+from streamlens.streaming.panes import Windows
 from streamlens.streaming.repeats import without_copies
 
 WINDOW_VISITORS = "tick bigint, requests bigint, visitors bigint"
 STATUS_COUNTS = "tick bigint, status_class string, n bigint"
 LATE_LINES = "seq bigint, site string, arrival_ts timestamp, event_ts timestamp, line string"
 MINUTE_TRAFFIC = (
-    "site string, minute_start bigint, requests bigint, failure bigint, late bigint, total_bytes bigint,"
+    "site string, minute_start bigint, requests bigint, failure bigint, late bigint, total_bytes decimal(38, 0),"
     " last_arrival timestamp"
 )
-_SITE_MINUTE = ("site", "minute_start")
+_SITE_MINUTE = ("minute_start", "site")
+_HOUR_SHARDS = 1024
 
 
 def run_window_visitors(
@@ -44,16 +45,15 @@ def run_window_visitors(
     slide: int = 10,
 ) -> Job:
     """Estimate the distinct addresses of each window by merging one small sketch per pane."""
+
+    def report(panes: DataFrame, ticks: range) -> DataFrame:
+        windows = in_every_window(panes, size, slide, ticks).groupBy("tick")
+        return windows.agg(F.sum("n").alias("requests"), distinct_estimate("sketch").alias("visitors"))
+
     with Job(spark, checkpoint, run, interval=10) as job:
-        lines = job.with_watermark(well_formed_lines(job.read(source, "access_log")).select("arrival_ts", "ip"))
-        panes = lines.groupBy(F.window("arrival_ts", f"{slide} seconds")).agg(
-            F.count("ip").alias("requests"), distinct_sketch("ip").alias("sketch")
-        )
-        windows = panes.groupBy(F.window("window", f"{size} seconds", f"{slide} seconds")).agg(
-            F.sum("requests").alias("requests"), distinct_estimate("sketch").alias("visitors")
-        )
-        ticks = windows.select(F.unix_seconds("window.end").alias("tick"), "requests", "visitors")
-        job.to_files(ticks.where(F.col("requests") > 0), output)
+        lines = well_formed_lines(job.read(source, "access_log")).select("arrival_ts", "ip")
+        sketches = Windows(job, lines, size=size, slide=slide, measures=[distinct_sketch("ip").alias("sketch")])
+        sketches.publish(report, output, tail=size - slide)
     return job
 
 
@@ -80,29 +80,25 @@ def run_event_time_status_counts(
         set_aside = lines.where(late).select("seq", "site", "arrival_ts", "event_ts", "line")
         job.to_files(set_aside, f"{output}/late", "late")
 
-        on_time = lines.where(~late).select("event_ts", status_class(F.col("status")).alias("status_class"))
-        counted = job.with_watermark(on_time, "event_ts", allowed_delay, keep_end=True)
-        # Spark follows the slower of two watermarks. This one passes on no rows, but keeps a site whose
-        # clock runs ahead from closing windows that other sites are still filling.
-        arrivals = job.with_watermark(log.select(F.col("arrival_ts").alias("event_ts")), "event_ts", allowed_delay)
-        rows = counted.unionByName(arrivals.where(F.unix_seconds("event_ts") > END_OF_TIME), allowMissingColumns=True)
+        def report(panes: DataFrame, ticks: range) -> DataFrame:
+            return window_sums(panes, ["status_class"], ["n"], size, slide, ticks)
 
-        def report(held: DataFrame, ticks: range) -> DataFrame:
-            return window_sums(held.dropna(), ["status_class"], ["n"], size, slide, ticks)
-
-        panes = closed_counts(rows, ["status_class"], slide, "event_ts")
-        publish_ticks(job, panes, f"{output}/counts", report, size=size, slide=slide)
+        on_time = lines.where(~late).withColumn("status_class", status_class(F.col("status")))
+        rows = on_time.select("arrival_ts", "event_ts", "status_class")
+        counts = Windows(job, rows, size=size, slide=slide, keys=["status_class"], ts="event_ts", delay=allowed_delay)
+        counts.publish(report, f"{output}/counts", tail=size - slide)
     return job
 
 
+def _minute_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Laid out by logged hour. The hours go round a fixed set of shards, so wrong clocks can't make countless ones."""
+    shard = F.pmod(F.floor(F.col("minute_start") / HOUR), F.lit(_HOUR_SHARDS))
+    return KeyedTable(spark, path, MINUTE_TRAFFIC, _SITE_MINUTE, shard)
+
+
 def _add_up_minutes(rows: DataFrame) -> DataFrame:
-    # A total beyond bigint becomes null; an error would stop the job at this batch for good.
-    total_bytes = F.when(F.count("total_bytes") == F.count("*"), F.try_sum("total_bytes"))
-    return rows.groupBy(*_SITE_MINUTE).agg(
-        *sums(["requests", "failure", "late"]),
-        total_bytes.alias("total_bytes"),
-        F.max("last_arrival").alias("last_arrival"),
-    )
+    totals = sums(["requests", "failure", "late", "total_bytes"])
+    return rows.groupBy(*_SITE_MINUTE).agg(*totals, F.max("last_arrival").alias("last_arrival"))
 
 
 def run_minute_traffic(
@@ -115,7 +111,7 @@ def run_minute_traffic(
     allowed_delay: int = ALLOWED_DELAY,
 ) -> Job:
     """Keep traffic per site and logged minute, correcting a minute however late its lines come."""
-    table = KeyedTable(spark, output, MINUTE_TRAFFIC, _SITE_MINUTE)
+    table = _minute_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         single_lines = batch.withColumns({"requests": F.lit(1), "last_arrival": F.col("arrival_ts")})
@@ -129,7 +125,7 @@ def run_minute_traffic(
             bucket_start("event_ts", MINUTE).alias("minute_start"),
             is_failure(F.col("status")).cast("int").alias("failure"),
             is_late(allowed_delay).cast("int").alias("late"),
-            F.coalesce("bytes", F.lit(0)).alias("total_bytes"),
+            summable_bytes().alias("total_bytes"),
         )
         job.for_each_batch(lines, without_copies(job, "seq", handle))
     return job
@@ -137,4 +133,4 @@ def run_minute_traffic(
 
 def read_minute_traffic(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`run_minute_traffic` keeps."""
-    return KeyedTable(spark, path, MINUTE_TRAFFIC, _SITE_MINUTE).read()
+    return _minute_table(spark, path).read().withColumn("total_bytes", as_byte_total(F.col("total_bytes")))

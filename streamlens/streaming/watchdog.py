@@ -1,7 +1,7 @@
 """A wall-clock watchdog for log feeds.
 
-Windows close only when later rows arrive, so the windowed jobs can't notice a feed that stops for good.
-This job uses processing-time timers, which fire without any input.
+One query reduces each batch to a *pulse* per site. A second one keeps a processing-time timer for every site,
+which fires without any input.
 """
 
 from __future__ import annotations
@@ -11,52 +11,83 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from streamlens.sources.sinks import read_folders
 from streamlens.sources.streams import Source
 from streamlens.streaming.job import LIVE, Job, Mode, Run
+from streamlens.streaming.relay import Relay
 
 FEED_EVENTS = (
     "site string, event string, lines bigint, last_arrival timestamp, noticed_at timestamp, silent_seconds double"
 )
+WHOLE_FEED = "*"
 
+_PULSES = "site string, lines bigint, last_arrival bigint"
 _EVENTS = "site string, event string, lines bigint, last_arrival bigint, noticed_at bigint, silent_ms bigint"
 _STATE = "lines bigint, last_arrival bigint, heard_at bigint, stalled boolean"
 
 
-def _pulses(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce an input partition to one row per site before the shuffle."""
-    parts = [frame.groupby("site")["arrival"].agg(["size", "max"]) for frame in frames]
-    if parts:
-        yield pd.concat(parts).groupby("site").agg(lines=("size", "sum"), last_arrival=("max", "max")).reset_index()
+def _pulses(lines: DataFrame) -> DataFrame:
+    """A batch's lines and last arrival, per site and for the whole feed."""
+    last_arrival = F.unix_micros(F.max("arrival_ts")).alias("last_arrival")
+    return lines.rollup("site").agg(F.count("*").alias("lines"), last_arrival).fillna(WHOLE_FEED)
+
+
+def _expected(spark: SparkSession, sites: str | None) -> DataFrame:
+    """Pulses without lines, which start the timers of the registered sites and of the whole feed."""
+    registered = read_folders(spark, [sites] if sites else [], "site string")
+    return registered.union(spark.range(1).select(F.lit(WHOLE_FEED))).withColumn("lines", F.lit(0))
 
 
 def _watch(patience_ms: int, key: tuple, pulses: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     now = state.getCurrentProcessingTimeMs()
-    lines, last_arrival, heard_at, was_stalled = state.get if state.exists else (0, 0, now, False)
+    lines, last_arrival, heard_at, was_stalled = state.get if state.exists else (0, None, now, False)
     if state.hasTimedOut:
         state.update((lines, last_arrival, heard_at, True))
     else:
-        for pulse in pulses:
-            lines, last_arrival = lines + int(pulse["lines"].sum()), max(last_arrival, int(pulse["last_arrival"].max()))
+        fresh = pd.concat(pulses)
+        arrivals = [int(arrival) for arrival in (last_arrival, *fresh["last_arrival"]) if pd.notna(arrival)]
+        lines, last_arrival = lines + int(fresh["lines"].sum()), max(arrivals, default=None)
         state.update((lines, last_arrival, now, False))
-        state.setTimeoutDuration(patience_ms)
+        # Once the feed has started, its sites' timers take over.
+        if key[0] != WHOLE_FEED or not lines:
+            state.setTimeoutDuration(patience_ms)
     if state.hasTimedOut or was_stalled:
         event = {"site": key[0], "event": "stalled" if state.hasTimedOut else "resumed", "lines": lines}
         yield pd.DataFrame([{**event, "last_arrival": last_arrival, "noticed_at": now, "silent_ms": now - heard_at}])
 
 
 def run_stall_watchdog(
-    spark: SparkSession, source: Source | str, output: str, checkpoint: str, run: Run = LIVE, *, patience: float = 30.0
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    run: Run = LIVE,
+    *,
+    patience: float = 30.0,
+    sites: str | None = None,
 ) -> Job:
-    """Log ``stalled`` once when a site delivers nothing for ``patience`` seconds, and ``resumed`` on its return."""
+    """Log ``stalled`` once when a site delivers nothing for ``patience`` seconds, and ``resumed`` on its return.
+
+    The sites in the register ``sites`` are watched from the first launch, and all others from their first line.
+    A feed that brings no line at all is reported under the site ``*``.
+    """
     if run.mode is not Mode.LIVE:
         raise ValueError("the watchdog measures real time and can only run live")
     with Job(spark, checkpoint, run) as job:
-        arrivals = job.read(source, "access_log").select("site", F.unix_micros("arrival_ts").alias("arrival"))
-        pulses = arrivals.mapInPandas(_pulses, "site string, lines bigint, last_arrival bigint")
+        relay = Relay(job)
+
+        def take_pulses(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                relay.append(_pulses(batch).unionByName(_expected(spark, sites), allowMissingColumns=True), batch_id)
+            elif not batch.isEmpty():
+                relay.append(_pulses(batch), batch_id)
+
+        job.for_each_batch(job.read(source, "access_log").drop("seq", "line"), take_pulses, "pulses", ticking=True)
+        pulses = relay.stream(_PULSES)
         events = pulses.groupBy("site").applyInPandasWithState(
             partial(_watch, round(patience * 1000)), _EVENTS, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
         )
@@ -74,12 +105,10 @@ def run_stall_watchdog(
 
 
 def quiet_for(job: Job, seconds: float) -> bool:
-    """Whether a completed batch began more than ``seconds`` after the last batch with input had ended."""
-    triggers = job.queries[0].recentProgress
-    batches = [progress for progress in triggers if "addBatch" in progress.durationMs]
+    """Whether the timers were checked more than ``seconds`` after the last pulses had been taken in."""
+    batches = [progress for progress in job.queries[-1].recentProgress if "addBatch" in progress.durationMs]
     if not batches:
-        # A trigger that ran no batch found a source without any file.
-        return bool(triggers)
+        return False
     heard = next((progress for progress in reversed(batches) if progress.numInputRows), batches[0])
     elapsed = datetime.fromisoformat(batches[-1].timestamp) - datetime.fromisoformat(heard.timestamp)
     return elapsed > timedelta(seconds=seconds, milliseconds=heard.batchDuration)

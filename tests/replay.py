@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row, SparkSession
 
+from streamlens.sources.files import Files
 from streamlens.sources.sinks import read_result
 from streamlens.sources.tables import table_path
 from streamlens.streaming.job import Job, Run
@@ -43,6 +47,40 @@ def lose_last_commits(checkpoint: Path) -> None:
             (commits / f".{max(batches)}.crc").unlink(missing_ok=True)
 
 
+class Crash(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def crashing(monkeypatch, after_renames: int) -> Iterator[None]:
+    """Fail the batch that is about to publish something once so many things have been published."""
+    move, renames = Files.move, count()
+
+    def move_or_crash(files: Files, source: str, target: str) -> None:
+        if next(renames) >= after_renames:
+            raise Crash("made to crash")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "move", move_or_crash)
+        try:
+            yield
+        except (Crash, StreamingQueryException) as error:
+            assert "made to crash" in str(error)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Run whole jobs under SQL settings that are otherwise unset."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def eventually(condition: Callable[[], object], seconds: float = 120) -> None:
     """Wait until a condition holds, and fail if it doesn't in time."""
     deadline = time.monotonic() + seconds

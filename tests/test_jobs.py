@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from streamlens.sources.archives import read_request_records
-from streamlens.sources.sinks import Snapshots, read_result
+from streamlens.sources.request_archive import read_request_records
+from streamlens.sources.sinks import Batches, Snapshots, read_result
 from streamlens.sources.streams import Source, connection_options, stream_raw_lines
 from streamlens.sources.tables import SCHEMAS
-from streamlens.streaming import capture, feed, ingest, landing, posts, rankings, sessions, traffic
+from streamlens.streaming import (
+    alarms,
+    capture,
+    feed,
+    ingest,
+    landing,
+    matching,
+    panes,
+    posts,
+    rankings,
+    sessions,
+    traffic,
+)
 from streamlens.streaming.job import CATCH_UP, FINISH, Mode, Run
+from streamlens.streaming.panes import DELAYED_ROWS
 from tests.compare import assert_distinct_estimates, exact_window_visitors
 from tests.replay import deliver, in_arrival_order, lose_last_commits
-from tests.tables import START, at, log_line, log_rows, post_rows
+from tests.tables import START, arrow_table, at, log_line, log_rows, post_rows
 
 
 def test_an_empty_batch_exports_no_file(rig):
@@ -93,6 +107,85 @@ def test_rows_delivered_out_of_order_count_within_the_allowed_disorder(rig):
     assert [(row.name, row.n) for row in rig.rows(rankings.TOP_REQUEST_PARTS)] == [("PUT", n) for n in (1, 1, 2, 1, 1)]
 
 
+def deliver_interleaved(rig, table: str, rows: list[tuple]) -> Run:
+    """Land three files that each span the whole time, and return a run that takes them one by one."""
+    for turn in range(3):
+        rig.deliver(table, rows[turn::3])
+    return Run(Mode.FINISH, files_per_batch=1)
+
+
+def test_posts_far_out_of_order_all_count_and_are_listed_as_delayed(rig):
+    rig.run(posts.run_post_lengths, deliver_interleaved(rig, "posts", post_rows([(n, "text") for n in range(300)])))
+    assert rig.rows(posts.POST_LENGTHS)[-1].total_posts == 300
+    assert [row.due_tick - START - 1 for row in rig.rows(DELAYED_ROWS, "_delayed")] == [n for n in range(295) if n % 3]
+
+
+def test_posts_far_out_of_order_are_all_captured(rig):
+    rig.run(capture.run_post_capture, deliver_interleaved(rig, "posts", post_rows([(n, str(n)) for n in range(30)])))
+    saved = capture.read_capture(rig.spark, str(rig.output)).collect()
+    assert sorted(int(row.line) for row in saved) == list(range(30)) and max(row.total_posts for row in saved) == 30
+
+
+def test_lines_far_out_of_order_count_in_a_whole_window(rig):
+    run = deliver_interleaved(rig, "access_log", log_rows([(n, log_line(referrer="blog")) for n in range(300)]))
+    rig.run(rankings.run_top_referrers, run, size=5)
+    assert sum(row.n for row in rig.rows(rankings.TOP_REFERRERS)) == 300 * 5
+
+
+def test_errors_far_out_of_order_are_each_reported_once(rig):
+    rows = log_rows([(100 * n, log_line(status=500)) for n in range(20)])
+    rig.run(matching.run_retry_matching, deliver_interleaved(rig, "access_log", rows + rows))
+    assert [row.seq for row in rig.rows(matching.RETRIES)] == list(range(20))
+
+
+def test_a_copy_delivered_an_hour_late_is_stored_once(rig):
+    first, second = log_rows([(0, log_line()), (3700, log_line())])
+    for delivery in (first, second, first):
+        rig.deliver("access_log", [delivery])
+    rig.run(ingest.run_log_ingest, Run(Mode.CATCH_UP, files_per_batch=1))
+    assert [row.seq for row in rig.rows(ingest.REQUEST_TABLE, "requests")] == [0, 1]
+
+
+def test_posts_from_before_1970_count(rig):
+    rig.deliver("posts", post_rows([(-START - 100, "old"), (0, "new")]))
+    rig.run(posts.run_post_lengths, FINISH)
+    assert [(row.tick, row.total_posts) for row in rig.rows(posts.POST_LENGTHS)] == [(-99, 1), (START + 1, 2)]
+
+
+def test_lines_from_before_1970_are_monitored(rig):
+    rig.deliver("access_log", log_rows([(-START - 100, log_line()), (-START - 99, log_line())]))
+    rig.run(alarms.run_error_alarm, FINISH)
+    assert [(row.tick, row.success) for row in rig.rows(alarms.ERROR_TIMELINE)] == [(-99, 1), (-98, 2)]
+
+
+def test_a_pane_is_written_at_most_three_times_however_long_the_window(rig, monkeypatch):
+    written, append = Counter(), Batches.append
+
+    def append_and_count(table: Batches, rows, batch_id: int) -> None:
+        append(table, rows, batch_id)
+        written.update(row.pane for row in table.read([batch_id], "pane bigint").collect())
+
+    monkeypatch.setattr(Batches, "append", append_and_count)
+    monkeypatch.setattr(panes, "MERGE_PIECES", 2)
+    for row in log_rows([(n, log_line(referrer="blog")) for n in range(12)]):
+        rig.deliver("access_log", [row])
+    rig.run(rankings.run_top_referrers, Run(Mode.FINISH, files_per_batch=1))
+    assert len(written) == 12 and max(written.values()) == 3
+    assert [row.n for row in rig.rows(rankings.TOP_REFERRERS)][:13] == [*range(1, 13), 12]
+
+
+def test_only_the_open_tail_is_carried_for_matching(rig):
+    rig.deliver("access_log", log_rows([(10 * n, log_line(status=200 if n % 50 else 500)) for n in range(1020)]))
+    rig.run(matching.run_retry_matching, CATCH_UP)
+    assert Snapshots(rig.spark, str(rig.checkpoint / "carry")).latest().count() <= 32
+
+
+def test_lines_are_not_held_without_end_for_a_silent_post_stream(rig, tmp_path):
+    deliver(arrow_table("access_log", log_rows([(100 * n, log_line()) for n in range(1000)])), tmp_path / "log")
+    rig.run(matching.run_link_traffic, CATCH_UP, log_source=str(tmp_path / "log"), max_lag=1000)
+    assert Snapshots(rig.spark, str(rig.checkpoint / "carry")).latest().count() == 17
+
+
 def test_a_finished_job_takes_no_more_input(rig):
     rig.run(ingest.run_request_export, FINISH)
     with pytest.raises(RuntimeError, match="cannot take more input"):

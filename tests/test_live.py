@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import time
 
-import pytest
-
 from streamlens.operators.health import AlarmRule
 from streamlens.plans import streams
-from streamlens.streaming import alarms, capture, rankings, watchdog
-from streamlens.streaming.job import Mode, Run
+from streamlens.sources.sinks import Snapshots
+from streamlens.streaming import alarms, capture, outages, rankings, sessions, watchdog
+from streamlens.streaming.job import CATCH_UP, Mode, Run
 from tests.replay import eventually
-from tests.tables import START, log_line, log_rows, post_rows
+from tests.tables import START, log_line, log_rows, post_rows, write_tables
 
 BRISK = Run(interval=0.2)
-WITH_HEARTBEAT = Run(interval=0.2, heartbeat=True)
 
 
 def test_the_watchdog_warns_once_per_silence_and_notes_the_return(rig):
@@ -30,33 +28,84 @@ def test_the_watchdog_warns_once_per_silence_and_notes_the_return(rig):
     assert events() == [("stalled", 2), ("resumed", 3), ("stalled", 3)]
 
 
-def test_watching_a_folder_without_files_ends(spark, tmp_path):
+def test_a_feed_that_never_starts_is_reported(spark, tmp_path):
     (tmp_path / "access_log.parquet").mkdir()
-    assert streams.live_stall_watchdog(spark, str(tmp_path)).collect() == []
+    (warning,) = streams.live_stall_watchdog(spark, str(tmp_path)).collect()
+    assert warning[:4] == ("*", "stalled", 0, None)
+
+
+def test_a_registered_site_that_never_sends_is_reported(rig, tmp_path):
+    register = write_tables(tmp_path, sites=[("a.example", None), ("mute.example", None)])
+    rig.deliver("access_log", log_rows([(0, log_line())]))
+    rig.run(watchdog.run_stall_watchdog, BRISK, patience=1, sites=f"{register}/sites.parquet")
+    eventually(lambda: rig.rows(watchdog.FEED_EVENTS))
+    assert {row.site: row.lines for row in rig.rows(watchdog.FEED_EVENTS)} == {"a.example": 1, "mute.example": 0}
 
 
 def test_a_heartbeat_raises_the_stall_flag_although_no_row_follows(rig):
     rig.deliver("access_log", log_rows([(time.time() - START, log_line())]))
-    rig.run(alarms.run_error_alarm, WITH_HEARTBEAT, rule=AlarmRule(stall_after=2))
+    rig.run(alarms.run_error_alarm, BRISK, rule=AlarmRule(stall_after=2))
     eventually(lambda: any(row.stalled for row in rig.rows(alarms.ERROR_TIMELINE)))
     assert [(row.success, row.stalled) for row in rig.rows(alarms.ERROR_TIMELINE)[:4]] == [*[(1, False)] * 3, (1, True)]
+    # What the second query has taken in is not kept.
+    oldest = min(rig.checkpoint.glob("relay/batch=*"))
+    eventually(lambda: not oldest.exists())
 
 
 def test_a_heartbeat_drains_a_ranking_and_is_not_ranked_itself(rig):
     rig.deliver("access_log", log_rows([(time.time() - START, log_line(referrer="https://blog.test/"))]))
-    rig.run(rankings.run_top_referrers, WITH_HEARTBEAT, size=3)
+    rig.run(rankings.run_top_referrers, BRISK, size=3)
     eventually(lambda: len(rig.rows(rankings.TOP_REFERRERS)) >= 3)
     assert [row[1:] for row in rig.rows(rankings.TOP_REFERRERS)] == [(1, "https://blog.test/", 1)] * 3
 
 
+def test_an_outage_shows_while_it_lasts_and_a_line_held_up_by_it_still_counts(rig):
+    def timeline():
+        return rig.rows(outages.OUTAGE_TIMELINE)
+
+    rig.deliver("access_log", log_rows([(0, log_line(referrer="first"))]))
+    job = rig.run(outages.run_outage_monitor, BRISK, size=3, stall_after=3)
+    eventually(lambda: len(timeline()) >= 8)
+    shown = [(row.success, row.top_referrers, row.stalled) for row in timeline()[:8]]
+    assert shown == [(1, ["first"], False)] * 3 + [(0, [], False)] * 4 + [(0, [], True)]
+
+    job.stop()
+    rig.deliver("access_log", log_rows([(1, log_line(referrer="held up"))]))
+    rig.run(outages.run_outage_monitor, BRISK, size=3, stall_after=3)
+    eventually(lambda: sum(row.top_referrers == ["held up"] for row in timeline()) == 3)
+    ticks = [row.tick - START for row in timeline()]
+    assert ticks == list(range(1, len(ticks) + 1))
+
+
+def test_idle_sessions_leave_the_live_view_by_the_wall_clock(rig):
+    rig.deliver("access_log", log_rows([(0, log_line())]))
+    rig.run(sessions.run_session_tracking, CATCH_UP, gap=3, step=1)
+    view = Snapshots(rig.spark, str(rig.output))
+    assert view.latest().count() == 1
+    job = rig.run(sessions.run_session_tracking, Run(interval=1), gap=3, step=1)
+    job.wait(until=lambda: view.ids()[-1] >= 6)
+    assert view.latest().count() == 0
+
+
+def test_an_idle_session_is_ended_once_without_another_line(rig):
+    rig.deliver("access_log", log_rows([(0, log_line()), (1, log_line())]))
+    job = rig.run(sessions.run_session_expiry, BRISK, gap=2, step=1)
+    eventually(lambda: rig.rows(sessions.SESSION_LIFETIMES, "ended"))
+    job.stop()
+    rig.run(sessions.run_session_expiry, CATCH_UP, gap=2, step=1)
+    (session,) = sessions.read_session_lifetimes(rig.spark, str(rig.output)).collect()
+    assert (session.session_length, session.expired_tick) == (2, START + 4)
+    assert Snapshots(rig.spark, str(rig.checkpoint / "carry")).latest().count() == 0
+
+
 def test_a_live_capture_stops_by_itself(rig):
-    job, deadline = rig.run(capture.run_post_capture, BRISK, quota=1), time.monotonic() + 120
+    job = rig.run(capture.run_post_capture, BRISK, quota=1)
     rig.deliver("posts", post_rows([(0, "one"), (1, "two"), (2, "three"), (30, "four")]))
-    job.wait(until=lambda: time.monotonic() > deadline)
-    assert time.monotonic() < deadline
+    eventually(lambda: not job.queries[0].isActive)
+    assert job.queries[0].exception() is None
     assert [row.line for row in sorted(capture.read_capture(rig.spark, str(rig.output)).collect())] == ["one", "two"]
 
 
-def test_a_heartbeat_is_refused_where_it_would_overtake_a_backlog():
-    with pytest.raises(ValueError, match="heartbeat"):
-        Run(Mode.CATCH_UP, heartbeat=True)
+def test_there_is_no_heartbeat_where_it_would_overtake_a_backlog():
+    runs = [Run(), Run(heartbeat=False), Run(Mode.CATCH_UP), Run(files_per_batch=1)]
+    assert [run.follows_wall_clock for run in runs] == [True, False, False, False]

@@ -10,6 +10,7 @@ from streamlens.catalog import REPORTS
 from streamlens.plans import streams
 from streamlens.plans.definitions import defined_reports
 from tests.compare import assert_matches_definition
+from tests.tables import at, log_line, log_rows, write_tables
 
 STORED_REPORTS = [name for name in defined_reports() if not hasattr(streams, name)]
 
@@ -28,8 +29,9 @@ def test_awkward_tables(spark, awkward, capsys, name):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_traffic_gives_no_rows(spark, empty, name):
-    assert REPORTS[name](spark, empty).collect() == []
+def test_no_traffic_gives_nothing_but_a_warning(spark, empty, name):
+    warnings = [("*", "stalled")] if name == "live_stall_watchdog" else []
+    assert [row[:2] for row in REPORTS[name](spark, empty).collect()] == warnings
 
 
 def test_a_ranking_scans_two_columns_and_matches_each_line_once(spark, awkward, capsys):
@@ -39,3 +41,22 @@ def test_a_ranking_scans_two_columns_and_matches_each_line_once(spark, awkward,
     plan = capsys.readouterr().out.partition("Initial Plan")[0]
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<arrival_ts:timestamp,line:string>"]
     assert len([step for step in plan.splitlines() if "RLIKE" in step and "FileScan" not in step]) == 1
+
+
+@pytest.mark.parametrize("name", ["traffic_rollup", "late_traffic_upsert"])
+def test_a_byte_total_beyond_bigint_is_null(spark, tmp_path, name):
+    log = log_rows([(0, log_line(size=2**63 - 1)), (0, log_line(size=1)), (4000, log_line(4000, size=2**63 - 1))])
+    rows = REPORTS[name](spark, write_tables(tmp_path, access_log=log)).collect()
+    assert {(row.requests, row.total_bytes) for row in rows} == {(2, None), (1, 2**63 - 1)}
+
+
+def test_repeated_extra_keys_inside_a_message_are_ignored(spark, tmp_path):
+    payloads = [
+        '{"id":1,"user":{"x":1,"id":7,"x":2}}',
+        '{"id":2,"user":{"x":1,"x":2,"id":"7"}}',
+        '{"id":3,"user":"{\\"id\\":7}"}',
+        '{"delete":{"why":{"a":1,"a":2},"id":1}}',
+    ]
+    folder = write_tables(tmp_path, post_feed=[(seq, at(0), payload) for seq, payload in enumerate(payloads)])
+    assert [row.author_id for row in sorted(REPORTS["post_feed_ingest"](spark, folder).collect())] == [7, None, None]
+    assert sorted(row.post_id for row in REPORTS["post_store_merge"](spark, folder).collect()) == [2, 3]

@@ -6,16 +6,22 @@ import pytest
 
 from streamlens.plans import streams
 from streamlens.plans.definitions import defined_reports
+from streamlens.sources.streams import Source
+from streamlens.sources.tables import SCHEMAS
+from streamlens.streaming import capture, landing
 from streamlens.streaming.job import CATCH_UP, FINISH
+from streamlens.streaming.replay import PERIOD_SETTING
 from tests.compare import assert_matches_definition
-from tests.replay import deliver, in_arrival_order, lose_last_commits
+from tests.replay import crashing, deliver, in_arrival_order, lose_last_commits, settings
+from tests.tables import post_rows
 
 STREAMED_REPORTS = [name for name in defined_reports() if hasattr(streams, name)]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.fixture
 def interrupted(monkeypatch, rig, tmp_path):
-    """Run each job three times, on a third of its input each, and repeat the last batch of the second run."""
+    """Give each job its input in thirds. The second is first failed between two writes, and later repeated."""
 
     def replay(spark, folder, table, job, **options):
         feeds = {rig.inbox: in_arrival_order(folder, table, [0.31, 0.77])}
@@ -25,6 +31,9 @@ def interrupted(monkeypatch, rig, tmp_path):
         for turn, run in enumerate([CATCH_UP, CATCH_UP, FINISH]):
             for inbox, deliveries in feeds.items():
                 deliver(deliveries[turn], inbox)
+            if turn == 1:
+                with crashing(monkeypatch, after_renames=2), settings(spark, SMALL_SPLITS):
+                    rig.run(job, run, **options)
             rig.run(job, run, **options)
             if turn == 1:
                 lose_last_commits(rig.checkpoint)
@@ -36,3 +45,39 @@ def interrupted(monkeypatch, rig, tmp_path):
 @pytest.mark.parametrize("name", STREAMED_REPORTS)
 def test_stops_and_repeated_batches_change_nothing(spark, awkward, interrupted, name):
     assert_matches_definition(getattr(streams, name)(spark, awkward), name, awkward)
+
+
+@pytest.mark.parametrize("name", ["top_referrers_job", "session_expiry_job", "post_json_archive"])
+def test_a_replay_by_periods_gives_the_same_result(spark, awkward, name):
+    with settings(spark, {PERIOD_SETTING: "3600"}):
+        assert_matches_definition(getattr(streams, name)(spark, awkward), name, awkward)
+
+
+def test_landing_after_a_crash_and_with_other_splits_numbers_each_line_once(rig, monkeypatch):
+    def land() -> None:
+        source = Source(str(rig.inbox), "text")
+        landing.run_line_landing(rig.spark, source, str(rig.output), str(rig.checkpoint), CATCH_UP)
+
+    lines = [f"line {n:040}" for n in range(900)]
+    (rig.inbox / "0.log").write_text("\n".join(lines[:100]))
+    land()
+    (rig.inbox / "1.log").write_text("\n".join(lines[100:]))
+    with crashing(monkeypatch, after_renames=0):
+        land()
+    assert len(rig.rows(SCHEMAS["access_log"])) == 100
+    with settings(rig.spark, SMALL_SPLITS):
+        land()
+    rows = rig.rows(SCHEMAS["access_log"])
+    assert [row.seq for row in rows] == list(range(900)) and sorted(row.line for row in rows) == lines
+
+
+@pytest.mark.parametrize("after_renames", [1, 3, 4])
+def test_a_crash_in_the_batch_that_passes_the_quota_is_made_good(rig, monkeypatch, after_renames):
+    rig.deliver("posts", post_rows([(0, "one"), (1, "two"), (2, "three"), (30, "four")]))
+    with crashing(monkeypatch, after_renames):
+        rig.run(capture.run_post_capture, CATCH_UP, quota=1)
+    rig.run(capture.run_post_capture, CATCH_UP, quota=1)
+    assert [row[1:] for row in sorted(capture.read_capture(rig.spark, str(rig.output)).collect())] == [
+        ("one", 1),
+        ("two", 2),
+    ]

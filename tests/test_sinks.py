@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.sources.files import Files
+from streamlens.sources.keyed import KeyedTable
 from streamlens.sources.log_files import load_log_files, reconcile
+from streamlens.sources.request_archive import RequestArchive
 from streamlens.sources.scratch import materialize, scratch_folder, scratch_scope
-from streamlens.sources.sinks import KeyedTable, Snapshots, append_batch, read_result
-from tests.tables import log_line
+from streamlens.sources.sinks import Snapshots, append_batch, read_result, superseded_folders
+from streamlens.streaming.ingest import run_request_export
+from streamlens.streaming.job import CATCH_UP
+from tests.replay import crashing
+from tests.tables import START, log_line, log_rows
+
+PAIRS = "key int, value int"
 
 
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
@@ -27,24 +36,58 @@ def test_a_failed_batch_leaves_nothing_visible(spark, tmp_path):
     assert read_result(spark, str(tmp_path), "id bigint").count() == 0
 
 
-def test_snapshots_retire_only_versions_of_their_own_run(spark, tmp_path):
+def test_snapshots_remove_their_own_old_versions_and_list_those_of_earlier_runs(spark, tmp_path):
     for batch_ids in (range(3), range(3, 6)):
         table = Snapshots(spark, str(tmp_path))
         for batch_id in batch_ids:
             table.replace(spark.range(batch_id), batch_id)
     assert table.ids() == [1, 2, 4, 5] and table.latest().count() == 5
+    assert superseded_folders(spark, str(tmp_path)) == [f"file:{tmp_path}/batch={batch_id}" for batch_id in (1, 2)]
 
 
 def test_a_keyed_table_keeps_the_newest_rows_through_compactions(spark, tmp_path):
-    schema, expected = "key int, value int", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], F.lit(0), compact_every=2), {}
     for batch_id in range(7):
         changes = {batch_id: batch_id, batch_id // 2: batch_id}
-        table.upsert(spark.createDataFrame(list(changes.items()), schema), batch_id)
+        table.upsert(spark.createDataFrame(list(changes.items()), PAIRS), batch_id)
         assert dict(table.read(before=batch_id).collect()) == expected
         expected |= changes
     assert dict(table.read().collect()) == expected
-    assert len(list((tmp_path / "changes").iterdir())) == 3
+    assert len(list(tmp_path.glob("shard=0/*"))) == 4
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_shard(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], F.col("key") % 10, compact_every=1)
+    table.upsert(spark.createDataFrame([(key, 0) for key in range(100)], PAIRS), 0)
+    before, change = set(tmp_path.rglob("*.parquet")), spark.createDataFrame([(13, 1)], PAIRS)
+    assert [path.split("/")[-3] for path in table.read(keys=change.select("key")).inputFiles()] == ["shard=3"]
+    table.upsert(change, 1)
+    assert {path.parts[-3] for path in set(tmp_path.rglob("*.parquet")) ^ before} == {"shard=3"}
+    assert dict(table.read().collect()) == {key: int(key == 13) for key in range(100)}
+
+
+def test_readers_see_each_exported_record_once_through_an_interrupted_compaction(rig, monkeypatch):
+    def export(*seconds: int) -> None:
+        rig.deliver("access_log", log_rows([(second, log_line(agent="é \\")) for second in seconds]))
+        rig.run(run_request_export, CATCH_UP)
+
+    def seen() -> list[tuple]:
+        intact = [row for row in archive.read().collect() if row.agent == "é \\"]
+        return sorted((row.hour_start - START, row.compacted) for row in intact)
+
+    archive = RequestArchive(rig.spark, str(rig.output))
+    export(0, 3600)
+    export(10, 7200)
+    with crashing(monkeypatch, after_renames=1):
+        archive.compact()
+    assert seen() == [(0, True), (0, True), (3600, False), (7200, False)]
+    assert (archive.compact(), archive.compact()) == ([START + 3600], [])
+    assert len(list(rig.output.glob("_compacted/hour_start=*/part-*"))) == 2
+
+    export(20)
+    for path in archive.replaced_files():
+        Path(path).unlink()
+    assert seen() == [(0, False), (0, True), (0, True), (3600, True), (7200, False)]
 
 
 def test_reloading_an_hour_replaces_only_that_hour(spark, tmp_path):
