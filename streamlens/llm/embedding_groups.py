@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.batches import whole_groups
 from streamlens.llm.cap_filters import CapFilters
-from streamlens.llm.spread import attach, in_tiles, merge_labels
+from streamlens.llm.spread import in_tiles, merge_labels
 from streamlens.operators.graphs import component_links
+from streamlens.operators.skew import attach
 from streamlens.sources.scratch import materialize
 
 _DECODED_AT_ONCE = 256

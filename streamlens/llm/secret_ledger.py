@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.batches import text_slices
 from streamlens.llm.corpus import whole_text
-from streamlens.llm.spread import attach, is_small
+from streamlens.operators.skew import attach, is_small
 from streamlens.sources.files import Files
 from streamlens.sources.scratch import materialize
 
@@ -153,7 +153,7 @@ def redact(found: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
             columns = {name: batch[name] for name in schema.names}
             yield pa.record_batch(columns | {"text": pa.array(texts, batch["text"].type)})
 
-    return found.mapInArrow(rewrite, schema)
+    return found.withColumn("text", F.make_valid_utf8("text")).mapInArrow(rewrite, schema)
 
 
 def _around(text: str, findings: list[dict]) -> Iterator[str]:

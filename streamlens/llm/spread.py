@@ -1,4 +1,4 @@
-"""Joins, numbering and pair searches that stay spread over many tasks, however skewed the keys."""
+"""Numbering and pair searches that stay spread over many tasks, however skewed the keys."""
 
 from __future__ import annotations
 
@@ -6,26 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.operators.skew import look_up
+from streamlens.operators.skew import attach
 from streamlens.sources.scratch import materialize
 
-BROADCAST_BYTES = 4 << 20
 # Spark's increasing ids count a partition's rows in this many low bits.
 ROW_BITS = 33
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table, measured as JSON, may be broadcast."""
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def attach(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataFrame:
-    """Left-join a stored table with one row per key: by broadcast if it is small, else salted by ``spread``."""
-    if is_small(table):
-        return rows.join(F.broadcast(table), by, "left")
-    return look_up(rows, table, by=by, spread=spread)
-
-
 def with_part_start(rows: DataFrame, size: Column) -> DataFrame:
     """Add ``part_start``, the total ``size`` of all earlier partitions, to stored rows that name theirs in ``part``.
 

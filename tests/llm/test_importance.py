@@ -40,6 +40,7 @@ def test_held_out_good_documents_are_kept_and_poor_ones_are_not(spark, large_sam
     held_out = F.col("doc_id") % 2 == 0
     target = labelled_examples(docs, labels.where(~held_out & (F.col("quality") == 1)), max_examples=1000)
     assert target.count() == 1000
-    sample = resample(docs, fit_log_ratios(docs, target), int(0.86 * docs.count())).join(labels.where(held_out), "doc_id")
+    sample = resample(docs, fit_log_ratios(docs, target), int(0.86 * docs.count()))
+    sample = sample.join(labels.where(held_out), "doc_id")
     kept = dict(sample.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.96 and kept[0] < 0.25

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from streamlens.llm import cube, spread
+from streamlens.llm import cube
 from streamlens.llm.mixing import by_name, in_rotation, mix_sources
+from streamlens.operators import skew
 from tests.llm.rows import documents, odd_documents
 
 
@@ -48,7 +49,7 @@ def test_sources_get_their_targets_whatever_the_layout(spark, monkeypatch):
     assert ((groups.copies.sum() - groups.size() * targets / sizes).abs() <= 3).all()
     assert ((mix.copies - mix.target / mix.source_size).abs() < 1).all() and mix.copies.max() == 3
 
-    monkeypatch.setattr(spread, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     again = mix_sources(docs.repartition(5), in_rotation([1, 2, 3]), cell_docs=700)
     assert dict(again.select("doc_id", "copies").collect()) == dict(zip(mix.doc_id, mix.copies))
 

@@ -8,8 +8,9 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from streamlens.llm import queries, spread
+from streamlens.llm import queries
 from streamlens.llm.secret_ledger import RULES, Rule, SecretLedger, redact
+from streamlens.operators import skew
 from tests.llm.rows import documents, odd_documents
 
 HEX = "0123456789abcdef0123"
@@ -21,6 +22,7 @@ TEXTS = [
     "-----BEGIN RSA PRIVATE KEY-----\nTUFERS1VUA==\n-----END RSA PRIVATE KEY-----",
     f"ghp_{'Z' * 36} xoxb-{'Z' * 24} eyJ{'Z' * 9}.eyJ{'Z' * 9}.{'Z' * 16}",
 ]
+FRAGMENTS = ["token", "AKIA", "=", " ", '"', "0123abcd", "QQQQQQQ", "é"]
 BASE = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
@@ -38,7 +40,7 @@ def base_spans(text: str) -> list[str]:
     return [span for *_, span in sorted(found)]
 
 
-@given(st.lists(st.sampled_from(["token", "AKIA", "=", " ", '"', "0123abcd", "QQQQQQQ", "é"]), max_size=20).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_the_rules_match_whole_runs_and_then_drop_short_ones(text):
     found = [f"{rule.kind}:{start}:{end}" for rule in RULES[:3] for start, end in rule.spans(text)]
     assert sorted(found) == sorted(base_spans(text))
@@ -64,7 +66,7 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, monkeyp
     ledger = SecretLedger(spark, folder, RULES[:3])
     assert [ledger.scan(old), ledger.scan(old), ledger.scan(new)] == [2 * 3, 0, 1 * 3]
 
-    monkeypatch.setattr(spread, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     changed = SecretLedger(spark, folder, [*RULES[:2], Rule("hex", "[0-9]{4,}")])
     assert changed.scan(new) == 3 * 1
 
