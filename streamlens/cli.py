@@ -1,4 +1,4 @@
-"""The command line: ``python -m streamlens {report,stream,import,backfill,tail} ...``."""
+"""The command line: ``python -m streamlens {report,stream,import,backfill,compact,superseded,tail} ...``."""
 
 from __future__ import annotations
 
