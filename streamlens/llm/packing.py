@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from streamlens.llm.batches import binary_array, text_slices
 from streamlens.llm.corpus import identified_texts
 from streamlens.llm.spread import ROW_BITS
-from streamlens.llm.tokens import Encoder, share_vocabulary
+from streamlens.llm.tokens import share_encoder
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, batch_id bigint"
@@ -42,12 +42,12 @@ def pack_documents(
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
-    shared = share_vocabulary(docs.sparkSession, vocabulary)
+    encoder = share_encoder(docs.sparkSession, vocabulary, end_id)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = Encoder(shared.value, end_id), Counter()
+        filled = Counter()
         for batch in text_slices(batches):
-            ids, doc_tokens = encoder.encode(batch["text"].to_pylist())
+            ids, doc_tokens = encoder().encode(batch["text"])
             owners, lengths = decompose(doc_tokens, max_length)
             places = _places_in_buckets(lengths, filled)
             base = np.log2(lengths).astype(np.int64) << _BUCKET_SHIFT | TaskContext.get().partitionId() << ROW_BITS

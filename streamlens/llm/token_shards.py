@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.batches import binary_array, even_ranges, text_slices
 from streamlens.llm.corpus import identified_texts
 from streamlens.llm.spread import with_part_start
-from streamlens.llm.tokens import ID_TYPE, Encoder, share_vocabulary
+from streamlens.llm.tokens import ID_TYPE, Encoder, share_encoder
 from streamlens.llm.wavelet import WaveletMatrix
 
 # A part is one task's range of ids; offset counts the tokens of the part's earlier shards.
@@ -40,11 +40,11 @@ def write_token_shards(
     makes a larger shard. Rows that share a ``doc_id`` are all written, in the order of their texts; rows without
     one are not. An empty table gives a store without shards. Other columns are ignored.
     """
-    shared = share_vocabulary(docs.sparkSession, vocabulary)
+    encoder = share_encoder(docs.sparkSession, vocabulary, end_id)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for documents in _fill_shards(batches, Encoder(shared.value, end_id), shard_tokens):
+        for documents in _fill_shards(batches, encoder(), shard_tokens):
             doc_ids, ids = zip(*documents)
             matrix = WaveletMatrix.build(np.concatenate(ids))
             shard = {
@@ -69,7 +69,7 @@ def _fill_shards(
 ) -> Iterator[list[tuple[int, np.ndarray]]]:
     documents, held = [], 0
     for batch in text_slices(batches):
-        ids, lengths = encoder.encode(batch["text"].to_pylist())
+        ids, lengths = encoder.encode(batch["text"])
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
             documents.append((doc_id, own))
             held += len(own)

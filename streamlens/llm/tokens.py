@@ -1,26 +1,41 @@
-"""Token ids from a file of the tokenizers library, encoding each distinct word only once per task."""
+"""Token ids from a file of the tokenizers library, encoding each distinct word only once per worker."""
 
 from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Callable, Iterable
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from streamlens.llm.batches import binary_array
+
 # Wherever ids travel as bytes, each is a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 160 << 20
 _ENTRY_BYTES = 120
+_PIECES_PER_CALL = 256
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
+_PROBE = "The quick fox, it's said,  jumps over 12345 Lazy dogs.\n\n  Ça va?\t(yes) \n no más 漢字 ... end. "
+# No piece can hold this string, because it would have been cut at the space.
+_SEPARATOR = "| \x00"
+
 
-# The characters that Unicode counts as white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PLAIN_WORD = re.compile(" [a-z]+")
-_PIECES = re.compile(rf" [a-z]+(?=[ .,])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_PROBE = "The quick fox, it's said,  jumps over 12345 lazy dogs.\n\n  Ça va?\t(yes) \n no más 漢字 ... end. "
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_GAPS, _MARKS, _LETTERS = map(_byte_set, (b" \n", b'!"#$%&()*,.', string.ascii_letters.encode()))
+# The bytes with which a character that Unicode counts as white space can end.
+_SPACE_ENDS = _byte_set(chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -28,12 +43,22 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a vocabulary, whose size doesn't depend on the data, to the executors."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """Broadcast a vocabulary, whose size doesn't depend on the data, and return a function for tasks to call.
+
+    A Python worker keeps a broadcast from task to task, and so with it the encoder and the words it knows.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes whole texts, and remembers the ids of the words it has seen.
 
     Most tokenizers never let a token reach from a word into the space after it, so a text's ids are those of
@@ -41,42 +66,101 @@ class Encoder(dict):
     """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._end = _packed([end_id])
+        self._tokenizer, self._end_id = _load(vocabulary), end_id
+        self._known: dict[str, bytes] = {}
         self._remembered = 0
-        splitter = self._tokenizer.pre_tokenizer
-        self._word_mark = splitter.pre_tokenize_str(" a")[-1][0].removesuffix("a") if splitter else " "
-        self._by_words = splitter is not None and self._word_by_word(_PROBE) == self._in_one_piece(_PROBE)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self._spelling = _spelling(self._tokenizer)
+        self._tokenizer.add_special_tokens([_SEPARATOR])
+        agrees = self._word_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+        self._by_words = agrees and _splits_at_spaces(self._tokenizer)
+        if not self._by_words:
+            self._tokenizer = _load(vocabulary)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by the end id, and the number of ids of each."""
-        ids_of = self._word_by_word if self._by_words else self._in_one_piece
-        encoded = [ids_of(text) + self._end for text in texts]
-        lengths = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-        return np.frombuffer(b"".join(encoded), ID_TYPE), lengths
-
-    def _in_one_piece(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _word_by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
-
-    def __missing__(self, piece: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(piece):
-            ids = _packed([token.id for token in self._model.tokenize(self._word_mark + piece[1:])])
-        else:
-            ids = self._in_one_piece(piece)
+        ids, lengths = self._word_by_word(texts) if self._by_words else _flattened(map(self._ids, texts.to_pylist()))
+        return np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, first_pieces = _cut_into_words(texts)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         if self._remembered > REMEMBERED_BYTES:
-            self.clear()
-            self._remembered = 0
-        self._remembered += _ENTRY_BYTES + len(piece) + len(ids)
-        self[piece] = ids
-        return ids
+            self._known, self._remembered = {}, 0
+        self._learn(list(filterfalse(self._known.__contains__, distinct)))
+        data, bounds = _buffers(pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(pieces.indices))
+        return data.view(ID_TYPE), np.diff(bounds[first_pieces]) // ID_TYPE.itemsize
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Plain words go straight to the model, in its spelling. The others are encoded many to a call."""
+        plain, others = list(filter(_PLAIN_WORD.fullmatch, pieces)), list(filterfalse(_PLAIN_WORD.fullmatch, pieces))
+        tokenize, spelled = self._tokenizer.model.tokenize, [word.translate(self._spelling) for word in plain]
+        self._remember(plain, *_flattened([token.id for token in tokenize(word)] for word in spelled))
+        for start in range(0, len(others), _PIECES_PER_CALL):
+            group = others[start : start + _PIECES_PER_CALL]
+            ids = np.array(self._ids(_SEPARATOR.join([*group, ""])), ID_TYPE)
+            ends = np.flatnonzero(ids == ids[-1])
+            self._remember(group, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._known.update(zip(pieces, binary_array(ids, lengths).to_numpy(zero_copy_only=False)))
+        self._remembered += _ENTRY_BYTES * len(pieces) + sum(map(len, pieces)) + ids.nbytes
+
+
+def _load(vocabulary: str) -> Tokenizer:
+    # Spark already gives every core a task of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    return tokenizer.pre_tokenizer is not None and len(tokenizer.pre_tokenizer.pre_tokenize_str("two words")) == 2
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of each Latin letter, and of the space that begins a word."""
+
+    def prepared(word: str) -> str:
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else [(word, None)]
+        return "".join(part for part, _ in parts)
+
+    mark = prepared(" a").removesuffix("a")
+    return {ord(letter): prepared(f" {letter}").removeprefix(mark) for letter in _LATIN_LETTERS} | {ord(" "): mark}
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' pieces without a copy, and the index of each text's first one.
+
+    A piece ends where a space or line feed follows a word, and where one of a few marks follows a letter.
+    """
+    data, bounds = _buffers(texts.cast(pa.large_binary()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    places = np.flatnonzero(data < ord("0"))
+    own, before = data[places], data[places - 1]
+    is_cut[places] = (_GAPS[own] & ~_SPACE_ENDS[before]) | (_MARKS[own] & _LETTERS[before])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, bounds)
+
+
+def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and their bounds."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _flattened(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for own in id_lists:
+        ids += own
+        lengths.append(len(own))
+    return np.array(ids, ID_TYPE), np.array(lengths, np.int64)

@@ -13,6 +13,8 @@ import numpy as np
 # The rank directory has one 32-bit count per block, which adds a sixteenth to the planes.
 BLOCK_WORDS = 8
 BLOCK_BITS = 64 * BLOCK_WORDS
+# Planes are split and merged in runs of this many ids, which fit the processor's cache.
+_RUN = 1 << 15
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -31,12 +33,16 @@ class WaveletMatrix:
         ids = ids.astype(np.min_scalar_type(greatest))
         planes = np.zeros((greatest.bit_length(), len(ids) // BLOCK_BITS + 1, BLOCK_WORDS), "<u8")
         for plane, shift in zip(planes, reversed(range(len(planes)))):
-            bits = ids & (1 << shift) != 0
-            packed = np.packbits(bits, bitorder="little")
-            plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
-        ones = np.bitwise_count(planes).sum(axis=2)
-        return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
+            packed, zeros, ones = plane.reshape(-1).view(np.uint8), [ids[:0]], []
+            for start in range(0, len(ids), _RUN):
+                run = ids[start : start + _RUN]
+                bits = run & (1 << shift) != 0
+                packed[start // 8 : (start + len(run) + 7) // 8] = np.packbits(bits, bitorder="little")
+                zeros.append(run.compress(~bits))
+                ones.append(run.compress(bits))
+            np.concatenate(zeros + ones, out=ids)
+        counts = np.bitwise_count(planes).sum(axis=2)
+        return cls(len(ids), planes, (counts.cumsum(axis=1) - counts).astype("<u4"))
 
     @classmethod
     def from_bytes(cls, length: int, planes: bytes, directory: bytes) -> WaveletMatrix:
@@ -47,13 +53,17 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the splits from the last plane up."""
-        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
-        for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros, merged = np.flatnonzero(~bits), np.empty_like(ids)
-            merged[zeros] = ids[: len(zeros)]
-            merged[np.flatnonzero(bits)] = ids[len(zeros) :] | (1 << shift)
-            ids = merged
+        ids, merged = np.zeros((2, self.length), np.min_scalar_type((1 << len(self.planes)) - 1))
+        for shift, level in enumerate(reversed(range(len(self.planes)))):
+            packed, sources = self.planes[level].reshape(-1).view(np.uint8), [0, self._zeros(level)]
+            ids[sources[1] :] |= 1 << shift
+            for start in range(0, self.length, _RUN):
+                run = merged[start : start + _RUN]
+                bits = np.unpackbits(packed[start // 8 :], count=len(run), bitorder="little").view(bool)
+                for bit, places in enumerate([np.flatnonzero(~bits), np.flatnonzero(bits)]):
+                    run[places] = ids[sources[bit] : sources[bit] + len(places)]
+                    sources[bit] += len(places)
+            ids, merged = merged, ids
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

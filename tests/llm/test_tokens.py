@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +21,8 @@ from streamlens.llm.wavelet import WaveletMatrix
 from tests.llm.rows import documents, odd_documents, odd_texts, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t.,'!1A", "  ", "the", " of", "'s", "é", "\u0301", "\xa0", "\x1c", "\u2000", "\u200b", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!1A", "  ", "the", " of", "'s", "é", "\u0301", "\xa0", "\x1c", "\u2000", "\u200b"]
+FRAGMENTS += ["<|endoftext|>", "| \x00", "à", "\x85", "\u3000"]
 
 
 @cache
@@ -41,19 +43,20 @@ def plain_ids(name: str, text: str, end_id: int) -> list[int]:
 @settings(deadline=None, max_examples=500)
 @given(text=st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
 def test_encoding_by_words_changes_no_id(name, text):
-    assert encoder(name).encode([text])[0].tolist() == plain_ids(name, text, 7)
+    assert encoder(name).encode(pa.array(["skipped", text])[1:])[0].tolist() == plain_ids(name, text, 7)
 
 
 def test_the_encoder_forgets_words_when_it_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
-    assert encoder(BYTES).encode([prose(1)])[0].tolist() == plain_ids(BYTES, prose(1), 7)
-    assert 0 < len(encoder(BYTES)) < 20
+    for text in (prose(1), "two words"):
+        assert encoder(BYTES).encode(pa.array([text]))[0].tolist() == plain_ids(BYTES, text, 7)
+    assert len(encoder(BYTES)._known) == 2
 
 
 def test_a_tokenizer_whose_tokens_cross_words_gets_whole_texts():
     crossing = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")]))
     crossing.pre_tokenizer = pre_tokenizers.Digits()
-    assert Encoder(crossing.to_str(), 9).encode(["e e"])[0].tolist() == [2, 0, 9]
+    assert Encoder(crossing.to_str(), 9).encode(pa.array(["e e"]))[0].tolist() == [2, 0, 9]
 
 
 @pytest.mark.parametrize(("length", "alphabet"), [(0, 5), (1, 1), (512, 2), (1500, 7), (3000, 200_000)])
