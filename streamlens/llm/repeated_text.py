@@ -3,33 +3,36 @@
 Suffixes that agree in their first bytes start in phrases that end with the same trigger, so the corpus order falls
 apart into one piece per trigger, and a trigger that occurs once needs no sorting at all:
 
-1. Blocks of documents are parsed, and only trigger counts are shuffled.
+1. Blocks of documents are parsed, and only trigger counts are shuffled. Whole copies of a text don't count.
 2. The phrases of shared triggers, each with the parse that follows, meet by trigger.
 3. Suffix arrays of that dictionary and parse order their strings, and the first of each kind is marked.
-4. Each block removes the strings of its shared phrases that got no mark.
+4. Each block removes its copies, and the strings of its shared phrases that got no mark.
 
-All strings are compared by their bytes, so the result is exact.
+Strings are compared by their bytes and whole texts by SHA-256, so the result is exact.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.batches import binary_array, whole_groups
 from streamlens.llm.corpus import identified_bytes
 from streamlens.llm.prefix_free import Parser, Phrases
+from streamlens.operators.skew import with_group_total
+from streamlens.sources.scratch import materialize
 
 MIN_LENGTH = 16
 _COUNTS = "trigger bigint, block int, n bigint"
-_OCCURRENCES = "trigger bigint, crowded boolean, block int, low tinyint, context binary, doc_id bigint, origin bigint"
+_OCCURRENCES = "crowded boolean, block int, low tinyint, context binary, doc_id bigint, origin bigint"
 # The bits of columns mark the first strings from origin on. A crowded trigger's marks are single and have the string.
 _MARKS = "doc_id bigint, origin bigint, block int, columns bigint, string binary"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -52,22 +55,34 @@ def remove_repeated_text(
     """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
-    parser, blocks = Parser(length), _in_blocks(identified_bytes(docs), block_bytes).groupBy("block")
-    shared = _shared(blocks.applyInArrow(lambda texts: _Block(texts, parser).trigger_counts(), _COUNTS), trigger_rows)
-    occurrences = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda texts, triggers: _Block(texts, parser).occurrences(triggers), _OCCURRENCES
-    )
-    notes = shared.unionByName(_first_marks(occurrences, parser, trigger_rows), allowMissingColumns=True)
-    return blocks.cogroup(notes.groupBy("block")).applyInArrow(
-        lambda texts, own: _Block(texts, parser).without_repeats(own), _RESULT
-    )
+    parser, texts = Parser(length), identified_bytes(docs)
+    digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("n_bytes")
+    digests = materialize(texts.select("doc_id", digest, size), "digests")
+    block = _block_of(digests, block_bytes)
+    copies = materialize(_whole_copies(digests, length).withColumn("block", block), "copies")
+    # This is the only shuffle of the texts; all three passes over the blocks read it.
+    blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
 
+    def each_block(step: Callable[[_Block, pa.Table], pa.Table], notes: DataFrame, schema: str) -> DataFrame:
+        together = blocks.cogroup(notes.groupBy("block"))
+        return together.applyInArrow(lambda rows, own_notes: step(_Block(rows, parser), own_notes), schema)
 
-def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """The only shuffle of the texts; all three passes over the blocks read it."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(math.ceil(total / block_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).repartition("block")
+    shared = _shared(each_block(_Block.trigger_counts, copies, _COUNTS), trigger_rows)
+    marks = _first_marks(each_block(_Block.occurrences, shared, _OCCURRENCES), parser, trigger_rows)
+    notes = shared.unionByName(marks, allowMissingColumns=True).unionByName(copies, allowMissingColumns=True)
+    return each_block(_Block.without_repeats, notes, _RESULT)
+
+
+def _block_of(digests: DataFrame, block_bytes: int) -> Column:
+    total = digests.agg(F.sum("n_bytes")).first()[0] or 0
+    blocks = max(math.ceil(total / block_bytes), int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+
+
+def _whole_copies(digests: DataFrame, length: int) -> DataFrame:
+    long_enough = digests.where(F.col("n_bytes") >= length)
+    firsts = with_group_total(long_enough, "first_id", F.min, "doc_id", by="digest", spread="doc_id")
+    return firsts.where(F.col("doc_id") > F.col("first_id")).select("doc_id", "digest")
 
 
 def _shared(counts: DataFrame, trigger_rows: int) -> DataFrame:
@@ -79,8 +94,9 @@ def _shared(counts: DataFrame, trigger_rows: int) -> DataFrame:
 def _first_marks(occurrences: DataFrame, parser: Parser, trigger_rows: int) -> DataFrame:
     # A block sends each context once, so a crowded trigger's groups are as bounded as the others.
     by_context = F.xxhash64("context", F.floor(F.col("block") / trigger_rows))
-    grouped = occurrences.withColumn("trigger", F.when(F.col("crowded"), by_context).otherwise(F.col("trigger")))
-    ordered = grouped.repartition("trigger").sortWithinPartitions("trigger")
+    by_trigger = F.xxhash64(F.substring("context", parser.reach - F.col("low"), parser.trigger_bytes))
+    group = F.when(F.col("crowded"), by_context).otherwise(by_trigger)
+    ordered = occurrences.repartition(group).withColumn("group", group).sortWithinPartitions("group")
     marks = ordered.mapInArrow(lambda batches: _mark(batches, parser), _MARKS)
     place = F.struct("doc_id", "origin", "block", "columns")
     settled = F.when(F.col("string").isNull(), F.struct("block", "origin"))
@@ -89,7 +105,7 @@ def _first_marks(occurrences: DataFrame, parser: Parser, trigger_rows: int) -> D
 
 
 def _mark(batches: Iterable[pa.RecordBatch], parser: Parser) -> Iterator[pa.RecordBatch]:
-    for rows, _ in whole_groups(batches, "trigger"):
+    for rows, _ in whole_groups(batches, "group"):
         rows = rows.sort_by([("doc_id", "ascending"), ("origin", "ascending")])
         low = rows["low"].to_numpy().astype(np.int64)
         high = low + pc.binary_length(rows["context"]).to_numpy() - (parser.length - 1)
@@ -119,8 +135,10 @@ class _Block:
         self.parser, self.number, self.doc_ids = parser, texts["block"][0], texts["doc_id"].to_numpy()
         self.data, self.bounds = parser.lay_out(texts["text"].to_pylist())
 
-    def trigger_counts(self) -> pa.Table:
-        found = [phrases.trigger for phrases in self.parser.parse(self.data, self.bounds)]
+    def trigger_counts(self, copies: pa.Table) -> pa.Table:
+        """How often each trigger occurs outside the given copies."""
+        original = ~self._are_copies(copies)
+        found = [phrases.trigger[original[phrases.document]] for phrases in self.parser.parse(self.data, self.bounds)]
         triggers, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
         return pa.table({"trigger": triggers, "block": pa.repeat(self.number, len(triggers)), "n": counts})
 
@@ -132,7 +150,7 @@ class _Block:
         return _earliest(pa.concat_tables([self._contexts(nothing, crowded), *parts]))
 
     def without_repeats(self, notes: pa.Table) -> pa.Table:
-        """The block's result, from its shared triggers and its marks."""
+        """The block's result, from its shared triggers, its marks and its copies."""
         starts, ends = self._repeated_spans(notes)
         first_spans = np.searchsorted(starts, self.bounds)
         base = np.repeat(self.bounds[:-1], np.diff(first_spans))
@@ -143,6 +161,15 @@ class _Block:
         removed = pa.ListArray.from_arrays(first_spans.astype(np.int32), spans)
         return pa.table({"doc_id": self.doc_ids, "n_bytes": sizes, "removed": removed, "kept": kept})
 
+    def _are_copies(self, notes: pa.Table) -> np.ndarray:
+        """Which texts the notes list. The digest tells apart texts that share an id."""
+        doc_ids, digests = (notes[name].drop_null().to_pylist() for name in ("doc_id", "digest"))
+        listed, copies = set(zip(doc_ids, digests)), np.isin(self.doc_ids, doc_ids)
+        for row in np.flatnonzero(copies):
+            text = self.data[self.bounds[row] : self.bounds[row + 1]]
+            copies[row] = (self.doc_ids[row], hashlib.sha256(text).digest()) in listed
+        return copies
+
     def _phrases_of(self, triggers: pa.Table) -> Iterator[Phrases]:
         wanted = np.sort(triggers["trigger"].drop_null().to_numpy())
         for phrases in self.parser.parse(self.data, self.bounds) if len(wanted) else ():
@@ -152,7 +179,6 @@ class _Block:
         rows = sliding_window_view(self.data, self.parser.context_bytes)[phrases.origin]
         used = rows[self.parser.used_bytes(phrases.low, phrases.high)]
         columns = {
-            "trigger": phrases.trigger,
             "crowded": np.isin(phrases.trigger, crowded),
             "block": pa.repeat(self.number, len(rows)),
             "low": phrases.low.astype(np.int8),
@@ -172,6 +198,8 @@ class _Block:
         origin, columns = (notes[name].drop_null().to_numpy() for name in ("origin", "columns"))
         for column in range(self.parser.reach):
             repeated[origin[columns >> column & 1 == 1] + column] = 0
+        for row in np.flatnonzero(self._are_copies(notes)):
+            repeated[self.bounds[row] : self.bounds[row + 1] - self.parser.length + 1] = 1
         edges = np.flatnonzero(repeated[1:] != repeated[:-1]) + 1
         starts, ends = edges[::2], edges[1::2] + self.parser.length - 1
         joined = np.flatnonzero((starts[1:] <= ends[:-1]) & ~np.isin(starts[1:], self.bounds))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -65,4 +66,4 @@ def test_the_texts_are_shuffled_once(spark, sample):
     result = remove_repeated_text(spark.read.parquet(f"{sample}/documents.parquet"))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1 and plan.count("Window ") == 1
+    assert len(re.findall(r"FileScan parquet \S*text#", plan)) == 1 and plan.count("Window ") == 1
