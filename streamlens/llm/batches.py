@@ -8,14 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
 
-
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of a few megabytes of ``text``, so that what a task derives from one stays small."""
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``limit`` bytes of ``text``, so that what is derived from one stays small."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in even_ranges(sizes, SLICE_BYTES):
+        for start, end in even_ranges(sizes, limit):
             yield batch.slice(start, end - start)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from streamlens.llm.batches import binary_array, text_slices
 from streamlens.llm.corpus import identified_texts
 from streamlens.llm.spread import ROW_BITS
-from streamlens.llm.tokens import share_encoder
+from streamlens.llm.tokens import ENCODED_AT_ONCE, share_encoder
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, batch_id bigint"
@@ -46,7 +46,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = Counter()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_AT_ONCE):
             ids, doc_tokens = encoder().encode(batch["text"])
             owners, lengths = decompose(doc_tokens, max_length)
             places = _places_in_buckets(lengths, filled)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.batches import binary_array, even_ranges, text_slices
 from streamlens.llm.corpus import identified_texts
 from streamlens.llm.spread import with_part_start
-from streamlens.llm.tokens import ID_TYPE, Encoder, share_encoder
+from streamlens.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, Encoder, share_encoder
 from streamlens.llm.wavelet import WaveletMatrix
 
 # A part is one task's range of ids; offset counts the tokens of the part's earlier shards.
@@ -68,7 +68,7 @@ def _fill_shards(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, shard_tokens: int
 ) -> Iterator[list[tuple[int, np.ndarray]]]:
     documents, held = [], 0
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, ENCODED_AT_ONCE):
         ids, lengths = encoder.encode(batch["text"])
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
             documents.append((doc_id, own))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 import string
-from collections.abc import Callable, Iterable
-from itertools import filterfalse
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,12 +17,13 @@ from streamlens.llm.batches import binary_array
 
 # Wherever ids travel as bytes, each is a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 160 << 20
-_ENTRY_BYTES = 120
+REMEMBERED_BYTES = 64 << 20
+# Every call looks through all remembered words, so it should bring about this much text.
+ENCODED_AT_ONCE = 8 << 20
 _PIECES_PER_CALL = 256
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
+_PLAIN_WORD = f"^ [{_LATIN_LETTERS}]+$"
 _PROBE = "The quick fox, it's said,  jumps over 12345 Lazy dogs.\n\n  Ça va?\t(yes) \n no más 漢字 ... end. "
 # No piece can hold this string, because it would have been cut at the space.
 _SEPARATOR = "| \x00"
@@ -67,8 +67,7 @@ class Encoder:
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
         self._tokenizer, self._end_id = _load(vocabulary), end_id
-        self._known: dict[str, bytes] = {}
-        self._remembered = 0
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._spelling = _spelling(self._tokenizer)
         self._tokenizer.add_special_tokens([_SEPARATOR])
         agrees = self._word_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
@@ -87,27 +86,38 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, first_pieces = _cut_into_words(texts)
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        if self._remembered > REMEMBERED_BYTES:
-            self._known, self._remembered = {}, 0
-        self._learn(list(filterfalse(self._known.__contains__, distinct)))
-        data, bounds = _buffers(pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(pieces.indices))
+        data, bounds = _buffers(self._look_up(pieces.dictionary).take(pieces.indices))
         return data.view(ID_TYPE), np.diff(bounds[first_pieces]) // ID_TYPE.itemsize
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Plain words go straight to the model, in its spelling. The others are encoded many to a call."""
-        plain, others = list(filter(_PLAIN_WORD.fullmatch, pieces)), list(filterfalse(_PLAIN_WORD.fullmatch, pieces))
-        tokenize, spelled = self._tokenizer.model.tokenize, [word.translate(self._spelling) for word in plain]
-        self._remember(plain, *_flattened([token.id for token in tokenize(word)] for word in spelled))
-        for start in range(0, len(others), _PIECES_PER_CALL):
-            group = others[start : start + _PIECES_PER_CALL]
-            ids = np.array(self._ids(_SEPARATOR.join([*group, ""])), ID_TYPE)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Those that are new are encoded and remembered."""
+        while self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words tend to be met early, so the older half stays.
+            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+        places, found = np.full(len(words), -1), pc.index_in(self._words, words)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD), bool)
+        encoded = [self._encode_plain(words.take(new[plain])), *self._encode_others(words.take(new[~plain]))]
+        new = np.append(new[plain], new[~plain])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, pa.concat_arrays(encoded).cast(pa.large_binary())])
+        return self._word_ids.take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters go straight to the model, in its spelling."""
+        tokenize, spelled = self._tokenizer.model.tokenize, "\n".join(np.asarray(words)).translate(self._spelling)
+        tokens = map(tokenize, spelled.split("\n") if len(words) else [])
+        return binary_array(*_flattened([token.id for token in own] for own in tokens))
+
+    def _encode_others(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Other words take all of the tokenizer's steps, many to a call."""
+        for start in range(0, len(words), _PIECES_PER_CALL):
+            group = words[start : start + _PIECES_PER_CALL]
+            ids = np.array(self._ids(_SEPARATOR.join([*np.asarray(group), ""])), ID_TYPE)
             ends = np.flatnonzero(ids == ids[-1])
-            self._remember(group, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-
-    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self._known.update(zip(pieces, binary_array(ids, lengths).to_numpy(zero_copy_only=False)))
-        self._remembered += _ENTRY_BYTES * len(pieces) + sum(map(len, pieces)) + ids.nbytes
+            yield binary_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
 def _load(vocabulary: str) -> Tokenizer:

@@ -50,7 +50,7 @@ def test_the_encoder_forgets_words_when_it_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
     for text in (prose(1), "two words"):
         assert encoder(BYTES).encode(pa.array([text]))[0].tolist() == plain_ids(BYTES, text, 7)
-    assert len(encoder(BYTES)._known) == 2
+    assert encoder(BYTES)._words.nbytes < 2000
 
 
 def test_a_tokenizer_whose_tokens_cross_words_gets_whole_texts():
