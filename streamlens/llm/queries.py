@@ -89,9 +89,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on every page. The pages that a rule decides are the labelled table for judging the others."""
+    """A verdict on every page. The pages that a rule decides are the labelled table for judging the others.
+
+    Such labels say little about other kinds of address, so the classifier blocks only where it is nearly sure.
+    """
     pages = read_corpus_table(spark, folder, "pages")
-    return judge_urls(pages, URL_RULES, train_url_classifier(apply_rules(pages, URL_RULES))).drop("url")
+    classifier = train_url_classifier(apply_rules(pages, URL_RULES))
+    return judge_urls(pages, URL_RULES, classifier, threshold=0.9).drop("url")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
