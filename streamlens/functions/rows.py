@@ -1,4 +1,4 @@
-"""Generators that shape rows."""
+"""Expressions that shape rows and plans."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def parameter(number: int, beside: Column) -> Column:
+    """A number that differs from batch to batch.
+
+    Spark writes a plain number into the code it generates, and would compile a new class for every batch. An
+    array is passed by reference instead. Its index is 0, but depends on the column ``beside`` so as not to be folded.
+    """
+    return F.get(F.array(F.lit(number).cast("bigint")), F.hash(beside).bitwiseAND(0))
+
+
 def labelled_rows(label: str, name: str, values: Mapping[str, Column]) -> Column:
     """One row per entry of ``values``, with its key in column ``label`` and its value in ``name``."""
     return F.inline(F.array(*[F.struct(F.lit(key).alias(label), value.alias(name)) for key, value in values.items()]))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.rows import parameter
 from streamlens.functions.ticks import MICROS, floor_to, next_tick
 
 # The window every report uses unless told otherwise: five minutes.
@@ -112,9 +113,10 @@ def clip_spans(spans: DataFrame, ticks: range | None) -> DataFrame:
         return spans
     if not ticks:
         return spans.limit(0)
-    return spans.where((F.col("last_tick") >= ticks[0]) & (F.col("first_tick") <= ticks[-1])).withColumns(
-        {"first_tick": F.greatest("first_tick", F.lit(ticks[0])), "last_tick": F.least("last_tick", F.lit(ticks[-1]))}
-    )
+    first, last = F.col("first_tick"), F.col("last_tick")
+    earliest, latest = parameter(ticks[0], first), parameter(ticks[-1], first)
+    within = spans.where((last >= earliest) & (first <= latest))
+    return within.withColumns({"first_tick": F.greatest(first, earliest), "last_tick": F.least(last, latest)})
 
 
 def span_ticks(spans: DataFrame, step: int) -> DataFrame:

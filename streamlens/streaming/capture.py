@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.rows import parameter
 from streamlens.functions.ticks import next_tick, tick_after
 from streamlens.operators.posts import CAPTURE_QUOTA, batches_within_quota, with_text
 from streamlens.sources.archives import read_text_batches, write_text_batches
@@ -39,7 +40,7 @@ class _Capture:
         saved, since = before.get("saved", 0), before["horizon"]
         if saved > self._quota:
             return
-        fresh = posts.withColumn("tick", F.greatest(tick, F.lit(tick_after(since, self._batch))))
+        fresh = posts.withColumn("tick", F.greatest(tick, parameter(tick_after(since, self._batch), tick)))
         waiting = fresh.unionByName(self._carry.rows(fresh, batch_id))
         totals, latest = self._totals(waiting, saved)
         clock = self._job.clock(before["clock"], latest)
@@ -47,8 +48,8 @@ class _Capture:
         saved = max((total for at, total in totals.items() if at <= until), default=saved)
         note = self._carry.notes.settle(batch_id, clock=clock, horizon=until, saved=saved)
 
-        still_open = waiting.where(tick.between(note["horizon"] + 1, max(totals, default=since)))
-        self._carry.save(still_open.hint("rebalance"), batch_id)
+        still_open = tick.between(parameter(note["horizon"] + 1, tick), parameter(max(totals, default=since), tick))
+        self._carry.save(waiting.where(still_open), batch_id)
         self._save(waiting, {at: total for at, total in totals.items() if at <= note["horizon"]}, batch_id)
         if note["saved"] > self._quota:
             self._job.request_stop()
@@ -62,14 +63,15 @@ class _Capture:
 
         The result has at most one row per second of a delivery, and per post of the quota.
         """
-        counts = waiting.groupBy("tick").agg(F.count("*").alias("n"))
+        counts = waiting.groupBy("tick").agg(F.count("*").alias("n")).coalesce(1)
         counts = counts.withColumn("latest", F.max("tick").over(Window.partitionBy()) - self._batch)
         taken = batches_within_quota(counts, self._quota, saved).collect()
         return {row.tick: row.total_posts for row in taken}, taken[0].latest if taken else None
 
     def _save(self, waiting: DataFrame, totals: dict[int, int], batch_id: int) -> None:
         if totals:
-            write_text_batches(waiting.where(F.col("tick") <= max(totals)), f"{self._output}/texts", len(totals))
+            complete = waiting.where(F.col("tick") <= parameter(max(totals), F.col("tick")))
+            write_text_batches(complete, f"{self._output}/texts", len(totals))
             table = pa.table({"batch_ms": [1000 * tick for tick in totals], "total_posts": list(totals.values())})
             append_batch(self._job.spark.createDataFrame(table).coalesce(1), f"{self._output}/totals", batch_id)
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.rows import parameter
 from streamlens.functions.ticks import next_tick
 from streamlens.sources.sinks import FINAL_BATCH, Batches, append_batch
 from streamlens.streaming.carry import Notes
@@ -98,7 +99,9 @@ class Windows:
         def report_between(before: dict, after: dict, batch_id: int) -> None:
             self._reported = before["reported"]
             if ticks := self._ticks(before["horizon"], after["first"], after["horizon"]):
-                panes = self._read(after["pieces"]).where(F.col("pane").between(ticks[0] - self._size + 1, ticks[-1]))
+                pane = F.col("pane")
+                reach = pane.between(parameter(ticks[0] - self._size + 1, pane), parameter(ticks[-1], pane))
+                panes = self._read(after["pieces"]).where(reach)
                 output.append(report(panes.drop("due_tick", "heard"), ticks), batch_id)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -141,8 +144,8 @@ class Windows:
 
     def _panes(self, rows: DataFrame, since: int) -> DataFrame:
         due = next_tick(self._ts, self._slide)
-        pane, missed = F.greatest(due, F.lit(since + self._slide)), F.when(due <= since, due)
-        placed = [pane.alias("pane"), missed.alias("due_tick")]
+        first_open = parameter(since + self._slide, F.col(self._ts))
+        placed = [F.greatest(due, first_open).alias("pane"), F.when(due < first_open, due).alias("due_tick")]
         totals = [F.count("*").alias("n"), F.unix_seconds(F.max("arrival_ts")).alias("heard"), *self._measures]
         return rows.dropna(subset=self._ts).groupBy(*placed, *self._keys).agg(*totals)
 
