@@ -1,7 +1,12 @@
-"""Groups of near-duplicate embeddings: vectors meet in the cap filters they pass and are verified by exact cosine."""
+"""Groups of near-duplicate embeddings: vectors meet in the cap filters they pass and are verified by exact cosine.
+
+A vector passes dozens of filters and most have no partner in any. So first only a short sketch of signs goes to each
+filter, and just the vectors whose sketch meets a similar one follow in full.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -10,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.batches import whole_groups
+from streamlens.llm.batches import binary_array, whole_groups
 from streamlens.llm.cap_filters import CapFilters
 from streamlens.llm.spread import in_tiles, merge_labels
 from streamlens.operators.graphs import component_links
 from streamlens.operators.skew import attach
 from streamlens.sources.scratch import materialize
 
+SKETCH_BITS = 256
+# Sketches count as similar up to this many standard deviations beyond what a pair at the threshold shows.
+SKETCH_SLACK = 5
 _DECODED_AT_ONCE = 256
 
 
@@ -40,25 +48,44 @@ def embedding_groups(
     usable = finite & F.exists("embedding", lambda value: value != 0)
     digest = F.when(usable, F.unhex(F.sha2(F.col("embedding").cast("string"), 256))).alias("digest")
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("bigint"), "embedding", digest)
-    rows = materialize(rows, "vectors")
+    digests = materialize(rows.drop("embedding"), "vector-digests")
 
     node = F.struct(F.min("vec_id").alias("vec_id"), "digest").alias("node")
     equal = rows.dropna(subset="digest").groupBy("digest")
     distinct = equal.agg(node, F.count("*").alias("copies"), F.first("embedding").alias("embedding")).drop("digest")
-    filters = CapFilters.design(rows.count(), cosine, recall, seed)
-    schema = distinct.withColumn("filters", F.lit(None).cast("array<bigint>")).schema
+    filters = CapFilters.design(digests.count(), cosine, recall, seed)
+    schema = distinct.withColumns({"filters": F.lit(None).cast("array<bigint>"), "sketch": F.lit(b"")}).schema
     classes = materialize(distinct.mapInArrow(partial(_list_filters, filters=filters), schema), "filter-lists")
-    found = materialize(_verified_links(classes, cosine, chunk_rows), "vector-links")
+    found = materialize(_verified_links(_suspects(classes, cosine, chunk_rows), cosine, chunk_rows), "vector-links")
 
     counts = classes.select("node", (F.col("copies") - 1).alias("n")).unionByName(found.drop("partner"))
     linked = counts.where(F.col("n") > 0).groupBy("node").agg(F.sum("n").alias("n_links"))
     linked = linked.join(component_links(found, "node", "partner"), "node", "left")
     linked = linked.select("node.digest", "n_links", F.coalesce("component.vec_id", "node.vec_id").alias("component"))
-    placed = attach(rows.drop("embedding"), materialize(linked, "linked-vectors"), by="digest", spread="vec_id")
+    placed = attach(digests, materialize(linked, "linked-vectors"), by="digest", spread="vec_id")
     links, component = F.coalesce("n_links", F.lit(0)), F.coalesce("component", "vec_id")
     return placed.select("vec_id", links.alias("n_links"), component.alias("component_id"))
 
 
+def _suspects(classes: DataFrame, cosine: float, chunk_rows: int) -> DataFrame:
+    """The vectors whose sketch is similar to another in one of their filters."""
+    keyed, flip = classes.withColumn("key", F.xxhash64("node")), math.acos(cosine) / math.pi
+    most_flips = SKETCH_BITS * flip + SKETCH_SLACK * math.sqrt(1 + SKETCH_BITS * flip * (1 - flip))
+    members = keyed.select("key", "sketch", F.explode("filters").alias("bucket"))
+    tiles = in_tiles(members, spread="key", chunk_rows=chunk_rows)
+    met = tiles.mapInArrow(partial(_similar_sketches, most_flips=most_flips), "key bigint").groupBy("key").count()
+    marked = attach(keyed.drop("sketch"), materialize(met, "similar-sketches"), by="key", spread="key")
+    return materialize(marked.dropna(subset="count").drop("key", "count"), "suspects")
+
+
+def _similar_sketches(batches: Iterable[pa.RecordBatch], most_flips: float) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, "bucket", "tile"):
+        bits = np.unpackbits(np.frombuffer(b"".join(np.asarray(rows["sketch"])), np.uint8)).reshape(-1, SKETCH_BITS)
+        tiles = np.split(2 * bits.astype(np.float32) - 1, bounds[1:-1])
+        similar = [(signs @ signs.T >= SKETCH_BITS - 2 * most_flips).sum(axis=1) for signs in tiles]
+        yield rows.select(["key"]).filter(np.concatenate(similar) > 1)
+
+
 def _verified_links(classes: DataFrame, cosine: float, chunk_rows: int) -> DataFrame:
     """A pair is verified only in the first filter it shares, so a member carries the filters before this one."""
     members = classes.select("*", F.posexplode("filters").alias("place", "bucket"))
@@ -80,11 +107,15 @@ def _list_filters(batches: Iterable[pa.RecordBatch], filters: CapFilters) -> Ite
         dimensions = batch["embedding"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions).tolist():
             alike = batch.filter(dimensions == dimension)
+            planes = np.random.default_rng(filters.seed).standard_normal((dimension, SKETCH_BITS))
             for start in range(0, len(alike), _DECODED_AT_ONCE):
                 rows = alike.slice(start, _DECODED_AT_ONCE)
-                owners, passed = filters.passed(_unit_vectors(rows["embedding"]), codebooks(dimension))
+                units = _unit_vectors(rows["embedding"])
+                owners, passed = filters.passed(units, codebooks(dimension))
                 offsets = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
-                yield rows.append_column("filters", pa.ListArray.from_arrays(offsets, passed))
+                sketches = binary_array(np.packbits(units @ planes > 0), np.full(len(rows), SKETCH_BITS // 8))
+                listed = rows.append_column("filters", pa.ListArray.from_arrays(offsets, passed))
+                yield listed.append_column("sketch", sketches)
 
 
 def _verify(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
