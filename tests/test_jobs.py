@@ -163,7 +163,8 @@ def test_a_pane_is_written_at_most_three_times_however_long_the_window(rig, monk
 
     def append_and_count(table: Batches, rows, batch_id: int) -> None:
         append(table, rows, batch_id)
-        written.update(row.pane for row in table.read([batch_id], "pane bigint").collect())
+        if table.path == str(rig.checkpoint / "panes"):
+            written.update(row.pane for row in table.read([batch_id], "pane bigint").collect())
 
     monkeypatch.setattr(Batches, "append", append_and_count)
     monkeypatch.setattr(panes, "MERGE_PIECES", 2)
