@@ -49,6 +49,17 @@ def attach(rows: DataFrame, table: DataFrame, *, by: str, spread: str) -> DataFr
     return look_up(rows, table, by=by, spread=spread)
 
 
+def split_by_keys(rows: DataFrame, changes: DataFrame, *, by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a key with the stored ``changes``, and those that surely don't. Neither is shuffled.
+
+    If the keys prove too many to broadcast, all rows are in the first part. ``by`` must not be null.
+    """
+    keys = changes.select(by).distinct()
+    if not is_small(keys):
+        return rows, rows.limit(0)
+    return rows.join(F.broadcast(keys), by, "left_semi"), rows.join(F.broadcast(keys), by, "left_anti")
+
+
 def with_group_total(
     rows: DataFrame, name: str, combine: Callable[[Column | str], Column], value: Column | str, *, by: str, spread: str
 ) -> DataFrame:

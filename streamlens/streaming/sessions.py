@@ -2,10 +2,14 @@
 
 Each batch is reduced to fragments and merged with the open sessions by the operators that also serve
 stored logs. Unlike per-key streaming state, this never sends all of a hot address's lines to one task.
+Most open sessions are idle in any one batch; they pass to the next without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +32,12 @@ from streamlens.operators.sessions import (
     sessionize,
     with_clickstream,
 )
+from streamlens.operators.skew import split_by_keys
 from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch, read_result
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.carry import Carry
-from streamlens.streaming.job import BEFORE_TIME, LIVE, Job, Run
+from streamlens.streaming.job import BEFORE_TIME, LIVE, Job, Run, cached
 from streamlens.streaming.repeats import without_copies
 
 LIVE_SESSIONS_SQL = f"SELECT ip, session_length, clickstream, statuses.* FROM {SESSION_VIEW}"
@@ -52,6 +57,17 @@ def _latest_line() -> Column:
     return F.unix_seconds(F.max("last_ts"))
 
 
+def _save_merged(
+    carry: Carry, resting: DataFrame, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
+) -> DataFrame:
+    """Merge fresh parts with the resting sessions of their addresses, and save them beside all the others."""
+    if carry.horizon(batch_id) == BEFORE_TIME:
+        return carry.save(merge(resting.unionByName(fresh)), batch_id)
+    with cached(fresh):
+        touched, idle = split_by_keys(resting, fresh, by="ip")
+        return carry.save(merge(touched.unionByName(fresh)).unionByName(idle), batch_id)
+
+
 def run_session_tracking(
     spark: SparkSession,
     source: Source | str,
@@ -71,6 +87,7 @@ def run_session_tracking(
     Malformed lines share one placeholder session unless they are dropped. ``output`` holds snapshots.
     """
     parse = well_formed_lines if drop_malformed else lines_with_placeholders
+    merge = partial(merge_sessions, gap=gap, max_clicks=max_clicks)
     with Job(spark, checkpoint, run, interval=10) as job:
         carry, answers = Carry(job), Snapshots(spark, output)
         # Answering over no sessions shows a faulty statement now, and gives readers a result from the start.
@@ -80,8 +97,7 @@ def run_session_tracking(
         def handle(batch: DataFrame, batch_id: int) -> None:
             fresh = fragments(batch, width=gap, max_clicks=max_clicks)
             still_open = carry.rows(fresh, batch_id).where(is_live(carry.horizon(batch_id), gap))
-            merged = merge_sessions(still_open.unionByName(fresh), gap=gap, max_clicks=max_clicks)
-            sessions = carry.save(merged, batch_id)
+            sessions = _save_merged(carry, still_open, fresh, merge, batch_id)
             latest = carry.advance(sessions, _latest_line(), batch_id) + run.disorder
             live = with_clickstream(sessions.where(is_live(tick_after(latest, step), gap)))
             answers.replace(query_sessions(live, sql), batch_id)
@@ -123,10 +139,13 @@ def run_session_expiry(
             append_batch(ended, f"{output}/ended", batch_id)
             live.replace(sessions.where(expiry > until), batch_id)
 
+        def merge(parts: DataFrame) -> DataFrame:
+            return _extents(number_sessions(parts, gap=gap).groupBy("ip", "session"))
+
         def handle(batch: DataFrame, batch_id: int) -> None:
             fresh = _extents(batch.groupBy("ip", bucket_start("first_ts", gap)))
-            parts = carry.rows(fresh, batch_id).where(expiry > carry.horizon(batch_id)).unionByName(fresh)
-            sessions = carry.save(_extents(number_sessions(parts, gap=gap).groupBy("ip", "session")), batch_id)
+            still_open = carry.rows(fresh, batch_id).where(expiry > carry.horizon(batch_id))
+            sessions = _save_merged(carry, still_open, fresh, merge, batch_id)
             publish(sessions, BEFORE_TIME, carry.advance(sessions, _latest_line(), batch_id), batch_id)
 
         ends = [F.col("arrival_ts").alias(name) for name in ("first_ts", "last_ts")]
@@ -162,8 +181,12 @@ def run_session_updates(
         raise ValueError("updates must not be further apart than the session gap")
     with Job(spark, checkpoint, run, interval=10) as job:
         carry, tick, own_tick = Carry(job), F.col("tick"), next_tick("last_ts", step)
+        # All that has been reported of a session is carried as one row, under a tick before all others.
+        past = F.lit(BEFORE_TIME)
 
         def publish(per_tick: DataFrame, since: int, until: int, batch_id: int) -> None:
+            if since > BEFORE_TIME:
+                per_tick, _ = split_by_keys(per_tick, per_tick.where(tick > since), by="ip")
             updates = session_progress(per_tick.where(tick <= until), gap, max_clicks)
             append_batch(updates.where(tick > since).drop("last_ts"), output, batch_id)
 
@@ -172,9 +195,14 @@ def run_session_updates(
             # Lines whose update is past go into the next one.
             fresh = fresh.withColumn("tick", F.greatest(own_tick, F.lit(tick_after(since, step))))
             carried, reported = carry.rows(fresh, batch_id), tick <= since
-            history = merge_sessions(carried.where(reported), gap=gap, max_clicks=max_clicks).where(is_live(since, gap))
-            parts = history.withColumn("tick", own_tick).unionByName(carried.where(~reported)).unionByName(fresh)
-            per_tick = carry.save(merge_fragments(parts, ["ip", "tick"], max_clicks), batch_id)
+
+            def merge(parts: DataFrame) -> DataFrame:
+                history = merge_sessions(parts.where(reported), gap=gap, max_clicks=max_clicks)
+                waiting = merge_fragments(parts.where(~reported), ["ip", "tick"], max_clicks)
+                return waiting.unionByName(history.where(is_live(since, gap)).withColumn("tick", past))
+
+            resting = carried.where((tick == past) & is_live(since, gap))
+            per_tick = _save_merged(carry, resting, carried.where(tick > past).unionByName(fresh), merge, batch_id)
             until = carry.advance(per_tick, _latest_line(), batch_id)
             publish(per_tick, since, until, batch_id)
 
@@ -203,6 +231,7 @@ def run_event_time_sessions(
     """
     visitor = ["site", "ip"]
     settled_at = F.unix_seconds("last_ts") + gap + allowed_delay
+    merge = partial(merge_sessions, by=visitor, gap=gap, max_clicks=max_clicks)
     with Job(spark, checkpoint, run, interval=10) as job:
         carry, late = Carry(job), is_late(allowed_delay)
 
@@ -213,8 +242,8 @@ def run_event_time_sessions(
         def handle(batch: DataFrame, batch_id: int) -> None:
             append_batch(batch.where(late).drop("ip", "url", "status"), f"{output}/late", batch_id)
             since, fresh = carry.horizon(batch_id), fragments(batch.where(~late), visitor, gap, max_clicks, "event_ts")
-            parts = carry.rows(fresh, batch_id).where(settled_at >= since).unionByName(fresh)
-            sessions = carry.save(merge_sessions(parts, visitor, gap, max_clicks), batch_id)
+            still_open = carry.rows(fresh, batch_id).where(settled_at >= since)
+            sessions = _save_merged(carry, still_open, fresh, merge, batch_id)
             until = carry.advance(batch, F.unix_seconds(F.max("arrival_ts")), batch_id)
             # A line delivered after its session was written makes a session of its own, which is due at once.
             publish(sessions, BEFORE_TIME, until, batch_id)

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import matching, navigation, posts, ranking, sessions, skew
 from streamlens.session import scoped_settings
+from streamlens.sources.sinks import Snapshots
 from streamlens.sources.tables import read_requests
+from streamlens.streaming import sessions as session_jobs
+from streamlens.streaming.job import CATCH_UP
 from tests.replay import eventually
-from tests.tables import START
+from tests.tables import START, log_line, log_rows
 
 ROWS = 60_000
 # Without these, Spark would hide any skew in so small a table by broadcasting it or using one task.
@@ -42,6 +45,14 @@ def hot_rows(spark, seconds: int) -> DataFrame:
 
 
 def rows_shuffled_to_tasks(spark, build, seconds: int = 3600) -> list[int]:
+    def write() -> None:
+        with scoped_settings(spark, AS_IF_LARGE):
+            build(hot_rows(spark, seconds)).write.format("noop").mode("append").save()
+
+    return rows_shuffled_by(spark, write)
+
+
+def rows_shuffled_by(spark, work) -> list[int]:
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     sign = uuid.uuid4().hex
 
@@ -50,10 +61,10 @@ def rows_shuffled_to_tasks(spark, build, seconds: int = 3600) -> list[int]:
         spark.range(1).collect()
         spark.sparkContext.setJobDescription(None)
 
-    with log.open("rb") as events, scoped_settings(spark, AS_IF_LARGE):
+    with log.open("rb") as events:
         events.seek(0, 2)
         mark("begin")
-        build(hot_rows(spark, seconds)).write.format("noop").mode("append").save()
+        work()
         mark("end")
         written = bytearray()
         eventually(lambda: written.extend(events.read()) or f"end_{sign}".encode() in written)
@@ -91,6 +102,27 @@ def test_sessions_shuffle_far_fewer_rows_than_there_are_lines(spark, large_sampl
     assert sum(rows_shuffled_to_tasks(spark, lambda _: sessions.sessionize(lines))) < lines.count() / 2
 
 
+@pytest.mark.parametrize(
+    "job", [session_jobs.run_session_tracking, session_jobs.run_session_expiry, session_jobs.run_session_updates]
+)
+def test_a_small_batch_does_not_shuffle_the_idle_sessions(rig, job):
+    crowd = [(0, log_line(ip=f"visitor{n}")) for n in range(2000)]
+    *lines, second, third, last = log_rows([*crowd, *[(at, log_line(ip="visitor0")) for at in (30, 60, 90)]])
+    for delivery in ([*lines, second], [third]):
+        rig.deliver("access_log", delivery)
+        rig.run(job, CATCH_UP)
+    rig.deliver("access_log", [last])
+    assert sum(rows_shuffled_by(rig.spark, lambda: rig.run(job, CATCH_UP))) < len(crowd) / 10
+    carried = Snapshots(rig.spark, str(rig.checkpoint / "carry")).latest()
+    assert carried.agg(F.count_distinct("ip"), F.sum("session_length")).first() == (len(crowd), len(crowd) + 3)
+
+
+@pytest.mark.parametrize(("limit", "sizes"), [(skew.BROADCAST_BYTES, [3, 7]), (-1, [10, 0])])
+def test_rows_are_split_by_keys_only_if_those_are_few(spark, monkeypatch, limit, sizes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    assert [part.count() for part in skew.split_by_keys(spark.range(10), spark.range(7, 20), by="id")] == sizes
+
+
 def test_the_measurement_notices_a_plain_window(spark):
     def previous_url(rows: DataFrame) -> DataFrame:
         return rows.select(F.lag("url").over(Window.partitionBy("ip").orderBy("seq")))
