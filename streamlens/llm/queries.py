@@ -16,7 +16,8 @@ from streamlens.llm.secret_ledger import SecretLedger
 from streamlens.llm.simhash import simhash_groups
 from streamlens.llm.token_shards import write_token_shards
 from streamlens.llm.tokens import ID_TYPE, vocabulary_file
-from streamlens.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, judge_urls, train_url_classifier
+from streamlens.llm.url_examples import starter_classifier
+from streamlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from streamlens.sources.scratch import scratch_folder
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
@@ -89,13 +90,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on every page. The pages that a rule decides are the labelled table for judging the others.
-
-    Such labels say little about other kinds of address, so the classifier blocks only where it is nearly sure.
-    """
-    pages = read_corpus_table(spark, folder, "pages")
-    classifier = train_url_classifier(apply_rules(pages, URL_RULES))
-    return judge_urls(pages, URL_RULES, classifier, threshold=0.9).drop("url")
+    """A verdict on every page: by its rule, or else by a classifier trained on the starter labels."""
+    return judge_urls(read_corpus_table(spark, folder, "pages"), URL_RULES, starter_classifier(spark)).drop("url")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

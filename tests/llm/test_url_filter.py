@@ -7,6 +7,7 @@ import random
 import pytest
 
 from streamlens.llm.queries import URL_RULES
+from streamlens.llm.url_examples import starter_classifier
 from streamlens.llm.url_filter import judge_urls, train_url_classifier
 from tests.llm.rows import SYLLABLES, with_clashes
 
@@ -49,6 +50,24 @@ def test_the_classifier_judges_unseen_addresses(spark, classifier):
     assert sum(row.verdict == verdict for row, verdict in zip(rows, verdicts)) >= 490
 
 
+def test_the_starter_labels_block_telling_addresses_and_leave_unknown_ones_alone(spark):
+    expected = {
+        "https://lucky-casino.test/bonus": "block",
+        "http://www.pokerpalace.test/": "block",
+        "https://files.test/torrent/4411": "block",
+        "https://buy-viagra.test/order.php": "block",
+        "https://payday-advance.test/apply": "block",
+        "https://birdwatchers.test/spring/arrivals.html": "allow",
+        "https://www.stadtwerke.test/de/kontakt": "allow",
+        "https://heart-specialist.test/appointments": "allow",
+        "https://qzxv.test/": "allow",
+        None: "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(expected)), PAGES)
+    rows = judge_urls(pages, [], starter_classifier(spark)).collect()
+    assert {row.url: row.verdict for row in rows} == expected
+
+
 def test_the_longest_rule_decides_and_the_classifier_gets_the_rest(spark, classifier):
     pages = with_clashes(spark.createDataFrame([*enumerate(CASES), *enumerate(CASES), (None, None)], PAGES))
     rows = judge_urls(pages, URL_RULES, classifier).collect()
