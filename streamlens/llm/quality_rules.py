@@ -1,7 +1,8 @@
 """Quality rules that ask how far a document's characters and common words stray from those of its language.
 
 Everything here is built from Spark's own functions. Texts are measured where they are read; only word counts and
-one small profile per document are ever shuffled.
+one small profile per document are shuffled, as long as the lists of common words and of copied or repetitive texts
+are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ SYMBOLS = r"#*$%&|<>"
 _LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _CLASSES = (SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22()\-", "!?")
 _HISTOGRAMS = ("characters", "vocabulary")
+# The word histogram's bins: one for each leading word, one for the further common words, then everything else.
+# The further ones are too rare to be judged singly in one text, and each bin widens the allowance for chance.
+_LEADING_WORDS = 16
 # Shares are summed as whole millionths, so that a reference doesn't depend on the order of rows.
 _MILLION = 1_000_000
 
@@ -47,16 +51,17 @@ def judge_quality(
     max_repeat_percent: int = 50,
     characters: Tolerance = Tolerance(distance=0.25, min_length=200),
     vocabulary: Tolerance = Tolerance(distance=0.2, min_length=50),
-    common_words: int = 16,
+    common_share: float = 0.4,
     min_reference_docs: int = 10,
 ) -> DataFrame:
     """Measure each ``text`` and say whether it is ``kept``.
 
     A document is ``base_failed`` with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of
     them in three-word windows that it repeats. The others are compared, by Jensen-Shannon distance, with the usual
-    histograms of their ``lang``: one of character classes, and one of its ``common_words`` most frequent words
-    against all others. The references are averaged over the corpus itself, and again without the strays, so
-    most of a language's documents must be sound. Copies count once in them.
+    histograms of their ``lang``: one of character classes, and one of its common words against all others. Common
+    are the words that most of those texts hold, as many as make up ``common_share`` of their running words. The
+    references are averaged over the corpus itself, and again without the strays, so most of a language's distinct
+    texts must be sound. Copies count once, both in choosing the words and in the references.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, both verdicts,
     ``characters_distance`` and ``vocabulary_distance``. A distance is null, and holds nothing against a document,
@@ -65,11 +70,17 @@ def judge_quality(
     Rows without a ``doc_id`` and other columns are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    common = materialize(_common_words(texts, common_words), "common-words")
-    profiles = materialize(_profiles(attach(texts, common, by="lang", spread="doc_id")), "profiles")
+    texts = texts.withColumn("digest", F.concat(F.unhex(F.sha2("text", 256)), F.col("lang").cast("binary")))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    profiles = materialize(_profiles(texts), "base-profiles")
     profiles = profiles.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
 
+    known = texts.where(F.col("lang") != UNKNOWN_LANGUAGE)
+    distinct = profiles.groupBy("digest", "lang", "n_words", "base_failed").agg(F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct-texts")
+    common = _common_words(_shared_words(known, distinct, min_words), distinct, common_share)
+    profiles = materialize(_with_vocabulary(profiles, known, common), "profiles")
+
     kept = ~F.col("base_failed") & ~characters.exceeded("characters") & ~vocabulary.exceeded("vocabulary")
     rough = _compared(profiles, _references(profiles.where(~F.col("base_failed")), min_reference_docs))
     judged = _compared(profiles, _references(rough.where(kept), min_reference_docs)).withColumn("kept", kept)
@@ -94,16 +105,65 @@ def _shares(counts: str) -> Column:
     return F.zip_with(counts, F.array_repeat(_total(F.col(counts)), F.size(counts)), lambda n, of: F.try_divide(n, of))
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Each language's most frequent words. Spark keeps only that many per task before they meet."""
-    words = texts.where(F.col("lang") != UNKNOWN_LANGUAGE).select("lang", F.explode(words_of("text")).alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= count)
-    return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
+def _term() -> Column:
+    return F.concat_ws(" ", "lang", "word").alias("term")
+
+
+def _shared_words(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+    """The ``holders`` and ``uses`` of each word that is in several distinct texts which pass the base rules.
+
+    Each of a text's n copies weighs 1/n, so copies count once without having to meet. Only the weights that a text
+    doesn't show by its length, and that differ from 1, are looked up.
+    """
+    weight = F.col("weight")
+    weights = distinct.where(F.col("n_words") >= min_words).select(
+        "digest", F.when(F.col("base_failed"), 0.0).otherwise(1 / F.col("copies")).alias("weight")
+    )
+    rows = attach(texts, materialize(weights.where(weight < 1), "weights"), by="digest", spread="doc_id")
+    rows = rows.fillna({"weight": 1.0}).where(weight > 0).withColumn("words", words_of("text"))
+    rows = rows.withColumn("held", F.array_distinct("words")).withColumn("n_held", F.size("held"))
+    held_then_used = F.when(F.size("words") >= min_words, F.concat("held", "words"))
+    words = rows.select("lang", "weight", "n_held", F.posexplode(held_then_used).alias("place", "word"))
+
+    def total(chosen: Column) -> Column:
+        return F.rint(F.sum(F.when(chosen, weight))).cast("bigint")
+
+    held = F.col("place") < F.col("n_held")
+    counts = words.groupBy("lang", "word").agg(total(held).alias("holders"), total(~held).alias("uses"))
+    return materialize(counts.where(F.col("holders") > 1), "shared-words")
+
+
+def _common_words(shared: DataFrame, distinct: DataFrame, share: float) -> DataFrame:
+    """The ``term`` and ``bin`` of each language's most widely held words, down to ``share`` of its running words.
+
+    Words with equally many holders are taken together, so only these levels are added up in order, not all words.
+    """
+    running = distinct.where(~F.col("base_failed")).groupBy("lang").agg(F.sum("n_words").alias("running"))
+    levels = shared.groupBy("lang", "holders").agg(F.sum("uses").alias("uses")).join(running, "lang")
+    language = Window.partitionBy("lang")
+    levels = levels.withColumn("above", F.sum("uses").over(language.orderBy(F.desc("holders"))) - F.col("uses"))
+    needed = levels.where(F.col("above") < share * F.col("running"))
+    lowest = materialize(needed.groupBy("lang").agg(F.min("holders").alias("lowest")), "lowest-levels")
+    common = attach(shared, lowest, by="lang", spread="word").where(F.col("holders") >= F.col("lowest"))
+    rank = F.row_number().over(language.orderBy(F.desc("holders"), F.desc("uses"), "word"))
+    return materialize(common.select(_term(), F.least(rank - 1, F.lit(_LEADING_WORDS)).alias("bin")), "common-words")
+
+
+def _with_vocabulary(profiles: DataFrame, texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the word histogram of the given texts. Words are found by a join, so more common words cost no more."""
+    words = texts.select("doc_id", "digest", "lang", F.posexplode(words_of("text")).alias("place", "word"))
+    words = attach(words.select("doc_id", "digest", "place", _term()), common, by="term", spread="doc_id")
+    # Repeated rows fall into one group, and its first words tell how many they are.
+    first, row = F.col("place") == 0, ["doc_id", "digest"]
+    bins = [(F.count_if(F.col("bin") == n) / F.count_if(first)).cast("int") for n in range(_LEADING_WORDS + 1)]
+    uses = words.where(first | F.col("bin").isNotNull()).groupBy(row).agg(F.array(*bins).alias("uses"))
+    others = (F.col("n_words") - _total(F.col("uses"))).cast("int")
+    profiles = profiles.join(uses, row, "left")
+    return profiles.withColumn("vocabulary", F.concat("uses", F.array(others))).drop("digest", "uses")
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """Counts and histograms. Whatever a lambda reads is a column of an earlier step, so it is computed once."""
+    """Counts and character classes. Whatever a lambda reads is a column of an earlier step, so it is computed once."""
     rows = texts.withColumns(
         {
             "words": words_of("text"),
@@ -115,12 +175,10 @@ def _profiles(texts: DataFrame) -> DataFrame:
         {
             "word_chars": F.length(F.concat_ws("", "words")),
             "classes": F.array(*[F.length(F.regexp_replace("unlettered", f"[^{chars}]+", "")) for chars in _CLASSES]),
-            "hits": F.filter("words", lambda word: F.array_contains("common", word)),
         }
     )
     letters = F.col("word_chars") - F.length("unlettered")
     others = (F.length("unlettered") - _total(F.col("classes"))).cast("int")
-    uses = F.transform("common", lambda word: F.size("hits") - F.size(F.array_remove("hits", word)))
     covered = F.array_distinct(F.flatten(F.transform("repeated", lambda start: F.array(start, start + 1, start + 2))))
     counts = {
         "n_words": F.size("words"),
@@ -131,10 +189,10 @@ def _profiles(texts: DataFrame) -> DataFrame:
     }
     return rows.select(
         "doc_id",
+        "digest",
         "lang",
         *[count.cast("bigint").alias(name) for name, count in counts.items()],
         F.concat(F.array(letters), "classes", F.array(others)).alias("characters"),
-        F.concat(uses, F.array(F.size("words") - F.size("hits"))).alias("vocabulary"),
     )
 
 

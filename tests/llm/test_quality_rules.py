@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,6 +51,37 @@ def test_many_copies_of_junk_do_not_become_the_reference(spark):
     assert sorted(row.doc_id for row in rows if row.kept) == list(range(30))
 
 
+# The texts are made up for the test: a list of rare words, a repetitive one, and clean prose.
+@pytest.mark.parametrize(
+    "copied",
+    [
+        " ".join(random.Random(1).choices([f"item{letter}" for letter in "abcdefghijklmnopqrst"], k=600)),
+        " ".join([f"spam{letter}" for letter in "abcdefghijklmnopqrst"] * 30),
+        prose(50),
+    ],
+    ids=["junk", "base_failed", "clean"],
+)
+def test_a_third_of_the_rows_being_copies_changes_no_verdict(spark, copied):
+    texts = [prose(seed) for seed in range(35)] + JUNK + [copied]
+    alone = sorted(judge_quality(documents(spark, texts)).collect())
+    same_id = [(1000, copied, "en", "s0", 1)] * 7
+    crowded = sorted(judge_quality(documents(spark, texts + [copied] * 13, *same_id)).collect())
+    assert [row.kept for row in crowded[:39]] == [True] * 35 + [False] * 4
+    assert crowded[:40] == alone and [row[1:] for row in crowded[40:]] == [alone[-1][1:]] * 20
+
+
+def test_common_words_are_as_many_as_the_language_needs(spark):
+    # A made-up language whose 200 frequent words are all equally rare, and one text without them.
+    draw, frequent = random.Random(2), [f"word{n}" for n in range(200)]
+
+    def text(share: float) -> str:
+        rare = (f"{''.join(draw.choices('abcdefghij', k=4))}{draw.randrange(200)}" for _ in range(500))
+        return " ".join(draw.choice(frequent) if draw.random() < share else word for word in rare)
+
+    rows = judge_quality(documents(spark, [text(0.45) for _ in range(40)] + [text(0)])).collect()
+    assert sorted(row.doc_id for row in rows if row.kept) == list(range(40))
+
+
 def test_texts_below_the_guards_are_not_judged_by_their_histograms(spark):
     docs, guarded = documents(spark, [prose(seed) for seed in range(30)] + JUNK), Tolerance(0.2, min_length=10_000)
     assert all(row.kept for row in judge_quality(docs, characters=guarded, vocabulary=guarded).collect())
