@@ -26,6 +26,8 @@ _HISTOGRAMS = ("characters", "vocabulary")
 # The word histogram's bins: one for each leading word, one for the further common words, then everything else.
 # The further ones are too rare to be judged singly in one text, and each bin widens the allowance for chance.
 _LEADING_WORDS = 16
+# Two-bin histograms: so many of the word histogram's first bins together, against the rest.
+_POOLED = {"leading": _LEADING_WORDS, "common": _LEADING_WORDS + 1}
 # Shares are summed as whole millionths, so that a reference doesn't depend on the order of rows.
 _MILLION = 1_000_000
 
@@ -63,6 +65,9 @@ def judge_quality(
     references are averaged over the corpus itself, and again without the strays, so most of a language's distinct
     texts must be sound. Copies count once, both in choosing the words and in the references.
 
+    In a short text, chance hides much among many bins. So ``vocabulary`` also limits two histograms of two bins:
+    all common words against the rest, and the leading ones among them against the rest.
+
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, both verdicts,
     ``characters_distance`` and ``vocabulary_distance``. A distance is null, and holds nothing against a document,
     if its language has fewer than ``min_reference_docs`` sound ones; a null language is judged by characters only.
@@ -81,7 +86,9 @@ def judge_quality(
     common = _common_words(_shared_words(known, distinct, min_words), distinct, common_share)
     profiles = materialize(_with_vocabulary(profiles, known, common), "profiles")
 
-    kept = ~F.col("base_failed") & ~characters.exceeded("characters") & ~vocabulary.exceeded("vocabulary")
+    kept = ~F.col("base_failed") & ~characters.exceeded("characters")
+    for histogram in ("vocabulary", *_POOLED):
+        kept &= ~vocabulary.exceeded(histogram)
     rough = _compared(profiles, _references(profiles.where(~F.col("base_failed")), min_reference_docs))
     judged = _compared(profiles, _references(rough.where(kept), min_reference_docs)).withColumn("kept", kept)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -244,8 +251,15 @@ def _references(profiles: DataFrame, min_docs: int) -> DataFrame:
     return materialize(usual.withColumns({name: _shares(name) for name in usual.columns[1:]}), "references")
 
 
+def _pooled(histogram: str, bins: int) -> Column:
+    first = _total(F.slice(histogram, 1, bins))
+    return F.array(first, _total(F.col(histogram)) - first)
+
+
 def _compared(profiles: DataFrame, references: DataFrame) -> DataFrame:
-    distances = {
-        f"{name}_distance": jensen_shannon_distance(_shares(name), F.col(f"usual_{name}")) for name in _HISTOGRAMS
-    }
-    return attach(profiles, references, by="lang", spread="doc_id").withColumns(distances)
+    rows = attach(profiles, references, by="lang", spread="doc_id")
+    for name, bins in _POOLED.items():
+        rows = rows.withColumns({name: _pooled("vocabulary", bins), f"usual_{name}": _pooled("usual_vocabulary", bins)})
+    names = (*_HISTOGRAMS, *_POOLED)
+    distances = {f"{name}_distance": jensen_shannon_distance(_shares(name), F.col(f"usual_{name}")) for name in names}
+    return rows.withColumns(distances)

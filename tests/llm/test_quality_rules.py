@@ -82,6 +82,17 @@ def test_common_words_are_as_many_as_the_language_needs(spark):
     assert sorted(row.doc_id for row in rows if row.kept) == list(range(40))
 
 
+def test_short_texts_without_common_words_are_rejected(spark):
+    # Prose that is deliberately stripped of its common words, made up for the test.
+    rare = [word for word in prose(60, 2000).split() if word.lower().strip(".") not in COMMON]
+    lengths = range(50, 131, 10)
+    clean = [prose(seed) for seed in range(40)] + [prose(100 + length, length) for length in lengths]
+    stripped = [" ".join(rare[130 * n :][:length]) for n, length in enumerate(lengths)]
+    rows = sorted(judge_quality(documents(spark, clean + stripped)).collect())
+    assert not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [True] * len(clean) + [False] * len(stripped)
+
+
 def test_texts_below_the_guards_are_not_judged_by_their_histograms(spark):
     docs, guarded = documents(spark, [prose(seed) for seed in range(30)] + JUNK), Tolerance(0.2, min_length=10_000)
     assert all(row.kept for row in judge_quality(docs, characters=guarded, vocabulary=guarded).collect())
