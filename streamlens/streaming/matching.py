@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import distinct_links
-from streamlens.functions.ticks import DAY
+from streamlens.functions.ticks import DAY, HOUR, bucket_start, floor_to
 from streamlens.operators.matching import SAME_REQUEST, attempts, match_retries, requests_around, roughly_near
 from streamlens.operators.parsing import well_formed_lines
 from streamlens.operators.posts import first_deliveries
 from streamlens.operators.windows import WINDOW_SECONDS
+from streamlens.sources.files import Files
 from streamlens.sources.scratch import materialize, scratch_scope
-from streamlens.sources.sinks import append_batch
+from streamlens.sources.sinks import FINAL_BATCH, append_batch, publish_partitions, read_folders
 from streamlens.sources.streams import Source
 from streamlens.streaming.carry import Carry
 from streamlens.streaming.job import BEFORE_TIME, DELAYED_TABLE, LIVE, Job, Run, cached
@@ -90,6 +91,25 @@ def run_retry_matching(
     return job
 
 
+class _PastRequests:
+    """The requests that are no longer carried, by hour of arrival. None is ever forgotten."""
+
+    def __init__(self, job: Job) -> None:
+        self._spark, self._path = job.spark, f"{job.checkpoint}/requests"
+
+    def add(self, requests: DataFrame, batch_id: int) -> None:
+        placed = requests.withColumns({"hour": bucket_start("arrival_ts", HOUR), "batch": F.lit(batch_id)})
+        writer = placed.select("seq", "arrival_ts", "link", "hour", "batch").write.format("parquet")
+        publish_partitions(self._spark, writer, self._path, ["hour", "batch"])
+
+    def around(self, posts: DataFrame, span: int) -> DataFrame:
+        """The requests of the hours that come within ``span`` seconds of a post."""
+        second, files = F.unix_seconds("arrival_ts"), Files(self._spark, self._path)
+        hours = posts.select(F.explode(F.sequence(floor_to(second - span, HOUR), second + span, F.lit(HOUR))))
+        folders = [path for (hour,) in hours.distinct().collect() for path in files.glob(f"{self._path}/hour={hour}/*")]
+        return read_folders(self._spark, folders, "seq bigint, arrival_ts timestamp, link string")
+
+
 def run_link_traffic(
     spark: SparkSession,
     source: Source | str,
@@ -103,20 +123,25 @@ def run_link_traffic(
 ) -> Job:
     """Count the requests in ``log_source`` for each page a post links to, in the ``span`` before and after the post.
 
-    A post is reported once both streams have moved past its span, so either may run ahead of the other. A stream
-    that is over ``max_lag`` seconds behind is no longer waited for, which bounds what is held while it is silent.
+    A post is reported once both streams have moved past its span, so either may run ahead of the other. Lines that
+    are over ``max_lag`` seconds behind the log's latest are not carried for the posts any longer. All lines that leave
+    go to a table in the checkpoint, from which a later post is counted, so ``max_lag`` changes no count. Posts wait
+    for the log however far it lags.
     """
     second, is_post = F.unix_seconds("arrival_ts"), F.col("post_id").isNotNull()
-    reached = [F.coalesce(F.max(F.when(side, second)), F.lit(BEFORE_TIME)) for side in (is_post, ~is_post)]
-    latest = F.greatest(F.least(*reached), F.max(second) - max_lag)
+    posted, logged = (F.coalesce(F.max(F.when(side, second)), F.lit(BEFORE_TIME)) for side in (is_post, ~is_post))
+    latest = F.least(logged, F.greatest(posted, logged - max_lag))
     with Job(spark, checkpoint, replace(run, heartbeat=False), interval=10) as job:
-        seen = Seen.posts(job)
+        seen, past, carry = Seen.posts(job), _PastRequests(job), Carry(job)
 
         def publish(held: DataFrame, until: int, batch_id: int) -> None:
-            due = held.where(is_post & (second < until - span))
+            due, requests = held.where(is_post & (second < until - span)), held.where(~is_post).drop("post_id", "links")
             with cached(first_deliveries(due, links=F.col("links"))) as posts:
                 mentions = materialize(seen.admit(posts, batch_id).withColumn("link", F.explode("links")), "mentions")
-            append_batch(requests_around(mentions, held.where(~is_post), span), output, batch_id)
+            earlier = past.around(mentions.where(second < carry.horizon(batch_id) - span), span)
+            append_batch(requests_around(mentions, requests.unionByName(earlier), span), output, batch_id)
+            if batch_id != FINAL_BATCH:
+                past.add(requests.where(second < until - 2 * span), batch_id)
 
         links = distinct_links(F.col("text")).alias("links")
         deliveries = job.read(source, "posts").select("post_id", "arrival_ts", links)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.functions.ticks import bucket_start
 from streamlens.sources.files import Files
 from streamlens.sources.scratch import scratch_folder
-from streamlens.sources.tables import read_table, table_path
+from streamlens.sources.streams import Source
+from streamlens.sources.tables import SCHEMAS, read_table, table_path
 from streamlens.streaming.job import CATCH_UP, FINISH, Job
 
 PERIOD_SETTING = "spark.streamlens.replay.periodSeconds"
@@ -20,17 +21,31 @@ def replay_table(spark: SparkSession, folder: str, table: str, job: Callable[...
 
     A stored table's files are in no particular order, so by default they are taken as one delivery, whose rows the
     job orders itself. For a long history, set ``PERIOD_SETTING``: the table is then copied once into periods of
-    arrival time, and each is processed and committed before the next. The result is the same.
+    arrival time, and each is processed and committed before the next. A job's ``log_source`` is cut into the same
+    periods. The result is the same.
     """
     work, source = scratch_folder(spark, job.__name__), table_path(folder, table)
     locations = f"{work}/output", f"{work}/checkpoint"
     if period := int(spark.conf.get(PERIOD_SETTING, "0")):
         files, source = Files(spark, work), f"{work}/inbox"
-        rows = read_table(spark, folder, table).withColumn("period", bucket_start("arrival_ts", period))
-        rows.hint("rebalance", "period").write.partitionBy("period").parquet(f"{work}/periods")
-        files.make_folder(source)
-        for start in sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{work}/periods/period=*")):
-            files.move(f"{work}/periods/period={start}", f"{source}/{start}")
+        feeds = {source: read_table(spark, folder, table)}
+        if "log_source" in options:
+            feeds[f"{work}/log"] = _stored_log(spark, options["log_source"])
+            options["log_source"] = f"{work}/log"
+        for inbox, rows in feeds.items():
+            rows = rows.withColumn("period", bucket_start("arrival_ts", period))
+            rows.hint("rebalance", "period").write.partitionBy("period").parquet(f"{inbox}-periods")
+            files.make_folder(inbox)
+        for start in sorted({int(path.rpartition("=")[2]) for path in files.glob(f"{work}/*-periods/period=*")}):
+            for inbox in feeds:
+                if files.exists(delivery := f"{inbox}-periods/period={start}"):
+                    files.move(delivery, f"{inbox}/{start}")
             job(spark, source, *locations, CATCH_UP, **options)
     job(spark, source, *locations, FINISH, **options)
     return locations[0]
+
+
+def _stored_log(spark: SparkSession, source: Source | str) -> DataFrame:
+    source = Source(source) if isinstance(source, str) else source
+    options = {"recursiveFileLookup": "true", **source.options}
+    return spark.read.load(source.location, source.format, SCHEMAS["access_log"], **options)
