@@ -3,7 +3,10 @@
 See Boucher et al., "Prefix-free parsing for building big BWTs" (2019). A *trigger* is a short string that a rolling
 hash picks by its content alone. A *phrase* runs from one trigger to the end of the next, so no phrase suffix that
 holds a trigger is a prefix of another. The text's suffixes are therefore ordered first by the phrase suffix they
-start with, which the dictionary's suffix array ranks, and then by the rest of the parse, which its own one ranks.
+start with, which the dictionary's suffix array ranks, and then by the text that follows.
+
+The paper ranks that text by a suffix array of the parse, the sequence of phrase ids. Neither is formed here. Strings
+of a fixed length reach only a few bytes past their phrase, so ties are settled by sorting those raw bytes.
 
 The triggers here are closed syncmers (Edgar, 2021): strings whose smallest rolling hash is their first or last.
 That bounds the length of a phrase, so every string of the length sought holds the end of the phrase it starts in.
@@ -41,7 +44,7 @@ class Parser:
     """A parse that is fit to compare all strings of ``length`` bytes.
 
     An occurrence's *context* is a row of bytes from its origin. The first ``length`` end with the phrase, and the
-    others are as much of the following parse as a string that starts in the phrase can reach.
+    others are as much of the following text as a string that starts in the phrase can reach.
     """
 
     length: int
@@ -104,7 +107,7 @@ class Parser:
         """Mark, by occurrence and column, the strings that no earlier row has.
 
         Phrase suffixes of different lengths never begin equal strings, so each column is put in order by itself:
-        its dictionary ranks are induced from those of the next, and the parse is ranked to the depth that remains.
+        its dictionary ranks are induced from those of the next, and the raw bytes that follow settle ties.
         """
         dictionary, phrase = _distinct_rows(contexts[:, : self.length])
         parse, following = _distinct_rows(contexts[:, self.length :])

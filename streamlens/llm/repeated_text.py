@@ -4,8 +4,9 @@ Suffixes that agree in their first bytes start in phrases that end with the same
 apart into one piece per trigger, and a trigger that occurs once needs no sorting at all:
 
 1. Blocks of documents are parsed, and only trigger counts are shuffled. Whole copies of a text don't count.
-2. The phrases of shared triggers, each with the parse that follows, meet by trigger.
-3. Suffix arrays of that dictionary and parse order their strings, and the first of each kind is marked.
+2. The phrases of shared triggers, each with the few bytes that follow, meet by trigger.
+3. Their strings are ordered by the ranks of that dictionary's suffixes, and ties by sorting the raw bytes that
+   follow. The first of each kind is marked.
 4. Each block removes its copies, and the strings of its shared phrases that got no mark.
 
 Strings are compared by their bytes and whole texts by SHA-256, so the result is exact.
