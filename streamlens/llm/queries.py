@@ -12,7 +12,7 @@ from streamlens.llm.mixing import in_rotation, mix_sources
 from streamlens.llm.packing import pack_documents
 from streamlens.llm.quality_rules import judge_quality
 from streamlens.llm.repeated_text import remove_repeated_text
-from streamlens.llm.secret_ledger import SecretLedger
+from streamlens.llm.secret_ledger import RULES, SecretLedger
 from streamlens.llm.simhash import simhash_groups
 from streamlens.llm.token_shards import write_token_shards
 from streamlens.llm.tokens import ID_TYPE, vocabulary_file
@@ -32,9 +32,13 @@ URL_RULES = (
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds, from a new ledger."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds, from a new ledger.
+
+    A base kind's span is its whole match, so an assignment starts at the name that the secret is assigned to.
+    """
     docs = identified_texts(read_corpus_table(spark, folder, "documents"))
-    ledger = SecretLedger(spark, scratch_folder(spark, "secret-ledger"))
+    rules = [rule._replace(whole_match=rule.kind in BASE_SECRET_KINDS) for rule in RULES]
+    ledger = SecretLedger(spark, scratch_folder(spark, "secret-ledger"), rules)
     ledger.scan(docs)
 
     def of_kind(*kinds: str) -> Column:

@@ -30,12 +30,13 @@ BASE = [
 ]
 
 
-def base_spans(text: str) -> list[str]:
+def base_spans(text: str, whole_match: bool = False) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start, order, f"{kind}:{start}:{end}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
+        for start, end in [match.span(0 if whole_match else group)]
     ]
     return [span for *_, span in sorted(found)]
 
@@ -51,7 +52,7 @@ def test_the_report_equals_a_plain_scan(spark, tmp_path):
     table.write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
     for row, (doc_id, text) in zip(rows, texts, strict=True):
-        spans = base_spans(text)
+        spans = base_spans(text, whole_match=True)
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in BASE]
         assert row[:5] == (doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(row.spans.split(","))
@@ -59,6 +60,14 @@ def test_the_report_equals_a_plain_scan(spark, tmp_path):
     assert kinds == {rule.kind for rule in RULES}
 
 
+def test_a_reported_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    documents(spark, [f'😀 Token = "{HEX}"', "password = eleven_long"]).write.parquet(f"{tmp_path}/documents.parquet")
+    found, short = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    spans = "assign:2:31,hex:11:31"
+    assert found[1:] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert short[1:] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, monkeypatch):
     folder, schema = str(tmp_path / "ledger"), "path string, revision int, text string"
     old = spark.createDataFrame([("a", 1, HEX), ("b", 1, HEX), (None, 1, "PIN 1234")], schema)
