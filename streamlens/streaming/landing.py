@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from streamlens.sources.sinks import Batches
 from streamlens.sources.streams import UNNAMED_SITE, Source, stream_raw_lines
-from streamlens.streaming.job import LIVE, Job, Run, cached
+from streamlens.streaming.job import LIVE, Job, Run
 
 
-def _number_lines(placed: DataFrame, first_seq: int) -> DataFrame:
-    """Give each input partition a range of numbers. Only one row per partition is broadcast, and no line shuffled."""
+def _number_lines(batch: DataFrame, first_seq: int) -> DataFrame:
+    """Give each input partition a range of numbers. Only one row per partition is broadcast, and no line shuffled.
+
+    A batch's partitions are fixed ranges of files or offsets, so it is read once to count and again to write.
+    A cached copy would hold a whole backlog uncompressed.
+    """
+    placed = batch.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     parts = placed.groupBy("part").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
     shift = F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.col("first_place") + first_seq
     numbered = placed.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
@@ -40,12 +45,10 @@ def run_line_landing(
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             nonlocal last_id
-            placed = batch.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-            with cached(placed):
-                if first_id + batch_id > last_id and not placed.isEmpty():
-                    last_seq = landed.read([last_id], "seq bigint").agg(F.max("seq")).first()[0] if last_id >= 0 else -1
-                    landed.append(_number_lines(placed, last_seq + 1), first_id + batch_id)
-                    last_id = first_id + batch_id
+            if first_id + batch_id > last_id and not batch.isEmpty():
+                last_seq = landed.read([last_id], "seq bigint").agg(F.max("seq")).first()[0] if last_id >= 0 else -1
+                landed.append(_number_lines(batch, last_seq + 1), first_id + batch_id)
+                last_id = first_id + batch_id
 
         lines = stream_raw_lines(spark, source, site, run.files_per_batch)
         job.for_each_batch(lines.withColumn("arrival_ts", F.current_timestamp()), handle, query)

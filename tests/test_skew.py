@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from streamlens.operators import matching, navigation, posts, ranking, sessions, skew
 from streamlens.session import scoped_settings
 from streamlens.sources.sinks import Snapshots
+from streamlens.sources.streams import Source
 from streamlens.sources.tables import read_requests
 from streamlens.streaming import sessions as session_jobs
 from streamlens.streaming.job import CATCH_UP
+from streamlens.streaming.landing import run_line_landing
 from tests.replay import eventually
 from tests.tables import START, log_line, log_rows
 
@@ -53,6 +55,10 @@ def rows_shuffled_to_tasks(spark, build, seconds: int = 3600) -> list[int]:
 
 
 def rows_shuffled_by(spark, work) -> list[int]:
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(spark, work)]
+
+
+def task_metrics(spark, work) -> list[dict]:
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     sign = uuid.uuid4().hex
 
@@ -70,8 +76,7 @@ def rows_shuffled_by(spark, work) -> list[int]:
         eventually(lambda: written.extend(events.read()) or f"end_{sign}".encode() in written)
     between = written.partition(f"begin_{sign}".encode())[2].partition(f"end_{sign}".encode())[0]
     tasks = [json.loads(line) for line in between.splitlines() if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-    reads = [task["Task Metrics"]["Shuffle Read Metrics"] for task in tasks if "Task Metrics" in task]
-    return [read["Total Records Read"] for read in reads]
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
 
 
 def retries(rows: DataFrame) -> DataFrame:
@@ -128,3 +133,16 @@ def test_the_measurement_notices_a_plain_window(spark):
         return rows.select(F.lag("url").over(Window.partitionBy("ip").orderBy("seq")))
 
     assert max(rows_shuffled_to_tasks(spark, previous_url)) >= ROWS / 3
+
+
+def test_a_task_that_lands_a_backlog_reads_no_more_than_its_split(rig):
+    split_bytes = 1 << 20
+    lines = rig.spark.range(ROWS, numPartitions=1).select(F.concat(F.lit(log_line()), "id").alias("value"))
+    lines.select(F.col("value").cast("binary")).write.parquet(str(rig.inbox), mode="append")
+
+    def land() -> None:
+        with scoped_settings(rig.spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            run_line_landing(rig.spark, Source(str(rig.inbox)), str(rig.output), str(rig.checkpoint), CATCH_UP)
+
+    assert 0 < max(task["Input Metrics"]["Bytes Read"] for task in task_metrics(rig.spark, land)) <= split_bytes
+    assert [row.seq for row in rig.rows("seq bigint")] == list(range(ROWS))
