@@ -1,8 +1,11 @@
 """Quality rules that ask how far a document's characters and common words stray from those of its language.
 
-Everything here is built from Spark's own functions. Texts are measured where they are read; only word counts and
-one small profile per document are shuffled, as long as the lists of common words and of copied or repetitive texts
-are small enough to broadcast.
+Everything here is built from Spark's own functions. Texts are measured where they are read. Nearly all distinct words
+are too rare to be common, so words are first added up in hashed slots, and only those of the busiest slots are counted
+singly. A slot's total bounds every word in it, which shows whether a common word can be among the others; if so, that
+language is counted in full. Only these counts and one small profile per document are shuffled, as long as the lists
+of common words and of copied or repetitive texts are small enough to broadcast. Beyond that, the counted words are
+shuffled too.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.corpus import WORD, identified_texts, words_of
-from streamlens.operators.skew import attach
+from streamlens.operators.skew import attach, split_by_keys
 from streamlens.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -30,6 +33,9 @@ _LEADING_WORDS = 16
 _POOLED = {"leading": _LEADING_WORDS, "common": _LEADING_WORDS + 1}
 # Shares are summed as whole millionths, so that a reference doesn't depend on the order of rows.
 _MILLION = 1_000_000
+# A language's slots, the rank above which they are busy, and the most busy ones in all languages together. These change
+# only the cost. Up to rank 1000, Spark cuts a ranking short before its shuffle.
+_SLOTS, _CEILING_RANK, _MAX_BUSY_SLOTS = 16_384, 1000, 32_000
 
 
 class Tolerance(NamedTuple):
@@ -77,14 +83,27 @@ def judge_quality(
     texts = identified_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     texts = texts.withColumn("digest", F.concat(F.unhex(F.sha2("text", 256)), F.col("lang").cast("binary")))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    profiles = materialize(_profiles(texts), "base-profiles")
+    known = F.col("lang") != UNKNOWN_LANGUAGE
+    whole = texts.where(known).withColumn("words", words_of("text")).withColumn("n_words", F.size("words"))
+    busy, ceilings = _busy_slots(whole, min_words)
+    profiles = materialize(_profiles(texts, busy), "base-profiles")
     profiles = profiles.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
 
-    known = texts.where(F.col("lang") != UNKNOWN_LANGUAGE)
     distinct = profiles.groupBy("digest", "lang", "n_words", "base_failed").agg(F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-texts")
-    common = _common_words(_shared_words(known, distinct, min_words), distinct, common_share)
-    profiles = materialize(_with_vocabulary(profiles, known, common), "profiles")
+    running = distinct.where(~F.col("base_failed")).groupBy("lang").agg(F.sum("n_words").alias("running"))
+    running, weights = materialize(running, "running-words"), _weights(distinct, min_words)
+
+    counted = profiles.where(known).select("doc_id", "digest", "lang", "n_words", "candidates")
+    shared = _shared_words(counted, weights, min_words)
+    unsettled = _unsettled_languages(shared, ceilings, running, common_share)
+    if not unsettled.isEmpty():
+        in_full = split_by_keys(whole, unsettled, by="lang")[0]
+        in_full = in_full.withColumn("candidates", _joined(F.col("words"))).select(counted.columns)
+        counted = split_by_keys(counted, unsettled, by="lang")[1].unionByName(in_full)
+        shared = split_by_keys(shared, unsettled, by="lang")[1].unionByName(_shared_words(in_full, weights, min_words))
+    common = _common_words(shared, running, common_share)
+    profiles = materialize(_with_vocabulary(profiles.drop("candidates"), counted, common), "profiles")
 
     kept = ~F.col("base_failed") & ~characters.exceeded("characters")
     for histogram in ("vocabulary", *_POOLED):
@@ -116,20 +135,62 @@ def _term() -> Column:
     return F.concat_ws(" ", "lang", "word").alias("term")
 
 
-def _shared_words(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
-    """The ``holders`` and ``uses`` of each word that is in several distinct texts which pass the base rules.
+def _slot(word: Column | str) -> Column:
+    return F.hash("lang", F.pmod(F.hash(word), F.lit(_SLOTS)))
+
+
+def _joined(words: Column) -> Column:
+    """Words as one string, which is much smaller in a shuffle than their array. Null for a text without any."""
+    return F.when(F.size("words") > 0, F.concat_ws(" ", words))
+
+
+def _busy_slots(texts: DataFrame, min_words: int) -> tuple[list[int], DataFrame]:
+    """The slots whose words most texts hold, and each language's ``ceiling`` for the holders of any other word.
 
-    Each of a text's n copies weighs 1/n, so copies count once without having to meet. Only the weights that a text
-    doesn't show by its length, and that differ from 1, are looked up.
+    Copies and repetitive texts count in full here, which can only raise a ceiling. A language has none if no other
+    word can be in two texts.
+    """
+    held = F.explode(F.when(F.col("n_words") >= min_words, F.array_distinct("words"))).alias("word")
+    totals = texts.select("lang", held).groupBy("lang", _slot("word").alias("slot")).agg(F.count("*").alias("holders"))
+    busiest_first = [F.desc("holders"), "slot", "lang"]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*busiest_first))
+    ranked = totals.where(F.col("holders") > 1).withColumn("rank", rank)
+    ranked = materialize(ranked.where(F.col("rank") <= _CEILING_RANK), "busiest-slots")
+    busy = ranked.where(F.col("rank") < _CEILING_RANK).orderBy(*busiest_first).limit(_MAX_BUSY_SLOTS)
+    others = ranked.join(F.broadcast(busy), ["lang", "slot"], "left_anti")
+    return [row.slot for row in busy.collect()], others.groupBy("lang").agg(F.max("holders").alias("ceiling"))
+
+
+def _unsettled_languages(shared: DataFrame, ceilings: DataFrame, running: DataFrame, share: float) -> DataFrame:
+    """The languages whose words above the ceiling fall short of ``share``, so that an uncounted one may be common."""
+    levels = ceilings.join(running, "lang").join(_levels(shared), "lang", "left")
+    above = F.sum(F.when(F.col("holders") > F.col("ceiling"), F.col("uses")).otherwise(0))
+    covered = levels.groupBy("lang", "running").agg(above.alias("above"))
+    return materialize(covered.where(F.col("above") < share * F.col("running")).select("lang"), "unsettled-languages")
+
+
+def _levels(shared: DataFrame) -> DataFrame:
+    return shared.groupBy("lang", "holders").agg(F.sum("uses").alias("uses"))
+
+
+def _weights(distinct: DataFrame, min_words: int) -> DataFrame:
+    """The ``weight`` of a text's words, where it differs from 1 and the text doesn't show that by its length.
+
+    Each of a text's n copies weighs 1/n, so copies count once without having to meet.
     """
-    weight = F.col("weight")
     weights = distinct.where(F.col("n_words") >= min_words).select(
         "digest", F.when(F.col("base_failed"), 0.0).otherwise(1 / F.col("copies")).alias("weight")
     )
-    rows = attach(texts, materialize(weights.where(weight < 1), "weights"), by="digest", spread="doc_id")
-    rows = rows.fillna({"weight": 1.0}).where(weight > 0).withColumn("words", words_of("text"))
+    return materialize(weights.where(F.col("weight") < 1), "weights")
+
+
+def _shared_words(texts: DataFrame, weights: DataFrame, min_words: int) -> DataFrame:
+    """The ``holders`` and ``uses`` of the ``candidates`` in several distinct texts which pass the base rules."""
+    weight = F.col("weight")
+    rows = attach(texts, weights, by="digest", spread="doc_id").fillna({"weight": 1.0}).where(weight > 0)
+    rows = rows.withColumn("words", F.split("candidates", " "))
     rows = rows.withColumn("held", F.array_distinct("words")).withColumn("n_held", F.size("held"))
-    held_then_used = F.when(F.size("words") >= min_words, F.concat("held", "words"))
+    held_then_used = F.when(F.col("n_words") >= min_words, F.concat("held", "words"))
     words = rows.select("lang", "weight", "n_held", F.posexplode(held_then_used).alias("place", "word"))
 
     def total(chosen: Column) -> Column:
@@ -140,13 +201,12 @@ def _shared_words(texts: DataFrame, distinct: DataFrame, min_words: int) -> Data
     return materialize(counts.where(F.col("holders") > 1), "shared-words")
 
 
-def _common_words(shared: DataFrame, distinct: DataFrame, share: float) -> DataFrame:
+def _common_words(shared: DataFrame, running: DataFrame, share: float) -> DataFrame:
     """The ``term`` and ``bin`` of each language's most widely held words, down to ``share`` of its running words.
 
     Words with equally many holders are taken together, so only these levels are added up in order, not all words.
     """
-    running = distinct.where(~F.col("base_failed")).groupBy("lang").agg(F.sum("n_words").alias("running"))
-    levels = shared.groupBy("lang", "holders").agg(F.sum("uses").alias("uses")).join(running, "lang")
+    levels = _levels(shared).join(running, "lang")
     language = Window.partitionBy("lang")
     levels = levels.withColumn("above", F.sum("uses").over(language.orderBy(F.desc("holders"))) - F.col("uses"))
     needed = levels.where(F.col("above") < share * F.col("running"))
@@ -158,7 +218,7 @@ def _common_words(shared: DataFrame, distinct: DataFrame, share: float) -> DataF
 
 def _with_vocabulary(profiles: DataFrame, texts: DataFrame, common: DataFrame) -> DataFrame:
     """Add the word histogram of the given texts. Words are found by a join, so more common words cost no more."""
-    words = texts.select("doc_id", "digest", "lang", F.posexplode(words_of("text")).alias("place", "word"))
+    words = texts.select("doc_id", "digest", "lang", F.posexplode(F.split("candidates", " ")).alias("place", "word"))
     words = attach(words.select("doc_id", "digest", "place", _term()), common, by="term", spread="doc_id")
     # Repeated rows fall into one group, and its first words tell how many they are.
     first, row = F.col("place") == 0, ["doc_id", "digest"]
@@ -169,8 +229,11 @@ def _with_vocabulary(profiles: DataFrame, texts: DataFrame, common: DataFrame) -
     return profiles.withColumn("vocabulary", F.concat("uses", F.array(others))).drop("digest", "uses")
 
 
-def _profiles(texts: DataFrame) -> DataFrame:
-    """Counts and character classes. Whatever a lambda reads is a column of an earlier step, so it is computed once."""
+def _profiles(texts: DataFrame, busy: list[int]) -> DataFrame:
+    """Counts, character classes, and as ``candidates`` the first word and those of the ``busy`` slots.
+
+    Whatever a lambda reads is a column of an earlier step, so it is computed once.
+    """
     rows = texts.withColumns(
         {
             "words": words_of("text"),
@@ -200,6 +263,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
         "lang",
         *[count.cast("bigint").alias(name) for name, count in counts.items()],
         F.concat(F.array(letters), "classes", F.array(others)).alias("characters"),
+        _joined(F.filter("words", lambda word, place: (place == 0) | _slot(word).isin(busy))).alias("candidates"),
     )
 
 
