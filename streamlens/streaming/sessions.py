@@ -33,7 +33,7 @@ from streamlens.operators.sessions import (
     with_clickstream,
 )
 from streamlens.operators.skew import split_by_keys
-from streamlens.sources.sinks import INITIAL_BATCH, Snapshots, append_batch, read_result
+from streamlens.sources.sinks import INITIAL_BATCH, Batches, Snapshots, append_batch, read_result
 from streamlens.sources.streams import Source
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming.carry import Carry
@@ -227,7 +227,8 @@ def run_event_time_sessions(
     """Build sessions per site and address by logged time, into ``output/sessions``.
 
     A line within the allowed delay may extend or join sessions; a later one goes to ``output/late``.
-    A session is written once no line that could still be accepted can reach it.
+    A session is written once no line that could still be accepted can reach it. A finishing run leaves a batch's
+    finished sessions to the step after it, so that the last batch's are written in one pass with those still open.
     """
     visitor = ["site", "ip"]
     settled_at = F.unix_seconds("last_ts") + gap + allowed_delay
@@ -242,16 +243,24 @@ def run_event_time_sessions(
         def handle(batch: DataFrame, batch_id: int) -> None:
             append_batch(batch.where(late).drop("ip", "url", "status"), f"{output}/late", batch_id)
             since, fresh = carry.horizon(batch_id), fragments(batch.where(~late), visitor, gap, max_clicks, "event_ts")
-            still_open = carry.rows(fresh, batch_id).where(settled_at >= since)
-            sessions = _save_merged(carry, still_open, fresh, merge, batch_id)
+            carried = carry.rows(fresh, batch_id)
+            if job.finishing and batch_id > 0:
+                publish(carried, BEFORE_TIME, since, batch_id - 1)
+            sessions = _save_merged(carry, carried.where(settled_at >= since), fresh, merge, batch_id)
             until = carry.advance(batch, F.unix_seconds(F.max("arrival_ts")), batch_id)
-            # A line delivered after its session was written makes a session of its own, which is due at once.
-            publish(sessions, BEFORE_TIME, until, batch_id)
+            if not job.finishing:
+                # A line delivered after its session was written makes a session of its own, which is due at once.
+                publish(sessions, BEFORE_TIME, until, batch_id)
+
+        def publish_rest(sessions: DataFrame, since: int, until: int, batch_id: int) -> None:
+            # The last batch's finished sessions are there already if it ran before the job began to finish.
+            written = carry.notes.ids()[-1] in Batches(spark, f"{output}/sessions").ids()
+            publish(sessions, since if written else BEFORE_TIME, until, batch_id)
 
         lines = timed_lines(job.read(source, "access_log")).select(
             "seq", "arrival_ts", "event_ts", *visitor, "url", "status", F.when(late, F.col("line")).alias("line")
         )
         job.for_each_batch(lines, without_copies(job, "seq", handle), ticking=True)
         if job.finishing:
-            carry.flush(publish)
+            carry.flush(publish_rest)
     return job

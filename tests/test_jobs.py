@@ -28,8 +28,13 @@ from streamlens.streaming import (
 from streamlens.streaming.job import CATCH_UP, FINISH, Mode, Run
 from streamlens.streaming.panes import DELAYED_ROWS
 from tests.compare import assert_distinct_estimates, exact_window_visitors
-from tests.replay import deliver, in_arrival_order, lose_last_commits
+from tests.replay import crashing, deliver, in_arrival_order, lose_last_commits
 from tests.tables import START, arrow_table, at, log_line, log_rows, post_rows
+from tests.test_skew import task_metrics
+
+
+def rows_read_by(spark, work) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, work))
 
 
 def test_an_empty_batch_exports_no_file(rig):
@@ -66,6 +71,31 @@ def test_lines_over_a_minute_late_are_set_aside(rig, job):
     assert [row.line for row in rig.rows(traffic.LATE_LINES, "late")] == [log_line(0, status=404)]
 
 
+def test_a_finishing_run_reads_its_sessions_back_once(rig):
+    # Made up for the test: a line of each visitor, a null line and a damaged one. Every row comes twice.
+    visitors = 500
+    rows = log_rows([*[(10 * n, log_line(10 * n, ip=f"v{n}")) for n in range(visitors)], (1, None), (2, "garbage")]) * 2
+    rig.deliver("access_log", rows)
+    assert rows_read_by(rig.spark, lambda: rig.run(sessions.run_event_time_sessions, FINISH)) < len(rows) + 2 * visitors
+    assert [row.session_length for row in rig.rows(sessions.EVENT_TIME_SESSIONS, "sessions")] == [1] * visitors
+
+
+@pytest.mark.parametrize(("caught_up", "after_renames"), [(0, 7), (1, 4), (2, 0)])
+def test_each_session_is_written_once_wherever_finishing_begins_or_fails(rig, monkeypatch, caught_up, after_renames):
+    rows = log_rows([(n, log_line(n, ip=ip)) for n, ip in [(0, "A"), (4000, "B"), (4010, "B"), (8000, "C")]])
+    for turn, delivery in enumerate([rows[:2], rows[1:]]):
+        rig.deliver("access_log", delivery)
+        if turn < caught_up:
+            rig.run(sessions.run_event_time_sessions, CATCH_UP)
+    lose_last_commits(rig.checkpoint)
+    file_by_file = Run(Mode.FINISH, files_per_batch=1)
+    with crashing(monkeypatch, after_renames):
+        rig.run(sessions.run_event_time_sessions, file_by_file)
+    rig.run(sessions.run_event_time_sessions, file_by_file)
+    written = rig.rows(sessions.EVENT_TIME_SESSIONS, "sessions")
+    assert [(row.ip, row.session_length) for row in written] == [("A", 1), ("B", 2), ("C", 1)]
+
+
 def test_capture_saves_the_batch_that_passes_the_quota_whole(rig):
     arrivals = [0] * 600 + [1] * 400 + [3] * 5 + [9] * 9
     rows = post_rows([(second, "text") for second in arrivals])
