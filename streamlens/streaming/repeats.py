@@ -7,10 +7,14 @@ partitions of a key table that could hold its keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.ticks import HOUR, floor_to
+from streamlens.operators.skew import is_small
 from streamlens.sources.keyed import KeyedTable
 from streamlens.streaming.job import BatchHandler, Job, cached
 
@@ -41,20 +45,41 @@ class Seen:
         keys = {"arrival_second": F.unix_seconds("arrival_ts"), key: F.col(key)}
         return cls(job, keys, floor_to(F.col("arrival_second"), HOUR))
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch's rows, of which there is one per key, and return those that no earlier batch held."""
+    def repeats(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those keys of a batch's rows that an earlier batch held."""
+        return self._table.read(before=batch_id, keys=rows.withColumns(self._keys).select(*self._keys))
+
+    def admit(self, rows: DataFrame, batch_id: int, repeats: DataFrame | None = None) -> DataFrame:
+        """Remember a batch's rows, of which there is one per key, and return those that no earlier batch held.
+
+        Every read of the result looks up the rows' :meth:`repeats` anew, unless they are given.
+        """
         keyed, names = rows.withColumns(self._keys), list(self._keys)
-        fresh = keyed.join(self._table.read(before=batch_id, keys=keyed.select(names)), names, "left_anti")
+        fresh = keyed.join(self.repeats(rows, batch_id) if repeats is None else repeats, names, "left_anti")
         self._table.upsert(fresh.dropna(subset=names), batch_id)
         return fresh.select(rows.columns)
 
 
+@contextmanager
+def _looked_up_once(repeats: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch's repeated keys for several joins. Usually there are none, and Spark then drops those joins."""
+    if not repeats.inputFiles():
+        yield repeats
+        return
+    with cached(repeats):
+        if not repeats.count():
+            yield repeats.limit(0)
+        else:
+            # Cached keys are compressed, so Spark would take too many of them for small.
+            yield repeats.hint("broadcast" if is_small(repeats) else "merge")
+
+
 def without_copies(job: Job, key: str, handle: BatchHandler) -> BatchHandler:
     """Wrap a handler so that it gets rows with an equal ``key`` only once. It may read its batch several times."""
     seen = Seen.copies(job, key)
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as distinct:
-            handle(seen.admit(distinct, batch_id), batch_id)
+        with cached(batch.distinct()) as distinct, _looked_up_once(seen.repeats(distinct, batch_id)) as repeats:
+            handle(seen.admit(distinct, batch_id, repeats), batch_id)
 
     return handle_once

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
+from streamlens.operators import skew
 from streamlens.sources.request_archive import read_request_records
 from streamlens.sources.sinks import Batches, Snapshots, read_result
 from streamlens.sources.streams import Source, connection_options, stream_raw_lines
@@ -176,6 +177,21 @@ def test_a_copy_delivered_an_hour_late_is_stored_once(rig):
     assert [row.seq for row in rig.rows(ingest.REQUEST_TABLE, "requests")] == [0, 1]
 
 
+@pytest.mark.parametrize(("copies", "limit"), [(0, skew.BROADCAST_BYTES), (6, skew.BROADCAST_BYTES), (6, -1)])
+def test_earlier_keys_are_read_once_for_all_tables_of_a_batch(rig, monkeypatch, copies, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    # Made up for the test: null, blank and damaged lines among sound ones. The two deliveries span the same time.
+    rejects = [None, "", " ", "garbage", log_line("-")] * 2
+    rows = log_rows(list(enumerate(rejects + [log_line()] * 1990)))
+    earlier, later = rows[::2], rows[1::2] + rows[:copies]
+    rig.deliver("access_log", earlier)
+    rig.run(ingest.run_log_ingest, CATCH_UP)
+    rig.deliver("access_log", later)
+    assert rows_read_by(rig.spark, lambda: rig.run(ingest.run_log_ingest, CATCH_UP)) < len(later) + 2 * len(earlier)
+    assert [(row.seq, row.line) for row in rig.rows(ingest.LINE_QUARANTINE, "quarantine")] == list(enumerate(rejects))
+    assert [row.seq for row in rig.rows(ingest.REQUEST_TABLE, "requests")] == list(range(len(rejects), len(rows)))
+
+
 def test_posts_from_before_1970_count(rig):
     rig.deliver("posts", post_rows([(-START - 100, "old"), (0, "new")]))
     rig.run(posts.run_post_lengths, FINISH)
